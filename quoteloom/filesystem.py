@@ -28,6 +28,10 @@ def touch(spark: SparkSession, path: str) -> None:
     filesystem.createNewFile(hadoop_path)
 
 
+def mark_complete(spark: SparkSession, table_path: str) -> None:
+    touch(spark, f"{table_path}/_SUCCESS")
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` as an absolute URI, which means the same on every machine."""
     filesystem, hadoop_path = locate(spark, path)
@@ -39,6 +43,11 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in filesystem.globStatus(hadoop_path) or ()]
 
 
+def matches(spark: SparkSession, pattern: str) -> bool:
+    filesystem, hadoop_path = locate(spark, pattern)
+    return len(filesystem.globStatus(hadoop_path) or ()) > 0
+
+
 def escape_glob(text: str) -> str:
     """``text`` as a pattern that matches only itself."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", text)

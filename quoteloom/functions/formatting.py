@@ -1,4 +1,4 @@
-"""Numbers as text for reports. Rounding goes by the exact value, ties to even, in any locale."""
+"""Values as text for people. Rounding goes by the exact value, ties to even, in any locale."""
 
 from __future__ import annotations
 
@@ -22,3 +22,10 @@ def format_clock(minute_of_day: Column) -> Column:
     """``HH:MM``."""
     hours, minutes = F.floor(minute_of_day / 60), minute_of_day % 60
     return F.format_string("%02d:%02d", hours, minutes)
+
+
+def format_utc(time: Column | str) -> Column:
+    """``2023-11-20 16:31:00+00:00``, with a fraction of a second only if there is one."""
+    since_epoch = F.unix_millis(time) * F.expr("INTERVAL '0.001' SECOND")
+    wall_clock = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + since_epoch
+    return F.concat(wall_clock.cast("string"), F.lit("+00:00"))

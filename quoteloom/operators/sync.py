@@ -7,13 +7,14 @@ Synchronized rows have ``pair_id``, ``date``, ``datetime_utc``, each leg's bar u
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quoteloom.functions.time import HOUR_MS, MINUTE_MS, TIME, utc_date
-from quoteloom.operators.bars import BAR_FIELDS, bar_fields
-from quoteloom.operators.calendars import Grid
+from quoteloom.functions.time import HOUR_MS, MINUTE_MS, TIME, Frequency, utc_date
+from quoteloom.operators.bars import BAR_FIELDS, bar_fields, bar_spans
+from quoteloom.operators.calendars import Grid, Session, session_grid
 from quoteloom.operators.filling import (
     DEFAULT_FILL,
     Fill,
@@ -21,7 +22,7 @@ from quoteloom.operators.filling import (
     forward_fill,
     place_on_grid,
 )
-from quoteloom.operators.pairs import PAIR_COLUMNS, pair_legs
+from quoteloom.operators.pairs import PAIR_COLUMNS, pair_legs, with_both_legs_in
 from quoteloom.operators.sequences import overlapping_blocks, within_block
 
 SIDES = {"a": 1, "b": 2}
@@ -141,3 +142,32 @@ def sync_asof(
             *(F.when(fresh, F.col(name)).alias(name) for name in ("b_bid", "b_ask", "age_ms")),
         )
     )
+
+
+@dataclass(frozen=True)
+class PairBars:
+    """Pairs together with the bars of their legs, from which all synchronized tables follow."""
+
+    pairs: DataFrame
+    legs: DataFrame
+    bars: DataFrame
+    frequency: Frequency = "1min"
+
+    def quoted_pairs(self) -> DataFrame:
+        """The pairs whose legs both have bars, even if never at the same time."""
+        return with_both_legs_in(self.pairs, self.bars)
+
+    def spans(self) -> DataFrame:
+        return bar_spans(self.bars).join(self.legs, "symbol")
+
+    def grid(self) -> Grid:
+        return session_grid(self.spans(), ["pair_id"], Session(self.frequency))
+
+    def strict(self) -> DataFrame:
+        return sync_strict(self.bars, self.pairs)
+
+    def session(self, fill: Fill = DEFAULT_FILL) -> DataFrame:
+        return sync_session(self.bars, self.pairs, self.grid(), fill)
+
+    def baskets(self) -> DataFrame:
+        return sync_baskets(self.bars, self.legs, self.grid())

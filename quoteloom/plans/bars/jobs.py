@@ -13,7 +13,7 @@ from quoteloom.operators import cleaning, wide
 from quoteloom.operators.bars import densify, resample, roll_up, spanned_buckets
 from quoteloom.operators.pairs import checked_tickers
 from quoteloom.operators.sync import SIDES
-from quoteloom.plans.inputs import PairBars, clean_feed, feed_bars, feed_ticks, output_folder
+from quoteloom.plans.inputs import clean_feed, feed_bars, feed_ticks, output_folder, watched_bars
 from quoteloom.runtime import materialize
 from quoteloom.sources.sinks import write_parquet
 
@@ -76,7 +76,7 @@ def align_wide(
 
 def raw_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pair's unfilled minute table of last mid prices, in which feed gaps show as nulls."""
-    watched = PairBars.load(spark, data_dir)
+    watched = watched_bars(spark, data_dir)
     quoted = watched.quoted_pairs().select("pair_id")
     minutes = spanned_buckets(watched.spans().join(quoted, "pair_id"), ["pair_id"], "1min")
     closes = (

@@ -3,17 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quoteloom.functions.time import TIME, Frequency
-from quoteloom.operators import cleaning, sync
-from quoteloom.operators.bars import BAR_FIELDS, bar_spans, resample
-from quoteloom.operators.calendars import Grid, Session, session_grid
-from quoteloom.operators.filling import DEFAULT_FILL, Fill
-from quoteloom.operators.pairs import basket_legs, pair_legs, well_formed, with_both_legs_in
+from quoteloom.operators import cleaning
+from quoteloom.operators.bars import BAR_FIELDS, resample
+from quoteloom.operators.pairs import basket_legs, pair_legs, well_formed
+from quoteloom.operators.sync import PairBars
 from quoteloom.runtime import materialize, scratch_folder
+from quoteloom.sources.daily_files import daily_file_rows
 from quoteloom.sources.tables import read_table
 
 # The period that jobs cover unless they are given another.
@@ -57,43 +56,19 @@ def watch_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return well_formed(read_table(spark, data_dir, "symbol_pairs"))
 
 
-@dataclass(frozen=True)
-class PairBars:
-    """Pairs together with the bars of their legs, from which all synchronized tables follow."""
-
-    pairs: DataFrame
-    legs: DataFrame
-    bars: DataFrame
-    frequency: Frequency = "1min"
-
-    @classmethod
-    def load(
-        cls,
-        spark: SparkSession,
-        data_dir: str,
-        frequency: Frequency = "1min",
-        fields: Sequence[str] = BAR_FIELDS,
-        extra_symbols: bool = False,
-    ) -> PairBars:
-        pairs = watch_list(spark, data_dir)
-        legs = basket_legs(pairs) if extra_symbols else pair_legs(pairs)
-        return cls(pairs, legs, feed_bars(spark, data_dir, frequency, fields, legs), frequency)
-
-    def quoted_pairs(self) -> DataFrame:
-        """The pairs whose legs both have bars, even if never at the same time."""
-        return with_both_legs_in(self.pairs, self.bars)
-
-    def spans(self) -> DataFrame:
-        return bar_spans(self.bars).join(self.legs, "symbol")
-
-    def grid(self) -> Grid:
-        return session_grid(self.spans(), ["pair_id"], Session(self.frequency))
-
-    def strict(self) -> DataFrame:
-        return sync.sync_strict(self.bars, self.pairs)
+def watched_bars(
+    spark: SparkSession,
+    data_dir: str,
+    frequency: Frequency = "1min",
+    fields: Sequence[str] = BAR_FIELDS,
+    extra_symbols: bool = False,
+) -> PairBars:
+    """The watch list with the bars of its legs, of which only ``fields`` are computed."""
+    pairs = watch_list(spark, data_dir)
+    legs = basket_legs(pairs) if extra_symbols else pair_legs(pairs)
+    return PairBars(pairs, legs, feed_bars(spark, data_dir, frequency, fields, legs), frequency)
 
-    def session(self, fill: Fill = DEFAULT_FILL) -> DataFrame:
-        return sync.sync_session(self.bars, self.pairs, self.grid(), fill)
 
-    def baskets(self) -> DataFrame:
-        return sync.sync_baskets(self.bars, self.legs, self.grid())
+def archived_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the daily files that earlier downloads left, in the tick store's columns."""
+    return daily_file_rows(read_table(spark, data_dir, "stored_ticks"))

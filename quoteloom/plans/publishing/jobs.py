@@ -1 +1,113 @@
-"""Jobs."""
+"""Jobs that publish tables for research, and keep them current."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from quoteloom import filesystem
+from quoteloom.datasets.bars import bar_table, merge_bars, with_date_and_hour
+from quoteloom.datasets.preparation import Broker, prepare, prepare_watch_list
+from quoteloom.datasets.session_dataset import SessionDataset
+from quoteloom.functions.time import TIME, Day, midnight_ms
+from quoteloom.operators import cleaning, wide
+from quoteloom.operators.bars import BAR_FIELDS, resample
+from quoteloom.operators.pairs import checked_tickers
+from quoteloom.plans.inputs import (
+    HISTORY_END,
+    HISTORY_START,
+    archived_ticks,
+    clean_feed,
+    output_folder,
+    watch_list,
+    watched_bars,
+)
+from quoteloom.plans.storage.jobs import ADOPTED
+from quoteloom.sources.pair_csv import summarize_pair_csv, write_pair_csv
+from quoteloom.sources.tables import read_table
+from quoteloom.sources.tick_store import TickStore
+
+
+def _broker(spark: SparkSession, data_dir: str) -> Broker:
+    return Broker(read_table(spark, data_dir, "ticks"), read_table(spark, data_dir, "instruments"))
+
+
+def prepare_dataset(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    symbols: Sequence[str] = ("ETF.US", "IDX500"),
+    start: Day = HISTORY_START,
+    end: Day = HISTORY_END,
+    name: str = "master",
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Take symbols from the feed through store, cleaning and both synchronizations to files.
+
+    Publishes ``<name>.parquet``, two CSV copies and the validation reports, and returns the
+    Parquet table under plain column names.
+    """
+    symbols = checked_tickers(symbols, at_least=2)
+    folder = output_folder(spark, output_dir)
+    earlier = archived_ticks(spark, data_dir).where(F.col("symbol").isin(symbols))
+    TickStore(spark, f"{folder}/store").add_missing_days(earlier, ADOPTED)
+    prepared = prepare(
+        _broker(spark, data_dir), symbols, start, end, f"{folder}/store", f"{folder}/{name}"
+    )
+    return wide.with_plain_names(prepared.session)
+
+
+def prepare_all_pairs(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    start: Day = HISTORY_START,
+    end: Day = HISTORY_END,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Prepare and publish every entry of the watch list; return a manifest with a row for each."""
+    folder = output_folder(spark, output_dir)
+    TickStore(spark, f"{folder}/store").add_missing_days(archived_ticks(spark, data_dir), ADOPTED)
+    entries = read_table(spark, data_dir, "symbol_pairs")
+    return prepare_watch_list(
+        _broker(spark, data_dir), entries, start, end, f"{folder}/store", f"{folder}/pairs"
+    )
+
+
+def export_csv(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Write each pair's strict and session table as CSV, and summarize the files read back."""
+    path = f"{output_folder(spark, output_dir)}/pair_csv"
+    watched = watched_bars(spark, data_dir)
+    tables = {"strict": watched.strict(), "session": watched.session()}
+    write_pair_csv(tables, watched.quoted_pairs(), path)
+    return summarize_pair_csv(spark, path)
+
+
+def upsert_bars(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Merge the feed's bars into the published ones, which start as those of the stored ticks."""
+    table = bar_table(spark, f"{output_folder(spark, output_dir)}/bars")
+    if not filesystem.is_complete(spark, table.path):
+        stored = cleaning.clean(cleaning.standardize(archived_ticks(spark, data_dir)))
+        table.overwrite(with_date_and_hour(resample(stored)))
+        filesystem.mark_complete(spark, table.path)
+    merged = merge_bars(table, resample(clean_feed(spark, data_dir)))
+    return merged.select("symbol", TIME, *BAR_FIELDS, "action")
+
+
+def extend_dataset(
+    spark: SparkSession, data_dir: str, *, cut: Day = "2023-11-22", output_dir: str | None = None
+) -> DataFrame:
+    """Extend the published session tables with the days from ``cut`` on, and return them.
+
+    The days before the cut are published first, unless an earlier run has done so.
+    """
+    folder = f"{output_folder(spark, output_dir)}/session_dataset"
+    dataset = SessionDataset(spark, folder, watch_list(spark, data_dir))
+    feed, is_new = read_table(spark, data_dir, "ticks"), F.col("time_msc") >= midnight_ms(cut)
+    if not filesystem.is_complete(spark, folder):
+        dataset.extend(cleaning.standardize(feed.where(~is_new)))
+        filesystem.mark_complete(spark, folder)
+    dataset.extend(cleaning.standardize(feed.where(is_new)))
+    return dataset.read()

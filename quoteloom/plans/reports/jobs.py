@@ -12,18 +12,18 @@ from quoteloom.functions.time import TIME
 from quoteloom.operators import pairs, quality
 from quoteloom.operators.activity import quoted_days
 from quoteloom.operators.filling import Fill
-from quoteloom.operators.sync import PAIR_TABLE_COLUMNS, pair_fields
-from quoteloom.plans.inputs import PairBars
+from quoteloom.operators.sync import PAIR_TABLE_COLUMNS, PairBars, pair_fields
+from quoteloom.plans.inputs import watched_bars
 from quoteloom.sources.tables import read_table
 
 
 def _quoted_minutes(spark: SparkSession, data_dir: str) -> PairBars:
     """Bars without prices, for reports that only ask when a leg was quoted."""
-    return PairBars.load(spark, data_dir, fields=[])
+    return watched_bars(spark, data_dir, fields=[])
 
 
 def _quality_of_both_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    watched = PairBars.load(spark, data_dir, fields=["close"])
+    watched = watched_bars(spark, data_dir, fields=["close"])
     quoted = watched.quoted_pairs()
     strict = quality.pair_quality(watched.strict(), quoted).withColumn("sync", F.lit("strict"))
     session = quality.pair_quality(watched.session(), quoted).withColumn("sync", F.lit("session"))
@@ -52,7 +52,7 @@ def sync_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def format_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pair's row counts, fidelities and correlation, as text for people to read."""
-    watched = PairBars.load(spark, data_dir, fields=["close"])
+    watched = watched_bars(spark, data_dir, fields=["close"])
     strict = watched.strict().groupBy("pair_id").agg(F.count("*").alias("strict_rows"))
     return (
         quality.pair_quality(watched.session(), watched.quoted_pairs())
@@ -97,7 +97,7 @@ def added_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_head_tail(spark: SparkSession, data_dir: str, *, count: int = 5) -> DataFrame:
     """The first and last rows of each pair's session table."""
-    session = PairBars.load(spark, data_dir).session().select(*PAIR_TABLE_COLUMNS)
+    session = watched_bars(spark, data_dir).session().select(*PAIR_TABLE_COLUMNS)
     preview = quality.head_and_tail(session, count)
     return preview.select("pair_id", "side", "position", TIME, *pair_fields())
 

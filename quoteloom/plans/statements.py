@@ -2,6 +2,7 @@
 
 ``<name>.sql`` states the result of the job ``name``, or of a step that several share. A line
 ``-- uses: a, b`` lets it select from other statements, which become common table expressions.
+A line ``-- replaces: a with b`` makes everything that it uses read ``b`` in the place of ``a``.
 """
 
 from __future__ import annotations
@@ -16,19 +17,22 @@ def _statements() -> dict[str, str]:
     return {path.stem: path.read_text().strip() for path in Path(__file__).parent.glob("*/*.sql")}
 
 
-def _used_by(name: str) -> list[str]:
-    """All statements that ``name`` rests on, each after those that it rests on itself."""
-    header = re.search(r"^-- uses: (.+)$", _statements()[name], re.MULTILINE)
-    direct = header.group(1).split(", ") if header else []
-    return list(dict.fromkeys(step for used in direct for step in (*_used_by(used), used)))
-
-
 def has_statement(name: str) -> bool:
     return name in _statements()
 
 
 def statement(name: str) -> str:
     """A self-contained query over views named like the input tables."""
-    steps = [f"{used} AS MATERIALIZED (\n{_statements()[used]}\n)" for used in _used_by(name)]
     body = _statements()[name]
-    return "WITH " + ",\n".join(steps) + f"\nSELECT * FROM (\n{body}\n)" if steps else body
+    replaced = dict(re.findall(r"^-- replaces: (\w+) with (\w+)$", body, re.MULTILINE))
+    steps: dict[str, str] = {}
+
+    def add_steps(text: str) -> None:
+        for names in re.findall(r"^-- uses: (.+)$", text, re.MULTILINE):
+            for used in names.split(", "):
+                step = _statements()[replaced.get(used, used)]
+                add_steps(step)
+                steps.setdefault(used, f"{used} AS MATERIALIZED (\n{step}\n)")
+
+    add_steps(body)
+    return "WITH " + ",\n".join(steps.values()) + f"\nSELECT * FROM (\n{body}\n)" if steps else body

@@ -1 +1,180 @@
-"""Jobs."""
+"""Jobs that fill, read and repair the tick store.
+
+``stored_ticks`` is a snapshot of the daily files that earlier downloads left. Jobs that work on an
+existing store first adopt those files into ``<output_dir>/store``, unless it has them already.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from quoteloom.functions.time import Day, date_of_millis
+from quoteloom.operators import requests
+from quoteloom.operators.activity import quoted_days
+from quoteloom.operators.changes import ACTIONS
+from quoteloom.plans.inputs import HISTORY_END, HISTORY_START, archived_ticks, output_folder
+from quoteloom.runtime import concurrently, materialize
+from quoteloom.sources import daily_files
+from quoteloom.sources.sinks import write_parquet
+from quoteloom.sources.tables import read_table
+from quoteloom.sources.text_export import parse_lines
+from quoteloom.sources.tick_store import DAY, TickStore, as_stored
+
+# What the store's manifest calls the days adopted from earlier downloads, and those added here.
+ADOPTED = "stored"
+ADDED = "added"
+
+
+def _existing_store(spark: SparkSession, data_dir: str, folder: str) -> TickStore:
+    store = TickStore(spark, f"{folder}/store")
+    store.add_missing_days(archived_ticks(spark, data_dir), ADOPTED)
+    return store
+
+
+def ingest_daily(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    start: Day = HISTORY_START,
+    end: Day = HISTORY_END,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Store the feed of all listed symbols, uncleaned, by symbol and day; return the store.
+
+    Symbols that the broker doesn't list are skipped, and reported in ``unlisted_symbols``.
+    """
+    folder = output_folder(spark, output_dir)
+    feed, listed = read_table(spark, data_dir, "ticks"), read_table(spark, data_dir, "instruments")
+    per_symbol = feed.groupBy("symbol").agg(F.count("*").alias("skipped_rows"))
+    unlisted = per_symbol.join(listed, "symbol", "left_anti")
+    store = TickStore(spark, f"{folder}/store")
+    concurrently(
+        spark,
+        lambda: store.ingest(feed, listed, start, end, ADDED),
+        lambda: write_parquet(unlisted, f"{folder}/unlisted_symbols"),
+    )
+    return store.read()
+
+
+def ingest_incremental(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    start: Day = HISTORY_START,
+    end: Day = HISTORY_END,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Add only the symbol-days that the store lacks; return all its days with their origin."""
+    store = _existing_store(spark, data_dir, output_folder(spark, output_dir))
+    feed, listed = read_table(spark, data_dir, "ticks"), read_table(spark, data_dir, "instruments")
+    store.ingest(feed, listed, start, end, ADDED)
+    return store.inventory().withColumnRenamed("written_by", "origin")
+
+
+def ingest_report(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Serve the download requests, and report each requested day as skipped, empty or saved.
+
+    Requests that cannot be served go to ``unusable_requests`` with their problem.
+    """
+    folder = output_folder(spark, output_dir)
+    checked = requests.check_requests(
+        read_table(spark, data_dir, "download_requests"), read_table(spark, data_dir, "instruments")
+    )
+    unusable = checked.where(F.col("problem").isNotNull())
+    store, requested, _ = concurrently(
+        spark,
+        lambda: _existing_store(spark, data_dir, folder),
+        lambda: materialize(requests.requested_days(checked), "requested-days"),
+        lambda: write_parquet(unusable, f"{folder}/unusable_requests"),
+    )
+    stored_before = store.stored_days()
+    wanted = as_stored(read_table(spark, data_dir, "ticks")).join(requested, DAY, "left_semi")
+    return requests.report_days(requested, stored_before, store.add_missing_days(wanted, ADDED))
+
+
+def scan_ticks(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    symbols: Sequence[str] | None = None,
+    start: Day | None = "2023-11-10",
+    end: Day | None = "2023-11-27",
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Restore the snapshot to one folder per symbol, and load a date range as standard ticks."""
+    archive = f"{output_folder(spark, output_dir)}/daily_files"
+    daily_files.write_daily_files(read_table(spark, data_dir, "stored_ticks"), archive)
+    return daily_files.read_daily_files(spark, archive, symbols, start, end)
+
+
+def store_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take stock of the stored files: their dates, stray files, and rows in the wrong day's file."""
+    return daily_files.catalog(read_table(spark, data_dir, "stored_ticks"))
+
+
+def parse_tick_export(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Store the good lines of text exports as typed ticks, and quarantine the malformed ones."""
+    folder = output_folder(spark, output_dir)
+    malformed = ~F.col("status").isin("ok", "blank", "header")
+    parsed = materialize(
+        parse_lines(read_table(spark, data_dir, "tick_lines")).withColumn(
+            "line", F.when(malformed, F.col("line"))
+        ),
+        "parsed-lines",
+    )
+    good = parsed.where(F.col("status") == "ok").drop("line", "status")
+    dated = good.withColumn("date", date_of_millis())
+    bad = parsed.where(malformed).select("line_id", "symbol", "line", "status")
+    concurrently(
+        spark,
+        lambda: write_parquet(dated, f"{folder}/exported_ticks", DAY),
+        lambda: write_parquet(bad, f"{folder}/quarantined_lines"),
+    )
+    return parsed.drop("line")
+
+
+def refresh_partial_days(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Replace the stored days that were saved before all their ticks had come."""
+    store = _existing_store(spark, data_dir, output_folder(spark, output_dir))
+    before = materialize(store.read().groupBy(*DAY).agg(F.count("*").alias("rows_before")))
+    replaced = store.refresh_partial_days(read_table(spark, data_dir, "ticks"))
+    after = store.read().groupBy(*DAY).agg(F.count("*").alias("rows_after"))
+    return (
+        after.join(before, DAY, "left")
+        .join(replaced.withColumn("action", F.lit("replaced")), DAY, "left")
+        .fillna({"action": "kept", "rows_before": 0})
+        .select(*DAY, "action", "rows_before", "rows_after")
+    )
+
+
+def merge_late_ticks(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Upsert the feed into the stored ticks, so that late and revised ones arrive and none is lost."""
+    store = TickStore(spark, f"{output_folder(spark, output_dir)}/merged_store")
+    snapshot = read_table(spark, data_dir, "stored_ticks")
+    store.add_missing_days(daily_files.latest_versions(snapshot), ADOPTED)
+    merged = store.merge(read_table(spark, data_dir, "ticks"))
+    actions = merged.groupBy(*DAY).agg(
+        *(F.count_if(F.col("action") == action).alias(action) for action in ACTIONS)
+    )
+    return actions.join(quoted_days(store.read()).select(*DAY, "tick_rows"), DAY)
+
+
+def compact_store(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Compact the many small daily files into one table by symbol and month, each tick once."""
+    path = f"{output_folder(spark, output_dir)}/compacted_ticks"
+    compacted = daily_files.compact(read_table(spark, data_dir, "stored_ticks"), path)
+    return compacted.groupBy("symbol", "month").agg(
+        F.count("*").alias("tick_rows"),
+        F.count_distinct("file_date").alias("source_files"),
+        F.min("time_msc").alias("first_msc"),
+        F.max("time_msc").alias("last_msc"),
+    )

@@ -1 +1,87 @@
-"""Jobs."""
+"""Jobs that read the feed as a stream, catch up with it and return the table that they keep.
+
+Run again with the same ``output_dir``, a job resumes and takes only the files that have come since.
+Its result doesn't depend on the order of the ticks or on how they are split into batches.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from quoteloom.operators.activity import quoted_days
+from quoteloom.operators.cleaning import standardize
+from quoteloom.plans.inputs import archived_ticks, output_folder, watch_list
+from quoteloom.sources.tables import table_path
+from quoteloom.streaming import cleaned, raw
+from quoteloom.streaming.consumer import Consumer, read_feed_stream
+
+
+def _catch_up(consumer: Consumer, data_dir: str) -> DataFrame:
+    return consumer.catch_up(read_feed_stream(consumer.spark, table_path(data_dir, "ticks")))
+
+
+def _history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return standardize(archived_ticks(spark, data_dir))
+
+
+def stream_ingest(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Store each tick of the stream exactly once; return the store's rows per symbol and day."""
+    folder = f"{output_folder(spark, output_dir)}/stream_ingest"
+    return quoted_days(_catch_up(raw.StoreConsumer(spark, folder), data_dir))
+
+
+def stream_latest_quotes(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Keep a board of every symbol's latest valid quote, which no late tick can set back."""
+    folder = f"{output_folder(spark, output_dir)}/stream_latest_quotes"
+    return _catch_up(raw.LatestQuoteConsumer(spark, folder), data_dir)
+
+
+def stream_feed_gaps(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Keep a table of the silences that are longer than filling can bridge."""
+    folder = f"{output_folder(spark, output_dir)}/stream_feed_gaps"
+    return _catch_up(raw.GapConsumer(spark, folder), data_dir)
+
+
+def stream_clean_ticks(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Keep a table of clean ticks, with spike thresholds taken from the stored history."""
+    folder = f"{output_folder(spark, output_dir)}/stream_clean_ticks"
+    return _catch_up(cleaned.CleanTickConsumer(spark, folder, _history(spark, data_dir)), data_dir)
+
+
+def stream_bars(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Keep every symbol's one-minute bars, correcting them when late ticks come."""
+    folder = f"{output_folder(spark, output_dir)}/stream_bars"
+    return _catch_up(cleaned.BarConsumer(spark, folder, _history(spark, data_dir)), data_dir)
+
+
+def stream_sync_strict(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Publish each pair's minute as soon as both legs have been quoted in it."""
+    folder = f"{output_folder(spark, output_dir)}/stream_sync_strict"
+    history, pairs = _history(spark, data_dir), watch_list(spark, data_dir)
+    return _catch_up(cleaned.StrictConsumer(spark, folder, history, pairs), data_dir)
+
+
+def stream_sync_session(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Keep each pair's filled session table; a late bar replaces the values filled in for it."""
+    folder = f"{output_folder(spark, output_dir)}/stream_sync_session"
+    history, pairs = _history(spark, data_dir), watch_list(spark, data_dir)
+    return _catch_up(cleaned.SessionConsumer(spark, folder, history, pairs), data_dir)
+
+
+def stream_divergence_alerts(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Keep a table of the minutes in which a pair's ratio is three deviations off its level."""
+    folder = f"{output_folder(spark, output_dir)}/stream_divergence_alerts"
+    history, pairs = _history(spark, data_dir), watch_list(spark, data_dir)
+    return _catch_up(cleaned.AlertConsumer(spark, folder, history, pairs), data_dir)

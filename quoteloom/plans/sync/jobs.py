@@ -13,8 +13,8 @@ from quoteloom.operators.bars import BAR_FIELDS
 from quoteloom.operators.calendars import Session, venue_grid
 from quoteloom.operators.filling import Fill
 from quoteloom.operators.pairs import pair_legs, with_both_legs_in
-from quoteloom.operators.sync import PAIR_TABLE_COLUMNS
-from quoteloom.plans.inputs import PairBars, clean_feed, output_folder, watch_list
+from quoteloom.operators.sync import PAIR_TABLE_COLUMNS, PairBars
+from quoteloom.plans.inputs import clean_feed, output_folder, watch_list, watched_bars
 from quoteloom.runtime import materialize
 from quoteloom.sources.sinks import write_parquet
 from quoteloom.sources.tables import read_table
@@ -35,7 +35,7 @@ def sync_strict(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Each pair's bars for the minutes in which both legs were quoted, with a quality report."""
-    watched = PairBars.load(spark, data_dir, frequency)
+    watched = watched_bars(spark, data_dir, frequency)
     strict = watched.strict()
     _report_quality(strict, watched, f"{output_folder(spark, output_dir)}/strict_quality")
     return strict.select(*PAIR_TABLE_COLUMNS)
@@ -53,7 +53,7 @@ def sync_session(
     Only slots in which both legs have values are kept. Each leg's fidelity and the correlation
     of the closes are written as a report. A frequency that misses the opening time is an error.
     """
-    watched = PairBars.load(spark, data_dir, Session(frequency).frequency)
+    watched = watched_bars(spark, data_dir, Session(frequency).frequency)
     session = watched.session()
     _report_quality(session, watched, f"{output_folder(spark, output_dir)}/session_quality")
     return session.select(*PAIR_TABLE_COLUMNS)
@@ -61,29 +61,29 @@ def sync_session(
 
 def sync_strict_second(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pair's one-second bars for the seconds in which both legs were quoted."""
-    return PairBars.load(spark, data_dir, "1s").strict().select(*PAIR_TABLE_COLUMNS)
+    return watched_bars(spark, data_dir, "1s").strict().select(*PAIR_TABLE_COLUMNS)
 
 
 def sync_session_second(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pair on a one-second session grid, with gaps of up to five seconds filled."""
-    return PairBars.load(spark, data_dir, "1s").session().select(*PAIR_TABLE_COLUMNS)
+    return watched_bars(spark, data_dir, "1s").session().select(*PAIR_TABLE_COLUMNS)
 
 
 def sync_session_day_scope(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pair on the session grid, without carrying a price from one day to the next."""
-    session = PairBars.load(spark, data_dir).session(Fill(overnight=False))
+    session = watched_bars(spark, data_dir).session(Fill(overnight=False))
     return session.select(*PAIR_TABLE_COLUMNS)
 
 
 def sync_session_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ticker lists of any length on the session grid, one row per leg; the first two are required."""
-    baskets = PairBars.load(spark, data_dir, extra_symbols=True).baskets()
+    baskets = watched_bars(spark, data_dir, extra_symbols=True).baskets()
     return baskets.select("pair_id", TIME, "leg", "symbol", *BAR_FIELDS)
 
 
 def sync_session_venue_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pair on the hours and closure notices of its first leg's venue."""
-    watched = PairBars.load(spark, data_dir)
+    watched = watched_bars(spark, data_dir)
     listings = watched.pairs.join(
         read_table(spark, data_dir, "instruments"), F.col("symbol_a") == F.col("symbol")
     ).select("pair_id", "venue", "session_open", "session_close")

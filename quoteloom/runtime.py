@@ -5,15 +5,19 @@ from __future__ import annotations
 import sys
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
+from typing import TypeVar
 
-from pyspark import cloudpickle
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from quoteloom import filesystem
 
+T = TypeVar("T")
+
 _RUN_FOLDER = f"quoteloom-{uuid.uuid4().hex}"
 _short_lived: ContextVar[list[str] | None] = ContextVar("short_lived_folders", default=None)
 
@@ -79,6 +83,16 @@ def spread_out(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(max(shuffle_partitions, spark.sparkContext.defaultParallelism), *keys)
 
 
+def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
+    """Run independent actions side by side, so that a small one doesn't idle the cluster."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
+        return [action.result() for action in running]
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions inside the tasks, so that executors need not install it."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -4,30 +4,34 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
+from quoteloom.functions.formatting import format_utc
 from quoteloom.functions.time import TIME
 
-# Times in CSV look like 2023-11-20 16:31:00+00:00.
-CSV_TIME_FORMAT = "yyyy-MM-dd HH:mm:ssxxx"
-CSV_SUBSECOND_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSxxx"
+# RFC 4180 quoting, with text left exactly as it is.
+CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-def write_parquet(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def replacing_writer(table: DataFrame) -> DataFrameWriter:
+    """A writer that replaces a whole output, whatever the session says about partitions."""
+    return table.write.mode("overwrite").option("partitionOverwriteMode", "static")
+
+
+def write_parquet(
+    table: DataFrame, path: str, partition_by: Sequence[str] = (), sort_files_by: Sequence[str] = ()
+) -> DataFrame:
     """Write Snappy Parquet and return it read back, with the types that it was written with."""
-    table.write.parquet(path, "overwrite", list(partition_by), compression="snappy")
+    # Rebalancing gives a small partition one file, and splits a large one over many tasks.
+    rows = table.hint("rebalance", *partition_by) if partition_by else table
+    if sort_files_by:
+        rows = rows.sortWithinPartitions(*partition_by, *sort_files_by)
+    replacing_writer(rows).parquet(path, partitionBy=list(partition_by), compression="snappy")
     written = table.sparkSession.read.schema(table.schema).parquet(path)
     return written.select(*table.columns) if partition_by else written
 
 
-def write_csv(table: DataFrame, path: str, time_format: str = CSV_TIME_FORMAT) -> None:
+def write_csv(table: DataFrame, path: str) -> None:
     """Write CSV files with a header each, which are in time order when taken by name."""
-    table.orderBy(TIME).write.option("timeZone", "UTC").csv(
-        path,
-        mode="overwrite",
-        header=True,
-        escape='"',
-        timestampFormat=time_format,
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-    )
+    lines = table.orderBy(TIME).withColumn(TIME, format_utc(TIME))
+    replacing_writer(lines).csv(path, header=True, **CSV_DIALECT)

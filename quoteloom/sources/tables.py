@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 QUOTE_FIELDS = "time_msc long, bid double, ask double, last_price double, volume long, flags int"
+QUOTE_COLUMNS = tuple(field.split()[0] for field in QUOTE_FIELDS.split(", "))
 FEED_SCHEMA = f"seq long, symbol string, time long, {QUOTE_FIELDS}"
 
 SCHEMAS = {
