@@ -72,18 +72,17 @@ def number_rows(rows: DataFrame, keys: Sequence[str], block: Column) -> DataFram
 
 
 def with_neighbours(
-    rows: DataFrame, keys: Sequence[str], block: Column, value: Column | str
+    rows: DataFrame, keys: Sequence[str], block: Column, value: str, order: str = TIME
 ) -> DataFrame:
     """Add ``previous`` and ``next``: ``value`` in the key's adjacent rows, however far away.
 
     Each block lends its first and last value to the nearest blocks that have rows.
     """
-    value = F.col(value) if isinstance(value, str) else value
-    blocked = rows.withColumns({"block": block, "shared": value})
+    blocked = rows.withColumn("block", block)
     by_block = Window.partitionBy(*keys).orderBy("block")
     edges = (
         blocked.groupBy(*keys, "block")
-        .agg(F.min_by("shared", TIME).alias("first"), F.max_by("shared", TIME).alias("last"))
+        .agg(F.min_by(value, order).alias("first"), F.max_by(value, order).alias("last"))
         .select(
             *keys,
             "block",
@@ -91,16 +90,16 @@ def with_neighbours(
             F.lead("first").over(by_block).alias("next"),
         )
     )
-    in_order = within_block(keys, TIME)
+    in_order = within_block(keys, order)
     return (
         blocked.join(edges.hint("shuffle_hash"), [*keys, "block"])
         .withColumns(
             {
-                "previous": F.coalesce(F.lag("shared").over(in_order), "previous"),
-                "next": F.coalesce(F.lead("shared").over(in_order), "next"),
+                "previous": F.coalesce(F.lag(value).over(in_order), "previous"),
+                "next": F.coalesce(F.lead(value).over(in_order), "next"),
             }
         )
-        .drop("block", "shared")
+        .drop("block")
     )
 
 

@@ -52,7 +52,7 @@ def prepare_dataset(
     symbols = checked_tickers(symbols, at_least=2)
     folder = output_folder(spark, output_dir)
     earlier = archived_ticks(spark, data_dir).where(F.col("symbol").isin(symbols))
-    TickStore(spark, f"{folder}/store").add_missing_days(earlier, ADOPTED)
+    TickStore(spark, f"{folder}/store").adopt(earlier, ADOPTED)
     prepared = prepare(
         _broker(spark, data_dir), symbols, start, end, f"{folder}/store", f"{folder}/{name}"
     )
@@ -69,7 +69,7 @@ def prepare_all_pairs(
 ) -> DataFrame:
     """Prepare and publish every entry of the watch list; return a manifest with a row for each."""
     folder = output_folder(spark, output_dir)
-    TickStore(spark, f"{folder}/store").add_missing_days(archived_ticks(spark, data_dir), ADOPTED)
+    TickStore(spark, f"{folder}/store").adopt(archived_ticks(spark, data_dir), ADOPTED)
     entries = read_table(spark, data_dir, "symbol_pairs")
     return prepare_watch_list(
         _broker(spark, data_dir), entries, start, end, f"{folder}/store", f"{folder}/pairs"

@@ -1 +1,109 @@
-"""Jobs."""
+"""Jobs that study each pair of the watch list, mostly on its session table."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from quoteloom.functions.time import TIME, Day, week_start
+from quoteloom.models import direction, error_correction, hedge, huber, johansen, kalman
+from quoteloom.models.cointegration import engle_granger
+from quoteloom.operators import signals
+from quoteloom.operators.filling import forward_fill
+from quoteloom.plans.inputs import watched_bars
+from quoteloom.runtime import materialize
+
+
+def _session_closes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return watched_bars(spark, data_dir, fields=["close"]).session()
+
+
+def lead_lag(spark: SparkSession, data_dir: str, *, max_lag: int = 5) -> DataFrame:
+    """Which leg of each pair moves first: a peak at a positive lag means that the first one does."""
+    watched = watched_bars(spark, data_dir, fields=["close"])
+    return signals.lead_lag(watched.bars, watched.quoted_pairs(), max_lag)
+
+
+def rolling_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every session minute, how far a pair's price ratio stands from its recent level."""
+    scored = signals.rolling_zscore(_session_closes(spark, data_dir))
+    return scored.select("pair_id", TIME, "log_ratio", "zscore")
+
+
+def divergence_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The episodes in which a pair's legs drifted apart, with their size and their end."""
+    return signals.divergence_episodes(signals.rolling_zscore(_session_closes(spark, data_dir)))
+
+
+def hedge_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pair's long-run relation between the log prices of its legs."""
+    return hedge.hedge_ratios(_session_closes(spark, data_dir))
+
+
+def robust_hedge_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pair's long-run relation, fitted so that stale bars and jumps have little pull."""
+    return huber.robust_hedge_ratios(_session_closes(spark, data_dir))
+
+
+def dynamic_hedge_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pair's hedge ratio at the end of each day, as tracked minute by minute."""
+    return kalman.track_hedge_ratios(_session_closes(spark, data_dir))
+
+
+def deviation_versus_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day by day, how often a pair's deviation is larger than the spreads needed to trade it."""
+    session = watched_bars(spark, data_dir, fields=["close", "spread"]).session()
+    return hedge.deviation_versus_cost(session)
+
+
+def cointegration_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each pair is cointegrated, and how fast its deviations decay."""
+    return engle_granger(hedge.lagged_levels(_session_closes(spark, data_dir))).drop("beta")
+
+
+def cointegration_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pair fitted and tested week by week, to see whether its relation holds up."""
+    levels = hedge.lagged_levels(_session_closes(spark, data_dir))
+    weeks = levels.withColumn("week_start", week_start("date"))
+    return engle_granger(weeks, ["pair_id", "week_start"]).drop("gamma", "half_life_minutes")
+
+
+def error_correction_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pair's error-correction model, which shows the leg that closes a deviation."""
+    levels = hedge.lagged_levels(_session_closes(spark, data_dir))
+    return error_correction.fit_error_correction(levels)
+
+
+def ecm_daily_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The error-correction model refitted before each day, against forecasting no change."""
+    return error_correction.walk_forward(hedge.lagged_levels(_session_closes(spark, data_dir)))
+
+
+def basket_cointegration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Johansen's trace test on all legs of each ticker list: how many relations does it have?"""
+    watched = watched_bars(spark, data_dir, fields=["close"], extra_symbols=True)
+    legs = johansen.with_members(watched.legs)
+    return johansen.trace_test(forward_fill(watched.bars, watched.grid(), legs=legs))
+
+
+def basket_error_correction(spark: SparkSession, data_dir: str, *, max_lags: int = 4) -> DataFrame:
+    """A vector error-correction model of each ticker list: lags, relations, weights and speeds.
+
+    A further ticker that was never quoted is left out of its list, so the others can be modelled.
+    """
+    watched = watched_bars(spark, data_dir, fields=["close"], extra_symbols=True)
+    quoted = watched.legs.join(watched.quoted_pairs(), "pair_id", "left_semi").join(
+        watched.bars.select("symbol").distinct(), "symbol", "left_semi"
+    )
+    legs = materialize(johansen.with_members(quoted), "legs")
+    filled = forward_fill(watched.bars, watched.grid(), legs=legs)
+    models = johansen.fit_vector_error_correction(filled, max_lags)
+    return models.join(legs, ["pair_id", "member"]).select(
+        "pair_id", "relation", "leg", "symbol", *models.columns[3:]
+    )
+
+
+def direction_classifier(
+    spark: SparkSession, data_dir: str, *, first_unseen_day: Day = "2023-11-27"
+) -> DataFrame:
+    """The probability that a pair's ratio is higher five minutes later, on days unseen in training."""
+    return direction.score_unseen_days(_session_closes(spark, data_dir), first_unseen_day)

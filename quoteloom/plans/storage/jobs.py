@@ -21,7 +21,7 @@ from quoteloom.sources import daily_files
 from quoteloom.sources.sinks import write_parquet
 from quoteloom.sources.tables import read_table
 from quoteloom.sources.text_export import parse_lines
-from quoteloom.sources.tick_store import DAY, TickStore, as_stored
+from quoteloom.sources.tick_store import DAY, TickStore
 
 # What the store's manifest calls the days adopted from earlier downloads, and those added here.
 ADOPTED = "stored"
@@ -30,7 +30,7 @@ ADDED = "added"
 
 def _existing_store(spark: SparkSession, data_dir: str, folder: str) -> TickStore:
     store = TickStore(spark, f"{folder}/store")
-    store.add_missing_days(archived_ticks(spark, data_dir), ADOPTED)
+    store.adopt(archived_ticks(spark, data_dir), ADOPTED)
     return store
 
 
@@ -91,8 +91,8 @@ def ingest_report(spark: SparkSession, data_dir: str, *, output_dir: str | None
         lambda: write_parquet(unusable, f"{folder}/unusable_requests"),
     )
     stored_before = store.stored_days()
-    wanted = as_stored(read_table(spark, data_dir, "ticks")).join(requested, DAY, "left_semi")
-    return requests.report_days(requested, stored_before, store.add_missing_days(wanted, ADDED))
+    saved = store.ingest_days(read_table(spark, data_dir, "ticks"), requested, ADDED)
+    return requests.report_days(requested, stored_before, saved)
 
 
 def scan_ticks(
@@ -160,7 +160,7 @@ def merge_late_ticks(
     """Upsert the feed into the stored ticks, so that late and revised ones arrive and none is lost."""
     store = TickStore(spark, f"{output_folder(spark, output_dir)}/merged_store")
     snapshot = read_table(spark, data_dir, "stored_ticks")
-    store.add_missing_days(daily_files.latest_versions(snapshot), ADOPTED)
+    store.adopt(daily_files.latest_versions(snapshot), ADOPTED)
     merged = store.merge(read_table(spark, data_dir, "ticks"))
     actions = merged.groupBy(*DAY).agg(
         *(F.count_if(F.col("action") == action).alias(action) for action in ACTIONS)

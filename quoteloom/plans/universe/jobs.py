@@ -1 +1,54 @@
-"""Jobs."""
+"""Jobs that look across all symbols, listed or not."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from quoteloom.functions.time import Frequency, bucket_number, frequency_ms
+from quoteloom.models import correlations, day_shapes, factors, screen
+from quoteloom.operators.components import connected_components
+from quoteloom.operators.signals import bucket_returns
+from quoteloom.plans.inputs import clean_feed, feed_bars
+
+
+def return_correlations(
+    spark: SparkSession, data_dir: str, *, frequency: Frequency = "5min"
+) -> DataFrame:
+    """The correlation of every two symbols' returns, to find candidates for the watch list."""
+    bars = feed_bars(spark, data_dir, frequency, ["close"])
+    return correlations.return_correlations(bucket_returns(bars, frequency_ms(frequency)))
+
+
+def correlation_clusters(
+    spark: SparkSession, data_dir: str, *, frequency: Frequency = "5min", linked_at: float = 0.6
+) -> DataFrame:
+    """Families of symbols whose returns are correlated, directly or through others."""
+    bars = feed_bars(spark, data_dir, frequency, ["close"])
+    correlated = correlations.return_correlations(bucket_returns(bars, frequency_ms(frequency)))
+    links = correlated.where(F.col("correlation") >= linked_at).select("symbol_x", "symbol_y")
+    return connected_components(bars.select("symbol").distinct(), links)
+
+
+def return_factors(
+    spark: SparkSession, data_dir: str, *, frequency: Frequency = "5min", count: int = 3
+) -> DataFrame:
+    """The strongest common factors of all symbols' returns, with each symbol's loading."""
+    bars = feed_bars(spark, data_dir, frequency, ["close"])
+    return factors.common_factors(bucket_returns(bars, frequency_ms(frequency)), count)
+
+
+def cointegration_screen(
+    spark: SparkSession, data_dir: str, *, frequency: Frequency = "30min", partners: int = 3
+) -> DataFrame:
+    """Each symbol's most strongly cointegrated partners among all others."""
+    levels = feed_bars(spark, data_dir, frequency, ["close"]).select(
+        "symbol", bucket_number(frequency_ms(frequency)).alias("bucket"), F.ln("close").alias("value")
+    )
+    return screen.best_partners(levels, partners)
+
+
+def feed_day_clusters(spark: SparkSession, data_dir: str, *, clusters: int = 6) -> DataFrame:
+    """Each symbol-day's type of hourly activity, and its distance from the type: odd days are far."""
+    profiles = day_shapes.hourly_profiles(clean_feed(spark, data_dir))
+    return day_shapes.cluster_profiles(profiles, clusters)

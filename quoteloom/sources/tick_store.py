@@ -7,9 +7,10 @@ overwrites it.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteloom import filesystem
@@ -25,6 +26,8 @@ DAY = ["symbol", "date"]
 TICK = ["seq", "symbol"]
 STORE_SCHEMA = f"symbol string, date date, seq long, time timestamp, {QUOTE_FIELDS}"
 MANIFEST_SCHEMA = "symbol string, date date, written_by string"
+# Roughly a terabyte of ticks.
+COMMIT_ROWS = 50_000_000_000
 
 
 def as_stored(feed: DataFrame) -> DataFrame:
@@ -41,8 +44,9 @@ def as_stored(feed: DataFrame) -> DataFrame:
 class TickStore:
     """Reads and maintains the store at ``root``. Only one run may write to it at a time."""
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, commit_rows: int = COMMIT_ROWS) -> None:
         self.spark = spark
+        self.commit_rows = commit_rows
         self.files = PartitionedTable(spark, str(root), STORE_SCHEMA, tuple(DAY), "time_msc")
         self._manifest = f"{root}/_manifest/days"
 
@@ -68,23 +72,50 @@ class TickStore:
     def ingest(
         self, feed: DataFrame, symbols: DataFrame, start: Day, end: Day, run: str = "ingest"
     ) -> DataFrame:
-        """Store the feed's days from ``start`` to ``end`` that the store lacks, for ``symbols``."""
-        wanted = feed.where(millis_within(start, end)).join(symbols, "symbol", "left_semi")
-        return self.add_missing_days(as_stored(wanted), run)
-
-    def add_missing_days(self, rows: DataFrame, run: str) -> DataFrame:
-        """Store the days of ``rows`` that aren't stored yet; return them with their ``tick_rows``.
+        """Store the feed's days from ``start`` to ``end`` that the store lacks, for ``symbols``.
 
         Rows are stored as they come, repeats and bad quotes included. A stored day is never
         touched, and a day without rows leaves no trace, so it is looked for again next time.
+        Returns the added days with their ``tick_rows``.
         """
+        wanted = feed.where(millis_within(start, end)).join(symbols, "symbol", "left_semi")
+        return self._add_missing_days(as_stored(wanted), run, millis_within)
+
+    def ingest_days(self, feed: DataFrame, days: DataFrame, run: str = "ingest") -> DataFrame:
+        """Like ``ingest``, for the symbols and dates in ``days``."""
+        return self._add_missing_days(as_stored(feed), run, millis_within, only=days)
+
+    def adopt(self, rows: DataFrame, run: str = "adopt") -> DataFrame:
+        """Like ``ingest``, for rows in the store's columns, which keep the ``date`` they have."""
+        return self._add_missing_days(rows, run, partial(date_within, F.col("date")))
+
+    def _add_missing_days(
+        self,
+        rows: DataFrame,
+        run: str,
+        in_dates: Callable[[Day, Day], Column],
+        only: DataFrame | None = None,
+    ) -> DataFrame:
         days = rows.groupBy(*DAY).agg(F.count("*").alias("tick_rows"))
+        if only is not None:
+            days = days.join(only, DAY, "left_semi")
         missing = materialize(days.join(self.stored_days(), DAY, "left_anti"), "missing-days")
-        if not missing.isEmpty():
-            self.files.overwrite(rows.join(missing, DAY, "left_semi"))
-            self._mark_finished(missing, run)
+        for first, last in self._commit_ranges(missing):
+            part = missing.where(date_within(F.col("date"), first, last))
+            self.files.overwrite(rows.where(in_dates(first, last)).join(part, DAY, "left_semi"))
+            self._mark_finished(part, run)
         return missing
 
+    def _commit_ranges(self, missing: DataFrame) -> Iterator[tuple[Day, Day]]:
+        """Split the dates into ranges of about ``commit_rows``: all that a stop can undo."""
+        per_date = sorted(missing.groupBy("date").sum("tick_rows").collect())
+        first, rows = None, 0
+        for date, date_rows in per_date:
+            first, rows = first or date, rows + date_rows
+            if rows >= self.commit_rows or date == per_date[-1].date:
+                yield first, date
+                first, rows = None, 0
+
     def add_new_ticks(self, feed: DataFrame, run: str = "stream") -> None:
         """Append the ticks that the store lacks, once each, also to days that are stored."""
         arrived = as_stored(feed)
