@@ -135,7 +135,8 @@ def best_partners(levels: DataFrame, partners: int = 3) -> DataFrame:
     cross = F.expr("(last_e * last_e - first_e * first_e - change_squares) / 2")
     unexplained = F.col("change_squares") * earlier - cross * cross
     t_stat = F.when(unexplained > 0, cross / F.sqrt(unexplained / (F.col("shared_buckets") - 2)))
-    ranking = Window.partitionBy("symbol").orderBy("t_stat", "partner")
+    # Partners that are rescaled copies of each other tie, and rounding noise must not rank them.
+    ranking = Window.partitionBy("symbol").orderBy(F.round("t_stat", 9), "partner")
     return (
         tested.withColumn("t_stat", t_stat)
         .where(F.col("t_stat").isNotNull())

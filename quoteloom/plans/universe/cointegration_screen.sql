@@ -25,7 +25,8 @@ WITH levels AS (
   GROUP BY symbol, partner, shared_buckets, beta
   HAVING max(abs(e)) > 1e-9
 )
-SELECT symbol, row_number() OVER (PARTITION BY symbol ORDER BY t_stat, partner)::INT AS position,
+SELECT symbol,
+       row_number() OVER (PARTITION BY symbol ORDER BY round(t_stat, 9), partner)::INT AS position,
        partner, shared_buckets, beta, t_stat
 FROM tests
 QUALIFY position <= 3

@@ -1,0 +1,22 @@
+"""A Spark session with the settings that suit these jobs. Any other session works as well."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+from pyspark.sql import SparkSession
+
+SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A job has more generated classes than the default cache holds, and jobs share most of them.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
+
+
+def get_session(name: str = "quoteloom", settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Master, memory and ``spark.checkpoint.dir`` come from ``spark-submit`` or ``settings``."""
+    return SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()

@@ -32,19 +32,21 @@ ship_with_tasks(__name__)
 # ``time`` is left out: nothing needs it, and pandas writes it in nanoseconds, which Spark rejects.
 _READ_SCHEMA = "time_msc long, bid double, ask double, seq long"
 _ROW_INDEX_BITS = 40
+_EMPTY_NAME = "%"
 
 
 def _safe_name(name: str) -> str:
     """Percent-encode what would leave the folder, hide the file from Spark or upset Hadoop."""
-    return re.sub(r"\A[._]|[/%:\\\x00]", lambda found: f"%{ord(found.group()):02X}", name)
+    encoded = re.sub(r"\A[._]|[/%:\\\x00]", lambda found: f"%{ord(found.group()):02X}", name)
+    return encoded or _EMPTY_NAME
 
 
 def _path_segment(index: int) -> Column:
     """A part of the scanned file's path, with the URI's encoding and then our own undone."""
     text = F.element_at(F.split("_metadata.file_path", "/"), index)
     for _ in range(2):
-        text = F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
-    return text
+        text = F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+    return F.regexp_replace(text, rf"\A{_EMPTY_NAME}\z", "")
 
 
 def read_daily_files(

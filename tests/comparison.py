@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Iterable, Sequence
+from functools import cache
 from pathlib import Path
 
 import duckdb
@@ -25,6 +28,7 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+@cache
 def stated(name: str, data_dir: str) -> pa.Table:
     """The result of a job's SQL statement."""
     with connect(data_dir) as connection:
@@ -61,3 +65,25 @@ def assert_same_rows(
             np.testing.assert_allclose(got, wanted, rtol=rtol, atol=atol, err_msg=name)
         else:
             np.testing.assert_array_equal(got, wanted, err_msg=name)
+
+
+def assert_rows(actual: pa.Table, expected: Iterable[Sequence], **tolerances: float) -> None:
+    """Like ``assert_same_rows``, against tuples of Python values."""
+    records = [dict(zip(actual.column_names, row, strict=True)) for row in expected]
+    assert_same_rows(actual, pa.Table.from_pylist(records, actual.schema), **tolerances)
+
+
+def rows_of(table: DataFrame | pa.Table, *columns: str) -> list[tuple]:
+    """Rows in a stable order, with dates and UTC times as text, for comparison with literals."""
+    table = table if isinstance(table, pa.Table) else table.toArrow()
+    records = _comparable(table.select(columns) if columns else table).to_pylist()
+    return [
+        tuple(str(value) if isinstance(value, dt.date) else value for value in record.values())
+        for record in records
+    ]
+
+
+def file_states(folder: Path) -> dict[str, int]:
+    """The Parquet files under a folder, with their times of writing."""
+    files = (path for path in folder.rglob("*.parquet") if path.is_file())
+    return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in files}
