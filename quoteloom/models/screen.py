@@ -136,7 +136,10 @@ def best_partners(levels: DataFrame, partners: int = 3) -> DataFrame:
     unexplained = F.col("change_squares") * earlier - cross * cross
     t_stat = F.when(unexplained > 0, cross / F.sqrt(unexplained / (F.col("shared_buckets") - 2)))
     # Partners that are rescaled copies of each other tie, and rounding noise must not rank them.
-    ranking = Window.partitionBy("symbol").orderBy(F.round("t_stat", 9), "partner")
+    # The smaller the residuals, the fewer digits of the statistic are free of it.
+    tiny_residuals = F.col("squares") < 1e-10 * F.col("shared_buckets")
+    strength = F.when(tiny_residuals, F.round("t_stat", 4)).otherwise(F.round("t_stat", 9))
+    ranking = Window.partitionBy("symbol").orderBy(strength, "partner")
     return (
         tested.withColumn("t_stat", t_stat)
         .where(F.col("t_stat").isNotNull())
