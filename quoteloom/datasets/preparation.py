@@ -55,8 +55,8 @@ class Preparation:
     reports: dict[str, DataFrame]
 
 
-def _bars(stored: DataFrame, symbol_count: int, frequency: Frequency, rule: SpikeRule) -> DataFrame:
-    ticks = cleaning.clean(cleaning.standardize(stored), rule, symbol_count)
+def _bars(stored: DataFrame, frequency: Frequency, rule: SpikeRule) -> DataFrame:
+    ticks = cleaning.clean(cleaning.standardize(stored), rule)
     return materialize(resample(ticks, frequency).drop("tick_count"), "bars")
 
 
@@ -101,7 +101,7 @@ def prepare(
     store = TickStore(spark, store_dir)
     broker.download(store, basket_legs(single_entry(spark, symbols)), start, end)
 
-    bars = _bars(store.read(symbols, start, end), len(symbols), session.frequency, rule)
+    bars = _bars(store.read(symbols, start, end), session.frequency, rule)
     on_grid = wide.session_table(bars, symbols, session, fill, holidays)
     strict, master = concurrently(
         spark,
@@ -137,7 +137,7 @@ def prepare_watch_list(
     broker.download(store, legs, start, end)
 
     stored = store.read(start=start, end=end).join(legs, "symbol", "left_semi")
-    watched = PairBars(pairs, legs, _bars(stored, legs.count(), "1min", DEFAULT_SPIKE_RULE))
+    watched = PairBars(pairs, legs, _bars(stored, "1min", DEFAULT_SPIKE_RULE))
     by_year = watched.session().select(*PAIR_TABLE_COLUMNS, F.year("date").alias("year"))
     quoted, strict, session = concurrently(
         spark,

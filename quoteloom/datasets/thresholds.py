@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quoteloom import filesystem
 from quoteloom.operators import cleaning
 from quoteloom.operators.cleaning import DEFAULT_SPIKE_RULE, SpikeRule
+from quoteloom.operators.load import measure_load
 
 
 class SavedThresholds:
@@ -30,5 +31,5 @@ class SavedThresholds:
 
     def clean(self, ticks: DataFrame) -> DataFrame:
         """Clean standard ticks. A symbol without a saved threshold has no spikes."""
-        saved = self.read()
-        return cleaning.drop_spikes(cleaning.unique_ticks(ticks), saved, saved.count())
+        saved, unique = self.read(), cleaning.unique_ticks(ticks, measure_load(ticks))
+        return cleaning.drop_spikes(unique, saved, saved.count())

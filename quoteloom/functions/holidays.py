@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from calendar import FRIDAY, MONDAY, THURSDAY
+from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -36,32 +38,35 @@ FEDERAL_HOLIDAYS = (
 )
 
 
-def _observed_on(holiday: Holiday, date: str) -> str:
-    """SQL for the holiday being observed on ``date``: Saturday on Friday, Sunday on Monday."""
-
-    def falls_on(day: str, days: int = 1) -> str:
-        last = holiday.day + days - 1
-        return f"month({day}) = {holiday.month} AND day({day}) BETWEEN {holiday.day} AND {last}"
+def _observances(holiday: Holiday) -> list[tuple[dt.date, int]]:
+    """The days of a common year, each with a weekday, on which the holiday can be observed.
 
+    A fixed date that falls on a Saturday is observed on Friday, and on a Sunday on Monday.
+    """
+    nominal, day = dt.date(2001, holiday.month, holiday.day), dt.timedelta(days=1)
     if holiday.weekday is not None:
-        rule = f"weekday({date}) = {holiday.weekday} AND {falls_on(date, days=7)}"
-    else:
-        rule = (
-            f"weekday({date}) <= {FRIDAY} AND {falls_on(date)}"
-            f" OR weekday({date}) = {FRIDAY} AND {falls_on(f'{date} + 1')}"
-            f" OR weekday({date}) = {MONDAY} AND {falls_on(f'{date} - 1')}"
-        )
-    return f"({rule}) AND year({date}) >= {holiday.since}"
+        return [(nominal + later * day, holiday.weekday) for later in range(7)]
+    on_the_day = [(nominal, weekday) for weekday in range(MONDAY, FRIDAY + 1)]
+    return [*on_the_day, (nominal - day, FRIDAY), (nominal + day, MONDAY)]
+
+
+def _name_among(holidays: Iterable[Holiday], date: str) -> Column:
+    """Look the date up by month, day and weekday, which keeps the query plan small."""
+    entries = ", ".join(
+        f'{day.month * 1000 + day.day * 10 + weekday}, ({holiday.since} AS since, "{holiday.name}" AS name)'
+        for holiday in holidays
+        for day, weekday in _observances(holiday)
+    )
+    key = f"month({date}) * 1000 + day({date}) * 10 + weekday({date})"
+    found = F.expr(f"try_element_at(map({entries}), {key})")
+    return F.when(F.year(date) >= found["since"], found["name"])
 
 
 def federal_holiday_name(date: str = "date") -> Column:
     """The holiday observed on a date, or null."""
-    return F.coalesce(
-        *(F.when(F.expr(_observed_on(holiday, date)), holiday.name) for holiday in FEDERAL_HOLIDAYS)
-    )
+    return _name_among(FEDERAL_HOLIDAYS, date)
 
 
 def is_market_holiday(date: str = "date") -> Column:
     """Whether stock markets are closed for a federal holiday. Weekends don't count."""
-    closed = (_observed_on(holiday, date) for holiday in FEDERAL_HOLIDAYS if holiday.market_closed)
-    return F.expr(" OR ".join(closed))
+    return _name_among((day for day in FEDERAL_HOLIDAYS if day.market_closed), date).isNotNull()

@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from quoteloom.functions.quotes import mid_price
 from quoteloom.functions.time import (
     DAY_MS,
+    HOUR_MS,
     TIME,
     Frequency,
+    bucket_number,
     bucket_start,
     day_start_ms,
     frequency_ms,
@@ -26,30 +28,36 @@ from quoteloom.runtime import materialize, spread_out
 BAR_FIELDS = ("open", "high", "low", "close", "bid", "ask", "spread")
 BUCKETS_PER_STRIP = 4096
 
+# How the bars inside a bucket combine into one. A tick is a bar whose four prices are its mid.
+_COMBINED = (
+    f"min_by(open, {TIME}) AS open",
+    "max(high) AS high",
+    "min(low) AS low",
+    f"max_by(close, {TIME}) AS close",
+    f"max_by(bid, {TIME}) AS bid",
+    f"max_by(ask, {TIME}) AS ask",
+    "max(spread) AS spread",
+    "sum(tick_count) AS tick_count",
+)
+
 
 def bar_fields(bars: DataFrame) -> list[str]:
     """The bar fields that a table has. Grid operators carry only these, to keep rows narrow."""
     return [field for field in BAR_FIELDS if field in bars.columns]
 
 
-def _combine(bars: DataFrame, bucket: Column) -> DataFrame:
+def _combine(bars: DataFrame, bucket: Column, *implied: Column) -> DataFrame:
     return (
-        bars.groupBy(bucket.alias("bucket"), "symbol")
-        .agg(
-            F.min_by("open", TIME).alias("open"),
-            F.max("high").alias("high"),
-            F.min("low").alias("low"),
-            F.max_by("close", TIME).alias("close"),
-            F.max_by("bid", TIME).alias("bid"),
-            F.max_by("ask", TIME).alias("ask"),
-            F.max("spread").alias("spread"),
-            F.sum("tick_count").alias("tick_count"),
-        )
+        bars.groupBy(bucket.alias("bucket"), *implied, "symbol")
+        .agg(*map(F.expr, _COMBINED))
         .select("symbol", F.col("bucket").alias(TIME), *BAR_FIELDS, "tick_count")
     )
 
 
 def _coarsen(bars: DataFrame, step_ms: int) -> DataFrame:
+    if HOUR_MS % step_ms == 0:
+        # Naming the hour too lets Spark see that clean ticks need no further shuffle.
+        return _combine(bars, bucket_start(step_ms), bucket_number(HOUR_MS))
     if DAY_MS % step_ms == 0:
         return _combine(bars, bucket_start(step_ms))
     # Every origin is a midnight, so buckets of the common divisor fit under any of them.

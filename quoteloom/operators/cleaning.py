@@ -8,15 +8,17 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteloom.functions import quotes
-from quoteloom.functions.time import TIME
-from quoteloom.operators.lookup import estimate_keys, join_lookup
+from quoteloom.functions.time import HOUR_MS, MINUTE_MS, TIME, bucket_number
+from quoteloom.operators.load import Load, measure_load
+from quoteloom.operators.lookup import join_lookup
 from quoteloom.operators.quantiles import exact_quantiles, histogram
 
 CLEAN_COLUMNS = ("symbol", TIME, "bid", "ask", "spread")
+_PRECEDENCE = ("seq", "bid", "ask")
 
 
 @dataclass(frozen=True)
@@ -49,20 +51,35 @@ def keep_valid_quotes(ticks: DataFrame) -> DataFrame:
     return ticks.where(F.col("symbol").isNotNull() & quotes.is_valid_quote())
 
 
-def unique_ticks(ticks: DataFrame) -> DataFrame:
+def _latest_by_aggregate(valid: DataFrame) -> DataFrame:
+    # Time leads because the aggregate sorts by its keys, and time tells rows apart soonest.
+    latest = F.max(F.struct(*_PRECEDENCE)).alias("latest")
+    return valid.groupBy(TIME, "symbol").agg(latest).select("symbol", TIME, "latest.*")
+
+
+def _latest_by_window(valid: DataFrame) -> DataFrame:
+    hour = bucket_number(HOUR_MS)
+    per_minute = Window.partitionBy(bucket_number(MINUTE_MS), hour, "symbol")
+    in_order = per_minute.orderBy(TIME, *_PRECEDENCE)
+    return (
+        valid.repartition(hour, "symbol")
+        .withColumn("superseded", F.lead(TIME).over(in_order).eqNullSafe(F.col(TIME)))
+        .where("NOT superseded")
+        .select("symbol", TIME, *_PRECEDENCE)
+    )
+
+
+def unique_ticks(ticks: DataFrame, load: Load | None = None) -> DataFrame:
     """The valid quote that arrived last in each millisecond, with its ``spread``.
 
     A revised tick keeps its ``seq``; such a tie goes to the higher bid, then the higher ask.
-    Copies collapse before the shuffle, however many there are. Time leads the grouping
-    because the aggregate sorts by its keys, and time tells rows apart where symbols don't.
+
+    Copies are collapsed before the shuffle, however many there are. If a measured ``load`` proves
+    that needless, the ticks are shuffled by symbol and hour instead, which leaves them where bars
+    and hourly windows need them and saves these a shuffle of their own.
     """
-    return (
-        keep_valid_quotes(ticks)
-        .groupBy(TIME, "symbol")
-        .agg(F.max(F.struct("seq", "bid", "ask")).alias("latest"))
-        .select("symbol", TIME, "latest.*")
-        .withColumn("spread", quotes.spread())
-    )
+    latest = _latest_by_aggregate if load is None or load.crowded else _latest_by_window
+    return latest(keep_valid_quotes(ticks)).withColumn("spread", quotes.spread())
 
 
 def spike_thresholds(unique: DataFrame, rule: SpikeRule = DEFAULT_SPIKE_RULE) -> DataFrame:
@@ -86,15 +103,11 @@ def drop_spikes(unique: DataFrame, thresholds: DataFrame, symbol_count: int) ->
     )
 
 
-def clean(
-    ticks: DataFrame, rule: SpikeRule = DEFAULT_SPIKE_RULE, symbol_count: int | None = None
-) -> DataFrame:
+def clean(ticks: DataFrame, rule: SpikeRule = DEFAULT_SPIKE_RULE) -> DataFrame:
     """Clean ticks from standard ticks, with thresholds taken over all of them.
 
-    Thresholds and filter read the same shuffle, so the ticks cross the network once.
-    ``symbol_count`` bounds the number of symbols; if it isn't given, it is measured.
+    Thresholds and filter read the same shuffle, so the ticks are shuffled once.
     """
-    if symbol_count is None:
-        symbol_count = estimate_keys(ticks, "symbol")
-    unique = unique_ticks(ticks)
-    return drop_spikes(unique, spike_thresholds(unique, rule), symbol_count)
+    load = measure_load(ticks)
+    unique = unique_ticks(ticks, load)
+    return drop_spikes(unique, spike_thresholds(unique, rule), load.symbols)

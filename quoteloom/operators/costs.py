@@ -12,6 +12,8 @@ from quoteloom.operators.sequences import overlapping_blocks, within_block
 from quoteloom.runtime import materialize
 
 REPORTED_QUANTILES = {"p50_bp": 0.5, "p90_bp": 0.9, "p99_bp": 0.99}
+# A KLL sketch of this size misses a rank by about 0.05 percent of the ticks.
+SKETCH_SIZE = 2048
 
 
 def hourly_profile(clean_ticks: DataFrame, longest_wait_ms: int = MINUTE_MS) -> DataFrame:
@@ -45,27 +47,27 @@ def hourly_profile(clean_ticks: DataFrame, longest_wait_ms: int = MINUTE_MS) ->
     )
 
 
-def quantiles_by_asset_class(
-    valid_ticks: DataFrame, instruments: DataFrame, rank_error: float = 5e-4
-) -> DataFrame:
-    """Sketched quantiles of the relative spread per asset class and day, month and ``all``."""
-    day = utc_date().cast("string")
-    estimates = F.percentile_approx(
-        "spread_bp", list(REPORTED_QUANTILES.values()), round(1 / rank_error)
-    )
+def quantiles_by_asset_class(valid_ticks: DataFrame, instruments: DataFrame) -> DataFrame:
+    """Sketched quantiles of the relative spread per asset class and day, month and ``all``.
+
+    Each tick enters one sketch, that of its day. Longer periods merge the days' sketches.
+    """
+    day = F.col("date").cast("string")
+    asset_class = F.coalesce("asset_class", F.lit("unknown")).alias("asset_class")
     return (
         valid_ticks.join(instruments.select("symbol", "asset_class"), "symbol", "left")
-        .select(
-            F.coalesce("asset_class", F.lit("unknown")).alias("asset_class"),
-            spread_bp().alias("spread_bp"),
-            F.explode(F.array(day, F.substring_index(day, "-", 2), F.lit("all"))).alias("period"),
-        )
-        .groupBy("period", "asset_class")
-        .agg(F.count("*").alias("tick_count"), estimates.alias("estimates"))
+        .groupBy(utc_date().alias("date"), asset_class)
+        .agg(F.kll_sketch_agg_double(spread_bp(), SKETCH_SIZE).alias("sketch"))
+        .withColumn("period", F.explode(F.array(day, F.substring_index(day, "-", 2), F.lit("all"))))
+        .groupBy("asset_class", "period")
+        .agg(F.kll_merge_agg_double("sketch", SKETCH_SIZE).alias("sketch"))
         .select(
             "asset_class",
             "period",
-            "tick_count",
-            *(F.col("estimates")[i].alias(name) for i, name in enumerate(REPORTED_QUANTILES)),
+            F.kll_sketch_get_n_double("sketch").alias("tick_count"),
+            *(
+                F.kll_sketch_get_quantile_double("sketch", F.lit(quantile)).alias(name)
+                for name, quantile in REPORTED_QUANTILES.items()
+            ),
         )
     )

@@ -9,12 +9,13 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteloom.functions.time import TIME, utc_date
 from quoteloom.operators.bars import bar_fields
 from quoteloom.operators.calendars import Grid
+from quoteloom.runtime import materialize
 
 
 @dataclass(frozen=True)
@@ -52,36 +53,33 @@ def place_on_grid(
     """
     days_reached = math.ceil(fill.limit / grid.fewest_slots) if fill.overnight else 0
     ahead = Window.partitionBy(*grid.keys).orderBy("date").rowsBetween(0, days_reached)
-    day = F.struct("date", "opens_ms", "slots", "first_slot")
-    routes = grid.days.withColumn("served", F.collect_list(day).over(ahead)).withColumn(
-        "served", F.explode("served")
-    )
+    reached = F.expr("collect_list(struct(date, opens_ms, slots, first_slot))").over(ahead)
+    routes = grid.days.withColumn("served", reached).withColumn("served", F.explode("served"))
 
-    own_position = F.floor((F.unix_millis(TIME) - F.col("opens_ms")) / grid.step_ms)
-    position = own_position + F.col("first_slot") - F.col("served.first_slot")
+    own_position = f"floor((unix_millis({TIME}) - opens_ms) / {grid.step_ms})"
+    position = f"{own_position} + first_slot - served.first_slot"
     return (
         bars.withColumn("date", utc_date())
-        .join(_series_days(routes, grid, legs).hint("shuffle_hash"), ["symbol", "date"])
-        .where(own_position.between(0, F.col("slots") - 1) & (position >= -fill.limit))
-        .select(
+        .join(materialize(_series_days(routes, grid, legs), "routes"), ["symbol", "date"])
+        .where(f"{own_position} BETWEEN 0 AND slots - 1 AND {position} >= -{fill.limit}")
+        .selectExpr(
             *_series_columns(grid, legs),
             "served.date",
             "served.opens_ms",
             "served.slots",
-            position.alias("position"),
-            F.col(TIME).alias("source_utc"),
+            f"{position} AS position",
+            f"{TIME} AS source_utc",
             *bar_fields(bars),
         )
     )
 
 
-def expand_runs(runs: DataFrame, last: Column, step_ms: int) -> DataFrame:
-    """One row per slot of the day from ``position`` to ``last``, with ``slot`` and its time."""
-    first = F.greatest("position", F.lit(0))
+def expand_runs(runs: DataFrame, last: str, step_ms: int) -> DataFrame:
+    """One row per slot of the day from ``position`` to the SQL expression ``last``."""
     return (
-        runs.where(first <= last)
-        .withColumn("slot", F.explode(F.sequence(first, last)))
-        .withColumn(TIME, F.timestamp_millis(F.col("opens_ms") + F.col("slot") * step_ms))
+        runs.where(f"greatest(position, 0) <= {last}")
+        .selectExpr("*", f"explode(sequence(greatest(position, 0), {last}, 1)) AS slot")
+        .selectExpr("*", f"timestamp_millis(opens_ms + slot * {step_ms}) AS {TIME}")
     )
 
 
@@ -106,15 +104,13 @@ def forward_fill(
         .repartition(*grid.keys, "date")
         .withColumn("until", F.coalesce(F.lead("position").over(in_order), "slots"))
     )
-    age = F.col("slot") - F.col("position")
-    usable = age <= fill.limit
-    state = F.when(age == 0, "real").when(usable, "filled").otherwise("missing")
-    return expand_runs(runs, F.col("until") - 1, grid.step_ms).select(
+    usable = f"slot - position <= {fill.limit}"
+    return expand_runs(runs, "until - 1", grid.step_ms).selectExpr(
         *series,
         "date",
         TIME,
-        state.alias("state"),
-        *(F.when(usable, F.col(name)).alias(name) for name in ("source_utc", *bar_fields(bars))),
+        f"CASE WHEN slot = position THEN 'real' WHEN {usable} THEN 'filled' ELSE 'missing' END state",
+        *(f"if({usable}, {name}, NULL) AS {name}" for name in ("source_utc", *bar_fields(bars))),
     )
 
 

@@ -14,11 +14,6 @@ BROADCAST_ROW_LIMIT = 2_000_000
 SALTS = 64
 
 
-def estimate_keys(rows: DataFrame, *keys: str) -> int:
-    """About how many distinct keys ``rows`` has, from one scan of these columns."""
-    return rows.agg(F.approx_count_distinct(F.xxhash64(*keys), rsd=0.15)).first()[0]
-
-
 def join_lookup(
     ticks: DataFrame, lookup: DataFrame, keys: Sequence[str], lookup_rows: int, how: str = "inner"
 ) -> DataFrame:

@@ -6,15 +6,14 @@ band totals are ordered per key, and only the bands that hold a wanted rank are
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BANDS_PER_DOUBLING = 1024
 _BAND_OF_ZERO = -(2**31)
+_WHOLE_FRAME = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 
 def histogram(rows: DataFrame, keys: Sequence[str], value: Column | str) -> DataFrame:
@@ -28,47 +27,42 @@ def rank_values(counts: DataFrame, keys: Sequence[str], around: Sequence[float]
 
     Given quantiles in ``around``, only the values near them are ranked and returned.
     """
-    band = F.coalesce(F.floor(F.log2("value") * BANDS_PER_DOUBLING), F.lit(_BAND_OF_ZERO))
-    banded = counts.select(*keys, "value", "weight", band.alias("band"))
+    band = f"coalesce(floor(log2(value) * {BANDS_PER_DOUBLING}), {_BAND_OF_ZERO}) AS band"
+    banded = counts.selectExpr(*keys, "value", "weight", band)
 
-    per_key = Window.partitionBy(*keys)
+    per_key = f"PARTITION BY {', '.join(keys)}"
     bands = (
         banded.groupBy(*keys, "band")
-        .agg(F.sum("weight").alias("weight"))
-        .withColumns(
-            {
-                "below": F.sum("weight").over(per_key.orderBy("band")) - F.col("weight"),
-                "total": F.sum("weight").over(per_key),
-            }
+        .agg(F.expr("sum(weight) AS weight"))
+        .selectExpr(
+            "*",
+            f"sum(weight) OVER ({per_key} ORDER BY band) - weight AS below",
+            f"sum(weight) OVER ({per_key} ORDER BY band {_WHOLE_FRAME}) AS total",
         )
     )
     if around:
-        bands = bands.where(reduce(operator.or_, map(adjoins_quantile, around)))
-    bands = bands.select(*keys, "band", "below", "total")
+        bands = bands.where(" OR ".join(map(adjoins_quantile, around)))
 
-    in_band = Window.partitionBy(*keys, "band").orderBy("value")
-    below = F.col("below") + F.sum("weight").over(in_band) - F.col("weight")
-    return banded.join(bands.hint("merge"), [*keys, "band"]).select(
-        *keys, "value", "weight", below.alias("below"), "total"
+    below = f"below + sum(weight) OVER ({per_key}, band ORDER BY value) - weight AS below"
+    return banded.join(bands.drop("weight").hint("merge"), [*keys, "band"]).selectExpr(
+        *keys, "value", "weight", below, "total"
     )
 
 
-def _rank(quantile: float) -> Column:
-    return (F.col("total") - 1) * quantile
+def _rank(quantile: float) -> str:
+    return f"((total - 1) * {float(quantile)!r}D)"
 
 
-def adjoins_quantile(quantile: float) -> Column:
-    """Whether a ranked row holds one of the two ranks between which ``quantile`` lies."""
-    below, rank = F.col("below"), _rank(quantile)
-    return (below <= F.ceil(rank)) & (below + F.col("weight") > F.floor(rank))
+def adjoins_quantile(quantile: float) -> str:
+    """SQL for a ranked row holding one of the two ranks between which ``quantile`` lies."""
+    return f"(below <= ceil({_rank(quantile)}) AND below + weight > floor({_rank(quantile)}))"
 
 
 def interpolated_quantile(quantile: float) -> Column:
     """Aggregate over ranked rows: the value at zero-based rank ``quantile * (total - 1)``."""
     rank = _rank(quantile)
-    lower = F.max(F.when(F.col("below") <= F.floor(rank), F.col("value")))
-    upper = F.max(F.when(F.col("below") <= F.ceil(rank), F.col("value")))
-    return lower + (upper - lower) * F.max(rank - F.floor(rank))
+    lower, upper = (f"max(if(below <= {end}({rank}), value, NULL))" for end in ("floor", "ceil"))
+    return F.expr(f"{lower} + ({upper} - {lower}) * max({rank} - floor({rank}))")
 
 
 def exact_quantiles(

@@ -151,7 +151,7 @@ def find_runs(
     opens_block = F.col("run") == 1
     on_edge = opens_block | F.col("next_utc").isNull()
     pieces = (
-        collapse(single_rows, [*keys, "block"], F.lit(False))
+        collapse(single_rows, ["block", *keys], F.lit(False))
         .where(on_edge | wanted)
         .withColumn("inside_block", F.when(~on_edge, F.col("block")))
     )

@@ -12,7 +12,7 @@ from quoteloom.functions.time import DAY_MS, MINUTE_MS, TIME, bucket_number
 from quoteloom.operators.pairs import pair_legs
 from quoteloom.operators.sequences import find_runs, number_rows, overlapping_blocks, within_block
 from quoteloom.operators.sync import SIDES
-from quoteloom.runtime import materialize
+from quoteloom.runtime import materialize, spread_out
 
 ZSCORE_ROWS = 60
 FLAT_DEVIATION = 1e-9
@@ -33,9 +33,10 @@ def with_trailing(
     The history is numbered (``row``) and cut into blocks, each of which borrows the end of the
     one before. ``columns`` gets the ordered window of a block.
     """
-    numbered = number_rows(rows, ["pair_id"], F.col("date"))
+    numbered = number_rows(materialize(rows, "series"), ["pair_id"], F.col("date"))
+    blocks = overlapping_blocks(numbered, F.col("row"), BLOCK_ROWS, look_back)
     return (
-        overlapping_blocks(numbered, F.col("row"), BLOCK_ROWS, look_back)
+        spread_out(blocks, "block", "pair_id")
         .withColumns(dict(columns(within_block(["pair_id"], "row"))))
         .where(~F.col("borrowed"))
         .drop("borrowed")

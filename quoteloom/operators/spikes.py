@@ -15,6 +15,7 @@ from quoteloom.operators.cleaning import (
     keep_valid_quotes,
     unique_ticks,
 )
+from quoteloom.operators.load import measure_load
 from quoteloom.operators.lookup import join_lookup
 from quoteloom.operators.quantiles import (
     adjoins_quantile,
@@ -76,7 +77,7 @@ def clean_by_trailing_days(
         "quoted-days",
     )
     keys = ["symbol", "date"]
-    unique = unique_ticks(ticks).withColumn("date", utc_date())
+    unique = unique_ticks(ticks, measure_load(ticks)).withColumn("date", utc_date())
     history = (
         histogram(unique, keys, "spread")
         .join(quoted_days, keys)

@@ -62,31 +62,22 @@ def sync_session(
     of slots with the same two bars, which ends at the next bar or when the older one expires.
     """
     fields = bar_fields(bars)
-    in_order = Window.partitionBy("pair_id", "date").orderBy("position", "leg")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
-    own = {
-        f"{side}_{field}": f"CASE WHEN leg = {leg} THEN {field} END"
+    in_order = "PARTITION BY pair_id, date ORDER BY position, leg"
+    latest = (
+        f"last(if(leg = {leg}, {name}, NULL), true) OVER ({in_order} ROWS UNBOUNDED PRECEDING)"
+        f" AS {side}_{name}"
         for side, leg in SIDES.items()
-        for field in ("position", *fields)
-    }
+        for name in ("position", *fields)
+    )
     runs = (
         place_on_grid(bars, grid, fill, pair_legs(pairs))
-        .withColumns(
-            {
-                "until": F.coalesce(F.lead("position").over(in_order), "slots"),
-                **{name: F.expr(f"last({sql}, true)").over(so_far) for name, sql in own.items()},
-            }
-        )
-        .where(F.col("a_position").isNotNull() & F.col("b_position").isNotNull())
-    )
-    last = F.least(F.col("until") - 1, F.least("a_position", "b_position") + fill.limit)
-    return expand_runs(runs, last, grid.step_ms).select(
-        "pair_id",
-        TIME,
-        *pair_fields(fields),
-        "date",
-        *(F.expr(f"int(slot - {side}_position) AS {side}_age") for side in SIDES),
+        .selectExpr("*", f"coalesce(lead(position) OVER ({in_order}), slots) AS until", *latest)
+        .where("a_position IS NOT NULL AND b_position IS NOT NULL")
     )
+    last = f"least(until - 1, least(a_position, b_position) + {fill.limit})"
+    ages = (f"int(slot - {side}_position) AS {side}_age" for side in SIDES)
+    slots = expand_runs(runs, last, grid.step_ms)
+    return slots.selectExpr("pair_id", TIME, *pair_fields(fields), "date", *ages)
 
 
 def sync_baskets(

@@ -70,7 +70,7 @@ def align_wide(
     """The bars of a ticker list in one wide table that keeps every bucket of every ticker."""
     tickers = checked_tickers(tickers)
     ticks = feed_ticks(spark, data_dir).where(F.col("symbol").isin(tickers))
-    bars = materialize(resample(cleaning.clean(ticks, symbol_count=len(tickers)), frequency))
+    bars = materialize(resample(cleaning.clean(ticks), frequency))
     return wide.with_plain_names(wide.align(bars, tickers, frequency))
 
 

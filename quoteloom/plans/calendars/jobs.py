@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quoteloom.functions.time import MINUTE_MS, TIME, Day, bucket_start, millis_within
+from quoteloom.functions.time import Day, millis_within
 from quoteloom.operators import calendars, filling
 from quoteloom.operators.activity import quoted_days
 from quoteloom.operators.bars import bar_spans
 from quoteloom.plans.inputs import HISTORY_END, HISTORY_START, clean_feed, feed_bars
-from quoteloom.runtime import materialize
 from quoteloom.sources.tables import read_table
 
 
@@ -52,6 +51,5 @@ def reindex_to_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's runs of empty session slots, and how much of each the fill covers."""
-    minutes = clean_feed(spark, data_dir).select("symbol", bucket_start(MINUTE_MS).alias(TIME))
-    quoted = materialize(minutes.distinct(), "minutes")
+    quoted = feed_bars(spark, data_dir, fields=[])
     return filling.grid_gaps(quoted, calendars.session_grid(bar_spans(quoted), ["symbol"]))

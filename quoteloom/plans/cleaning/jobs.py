@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteloom.operators import audit, cleaning, spikes
+from quoteloom.operators.load import measure_load
 from quoteloom.plans.inputs import clean_feed, feed_ticks, output_folder
 from quoteloom.runtime import materialize
 from quoteloom.sources.sinks import write_parquet
@@ -26,7 +27,8 @@ def filter_valid_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid quote that arrived last in each millisecond, spikes still included."""
-    return cleaning.unique_ticks(feed_ticks(spark, data_dir))
+    ticks = feed_ticks(spark, data_dir)
+    return cleaning.unique_ticks(ticks, measure_load(ticks))
 
 
 def spread_threshold(spark: SparkSession, data_dir: str) -> DataFrame:

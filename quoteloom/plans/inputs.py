@@ -34,10 +34,7 @@ def clean_feed(
 ) -> DataFrame:
     """A feed's clean ticks. Symbols are cleaned apart, so any outside ``only`` can go first."""
     ticks = feed_ticks(spark, data_dir, table)
-    if only is None:
-        return cleaning.clean(ticks)
-    symbols = only.select("symbol")
-    return cleaning.clean(ticks.join(symbols, "symbol", "left_semi"), symbol_count=symbols.count())
+    return cleaning.clean(ticks if only is None else ticks.join(only, "symbol", "left_semi"))
 
 
 def feed_bars(

@@ -18,6 +18,7 @@ from quoteloom import filesystem
 
 T = TypeVar("T")
 
+_SMALL_TABLE_BYTES = 32 << 20
 _RUN_FOLDER = f"quoteloom-{uuid.uuid4().hex}"
 _short_lived: ContextVar[list[str] | None] = ContextVar("short_lived_folders", default=None)
 
@@ -72,15 +73,31 @@ def materialize(rows: DataFrame, label: str = "step") -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def task_count(spark: SparkSession) -> int:
+    """How many tasks a shuffle feeds, and at least one per core."""
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+
+
 def spread_out(rows: DataFrame, *keys: str) -> DataFrame:
     """Distribute few rows over all cores, ahead of a step that multiplies them or their cost.
 
     The partition count is explicit because adaptive execution sees only the small input and
     would merge the partitions again.
     """
-    spark = rows.sparkSession
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(shuffle_partitions, spark.sparkContext.defaultParallelism), *keys)
+    return rows.repartition(task_count(rows.sparkSession), *keys)
+
+
+def group_for_writing(rows: DataFrame, *partition_by: str) -> DataFrame:
+    """Bring each output partition's rows together, so that it isn't written as many tiny files.
+
+    Rebalancing splits a large partition over tasks. It would also put a small table into a single
+    task, which then opens thousands of files one after another; such a table is spread out.
+    """
+    estimated_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if int(str(estimated_bytes)) <= _SMALL_TABLE_BYTES:
+        return spread_out(rows, *partition_by)
+    return rows.hint("rebalance", *partition_by)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:

@@ -32,21 +32,25 @@ ship_with_tasks(__name__)
 # ``time`` is left out: nothing needs it, and pandas writes it in nanoseconds, which Spark rejects.
 _READ_SCHEMA = "time_msc long, bid double, ask double, seq long"
 _ROW_INDEX_BITS = 40
-_EMPTY_NAME = "%"
 
 
 def _safe_name(name: str) -> str:
-    """Percent-encode what would leave the folder, hide the file from Spark or upset Hadoop."""
-    encoded = re.sub(r"\A[._]|[/%:\\\x00]", lambda found: f"%{ord(found.group()):02X}", name)
-    return encoded or _EMPTY_NAME
+    """A name that stays inside its folder and that Spark can see. Ordinary ones are unchanged.
 
+    Separators are percent-encoded, and a name that would be hidden or empty gets a leading ``%``.
+    """
+    encoded = re.sub(r"[/%:\\\x00]", lambda found: f"%{ord(found.group()):02X}", name)
+    return re.sub(r"\A(?=[._]|\Z)", "%", encoded)
+
+
+def _symbol_of(folder: Column) -> Column:
+    """A folder's name as found in a URI, with the URI's encoding and then our own undone."""
 
-def _path_segment(index: int) -> Column:
-    """A part of the scanned file's path, with the URI's encoding and then our own undone."""
-    text = F.element_at(F.split("_metadata.file_path", "/"), index)
-    for _ in range(2):
-        text = F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
-    return F.regexp_replace(text, rf"\A{_EMPTY_NAME}\z", "")
+    def unquote(text: Column) -> Column:
+        return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+
+    decoded = unquote(F.regexp_replace(unquote(folder), r"\A%(?=[._]|\z)", ""))
+    return F.when(folder.contains("%"), decoded).otherwise(folder)
 
 
 def read_daily_files(
@@ -71,16 +75,15 @@ def read_daily_files(
             raise FileNotFoundError(f"No folder under {root} for {', '.join(absent)}")
         folders = [filesystem.escape_glob(path) for path in paths.values()]
 
-    symbol = _path_segment(-2)
-    file_date = daily_file_date(symbol, _path_segment(-1))
-    place_in_archive = F.shiftleft(F.unix_date(file_date).cast("long"), _ROW_INDEX_BITS) + F.col(
-        "_metadata.row_index"
-    )
+    folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+    file_date = daily_file_date(folder, F.substring_index("_metadata.file_path", "/", -1))
+    first_of_file = F.shiftleft(F.unix_date(file_date).cast("long"), _ROW_INDEX_BITS)
+    seq = F.coalesce("seq", first_of_file + F.col("_metadata.row_index"))
     rows = (
         spark.read.schema(_READ_SCHEMA)
         .parquet(*folders)
         .where(date_within(file_date, start, end))
-        .withColumns({"symbol": symbol, "seq": F.coalesce("seq", place_in_archive)})
+        .withColumns({"symbol": _symbol_of(folder), "seq": seq})
     )
     return standardize(rows)
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from quoteloom import filesystem
+from quoteloom.runtime import group_for_writing
 
 # Up to this many periods are looked up by name. For more, listing the table once is quicker.
 MAX_NAMED_PERIODS = 8
@@ -112,6 +113,5 @@ class PartitionedTable:
         return rows.where(self._is_row).select(*nothing.columns)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        # Rebalancing gives a small partition one file, and splits a large one over many tasks.
         conformed = rows.to(self._rows_in([]).schema)
-        return conformed.hint("rebalance", *self.partition_by).write.partitionBy(*self.partition_by)
+        return group_for_writing(conformed, *self.partition_by).write.partitionBy(*self.partition_by)

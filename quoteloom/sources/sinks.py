@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 
 from quoteloom.functions.formatting import format_utc
 from quoteloom.functions.time import TIME
+from quoteloom.runtime import group_for_writing
 
 # RFC 4180 quoting, with text left exactly as it is.
 CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -22,8 +23,7 @@ def write_parquet(
     table: DataFrame, path: str, partition_by: Sequence[str] = (), sort_files_by: Sequence[str] = ()
 ) -> DataFrame:
     """Write Snappy Parquet and return it read back, with the types that it was written with."""
-    # Rebalancing gives a small partition one file, and splits a large one over many tasks.
-    rows = table.hint("rebalance", *partition_by) if partition_by else table
+    rows = group_for_writing(table, *partition_by) if partition_by else table
     if sort_files_by:
         rows = rows.sortWithinPartitions(*partition_by, *sort_files_by)
     replacing_writer(rows).parquet(path, partitionBy=list(partition_by), compression="snappy")

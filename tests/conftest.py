@@ -1,7 +1,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pyarrow as pa
@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 from quoteloom.plans.catalog import all_jobs
 from quoteloom.session import get_session
-from tests.markets import write_awkward_market
+from tests.markets import write_awkward_market, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -32,41 +32,36 @@ def spark() -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory) -> dict[str, str]:
-    """Folders of input tables: two sizes of realistic data, and a market of edge cases."""
+    """Folders of input tables: two sizes of realistic data, a market of edge cases, nothing."""
     root = os.environ["TEST_DATA_DIR"]
     return {
         "small": f"{root}/sf0.001",
         "medium": f"{root}/sf0.01",
         "awkward": write_awkward_market(tmp_path_factory.mktemp("awkward")),
+        "empty": write_tables(tmp_path_factory.mktemp("empty")),
     }
 
 
 @pytest.fixture(scope="session")
-def job_result(request, spark, data_dirs) -> Iterator[Callable[[str, str], pa.Table]]:
-    """The result of a job on one of ``data_dirs``.
+def job_runs(request, spark, data_dirs) -> dict[tuple[str, str], Future]:
+    """The finished runs for all selected tests that have ``job`` and ``data`` parameters.
 
-    On little data a job mostly waits for its planning, so the jobs of all selected tests with
-    ``job`` and ``data`` parameters are started together.
+    On little data a job mostly waits for its planning, so the jobs are run side by side.
     """
-    jobs, started = all_jobs(), {}
-    pool = ThreadPoolExecutor(6)
+    jobs = all_jobs()
+    parameters = (test.callspec.params for test in request.session.items if hasattr(test, "callspec"))
+    wanted = dict.fromkeys((p["job"], p["data"]) for p in parameters if {"job", "data"} <= p.keys())
 
-    def start(job: str, data: str) -> Future:
-        if (job, data) not in started:
-            started[job, data] = pool.submit(lambda: jobs[job](spark, data_dirs[data]).toArrow())
-        return started[job, data]
+    def run(job: str, data: str) -> pa.Table:
+        return jobs[job](spark, data_dirs[data]).toArrow()
 
-    for test in request.session.items:
-        parameters = test.callspec.params if hasattr(test, "callspec") else {}
-        if {"job", "data"} <= parameters.keys():
-            start(parameters["job"], parameters["data"])
-    yield lambda job, data: start(job, data).result()
-    pool.shutdown(cancel_futures=True)
+    with ThreadPoolExecutor(6) as pool:
+        return {key: pool.submit(run, *key) for key in wanted}
 
 
 @pytest.fixture
-def result(job_result, job: str, data: str) -> pa.Table:
-    return job_result(job, data)
+def result(job_runs, job: str, data: str) -> pa.Table:
+    return job_runs[job, data].result()
 
 
 @pytest.fixture
