@@ -8,7 +8,7 @@ import logging
 from collections.abc import Sequence
 
 from quoteloom.plans.catalog import Job, all_jobs
-from quoteloom.session import get_session
+from quoteloom.spark_session import get_session
 
 
 def _add_job(subcommands, name: str, job: Job) -> None:
@@ -40,7 +40,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         result = jobs[name](get_session(f"quoteloom {name}"), **options)
-    except (ValueError, FileNotFoundError) as error:
+    except (ValueError, FileExistsError, FileNotFoundError) as error:
         parser.error(str(error))
     if save:
         result.write.parquet(save)

@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quoteloom.functions.time import TIME, Day, Frequency
+from quoteloom.functions.time import TIME, Day
 from quoteloom.operators import cleaning, quality, wide
 from quoteloom.operators.bars import resample
 from quoteloom.operators.calendars import DEFAULT_SESSION, Session
@@ -32,6 +32,19 @@ PREVIEW_ROWS = 5
 LOST_SAMPLE_ROWS = 10
 
 
+@dataclass(frozen=True)
+class Settings:
+    """The choices behind a ticker list's tables. ``holidays`` needs a ``date`` column."""
+
+    spikes: SpikeRule = DEFAULT_SPIKE_RULE
+    session: Session = DEFAULT_SESSION
+    fill: Fill = DEFAULT_FILL
+    holidays: DataFrame | None = None
+
+
+DEFAULT_SETTINGS = Settings()
+
+
 @dataclass(frozen=True)
 class Broker:
     """Where ticks come from: the ``feed``, and the ``instruments`` that can be downloaded."""
@@ -55,9 +68,9 @@ class Preparation:
     reports: dict[str, DataFrame]
 
 
-def _bars(stored: DataFrame, frequency: Frequency, rule: SpikeRule) -> DataFrame:
-    ticks = cleaning.clean(cleaning.standardize(stored), rule)
-    return materialize(resample(ticks, frequency).drop("tick_count"), "bars")
+def _bars(ticks: DataFrame, settings: Settings) -> DataFrame:
+    bars = resample(cleaning.clean(ticks, settings.spikes), settings.session.frequency)
+    return materialize(bars.drop("tick_count"), "bars")
 
 
 def _reports(
@@ -77,32 +90,19 @@ def _reports(
     }
 
 
-def prepare(
-    broker: Broker,
-    symbols: Sequence[str],
-    start: Day,
-    end: Day,
-    store_dir: str,
-    output_name: str,
-    *,
-    session: Session = DEFAULT_SESSION,
-    fill: Fill = DEFAULT_FILL,
-    rule: SpikeRule = DEFAULT_SPIKE_RULE,
-    holidays: DataFrame | None = None,
+def publish(
+    ticks: DataFrame, symbols: Sequence[str], output_name: str, settings: Settings = DEFAULT_SETTINGS
 ) -> Preparation:
-    """Store, clean, synchronize, check and publish the ticks of two or more symbols.
+    """Clean, synchronize, check and publish the standard ticks of two or more symbols.
 
     ``output_name`` is a path without extension. The run replaces ``<output_name>.parquet``, the
     master table; ``<output_name>.csv`` and ``<output_name>_strict.csv``, for inspection; and one
     table per report under ``<output_name>_reports``.
     """
-    spark = broker.feed.sparkSession
+    spark = ticks.sparkSession
     symbols = checked_tickers(symbols, at_least=2)
-    store = TickStore(spark, store_dir)
-    broker.download(store, basket_legs(single_entry(spark, symbols)), start, end)
-
-    bars = _bars(store.read(symbols, start, end), session.frequency, rule)
-    on_grid = wide.session_table(bars, symbols, session, fill, holidays)
+    bars = _bars(ticks.where(F.col("symbol").isin(symbols)), settings)
+    on_grid = wide.session_table(bars, symbols, settings.session, settings.fill, settings.holidays)
     strict, master = concurrently(
         spark,
         partial(materialize, wide.strict_table(bars, symbols), "strict"),
@@ -122,6 +122,23 @@ def prepare(
     return Preparation(strict, master, dict(zip(reports, written, strict=True)))
 
 
+def prepare(
+    broker: Broker,
+    symbols: Sequence[str],
+    start: Day,
+    end: Day,
+    store_dir: str,
+    output_name: str,
+    settings: Settings = DEFAULT_SETTINGS,
+) -> Preparation:
+    """Add the symbols' missing days to the store, and ``publish`` the store's ticks of the period."""
+    spark = broker.feed.sparkSession
+    store = TickStore(spark, store_dir)
+    broker.download(store, basket_legs(single_entry(spark, symbols)), start, end)
+    ticks = cleaning.standardize(store.read(symbols, start, end))
+    return publish(ticks, symbols, output_name, settings)
+
+
 def prepare_watch_list(
     broker: Broker, watch_list: DataFrame, start: Day, end: Day, store_dir: str, output_dir: str
 ) -> DataFrame:
@@ -137,7 +154,7 @@ def prepare_watch_list(
     broker.download(store, legs, start, end)
 
     stored = store.read(start=start, end=end).join(legs, "symbol", "left_semi")
-    watched = PairBars(pairs, legs, _bars(stored, "1min", DEFAULT_SPIKE_RULE))
+    watched = PairBars(pairs, legs, _bars(cleaning.standardize(stored), DEFAULT_SETTINGS))
     by_year = watched.session().select(*PAIR_TABLE_COLUMNS, F.year("date").alias("year"))
     quoted, strict, session = concurrently(
         spark,

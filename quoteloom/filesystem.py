@@ -50,4 +50,4 @@ def matches(spark: SparkSession, pattern: str) -> bool:
 
 def escape_glob(text: str) -> str:
     """``text`` as a pattern that matches only itself."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", text)
+    return re.sub(r"([\\*?,\[\]{}])", r"\\\1", text)

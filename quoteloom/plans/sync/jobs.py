@@ -15,7 +15,6 @@ from quoteloom.operators.filling import Fill
 from quoteloom.operators.pairs import pair_legs, with_both_legs_in
 from quoteloom.operators.sync import PAIR_TABLE_COLUMNS, PairBars
 from quoteloom.plans.inputs import clean_feed, output_folder, watch_list, watched_bars
-from quoteloom.runtime import materialize
 from quoteloom.sources.sinks import write_parquet
 from quoteloom.sources.tables import read_table
 
@@ -95,5 +94,5 @@ def sync_session_venue_calendar(spark: SparkSession, data_dir: str) -> DataFrame
 def pair_asof_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every quote of each pair's first leg, with the second leg's quote of that moment."""
     pairs = watch_list(spark, data_dir)
-    ticks = materialize(clean_feed(spark, data_dir, only=pair_legs(pairs)).drop("spread"), "ticks")
+    ticks = clean_feed(spark, data_dir, only=pair_legs(pairs))
     return sync.sync_asof(ticks, with_both_legs_in(pairs, ticks))

@@ -54,7 +54,7 @@ def write_pair_csv(tables: Mapping[str, DataFrame], pairs: DataFrame, path: str)
         .sortWithinPartitions(*_FILE, F.asc_nulls_first(TIME))
         .select(*_FILE, *cells)
     )
-    replacing_writer(lines).partitionBy(*_FILE).csv(path, **CSV_DIALECT)
+    replacing_writer(lines, path).partitionBy(*_FILE).csv(path, **CSV_DIALECT)
 
 
 def summarize_pair_csv(spark: SparkSession, path: str) -> DataFrame:

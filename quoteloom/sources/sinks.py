@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter
 
+from quoteloom import filesystem
 from quoteloom.functions.formatting import format_utc
 from quoteloom.functions.time import TIME
 from quoteloom.runtime import group_for_writing
@@ -14,8 +15,18 @@ from quoteloom.runtime import group_for_writing
 CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-def replacing_writer(table: DataFrame) -> DataFrameWriter:
-    """A writer that replaces a whole output, whatever the session says about partitions."""
+def replacing_writer(table: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces an earlier output at ``path``, and refuses to replace anything else.
+
+    Outputs are recognized by a hidden marker beside them, which is set before their first write.
+    """
+    spark = table.sparkSession
+    parent, slash, name = str(path).rstrip("/").rpartition("/")
+    marker = f"{parent}{slash}.{name}.quoteloom"
+    if not filesystem.exists(spark, marker):
+        if filesystem.exists(spark, path):
+            raise FileExistsError(f"{path} exists and is not an output of an earlier run")
+        filesystem.touch(spark, marker)
     return table.write.mode("overwrite").option("partitionOverwriteMode", "static")
 
 
@@ -26,7 +37,8 @@ def write_parquet(
     rows = group_for_writing(table, *partition_by) if partition_by else table
     if sort_files_by:
         rows = rows.sortWithinPartitions(*partition_by, *sort_files_by)
-    replacing_writer(rows).parquet(path, partitionBy=list(partition_by), compression="snappy")
+    writer = replacing_writer(rows, path)
+    writer.parquet(path, partitionBy=list(partition_by), compression="snappy")
     written = table.sparkSession.read.schema(table.schema).parquet(path)
     return written.select(*table.columns) if partition_by else written
 
@@ -34,4 +46,4 @@ def write_parquet(
 def write_csv(table: DataFrame, path: str) -> None:
     """Write CSV files with a header each, which are in time order when taken by name."""
     lines = table.orderBy(TIME).withColumn(TIME, format_utc(TIME))
-    replacing_writer(lines).csv(path, header=True, **CSV_DIALECT)
+    replacing_writer(lines, path).csv(path, header=True, **CSV_DIALECT)

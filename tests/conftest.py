@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from quoteloom.plans.catalog import all_jobs
-from quoteloom.session import get_session
+from quoteloom.spark_session import get_session
 from tests.markets import write_awkward_market, write_tables
 
 

@@ -7,6 +7,7 @@ import pytest
 from quoteloom.datasets import preparation
 from quoteloom.operators.bars import BAR_FIELDS
 from quoteloom.plans.publishing import jobs
+from quoteloom.sources.sinks import write_parquet
 from tests.comparison import assert_same_rows, file_states, rows_of, stated
 from tests.markets import millis, pair, stored, tick, write_tables
 
@@ -67,6 +68,13 @@ def test_preparation_needs_two_symbols_before_it_writes_anything(spark, market,
     assert not list(tmp_path.iterdir())
 
 
+def test_files_that_no_run_wrote_are_never_replaced(spark, market):
+    before = file_states(Path(market))
+    with pytest.raises(FileExistsError):
+        write_parquet(spark.range(1), f"{market}/ticks.parquet")
+    assert file_states(Path(market)) == before
+
+
 def test_a_stopped_run_over_the_watch_list_restarts_cleanly(spark, market, tmp_path, monkeypatch):
     write_pair_csv = preparation.write_pair_csv
 
