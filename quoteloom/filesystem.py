@@ -18,6 +18,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(hadoop_path)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    filesystem, hadoop_path = locate(spark, path)
+    return filesystem.isFile(hadoop_path)
+
+
 def is_complete(spark: SparkSession, table_path: str) -> bool:
     """Whether a Spark write to ``table_path`` ran to its end."""
     return exists(spark, f"{table_path}/_SUCCESS")

@@ -66,14 +66,11 @@ def read_daily_files(
     one from its date and its row order. A symbol without a folder is an error.
     """
     if symbols is None:
-        every_folder = f"{filesystem.escape_glob(str(root))}/*"
-        folders = [every_folder] if filesystem.matches(spark, every_folder) else []
+        folders = filesystem.glob(spark, f"{filesystem.escape_glob(str(root))}/*")
     else:
-        paths = {symbol: f"{root}/{_safe_name(symbol)}" for symbol in symbols}
-        absent = [symbol for symbol, path in paths.items() if not filesystem.exists(spark, path)]
-        if absent:
-            raise FileNotFoundError(f"No folder under {root} for {', '.join(absent)}")
-        folders = [filesystem.escape_glob(path) for path in paths.values()]
+        folders = [f"{root}/{_safe_name(symbol)}" for symbol in dict.fromkeys(symbols)]
+        if absent := [path for path in folders if not filesystem.exists(spark, path)]:
+            raise FileNotFoundError(f"No such folder of daily files: {', '.join(absent)}")
 
     folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
     file_date = daily_file_date(folder, F.substring_index("_metadata.file_path", "/", -1))
@@ -81,7 +78,7 @@ def read_daily_files(
     seq = F.coalesce("seq", first_of_file + F.col("_metadata.row_index"))
     rows = (
         spark.read.schema(_READ_SCHEMA)
-        .parquet(*folders)
+        .parquet(*map(filesystem.escape_glob, folders))
         .where(date_within(file_date, start, end))
         .withColumns({"symbol": _symbol_of(folder), "seq": seq})
     )

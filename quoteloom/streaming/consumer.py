@@ -24,9 +24,11 @@ def read_feed_stream(
     spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The feed's Parquet files as a stream. ``path`` is a folder that gains files, or one file."""
-    parent, _, name = filesystem.escape_glob(str(path).rstrip("/")).rpartition("/")
-    # The file source accepts a single file only by way of a pattern.
-    pattern = f"{parent or '.'}/{{{name}}}"
+    pattern = filesystem.escape_glob(str(path))
+    if filesystem.is_file(spark, str(path)):
+        # The file source accepts a single file only by way of a pattern.
+        parent, slash, name = pattern.rpartition("/")
+        pattern = f"{parent}{slash}{{{name}}}"
     reader = spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
     # By default the source ignores files that are a week older than the newest it has seen.
     return reader.option("maxFileAge", "36500d").parquet(pattern)
