@@ -19,7 +19,9 @@ class GapTable:
     first and the last time in each bucket.
     """
 
-    def __init__(self, spark: SparkSession, path: str, longest_pause_ms: int = 5 * MINUTE_MS) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, longest_pause_ms: int = 5 * MINUTE_MS
+    ) -> None:
         self.longest_pause_ms = longest_pause_ms
         self.table = daily_table(
             spark, path, "symbol string, gap_start timestamp, gap_end timestamp, gap_ms long", "gap_ms"

@@ -25,7 +25,9 @@ PAIR_DAY = ["pair_id", "date"]
 
 
 def _pair_table(spark: SparkSession, path: str) -> PartitionedTable:
-    return daily_table(spark, path, f"pair_id long, {TIME} timestamp, {doubles(sync.pair_fields())}")
+    return daily_table(
+        spark, path, f"pair_id long, {TIME} timestamp, {doubles(sync.pair_fields())}"
+    )
 
 
 class StrictTable:

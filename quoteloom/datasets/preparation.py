@@ -91,7 +91,10 @@ def _reports(
 
 
 def publish(
-    ticks: DataFrame, symbols: Sequence[str], output_name: str, settings: Settings = DEFAULT_SETTINGS
+    ticks: DataFrame,
+    symbols: Sequence[str],
+    output_name: str,
+    settings: Settings = DEFAULT_SETTINGS,
 ) -> Preparation:
     """Clean, synchronize, check and publish the standard ticks of two or more symbols.
 
@@ -131,7 +134,7 @@ def prepare(
     output_name: str,
     settings: Settings = DEFAULT_SETTINGS,
 ) -> Preparation:
-    """Add the symbols' missing days to the store, and ``publish`` the store's ticks of the period."""
+    """Add the symbols' missing days to the store, and ``publish`` its ticks of the period."""
     spark = broker.feed.sparkSession
     store = TickStore(spark, store_dir)
     broker.download(store, basket_legs(single_entry(spark, symbols)), start, end)

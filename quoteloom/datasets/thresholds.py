@@ -11,7 +11,9 @@ from quoteloom.operators.load import measure_load
 
 
 class SavedThresholds:
-    def __init__(self, spark: SparkSession, path: str, rule: SpikeRule = DEFAULT_SPIKE_RULE) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, rule: SpikeRule = DEFAULT_SPIKE_RULE
+    ) -> None:
         self.spark = spark
         self.path = path
         self.rule = rule

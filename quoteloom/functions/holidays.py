@@ -50,10 +50,15 @@ def _observances(holiday: Holiday) -> list[tuple[dt.date, int]]:
     return [*on_the_day, (nominal - day, FRIDAY), (nominal + day, MONDAY)]
 
 
+def _sql_text(text: str) -> str:
+    return "'" + text.replace("'", r"\'") + "'"
+
+
 def _name_among(holidays: Iterable[Holiday], date: str) -> Column:
     """Look the date up by month, day and weekday, which keeps the query plan small."""
     entries = ", ".join(
-        f'{day.month * 1000 + day.day * 10 + weekday}, ({holiday.since} AS since, "{holiday.name}" AS name)'
+        f"{day.month * 1000 + day.day * 10 + weekday}, "
+        f"({holiday.since} AS since, {_sql_text(holiday.name)} AS name)"
         for holiday in holidays
         for day, weekday in _observances(holiday)
     )

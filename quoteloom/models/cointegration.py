@@ -30,6 +30,7 @@ def engle_granger(levels: DataFrame, keys: Sequence[str] = ("pair_id",)) -> Data
     squared_error = sums.raw("de", "de") - gamma * cross[0] - F.col("lag_effect") * cross[1]
     gamma_variance = squared_error / (F.col("observations") - 2) * gram[1][1] / determinant(gram)
     t_stat = F.try_divide(gamma, F.sqrt(F.greatest(gamma_variance, F.lit(0.0))))
+    half_life = F.when((gamma > -1) & (gamma < 0), -math.log(2) / F.log1p(gamma))
     return (
         with_residuals(levels, keys)
         .withColumns(
@@ -51,7 +52,7 @@ def engle_granger(levels: DataFrame, keys: Sequence[str] = ("pair_id",)) -> Data
         .withColumns(
             {
                 "cointegrated": F.col("t_stat") < CRITICAL_T,
-                "half_life_minutes": F.when((gamma > -1) & (gamma < 0), -math.log(2) / F.log1p(gamma)),
+                "half_life_minutes": half_life,
             }
         )
     )

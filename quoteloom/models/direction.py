@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quoteloom.functions.time import MINUTE_MS, TIME, Day, midnight_ms
+from quoteloom.operators.filling import DEFAULT_FILL
 from quoteloom.operators.signals import FLAT_DEVIATION, log_ratios, with_trailing
 from quoteloom.runtime import materialize
 
@@ -50,8 +51,9 @@ def examples(session: DataFrame) -> DataFrame:
     later = F.max(ratio).over(in_day.rangeBetween(horizon_ms, horizon_ms))
 
     def move(side: str, rows_back: Column) -> Column:
-        closes = F.array(*(F.lag(f"{side}_close", n).over(in_day) for n in range(HORIZON_MINUTES + 1)))
-        return F.coalesce(F.ln(F.col(f"{side}_close") / F.get(closes, rows_back)), F.lit(0.0))
+        close = F.col(f"{side}_close")
+        closes = F.array(*(F.lag(close, n).over(in_day) for n in range(DEFAULT_FILL.limit + 1)))
+        return F.coalesce(F.ln(close / F.get(closes, rows_back)), F.lit(0.0))
 
     columns = {
         "label": F.when(later != ratio, later > ratio),

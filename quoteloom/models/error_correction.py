@@ -1,4 +1,4 @@
-"""A pair's error-correction model: each leg's next change from the deviation and the last changes."""
+"""A pair's error-correction model: a leg's next change, given the deviation and last changes."""
 
 from __future__ import annotations
 
@@ -58,7 +58,8 @@ def _earlier_days(rows: DataFrame, line: Moments, model: Moments) -> DataFrame:
     """Per pair and date, both sets of sums over all earlier dates; ``rows`` counts the line's."""
     totals = ["rows", *line.columns[1:], *model.columns]
     bounds = {f"{f.__name__}_{v}": (f, v) for f in (F.min, F.max) for v in "yx"}
-    before = Window.partitionBy("pair_id").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    by_date = Window.partitionBy("pair_id").orderBy("date")
+    before = by_date.rowsBetween(Window.unboundedPreceding, -1)
     return (
         rows.groupBy("pair_id", "date")
         .agg(

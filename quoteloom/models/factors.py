@@ -39,8 +39,9 @@ def _decompose_on_cluster(cosines: DataFrame, symbols: list[str], factors: int):
     numbers = cosines.sparkSession.createDataFrame(
         pa.table({"symbol": symbols, "number": np.arange(len(symbols))})
     )
-    upper = cosines.join(numbers.toDF("left", "i"), "left").join(numbers.toDF("right", "j"), "right")
-    upper = materialize(upper.select("i", "j", "cosine"), "cosines")
+    rows, columns = numbers.toDF("left", "i"), numbers.toDF("right", "j")
+    numbered = cosines.join(rows, "left").join(columns, "right")
+    upper = materialize(numbered.select("i", "j", "cosine"), "cosines")
     diagonal = numbers.select("number", "number", F.lit(1.0))
     cells = upper.union(upper.select("j", "i", "cosine")).union(diagonal)
     matrix = CoordinateMatrix(cells.rdd.map(tuple), len(symbols), len(symbols))

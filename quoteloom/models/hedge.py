@@ -23,7 +23,8 @@ def _with_levels(session: DataFrame) -> DataFrame:
 
 def log_levels(session: DataFrame, *carried: Column | str) -> DataFrame:
     """``pair_id, date, y, x`` per session row, written out because every model reads it twice."""
-    return materialize(_with_levels(session).select("pair_id", "date", "y", "x", *carried), "levels")
+    levels = _with_levels(session).select("pair_id", "date", "y", "x", *carried)
+    return materialize(levels, "levels")
 
 
 def lagged_levels(session: DataFrame) -> DataFrame:

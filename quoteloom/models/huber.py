@@ -61,6 +61,7 @@ def _step(rows: DataFrame, searching: DataFrame) -> DataFrame:
         moved = _candidate(F.col("shift") + change[0], F.col("tilt") + change[1], name == "newton")
         return F.when(change.isNotNull(), moved)
 
+    proposals = F.array_compact(F.array(proposal("newton"), proposal("reweighted")))
     change = F.coalesce("newton", "reweighted")
     still_moving = F.abs(change[0]) + F.abs(change[1]) * F.col("reach") > TOLERANCE * cutoff
     return best.select("best.*").select(
@@ -69,15 +70,15 @@ def _step(rows: DataFrame, searching: DataFrame) -> DataFrame:
         "cutoff",
         (F.col("alpha") + F.col("shift") - F.col("tilt") * F.col("mean_x")).alias("alpha"),
         (F.col("beta") + F.col("tilt")).alias("beta"),
-        F.when(still_moving, F.array_compact(F.array(proposal("newton"), proposal("reweighted"))))
-        .alias("candidates"),
+        F.when(still_moving, proposals).alias("candidates"),
     )
 
 
 def robust_hedge_ratios(session: DataFrame) -> DataFrame:
     """Per pair, the Huber fit whose ``cutoff`` is twice the median least-squares residual."""
     rows = with_residuals(log_levels(session)).withColumn("w", F.col("x") - F.col("mean_x"))
-    medians = exact_quantiles(histogram(rows, ["pair_id"], F.abs("e")), ["pair_id"], {"median": 0.5})
+    sizes = histogram(rows, ["pair_id"], F.abs("e"))
+    medians = exact_quantiles(sizes, ["pair_id"], {"median": 0.5})
     least_squares = F.array(_candidate(F.lit(0.0), F.lit(0.0), is_newton=True))
     searching = materialize(
         medians.select(

@@ -77,7 +77,7 @@ def _chain_days(model: DriftModel, days: pd.DataFrame) -> pd.DataFrame:
     mean, covariance = np.array(model.start), np.diag(model.start_variance)
     day_ends = []
     for summary in days["summary"]:
-        carry, offset, added, precision, pull = np.split(summary.reshape(2, 8), [2, 3, 5, 7], axis=1)
+        carry, offset, added, precision, pull = np.hsplit(summary.reshape(2, 8), [2, 3, 5, 7])
         update = carry @ np.linalg.inv(np.eye(2) + covariance @ precision)
         mean = update @ (mean - covariance @ pull[:, 0]) + offset[:, 0]
         covariance = update @ covariance @ carry.T + added

@@ -1,8 +1,9 @@
 """Searching all symbols for cointegrated partners.
 
 The Dickey-Fuller regression on a fit's residuals ``e`` needs only four numbers: the sums of squares
-of ``e`` and of its changes, and the first and last ``e``. All four follow from sums that don't depend
-on the fit and that merge across chunks of time, so one pass serves both directions of every pair.
+of ``e`` and of its changes, and the first and last ``e``. All four follow from sums that don't
+depend on the fit and that merge across chunks of time, so one pass serves both directions of every
+pair. In the names of these sums, ``l`` and ``r`` stand for a tile's left and right symbol.
 """
 
 from __future__ import annotations
@@ -46,7 +47,8 @@ def _shared_moments(left: np.ndarray, right: np.ndarray) -> np.ndarray:
         centred = [(side - mean[:, None]) * shared for side, mean in zip(sides, means, strict=True)]
         # Holding each shared value until the next turns changes across gaps into plain differences.
         first = shared.argmax(axis=1)
-        latest = np.maximum.accumulate(np.where(shared, np.arange(len(own)), first[:, None]), axis=1)
+        own_index = np.where(shared, np.arange(len(own)), first[:, None])
+        latest = np.maximum.accumulate(own_index, axis=1)
         held = [side[partners[:, None], latest] for side in sides]
         results[:, index] = [
             *means,
@@ -60,11 +62,12 @@ def _shared_moments(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 def _merge_chunks(chunks: DataFrame) -> DataFrame:
     """The statistics of each two symbols over all time, from one row per chunk."""
-    both = "OVER (PARTITION BY left, right)"
+    whole = "OVER (PARTITION BY left, right)"
     in_order = "OVER (PARTITION BY left, right ORDER BY chunk)"
+    overall_mean = {s: f"sum(shared * mean_{s}) {whole} / sum(shared) {whole}" for s in "lr"}
     between_chunks = chunks.selectExpr(
         "*",
-        *(f"mean_{s} - sum(shared * mean_{s}) {both} / sum(shared) {both} AS off_{s}" for s in "lr"),
+        *(f"mean_{s} - {overall_mean[s]} AS off_{s}" for s in "lr"),
         *(f"coalesce(first_{s} - lag(last_{s}) {in_order}, 0) AS jump_{s}" for s in "lr"),
     )
     merged = (
@@ -87,7 +90,8 @@ def _fit_both_ways(moments: DataFrame) -> DataFrame:
             mean_{y} - {beta} * mean_{x} AS alpha, {beta} AS beta,
             level_{y}{y} AS variation,
             level_{y}{y} - {beta} * level_lr AS squares,
-            change_{y}{y} - 2 * {beta} * change_lr + {beta} * {beta} * change_{x}{x} AS change_squares,
+            change_{y}{y} - 2 * {beta} * change_lr + {beta} * {beta} * change_{x}{x}
+              AS change_squares,
             first_{y} - mean_{y} - {beta} * (first_{x} - mean_{x}) AS first_e,
             last_{y} - mean_{y} - {beta} * (last_{x} - mean_{x}) AS last_e)"""
 
@@ -119,7 +123,7 @@ def _from_residuals(fits: DataFrame, levels: DataFrame) -> DataFrame:
 
 
 def best_partners(levels: DataFrame, partners: int = 3) -> DataFrame:
-    """Each symbol's partners with the lowest ``t_stat``, from log levels ``symbol, bucket, value``."""
+    """Each symbol's partners of lowest ``t_stat``, from log levels ``symbol, bucket, value``."""
     moments = _merge_chunks(pairwise(levels, _shared_moments, _STATISTICS)).where(
         f"shared_buckets >= {MIN_SHARED_BUCKETS} AND change_ll > 0 AND change_rr > 0"
     )

@@ -54,7 +54,9 @@ def stretches(
 ) -> DataFrame:
     """Each day's stretches of data, split wherever quoted minutes lie further apart than this."""
     minutes = feed.select(
-        *keys, date_of_millis().alias("date"), F.floor(F.col("time_msc") / MINUTE_MS).alias("minute")
+        *keys,
+        date_of_millis().alias("date"),
+        F.floor(F.col("time_msc") / MINUTE_MS).alias("minute"),
     ).distinct()
     in_day = Window.partitionBy("date", *keys).orderBy("minute")
     return (

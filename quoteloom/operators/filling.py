@@ -109,7 +109,7 @@ def forward_fill(
         *series,
         "date",
         TIME,
-        f"CASE WHEN slot = position THEN 'real' WHEN {usable} THEN 'filled' ELSE 'missing' END state",
+        f"if(slot = position, 'real', if({usable}, 'filled', 'missing')) AS state",
         *(f"if({usable}, {name}, NULL) AS {name}" for name in ("source_utc", *bar_fields(bars))),
     )
 

@@ -9,7 +9,7 @@ from quoteloom.functions.time import dates_between, parse_iso_date
 
 
 def check_requests(requests: DataFrame, instruments: DataFrame) -> DataFrame:
-    """Add the parsed ``first_date`` and ``last_date``, and the ``problem`` of an unusable request."""
+    """Add the parsed ``first_date`` and ``last_date``, and an unusable request's ``problem``."""
     first, last = F.col("first_date"), F.col("last_date")
     problem = (
         F.when(F.col("listed").isNull(), "unlisted_symbol")

@@ -56,7 +56,7 @@ def balanced_blocks(rows: DataFrame, keys: Sequence[str], *order: str) -> DataFr
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], block: Column) -> DataFrame:
-    """Add ``row``, which counts a key's rows from 0 in time order. ``block`` must rise with time."""
+    """Add ``row``, counting a key's rows from 0 in time order. ``block`` must rise with time."""
     blocked = rows.withColumn("block", block)
     offsets = (
         blocked.groupBy(*keys, "block")

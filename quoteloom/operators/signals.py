@@ -56,7 +56,9 @@ def rolling_zscore(session: DataFrame, rows: int = ZSCORE_ROWS) -> DataFrame:
     return with_trailing(log_ratios(session), rows, lambda window: {"zscore": zscore(window, rows)})
 
 
-def divergence_episodes(scored: DataFrame, opens_at: float = 2.0, closes_at: float = 0.5) -> DataFrame:
+def divergence_episodes(
+    scored: DataFrame, opens_at: float = 2.0, closes_at: float = 0.5
+) -> DataFrame:
     """The stretches from a score of ``opens_at`` in size until it is back at ``closes_at``.
 
     No state has to be carried along the rows: an episode is the rest of a run of scores beyond

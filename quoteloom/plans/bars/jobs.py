@@ -26,7 +26,7 @@ def ohlc_bars(spark: SparkSession, data_dir: str, *, frequency: Frequency = "1mi
 def ohlc_bars_anchored(
     spark: SparkSession, data_dir: str, *, frequency: Frequency = "7min"
 ) -> DataFrame:
-    """Bars at a frequency that doesn't divide the day, counted from each symbol's first midnight."""
+    """Bars whose length doesn't divide the day, counted from each symbol's first midnight."""
     return ohlc_bars(spark, data_dir, frequency=frequency).drop("tick_count")
 
 
@@ -54,10 +54,8 @@ def bars_multi_frequency(
         else:
             bars = ohlc_bars(spark, data_dir, frequency=f"{length}s")
         published[length] = write_parquet(bars, f"{table}/freq_seconds={length}")
-    return reduce(
-        DataFrame.union,
-        (bars.select(F.lit(length).alias("freq_seconds"), "*") for length, bars in published.items()),
-    )
+    tagged = (bars.select(F.lit(n).alias("freq_seconds"), "*") for n, bars in published.items())
+    return reduce(DataFrame.union, tagged)
 
 
 def align_wide(

@@ -18,7 +18,7 @@ def _session_closes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lead_lag(spark: SparkSession, data_dir: str, *, max_lag: int = 5) -> DataFrame:
-    """Which leg of each pair moves first: a peak at a positive lag means that the first one does."""
+    """Which leg of each pair moves first: a peak at a positive lag means the first one does."""
     watched = watched_bars(spark, data_dir, fields=["close"])
     return signals.lead_lag(watched.bars, watched.quoted_pairs(), max_lag)
 
@@ -105,5 +105,5 @@ def basket_error_correction(spark: SparkSession, data_dir: str, *, max_lags: int
 def direction_classifier(
     spark: SparkSession, data_dir: str, *, first_unseen_day: Day = "2023-11-27"
 ) -> DataFrame:
-    """The probability that a pair's ratio is higher five minutes later, on days unseen in training."""
+    """The probability that a pair's ratio is higher five minutes later, on unseen days."""
     return direction.score_unseen_days(_session_closes(spark, data_dir), first_unseen_day)

@@ -74,7 +74,9 @@ def ingest_incremental(
     return store.inventory().withColumnRenamed("written_by", "origin")
 
 
-def ingest_report(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def ingest_report(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Serve the download requests, and report each requested day as skipped, empty or saved.
 
     Requests that cannot be served go to ``unusable_requests`` with their problem.
@@ -111,7 +113,7 @@ def scan_ticks(
 
 
 def store_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take stock of the stored files: their dates, stray files, and rows in the wrong day's file."""
+    """Take stock of the stored files: their dates, stray files, and rows under the wrong day."""
     return daily_files.catalog(read_table(spark, data_dir, "stored_ticks"))
 
 
@@ -157,7 +159,7 @@ def refresh_partial_days(
 def merge_late_ticks(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Upsert the feed into the stored ticks, so that late and revised ones arrive and none is lost."""
+    """Upsert the feed into the stored ticks: late and revised ones arrive, and none is lost."""
     store = TickStore(spark, f"{output_folder(spark, output_dir)}/merged_store")
     snapshot = read_table(spark, data_dir, "stored_ticks")
     store.adopt(daily_files.latest_versions(snapshot), ADOPTED)
@@ -168,7 +170,9 @@ def merge_late_ticks(
     return actions.join(quoted_days(store.read()).select(*DAY, "tick_rows"), DAY)
 
 
-def compact_store(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def compact_store(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Compact the many small daily files into one table by symbol and month, each tick once."""
     path = f"{output_folder(spark, output_dir)}/compacted_ticks"
     compacted = daily_files.compact(read_table(spark, data_dir, "stored_ticks"), path)

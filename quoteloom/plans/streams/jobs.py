@@ -24,7 +24,9 @@ def _history(spark: SparkSession, data_dir: str) -> DataFrame:
     return standardize(archived_ticks(spark, data_dir))
 
 
-def stream_ingest(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def stream_ingest(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Store each tick of the stream exactly once; return the store's rows per symbol and day."""
     folder = f"{output_folder(spark, output_dir)}/stream_ingest"
     return quoted_days(_catch_up(raw.StoreConsumer(spark, folder), data_dir))

@@ -75,7 +75,7 @@ def sync_session_day_scope(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sync_session_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ticker lists of any length on the session grid, one row per leg; the first two are required."""
+    """Ticker lists of any length on the session grid, with only the first two legs required."""
     baskets = watched_bars(spark, data_dir, extra_symbols=True).baskets()
     return baskets.select("pair_id", TIME, "leg", "symbol", *BAR_FIELDS)
 

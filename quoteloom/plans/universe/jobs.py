@@ -42,13 +42,13 @@ def cointegration_screen(
     spark: SparkSession, data_dir: str, *, frequency: Frequency = "30min", partners: int = 3
 ) -> DataFrame:
     """Each symbol's most strongly cointegrated partners among all others."""
-    levels = feed_bars(spark, data_dir, frequency, ["close"]).select(
-        "symbol", bucket_number(frequency_ms(frequency)).alias("bucket"), F.ln("close").alias("value")
-    )
+    bucket = bucket_number(frequency_ms(frequency)).alias("bucket")
+    bars = feed_bars(spark, data_dir, frequency, ["close"])
+    levels = bars.select("symbol", bucket, F.ln("close").alias("value"))
     return screen.best_partners(levels, partners)
 
 
 def feed_day_clusters(spark: SparkSession, data_dir: str, *, clusters: int = 6) -> DataFrame:
-    """Each symbol-day's type of hourly activity, and its distance from the type: odd days are far."""
+    """Each symbol-day's type of hourly activity and its distance from it, to find odd days."""
     profiles = day_shapes.hourly_profiles(clean_feed(spark, data_dir))
     return day_shapes.cluster_profiles(profiles, clusters)

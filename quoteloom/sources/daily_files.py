@@ -153,7 +153,9 @@ def latest_versions(snapshot: DataFrame) -> DataFrame:
 def catalog(snapshot: DataFrame) -> DataFrame:
     """Per file: its date if it is a daily file, its rows, their times, and those of other days."""
     per_tick_day = snapshot.groupBy("symbol", "file_name", date_of_millis().alias("tick_date")).agg(
-        F.count("*").alias("rows"), F.min("time_msc").alias("first"), F.max("time_msc").alias("last")
+        F.count("*").alias("rows"),
+        F.min("time_msc").alias("first"),
+        F.max("time_msc").alias("last"),
     )
     off_day = (F.col("tick_date") != F.col("date")).cast("long")
     return (

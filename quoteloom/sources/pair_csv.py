@@ -59,7 +59,8 @@ def write_pair_csv(tables: Mapping[str, DataFrame], pairs: DataFrame, path: str)
 
 def summarize_pair_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read the outputs back: header, number of data lines, first and last time, summed closes."""
-    schema = ", ".join([*(f"{name} string" for name in _CELLS), "pair_id long, sync string, year int"])
+    cells = ", ".join(f"{name} string" for name in _CELLS)
+    schema = f"{cells}, pair_id long, sync string, year int"
     lines = spark.read.csv(path, schema, multiLine=True, **CSV_DIALECT).withColumn(
         "line", F.monotonically_increasing_id()
     )

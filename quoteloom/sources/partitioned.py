@@ -113,5 +113,5 @@ class PartitionedTable:
         return rows.where(self._is_row).select(*nothing.columns)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        conformed = rows.to(self._rows_in([]).schema)
-        return group_for_writing(conformed, *self.partition_by).write.partitionBy(*self.partition_by)
+        grouped = group_for_writing(rows.to(self._rows_in([]).schema), *self.partition_by)
+        return grouped.write.partitionBy(*self.partition_by)

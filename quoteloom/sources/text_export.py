@@ -18,7 +18,9 @@ def _epoch_millis(text: Column) -> Column:
     """The UTC time in milliseconds; null unless it is real and written exactly as expected."""
     date, clock = F.substring(text, 1, 10), F.substr(text, F.lit(11))
     parts = ((2, 2, HOUR_MS), (5, 2, MINUTE_MS), (8, 2, SECOND_MS), (11, 3, 1))
-    since_midnight = sum(F.substring(clock, at, width).try_cast("int") * ms for at, width, ms in parts)
+    since_midnight = sum(
+        F.substring(clock, at, width).try_cast("int") * ms for at, width, ms in parts
+    )
     return F.when(clock.rlike(_CLOCK), day_start_ms(parse_iso_date(date)) + since_midnight)
 
 

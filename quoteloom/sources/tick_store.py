@@ -60,7 +60,8 @@ class TickStore:
     ) -> DataFrame:
         """The rows of finished days. Symbols and inclusive date bounds prune whole folders."""
         # A folder name cannot tell the empty symbol from a null one.
-        rows = self.files.read().fillna("", ["symbol"]).where(date_within(F.col("date"), start, end))
+        rows = self.files.read().fillna("", ["symbol"])
+        rows = rows.where(date_within(F.col("date"), start, end))
         if symbols is not None:
             rows = rows.where(F.col("symbol").isin(list(symbols)))
         return rows.join(self.stored_days(), DAY, "left_semi")
@@ -125,7 +126,7 @@ class TickStore:
         self._mark_finished(days.join(self.stored_days(), DAY, "left_anti"), run)
 
     def refresh_partial_days(self, feed: DataFrame) -> DataFrame:
-        """Replace each stored day for which the feed has a tick that it lacks; return those days."""
+        """Replace, and return, the stored days that lack a tick which the feed has."""
         served = as_stored(feed).join(self.stored_days(), DAY, "left_semi")
         lacking = served.join(self.read(), ["seq", *DAY], "left_anti")
         stale = materialize(lacking.select(*DAY).distinct(), "stale-days")

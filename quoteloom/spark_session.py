@@ -19,4 +19,5 @@ SETTINGS = {
 
 def get_session(name: str = "quoteloom", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Master, memory and ``spark.checkpoint.dir`` come from ``spark-submit`` or ``settings``."""
-    return SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    builder = SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})})
+    return builder.getOrCreate()

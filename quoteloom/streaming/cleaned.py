@@ -54,7 +54,9 @@ class CleaningConsumer(Consumer):
 class CleanTickConsumer(CleaningConsumer):
     def __init__(self, spark: SparkSession, folder: str, history: DataFrame) -> None:
         super().__init__(spark, folder, history)
-        self.ticks = daily_table(spark, f"{folder}/clean_ticks", f"{_QUOTE}, spread double, hour int")
+        self.ticks = daily_table(
+            spark, f"{folder}/clean_ticks", f"{_QUOTE}, spread double, hour int"
+        )
 
     def publish(self, clean_ticks: DataFrame, touched: DataFrame) -> None:
         self.ticks.upsert(with_date_and_hour(clean_ticks), touched)

@@ -49,7 +49,9 @@ def job_runs(request, spark, data_dirs) -> dict[tuple[str, str], Future]:
     On little data a job mostly waits for its planning, so the jobs are run side by side.
     """
     jobs = all_jobs()
-    parameters = (test.callspec.params for test in request.session.items if hasattr(test, "callspec"))
+    parameters = (
+        test.callspec.params for test in request.session.items if hasattr(test, "callspec")
+    )
     wanted = dict.fromkeys((p["job"], p["data"]) for p in parameters if {"job", "data"} <= p.keys())
 
     def run(job: str, data: str) -> pa.Table:

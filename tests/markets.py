@@ -34,7 +34,9 @@ _ARROW_TYPES = {
 
 def runs(job: str, *data: str):
     """Make a test receive the ``result`` of ``job`` on each kind of data."""
-    return pytest.mark.parametrize("job, data", [(job, kind) for kind in data or ("medium", "awkward")])
+    return pytest.mark.parametrize(
+        "job, data", [(job, kind) for kind in data or ("medium", "awkward")]
+    )
 
 
 def millis(time: str) -> int:
@@ -81,7 +83,9 @@ def bars_frame(spark: SparkSession, closes: Mapping[str, Mapping[str, float]]) -
     return resample(unique_ticks(ticks_frame(spark, rows)))
 
 
-def pair(pair_id: int, symbol_a: str | None, symbol_b: str | None, extras: list | None = None) -> dict:
+def pair(
+    pair_id: int, symbol_a: str | None, symbol_b: str | None, extras: list | None = None
+) -> dict:
     return {"pair_id": pair_id, "symbol_a": symbol_a, "symbol_b": symbol_b, "extra_symbols": extras}
 
 
@@ -111,14 +115,18 @@ def _awkward_quotes(rng: random.Random) -> list[tuple[str, int, float | None, fl
     quotes = []
 
     def quote(symbol: str, time: str | int, price: float, spread: float = 0.25) -> None:
-        quotes.append((symbol, millis(time) if isinstance(time, str) else time, price, price + spread))
+        quotes.append(
+            (symbol, millis(time) if isinstance(time, str) else time, price, price + spread)
+        )
 
     level, deviations = 0.0, dict.fromkeys(["ETF.US", "FUT_X", *ODD_SYMBOLS], 0.0)
     for day in (17, 20, 21, 22, 23, 24, 27, 28):
         minutes = [*range(4), *range(980, 1130), *range(1330, 1386), *range(1436, 1440)]
         for start in (millis(f"2023-11-{day}") + minute * MINUTE for minute in minutes):
             level += rng.gauss(0, 5e-4)
-            for offset in rng.sample([0, 1, 999, 1000, 4000, 31_000, 59_999], rng.choice([0, 1, 2, 3])):
+            for offset in rng.sample(
+                [0, 1, 999, 1000, 4000, 31_000, 59_999], rng.choice([0, 1, 2, 3])
+            ):
                 price = round(4000 * math.exp(level) * rng.choice([1] * 400 + [1.01, 0.99]), 2)
                 quote("IDX500", start + offset, price, 0.5)
                 quote("TWIN", start + offset, 2 * price, 1.0)
@@ -216,7 +224,10 @@ def write_awkward_market(folder: Path) -> str:
         ("IDX500", "ETF.US", []),
         ("FUT_X", "IDX500", ["UNQUOTED", "ETF.US"]),
         ("FUT_X", "ETF.US", ["FLAT", "LATE"]),
-        *((symbol, "IDX500") for symbol in ("TWIN", "SPLIT", "FLAT", "LOCKED", "HOLIDAY", "BROKEN")),
+        *(
+            (symbol, "IDX500")
+            for symbol in ("TWIN", "SPLIT", "FLAT", "LOCKED", "HOLIDAY", "BROKEN")
+        ),
         *((symbol, "FUT_X") for symbol in ODD_SYMBOLS),
         ("EARLY", "LATE", ["HOLIDAY"]),
         ("LATE", "EARLY", ["IDX500"]),
@@ -264,7 +275,11 @@ def write_awkward_market(folder: Path) -> str:
         instruments=[{"symbol": symbol, **details.get(symbol, {})} for symbol in listed],
         symbol_pairs=[pair(number, *entry) for number, entry in enumerate(legs)],
         venue_closures=[
-            {"venue": venue, "closure_date": day and dt.date.fromisoformat(day), "last_minute": last}
+            {
+                "venue": venue,
+                "closure_date": day and dt.date.fromisoformat(day),
+                "last_minute": last,
+            }
             for venue, day, last in closures
         ],
         download_requests=[

@@ -35,7 +35,9 @@ def test_gaps_show_as_nulls_in_dense_bars_and_in_the_baseline(quotes):
         ("2024-01-02 16:33:00", 102.25),
     ]
     assert rows_of(densify(resample(quotes)), "datetime_utc", "close") == expected
-    assert rows_of(wide.baseline(resample(quotes), ["A.US"]), "datetime_utc", "A.US_raw") == expected
+    assert (
+        rows_of(wide.baseline(resample(quotes), ["A.US"]), "datetime_utc", "A.US_raw") == expected
+    )
 
 
 def test_rolling_up_equals_resampling(quotes):

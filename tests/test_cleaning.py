@@ -35,7 +35,9 @@ def test_each_rule_removes_its_own_ticks(spark):
     ticks = ticks_frame(spark, FEED)
     assert cleaning.drop_missing_quotes(ticks).count() == 208
     assert cleaning.keep_valid_quotes(ticks).count() == 206
-    assert rows_of(cleaning.spike_thresholds(cleaning.unique_ticks(ticks))) == [("A", 204, 0.25, 1.25)]
+    assert rows_of(cleaning.spike_thresholds(cleaning.unique_ticks(ticks))) == [
+        ("A", 204, 0.25, 1.25)
+    ]
 
     clean = rows_of(cleaning.clean(ticks))
     assert len(clean) == 202
@@ -46,10 +48,14 @@ def test_each_rule_removes_its_own_ticks(spark):
 
 
 def test_quarantine_names_the_rule_and_counts_copies(spark):
-    removed = audit.removed_rows(frame(spark, "ticks", [*FEED, FEED[0], FEED[200], *[FEED[208]] * 3]))
+    removed = audit.removed_rows(
+        frame(spark, "ticks", [*FEED, FEED[0], FEED[200], *[FEED[208]] * 3])
+    )
     expected = {(seq, rule): 1 for seq, (*_, rule) in enumerate(SPECIAL_TICKS, start=200) if rule}
     expected |= {(0, "duplicate"): 1, (200, "missing"): 2, (208, "duplicate"): 3}
-    assert rows_of(removed, "seq", "class", "copies") == sorted((*k, n) for k, n in expected.items())
+    assert (
+        rows_of(removed, "seq", "class", "copies") == sorted((*k, n) for k, n in expected.items())
+    )
 
 
 def test_a_tie_on_seq_goes_to_the_higher_bid_then_ask(spark):
@@ -85,7 +91,9 @@ def test_exact_quantiles_agree_with_numpy(spark):
         "one band": 1 + rng.random(500) * 1e-9,
         "many bands": rng.lognormal(0, 30, 500),
     }
-    rows = spark.createDataFrame([(k, float(v)) for k in samples for v in samples[k]], "k string, v double")
+    rows = spark.createDataFrame(
+        [(k, float(v)) for k in samples for v in samples[k]], "k string, v double"
+    )
     quantiles = {"lowest": 0.0, "median": 0.5, "tail": 0.99, "highest": 1.0}
     assert_rows(
         exact_quantiles(histogram(rows, ["k"], "v"), ["k"], quantiles).toArrow(),
@@ -143,5 +151,7 @@ def test_approximate_threshold_stays_within_its_rank_error(result, data_dir):
     for symbol, count, threshold, kept in rows_of(result):
         values, top = spreads[symbol], count - 1
         assert count == len(values)
-        assert 5 * values[math.floor(0.989 * top)] <= threshold <= 5 * values[math.ceil(0.991 * top)]
+        assert (
+            5 * values[math.floor(0.989 * top)] <= threshold <= 5 * values[math.ceil(0.991 * top)]
+        )
         assert kept == (values < threshold).sum()

@@ -66,7 +66,9 @@ def test_daily_forecasts_equal_refitting_from_scratch(result, data_dir):
                 line, count, fit, _ = model
                 change = day["y"] - day["y1"]
                 errors = (change - regressors(day, *line) @ fit, change)
-                expected.append((pair_id, date, count, len(day), *(np.sqrt(np.mean(e**2)) for e in errors)))
+                expected.append(
+                    (pair_id, date, count, len(day), *(np.sqrt(np.mean(e**2)) for e in errors))
+                )
     assert_rows(result, expected, rtol=1e-7)
 
 
@@ -79,7 +81,9 @@ def test_robust_fit_equals_plain_reweighting(result, data_dir):
             continue
         x, y, residuals = (rows["x"] - rows["x"].mean()).to_numpy(), rows["y"].to_numpy(), line[2]
         for _ in range(300):
-            beta, at_mean = np.polyfit(x, y, 1, w=np.sqrt(cutoff / np.maximum(abs(residuals), cutoff)))
+            beta, at_mean = np.polyfit(
+                x, y, 1, w=np.sqrt(cutoff / np.maximum(abs(residuals), cutoff))
+            )
             residuals = y - at_mean - beta * x
         expected.append((pair_id, len(rows), cutoff, at_mean - beta * rows["x"].mean(), beta))
     assert_rows(result, expected, rtol=1e-8, atol=1e-8)
@@ -128,7 +132,9 @@ def test_scores_do_not_depend_on_the_block_size(spark, data_dirs, monkeypatch):
         )
     )
     expected = stated("rolling_zscore", data_dirs["small"])
-    assert_same_rows(signals.rolling_zscore(session).select(expected.column_names), expected, atol=1e-9)
+    assert_same_rows(
+        signals.rolling_zscore(session).select(expected.column_names), expected, atol=1e-9
+    )
 
 
 @runs("basket_cointegration")
@@ -180,7 +186,12 @@ def test_the_vector_model_recovers_a_simulated_one(spark):
         tied[t] = tied[t - 1] + change
     free = rng.normal(3e-5, 1e-3, (minutes, 3)).cumsum(axis=0)
     pair_id, minute, member = np.indices((2, minutes, 3)).reshape(3, -1)
-    rows = {"pair_id": pair_id, "minute": minute, "member": member, "close": np.exp([tied, free]).ravel()}
+    rows = {
+        "pair_id": pair_id,
+        "minute": minute,
+        "member": member,
+        "close": np.exp([tied, free]).ravel(),
+    }
     filled = spark.createDataFrame(pa.table(rows)).withColumns(
         {"members": F.lit(3), "datetime_utc": F.timestamp_seconds((F.col("minute") - 9000) * 60)}
     )
@@ -225,7 +236,9 @@ def random_session(spark):
     times = pa.array(millis("2023-11-26") + 60_000 * np.arange(count), pa.timestamp("ms", "UTC"))
     closes = {f"{side}_close": 100 + rng.normal(size=count) for side in "ab"}
     rows = pa.table({"datetime_utc": times, "date": times.cast(pa.date32()), **closes})
-    return spark.createDataFrame(rows).withColumns(dict.fromkeys(["pair_id", "a_age", "b_age"], F.lit(0)))
+    return spark.createDataFrame(rows).withColumns(
+        dict.fromkeys(["pair_id", "a_age", "b_age"], F.lit(0))
+    )
 
 
 def test_no_probability_depends_on_later_rows(random_session):

@@ -21,7 +21,9 @@ HEADER = ["datetime_utc", *(f"{s}_{field}" for s in ("ETF.US", "IDX500") for fie
 OTHER_TABLES = {
     "stored_ticks": [stored(row) for row in TICKS if row["time_msc"] < millis("2023-11-21")],
     "instruments": [{"symbol": symbol} for symbol in ("ETF.US", "IDX500", "NIGHT")],
-    "symbol_pairs": [pair(1, "ETF.US", "IDX500"), pair(2, "NIGHT", "IDX500"), pair(3, "ETF.US", None)],
+    "symbol_pairs": [
+        pair(1, "ETF.US", "IDX500"), pair(2, "NIGHT", "IDX500"), pair(3, "ETF.US", None)
+    ],
 }
 
 
@@ -98,7 +100,9 @@ def test_a_stopped_run_over_the_watch_list_restarts_cleanly(spark, market, tmp_p
 def test_an_export_replaces_the_previous_one(spark, market, tmp_path):
     jobs.export_csv(spark, market, output_dir=tmp_path)
     fewer = write_tables(tmp_path / "in", ticks=TICKS, symbol_pairs=[pair(1, "IDX500", "ETF.US")])
-    assert_same_rows(jobs.export_csv(spark, fewer, output_dir=tmp_path), stated("export_csv", fewer))
+    assert_same_rows(
+        jobs.export_csv(spark, fewer, output_dir=tmp_path), stated("export_csv", fewer)
+    )
 
 
 def test_merging_bars_leaves_unchanged_days_untouched(spark, market, tmp_path):

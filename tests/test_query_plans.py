@@ -75,10 +75,16 @@ def test_a_flood_of_copies_is_collapsed_before_the_shuffle(spark):
 
 
 def test_date_ranges_reach_the_scan(spark, data_dirs, tmp_path):
-    assert "GreaterThanOrEqual(time_msc" in executed_plan(market_holidays(spark, data_dirs["small"]))
+    assert (
+        "GreaterThanOrEqual(time_msc" in executed_plan(market_holidays(spark, data_dirs["small"]))
+    )
 
     store = TickStore(spark, tmp_path)
-    store.adopt(as_stored(frame(spark, "ticks", [tick(s, f"2024-01-0{d}", d) for s in "AB" for d in (2, 3)])))
+    store.adopt(
+        as_stored(
+            frame(spark, "ticks", [tick(s, f"2024-01-0{d}", d) for s in "AB" for d in (2, 3)])
+        )
+    )
     for path in tmp_path.glob("symbol=*/date=*/*.parquet"):
         if "symbol=A/date=2024-01-03" not in str(path):
             # Made-up content that no Parquet reader accepts.

@@ -14,7 +14,9 @@ def test_intermediate_tables_live_in_the_shared_folder_and_go_with_their_block(s
     with short_lived_scratch(spark):
         (table,) = concurrently(spark, lambda: materialize(spark.range(3)))
         files = [Path(urlparse(uri).path) for uri in table.inputFiles()]
-        shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+        shared = spark.conf.get(
+            "spark.checkpoint.dir", None
+        ) or spark.sparkContext.getCheckpointDir()
         assert all(file.is_file() and file.is_relative_to(urlparse(shared).path) for file in files)
     assert files and not any(file.exists() for file in files)
 
@@ -25,7 +27,9 @@ def test_a_cluster_must_name_a_shared_folder():
         scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "step")
 
 
-def test_the_command_line_passes_options_and_saves_the_result(spark, data_dirs, tmp_path, monkeypatch):
+def test_the_command_line_passes_options_and_saves_the_result(
+    spark, data_dirs, tmp_path, monkeypatch
+):
     monkeypatch.setattr(cli, "get_session", lambda name: spark)
     saved = str(tmp_path / "sweep")
     cli.main(["fill_limit_sweep", data_dirs["small"], "--limits", "0", "5", "--save", saved])

@@ -16,7 +16,9 @@ few_examples = settings(max_examples=8, deadline=None, database=None)
 
 
 def as_frame(spark, values: dict[int, int]):
-    table = pa.table({"key": ["k"] * len(values), "at": list(values), "value": list(values.values())})
+    table = pa.table(
+        {"key": ["k"] * len(values), "at": list(values), "value": list(values.values())}
+    )
     return spark.createDataFrame(table).withColumn("datetime_utc", F.timestamp_millis("at"))
 
 
@@ -24,7 +26,9 @@ def as_frame(spark, values: dict[int, int]):
 @given(series, block_sizes)
 def test_row_numbers_and_neighbours(spark, values, size):
     block = F.floor(F.col("at") / size)
-    rows = with_neighbours(number_rows(as_frame(spark, values), ["key"], block), ["key"], block, "value")
+    rows = with_neighbours(
+        number_rows(as_frame(spark, values), ["key"], block), ["key"], block, "value"
+    )
     ordered = [None, *(values[at] for at in sorted(values)), None]
     assert rows_of(rows, "row", "previous", "next") == [
         (row, ordered[row], ordered[row + 2]) for row in range(len(values))

@@ -78,26 +78,34 @@ def test_gaps_and_latest_quotes(spark, market, tmp_path, kind, statement):
 
 
 def test_clean_ticks(spark, market, history, tmp_path):
-    consumer = replay(lambda: cleaned.CleanTickConsumer(spark, tmp_path, history), tmp_path / "inbox")
+    consumer = replay(
+        lambda: cleaned.CleanTickConsumer(spark, tmp_path, history), tmp_path / "inbox"
+    )
     assert_same_rows(consumer.read(), stated("stream_clean_ticks", market))
 
 
 def test_bars_and_strict_table(spark, market, history, tmp_path):
     pairs = watch_list(spark, market)
-    consumer = replay(lambda: cleaned.StrictConsumer(spark, tmp_path, history, pairs), tmp_path / "inbox")
+    consumer = replay(
+        lambda: cleaned.StrictConsumer(spark, tmp_path, history, pairs), tmp_path / "inbox"
+    )
     assert_same_rows(cleaned.BarConsumer.read(consumer), stated("stream_bars", market))
     assert_same_rows(consumer.read(), stated("stream_sync_strict", market))
 
 
 def test_session_table_and_alerts(spark, market, history, tmp_path):
     pairs = watch_list(spark, market)
-    consumer = replay(lambda: cleaned.AlertConsumer(spark, tmp_path, history, pairs), tmp_path / "inbox")
+    consumer = replay(
+        lambda: cleaned.AlertConsumer(spark, tmp_path, history, pairs), tmp_path / "inbox"
+    )
     assert_same_rows(consumer.session.read(), stated("stream_sync_session", market))
     assert_same_rows(consumer.read(), stated("stream_divergence_alerts", market), rtol=1e-8)
 
 
 def test_a_late_spike_withdraws_a_bar_and_the_days_that_it_put_on_the_grid(spark, tmp_path):
-    old = [tick(symbol, at, 1) for symbol in "AB" for at in ("2024-01-03 17:00", "2024-01-05 22:58")]
+    old = [
+        tick(symbol, at, 1) for symbol in "AB" for at in ("2024-01-03 17:00", "2024-01-05 22:58")
+    ]
     pairs = frame(spark, "symbol_pairs", [pair(1, "A", "B")])
     consumer = cleaned.SessionConsumer(spark, tmp_path, ticks_frame(spark, old), pairs)
 

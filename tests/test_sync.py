@@ -12,8 +12,12 @@ from tests.markets import bars_frame, tick, ticks_frame
 
 FRIDAY, SATURDAY, MONDAY = "2024-01-05", "2024-01-06", "2024-01-08"
 CLOSES = {
-    "A.US": {f"{FRIDAY} 16:30": 10, f"{FRIDAY} 16:40": 11, f"{FRIDAY} 22:58": 12, f"{MONDAY} 16:31": 13},
-    "B": {f"{FRIDAY} 16:30": 20, f"{FRIDAY} 16:43": 21, f"{FRIDAY} 22:58": 22, f"{MONDAY} 16:31": 23},
+    "A.US": {
+        f"{FRIDAY} 16:30": 10, f"{FRIDAY} 16:40": 11, f"{FRIDAY} 22:58": 12, f"{MONDAY} 16:31": 13
+    },
+    "B": {
+        f"{FRIDAY} 16:30": 20, f"{FRIDAY} 16:43": 21, f"{FRIDAY} 22:58": 22, f"{MONDAY} 16:31": 23
+    },
     "C": {f"{MONDAY} 16:35": 30},
 }
 TICKERS = ["A.US", "B"]
@@ -148,6 +152,10 @@ def test_the_session_job_reports_fidelity_and_correlation(spark, data_dirs, tmp_
 
 def test_asof_matches_up_to_the_tolerance_across_midnight_and_never_ahead(spark):
     first_leg = ["01 23:57:59.999", "01 23:58", "02 00:03", "02 00:03:00.001"]
-    feed = [tick("A.US", f"2024-02-{at}", 0) for at in first_leg] + [tick("B", "2024-02-01 23:58", 0)]
+    feed = [
+        tick("A.US", f"2024-02-{at}", 0) for at in first_leg
+    ] + [tick("B", "2024-02-01 23:58", 0)]
     matched = sync_asof(unique_ticks(ticks_frame(spark, feed)), single_entry(spark, TICKERS))
-    assert [age for _, age in rows_of(matched, "datetime_utc", "age_ms")] == [None, 0, 300_000, None]
+    assert [age for _, age in rows_of(matched, "datetime_utc", "age_ms")] == [
+        None, 0, 300_000, None
+    ]

@@ -25,7 +25,10 @@ LINES = [
     ("2023-11-20 24:00:00.000,1,2,6", "bad_time"),
     ("2023-11-20 23:59:60.000,1,2,6", "bad_time"),
     ("2023-11-20 16:31:07,n/a,2,6", "bad_time"),
-    *((f"{TIME},{bid},2,6", "bad_number") for bid in ("n/a", "1.", ".5", "+1", "1e3", "NaN", "١", " 1")),
+    *(
+        (f"{TIME},{bid},2,6", "bad_number")
+        for bid in ("n/a", "1.", ".5", "+1", "1e3", "NaN", "١", " 1")
+    ),
     *((f"{TIME},1,2,{flags}", "bad_number") for flags in ("", "-6", "1234567890", "6\n")),
 ]
 
@@ -50,7 +53,9 @@ def parse(line: str | None) -> tuple:
 
 def test_every_kind_of_damage_gets_its_status(spark, tmp_path):
     lines = [{"line_id": n, "symbol": "0700", "line": line} for n, (line, _) in enumerate(LINES)]
-    parsed = parse_tick_export(spark, write_tables(tmp_path / "in", tick_lines=lines), output_dir=tmp_path)
+    parsed = parse_tick_export(
+        spark, write_tables(tmp_path / "in", tick_lines=lines), output_dir=tmp_path
+    )
     assert rows_of(parsed, "line_id", "status") == list(enumerate(status for _, status in LINES))
     assert [row[3:] for row in rows_of(parsed)[:3]] == [
         (millis(TIME), 1.5, 1.75, 6),

@@ -15,7 +15,9 @@ RANGE = ("2024-01-02", "2024-01-04")
 
 def day_of_ticks(day: int, count: int, symbols=SYMBOLS) -> list[dict]:
     return [
-        tick(symbol, f"2024-01-0{day} 17:0{n}", 10 * day + n) for symbol in symbols for n in range(count)
+        tick(symbol, f"2024-01-0{day} 17:0{n}", 10 * day + n)
+        for symbol in symbols
+        for n in range(count)
     ]
 
 
@@ -50,7 +52,9 @@ def test_requested_days_are_skipped_empty_or_saved(spark, tmp_path):
         assert [row[2:] for row in report] == [("skipped", 0), ("empty", 0), last_day] * 3
 
     unusable = spark.read.parquet(f"{tmp_path}/unusable_requests")
-    assert rows_of(unusable, "request_id", "problem") == [(3, "unlisted_symbol"), (4, "reversed_range")]
+    assert rows_of(unusable, "request_id", "problem") == [
+        (3, "unlisted_symbol"), (4, "reversed_range")
+    ]
     store = TickStore(spark, f"{tmp_path}/store")
     assert rows_of(store.read().groupBy("symbol").count()) == [(symbol, 6) for symbol in SYMBOLS]
     assert store.read(["0700"], start="2024-01-04").count() == 4
@@ -59,9 +63,13 @@ def test_requested_days_are_skipped_empty_or_saved(spark, tmp_path):
 
 
 def test_unlisted_symbols_are_reported(spark, tmp_path):
-    data_dir = write_tables(tmp_path / "in", ticks=day_of_ticks(2, 3), instruments=[{"symbol": "0700"}])
+    data_dir = write_tables(
+        tmp_path / "in", ticks=day_of_ticks(2, 3), instruments=[{"symbol": "0700"}]
+    )
     assert jobs.ingest_daily(spark, data_dir, output_dir=tmp_path).count() == 3
-    assert rows_of(spark.read.parquet(f"{tmp_path}/unlisted_symbols")) == [("ETF.US", 3), ("FUT_X", 3)]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/unlisted_symbols")) == [
+        ("ETF.US", 3), ("FUT_X", 3)
+    ]
 
 
 def test_stored_days_are_never_touched(spark, tmp_path, ingest):
@@ -127,7 +135,9 @@ def test_a_merge_rewrites_changed_days_only_and_can_empty_one(spark, tmp_path, i
     assert file_states(tmp_path) == after
 
 
-def test_an_upsert_that_dies_while_replacing_a_partition_loses_nothing(spark, tmp_path, monkeypatch):
+def test_an_upsert_that_dies_while_replacing_a_partition_loses_nothing(
+    spark, tmp_path, monkeypatch
+):
     table = PartitionedTable(spark, str(tmp_path), "id long, value int, part int", ("part",), "id")
     table.append(spark.range(3).withColumns({"value": F.lit(0), "part": F.lit(7)}))
     change = spark.range(1).withColumns({"value": F.lit(1), "part": F.lit(7)})

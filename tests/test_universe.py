@@ -77,7 +77,9 @@ def test_day_clusters_are_a_good_fixed_point_of_k_means(result, data_dir):
     distances = np.linalg.norm(profiles.to_numpy()[:, None] - centres.to_numpy(), axis=2)
     assert list(centres.index) == list(range(6))
     assert list(days["tick_count"]) == list(counts.sum(axis=1))
-    np.testing.assert_allclose(days["distance"], distances[range(len(days)), days["cluster"]], atol=1e-12)
+    np.testing.assert_allclose(
+        days["distance"], distances[range(len(days)), days["cluster"]], atol=1e-12
+    )
     np.testing.assert_allclose(days["distance"], distances.min(axis=1), atol=1e-12)
     assert (days["distance"] ** 2).sum() <= 0.6 * ((profiles - profiles.mean()) ** 2).sum().sum()
 
