@@ -23,9 +23,8 @@ class GapTable:
         self, spark: SparkSession, path: str, longest_pause_ms: int = 5 * MINUTE_MS
     ) -> None:
         self.longest_pause_ms = longest_pause_ms
-        self.table = daily_table(
-            spark, path, "symbol string, gap_start timestamp, gap_end timestamp, gap_ms long", "gap_ms"
-        )
+        columns = "symbol string, gap_start timestamp, gap_end timestamp, gap_ms long"
+        self.table = daily_table(spark, path, columns, never_null="gap_ms")
         self._alive = daily_table(
             spark, f"{path}/_state/alive", "symbol string, first_ms long, last_ms long", "first_ms"
         )

@@ -45,6 +45,11 @@ def bucket_number(step_ms: int, time: Column | str = TIME) -> Column:
     return F.floor(F.unix_millis(time) / step_ms)
 
 
+def hour_number() -> Column:
+    """Hours since the epoch: the blocks in which ticks are shuffled and ordered."""
+    return bucket_number(HOUR_MS)
+
+
 def bucket_start(step_ms: int, time: Column | str = TIME, origin_ms: Column | int = 0) -> Column:
     """The start of the interval that holds ``time``, with intervals counted from an origin."""
     millis = F.unix_millis(time)

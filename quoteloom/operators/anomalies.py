@@ -9,28 +9,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quoteloom.functions.quotes import BASIS_POINTS, mid_price
-from quoteloom.functions.time import HOUR_MS, MINUTE_MS, TIME, bucket_number, utc_date
+from quoteloom.functions.time import MINUTE_MS, TIME, hour_number, utc_date
 from quoteloom.operators.sequences import find_runs, with_neighbours
 
 
 def price_jumps(clean_ticks: DataFrame, above: float = 1.005, below: float = 0.995) -> DataFrame:
     """Ticks whose mid price stands beyond these multiples of both its neighbours."""
-    mid = F.col("mid")
-    direction = F.when(mid > above * F.greatest("previous", "next"), "up").when(
-        mid < below * F.least("previous", "next"), "down"
-    )
+    mid, before, after = F.col("mid"), F.col("previous"), F.col("next")
+    up = (mid > above * before) & (mid > above * after)
+    down = (mid < below * before) & (mid < below * after)
     mids = clean_ticks.select("symbol", TIME, mid_price().alias("mid"))
-    return (
-        with_neighbours(mids, ["symbol"], bucket_number(HOUR_MS), "mid")
-        .select(
-            "symbol",
-            TIME,
-            direction.alias("direction"),
-            "mid",
-            F.col("previous").alias("previous_mid"),
-            F.col("next").alias("next_mid"),
-        )
-        .dropna(subset=["direction", "previous_mid", "next_mid"])
+    return with_neighbours(mids, ["symbol"], hour_number(), "mid", wanted=up | down).select(
+        "symbol",
+        TIME,
+        F.when(up, "up").otherwise("down").alias("direction"),
+        "mid",
+        before.alias("previous_mid"),
+        after.alias("next_mid"),
     )
 
 
@@ -42,7 +37,7 @@ def frozen_quotes(
     runs = find_runs(
         clean_ticks,
         ["symbol"],
-        block=bucket_number(HOUR_MS),
+        block=hour_number(),
         state=F.struct("bid", "ask"),
         measures={"tick_count": (F.sum, F.lit(1))},
         wanted=(F.col("tick_count") >= min_ticks) & (duration_ms >= min_duration_ms),

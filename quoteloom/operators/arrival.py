@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from quoteloom.functions.quotes import is_valid_quote
 from quoteloom.functions.statistics import varies
-from quoteloom.functions.time import HOUR_MS, MINUTE_MS, TIME, date_of_millis
-from quoteloom.operators.sequences import balanced_blocks, earlier_blocks, within_block
+from quoteloom.functions.time import HOUR_MS, MINUTE_MS, TIME, date_of_millis, hour_number
+from quoteloom.operators.load import Load, measure_load
+from quoteloom.operators.sequences import balanced_blocks, earlier_blocks, number_rows, within_block
 from quoteloom.runtime import materialize
 
 
@@ -20,8 +21,14 @@ def drop_resent(ticks: DataFrame) -> DataFrame:
     return ticks.dropDuplicates(["seq", "symbol"])
 
 
-def number_in_time_order(ticks: DataFrame) -> DataFrame:
-    """Standard ticks with their ``position`` in the symbol's history, by time and then ``seq``."""
+def _number_by_hours(ticks: DataFrame, load: Load) -> DataFrame:
+    hours = load.by_symbol_hour(ticks).withColumn("hour", hour_number())
+    once = hours.dropDuplicates(["seq", "symbol", "hour"])
+    numbered = number_rows(once, ["symbol"], F.col("hour"), order=[TIME, "seq"])
+    return numbered.withColumn("position", F.col("row") + 1)
+
+
+def _number_by_ranges(ticks: DataFrame) -> DataFrame:
     blocks = balanced_blocks(drop_resent(ticks), ["symbol"], TIME, "seq")
     earlier = F.coalesce(F.sum("ticks").over(earlier_blocks(["symbol"])), F.lit(0))
     shifts = (
@@ -29,17 +36,27 @@ def number_in_time_order(ticks: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("ticks"), F.min("ordinal").alias("first_ordinal"))
         .select("symbol", "block", (earlier + 1 - F.col("first_ordinal")).alias("shift"))
     )
-    return blocks.join(materialize(shifts), ["symbol", "block"]).select(
-        "symbol", (F.col("ordinal") + F.col("shift")).alias("position"), "seq", TIME, "bid", "ask"
-    )
+    shifted = blocks.join(materialize(shifts), ["symbol", "block"])
+    return shifted.withColumn("position", F.col("ordinal") + F.col("shift"))
+
+
+def number_in_time_order(ticks: DataFrame) -> DataFrame:
+    """Standard ticks with their ``position`` in the symbol's history, by time and then ``seq``.
+
+    Hours are sorted one by one. If one is too full for that, blocks are cut by size instead.
+    """
+    load = measure_load(ticks)
+    numbered = _number_by_ranges(ticks) if load.crowded else _number_by_hours(ticks, load)
+    return numbered.select("symbol", "position", "seq", TIME, "bid", "ask")
 
 
-def count_duplicates(feed: DataFrame) -> DataFrame:
+def count_duplicates(ticks: DataFrame) -> DataFrame:
     """Per symbol: rows, surplus rows per millisecond and per tick, and disputed milliseconds."""
-    prices = (F.when(is_valid_quote(), F.col(side)).alias(side) for side in ("bid", "ask"))
+    prices = {side: F.when(is_valid_quote(), F.col(side)) for side in ("bid", "ask")}
     return (
-        feed.select("time_msc", "symbol", "seq", *prices)
-        .groupBy("time_msc", "symbol")
+        measure_load(ticks)
+        .by_symbol_hour(ticks.withColumns(prices))
+        .groupBy(TIME, hour_number(), "symbol")
         .agg(
             F.count("*").alias("rows"),
             F.count_distinct("seq").alias("ticks"),

@@ -32,17 +32,20 @@ def removed_rows(feed: DataFrame, rule: SpikeRule = DEFAULT_SPIKE_RULE) -> DataF
     )
 
     valid = keep_valid_quotes(feed).withColumn(TIME, F.timestamp_millis("time_msc"))
-    milliseconds = materialize(
-        valid.groupBy(TIME, "symbol").agg(
+    # The filter drops nothing. It keeps all three aggregates from being pruned on the way to the
+    # thresholds, so that thresholds and verdicts can read the same shuffle.
+    milliseconds = (
+        valid.groupBy(TIME, "symbol")
+        .agg(
             F.count("*").alias("quotes"),
             F.max("seq").alias("winner"),
             F.max_by(quotes.spread(), "seq").alias("spread"),
-        ),
-        "milliseconds",
+        )
+        .where("quotes > 0 AND winner IS NOT NULL")
     )
-    thresholds = materialize(spike_thresholds(milliseconds, rule).select("symbol", "threshold"))
+    thresholds = spike_thresholds(milliseconds, rule).select("symbol", "threshold")
     losing_rows = (
-        join_lookup(milliseconds, thresholds, ["symbol"], thresholds.count())
+        join_lookup(milliseconds, thresholds, ["symbol"], feed.select("symbol").distinct().count())
         .withColumn("spikes", F.col("spread") >= F.col("threshold"))
         .where((F.col("quotes") > 1) | F.col("spikes"))
         .select(TIME, "symbol", "winner", "spikes")

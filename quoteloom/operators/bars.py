@@ -17,10 +17,10 @@ from quoteloom.functions.time import (
     HOUR_MS,
     TIME,
     Frequency,
-    bucket_number,
     bucket_start,
     day_start_ms,
     frequency_ms,
+    hour_number,
     utc_date,
 )
 from quoteloom.runtime import materialize, spread_out
@@ -57,7 +57,7 @@ def _combine(bars: DataFrame, bucket: Column, *implied: Column) -> DataFrame:
 def _coarsen(bars: DataFrame, step_ms: int) -> DataFrame:
     if HOUR_MS % step_ms == 0:
         # Naming the hour too lets Spark see that clean ticks need no further shuffle.
-        return _combine(bars, bucket_start(step_ms), bucket_number(HOUR_MS))
+        return _combine(bars, bucket_start(step_ms), hour_number())
     if DAY_MS % step_ms == 0:
         return _combine(bars, bucket_start(step_ms))
     # Every origin is a midnight, so buckets of the common divisor fit under any of them.

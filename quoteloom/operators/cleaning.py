@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteloom.functions import quotes
-from quoteloom.functions.time import HOUR_MS, MINUTE_MS, TIME, bucket_number
+from quoteloom.functions.time import TIME, hour_number
 from quoteloom.operators.load import Load, measure_load
 from quoteloom.operators.lookup import join_lookup
 from quoteloom.operators.quantiles import exact_quantiles, histogram
@@ -52,19 +52,16 @@ def keep_valid_quotes(ticks: DataFrame) -> DataFrame:
 
 
 def _latest_by_aggregate(valid: DataFrame) -> DataFrame:
-    # Time leads because the aggregate sorts by its keys, and time tells rows apart soonest.
+    """Time leads the keys, here and below, because a sort looks at the first key's prefix first."""
     latest = F.max(F.struct(*_PRECEDENCE)).alias("latest")
     return valid.groupBy(TIME, "symbol").agg(latest).select("symbol", TIME, "latest.*")
 
 
-def _latest_by_window(valid: DataFrame) -> DataFrame:
-    hour = bucket_number(HOUR_MS)
-    per_minute = Window.partitionBy(bucket_number(MINUTE_MS), hour, "symbol")
-    in_order = per_minute.orderBy(TIME, *_PRECEDENCE)
+def _latest_in_place(by_symbol_hour: DataFrame) -> DataFrame:
+    same_millisecond = Window.partitionBy(TIME, hour_number(), "symbol").orderBy(*_PRECEDENCE)
     return (
-        valid.repartition(hour, "symbol")
-        .withColumn("superseded", F.lead(TIME).over(in_order).eqNullSafe(F.col(TIME)))
-        .where("NOT superseded")
+        by_symbol_hour.withColumn("successor", F.lead(TIME).over(same_millisecond))
+        .where("successor IS NULL")
         .select("symbol", TIME, *_PRECEDENCE)
     )
 
@@ -78,8 +75,12 @@ def unique_ticks(ticks: DataFrame, load: Load | None = None) -> DataFrame:
     that needless, the ticks are shuffled by symbol and hour instead, which leaves them where bars
     and hourly windows need them and saves these a shuffle of their own.
     """
-    latest = _latest_by_aggregate if load is None or load.crowded else _latest_by_window
-    return latest(keep_valid_quotes(ticks)).withColumn("spread", quotes.spread())
+    valid = keep_valid_quotes(ticks)
+    if load is None or load.crowded:
+        latest = _latest_by_aggregate(valid)
+    else:
+        latest = _latest_in_place(load.by_symbol_hour(valid))
+    return latest.withColumn("spread", quotes.spread())
 
 
 def spike_thresholds(unique: DataFrame, rule: SpikeRule = DEFAULT_SPIKE_RULE) -> DataFrame:

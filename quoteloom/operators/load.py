@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quoteloom.functions.time import HOUR_MS, bucket_number
+from quoteloom.functions.time import hour_number
 from quoteloom.runtime import task_count
 
 # Fewer rows than this are no burden on a task, however unevenly the rest is spread.
@@ -21,11 +21,18 @@ class Load:
     symbols: int
     crowded: bool
 
+    def by_symbol_hour(self, ticks: DataFrame) -> DataFrame:
+        """Bring each symbol-hour together, so that later steps within an hour need no shuffle.
+
+        A crowded feed is left as it is. Those steps then shuffle on their own, finer keys.
+        """
+        return ticks if self.crowded else ticks.repartition(hour_number(), "symbol")
+
 
 def measure_load(ticks: DataFrame) -> Load:
     """One scan of symbol and time, which shuffles only a count per symbol-hour."""
     symbols, rows, busiest_hour = (
-        ticks.groupBy(F.xxhash64("symbol").alias("symbol"), bucket_number(HOUR_MS))
+        ticks.groupBy(F.xxhash64("symbol").alias("symbol"), hour_number())
         .count()
         .selectExpr("approx_count_distinct(symbol, 0.15)", "sum(count)", "max(count)")
         .first()

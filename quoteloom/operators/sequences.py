@@ -55,15 +55,17 @@ def balanced_blocks(rows: DataFrame, keys: Sequence[str], *order: str) -> DataFr
     return materialize(numbered, "blocks")
 
 
-def number_rows(rows: DataFrame, keys: Sequence[str], block: Column) -> DataFrame:
-    """Add ``row``, counting a key's rows from 0 in time order. ``block`` must rise with time."""
+def number_rows(
+    rows: DataFrame, keys: Sequence[str], block: Column, order: Sequence[str] = (TIME,)
+) -> DataFrame:
+    """Add ``row``, counting a key's rows from 0 in ``order``, with which ``block`` must rise."""
     blocked = rows.withColumn("block", block)
     offsets = (
         blocked.groupBy(*keys, "block")
         .count()
         .select(*keys, "block", F.sum("count").over(earlier_blocks(keys)).alias("offset"))
     )
-    row = F.coalesce("offset", F.lit(0)) + F.row_number().over(within_block(keys, TIME)) - 1
+    row = F.coalesce("offset", F.lit(0)) + F.row_number().over(within_block(keys, *order)) - 1
     return (
         blocked.join(offsets.hint("shuffle_hash"), [*keys, "block"])
         .withColumn("row", row)
@@ -72,33 +74,34 @@ def number_rows(rows: DataFrame, keys: Sequence[str], block: Column) -> DataFram
 
 
 def with_neighbours(
-    rows: DataFrame, keys: Sequence[str], block: Column, value: str, order: str = TIME
+    rows: DataFrame,
+    keys: Sequence[str],
+    block: Column,
+    value: str,
+    order: str = TIME,
+    wanted: Column | None = None,
 ) -> DataFrame:
     """Add ``previous`` and ``next``: ``value`` in the key's adjacent rows, however far away.
 
-    Each block lends its first and last value to the nearest blocks that have rows.
+    Only rows that then satisfy ``wanted`` are returned. Neighbours are found per block, and just
+    a block's first and last row are compared with other blocks.
     """
-    blocked = rows.withColumn("block", block)
-    by_block = Window.partitionBy(*keys).orderBy("block")
-    edges = (
-        blocked.groupBy(*keys, "block")
-        .agg(F.min_by(value, order).alias("first"), F.max_by(value, order).alias("last"))
-        .select(
-            *keys,
-            "block",
-            F.lag("last").over(by_block).alias("previous"),
-            F.lead("first").over(by_block).alias("next"),
-        )
-    )
-    in_order = within_block(keys, order)
+    wanted = F.lit(True) if wanted is None else wanted
+    in_block = within_block(keys, order)
+    on_edge = F.col("previous").isNull() | F.col("next").isNull()
+    among_edges = Window.partitionBy(*keys, F.when(~on_edge, F.col("block"))).orderBy(order)
     return (
-        blocked.join(edges.hint("shuffle_hash"), [*keys, "block"])
+        rows.withColumn("block", block)
+        .withColumn("previous", F.lag(value).over(in_block))
+        .withColumn("next", F.lead(value).over(in_block))
+        .where(on_edge | wanted)
         .withColumns(
             {
-                "previous": F.coalesce(F.lag(value).over(in_order), "previous"),
-                "next": F.coalesce(F.lead(value).over(in_order), "next"),
+                "previous": F.coalesce("previous", F.lag(value).over(among_edges)),
+                "next": F.coalesce("next", F.lead(value).over(among_edges)),
             }
         )
+        .where(wanted)
         .drop("block")
     )
 

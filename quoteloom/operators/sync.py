@@ -63,21 +63,25 @@ def sync_session(
     """
     fields = bar_fields(bars)
     in_order = "PARTITION BY pair_id, date ORDER BY position, leg"
+    so_far = f"{in_order} ROWS UNBOUNDED PRECEDING"
+    bar = f"struct({', '.join(['position', *fields])})"
     latest = (
-        f"last(if(leg = {leg}, {name}, NULL), true) OVER ({in_order} ROWS UNBOUNDED PRECEDING)"
-        f" AS {side}_{name}"
+        f"last(if(leg = {leg}, {bar}, NULL), true) OVER ({so_far}) AS {side}"
         for side, leg in SIDES.items()
-        for name in ("position", *fields)
     )
     runs = (
         place_on_grid(bars, grid, fill, pair_legs(pairs))
         .selectExpr("*", f"coalesce(lead(position) OVER ({in_order}), slots) AS until", *latest)
-        .where("a_position IS NOT NULL AND b_position IS NOT NULL")
+        .where("a IS NOT NULL AND b IS NOT NULL")
+    )
+    last = f"least(until - 1, least(a.position, b.position) + {fill.limit})"
+    return expand_runs(runs, last, grid.step_ms).selectExpr(
+        "pair_id",
+        TIME,
+        *(f"{side}.{field} AS {side}_{field}" for side in SIDES for field in fields),
+        "date",
+        *(f"int(slot - {side}.position) AS {side}_age" for side in SIDES),
     )
-    last = f"least(until - 1, least(a_position, b_position) + {fill.limit})"
-    ages = (f"int(slot - {side}_position) AS {side}_age" for side in SIDES)
-    slots = expand_runs(runs, last, grid.step_ms)
-    return slots.selectExpr("pair_id", TIME, *pair_fields(fields), "date", *ages)
 
 
 def sync_baskets(

@@ -27,7 +27,7 @@ def sort_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's duplicate timestamps, telling resent rows from conflicting quotes."""
-    return arrival.count_duplicates(read_table(spark, data_dir, "ticks"))
+    return arrival.count_duplicates(feed_ticks(spark, data_dir))
 
 
 def late_tick_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteloom.functions.time import TIME, Frequency
-from quoteloom.operators import quality, sync
+from quoteloom.operators import cleaning, quality, sync
 from quoteloom.operators.bars import BAR_FIELDS
 from quoteloom.operators.calendars import Session, venue_grid
 from quoteloom.operators.filling import Fill
+from quoteloom.operators.load import measure_load
 from quoteloom.operators.pairs import pair_legs, with_both_legs_in
 from quoteloom.operators.sync import PAIR_TABLE_COLUMNS, PairBars
-from quoteloom.plans.inputs import clean_feed, output_folder, watch_list, watched_bars
+from quoteloom.plans.inputs import feed_ticks, output_folder, watch_list, watched_bars
 from quoteloom.sources.sinks import write_parquet
 from quoteloom.sources.tables import read_table
 
@@ -94,5 +95,10 @@ def sync_session_venue_calendar(spark: SparkSession, data_dir: str) -> DataFrame
 def pair_asof_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every quote of each pair's first leg, with the second leg's quote of that moment."""
     pairs = watch_list(spark, data_dir)
-    ticks = clean_feed(spark, data_dir, only=pair_legs(pairs))
-    return sync.sync_asof(ticks, with_both_legs_in(pairs, ticks))
+    ticks = feed_ticks(spark, data_dir).join(pair_legs(pairs), "symbol", "left_semi")
+    load = measure_load(ticks)
+    unique = cleaning.unique_ticks(ticks, load)
+    thresholds = cleaning.spike_thresholds(unique)
+    # A symbol has clean ticks unless its threshold is zero, which saves a pass to find out.
+    quoted = with_both_legs_in(pairs, thresholds.where("threshold > 0"))
+    return sync.sync_asof(cleaning.drop_spikes(unique, thresholds, load.symbols), quoted)

@@ -24,9 +24,8 @@ def archive(tmp_path):
 def test_either_bound_is_optional(spark, archive):
     assert read_daily_files(spark, archive).count() == 12
     assert read_daily_files(spark, archive, ["FUT_X"], start="2024-01-04").count() == 3
-    assert (
-        rows_of(read_daily_files(spark, archive, ["0700"], end="2024-01-02"), "symbol") == [("0700",)] * 3
-    )
+    early = read_daily_files(spark, archive, ["0700"], end="2024-01-02")
+    assert rows_of(early, "symbol") == [("0700",)] * 3
 
 
 def test_row_order_stands_in_for_arrival_numbers(spark, archive):

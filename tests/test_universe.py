@@ -86,7 +86,10 @@ def test_day_clusters_are_a_good_fixed_point_of_k_means(result, data_dir):
 
 def test_few_distinct_profiles_are_each_a_cluster(spark):
     profiles = spark.range(10).selectExpr(
-        "'A' AS symbol", "id AS date", "20 AS tick_count", "array(id % 3 / 2, 1 - id % 3 / 2) AS profile"
+        "'A' AS symbol",
+        "id AS date",
+        "20 AS tick_count",
+        "array(id % 3 / 2, 1 - id % 3 / 2) AS profile",
     )
     clustered = day_shapes.cluster_profiles(profiles)
     assert rows_of(clustered.select("cluster", "distance").distinct()) == [(0, 0), (1, 0), (2, 0)]
