@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quoteloom.models.hedge import EXACT_FIT, residual
+from quoteloom.models.hedge import EXACT_FIT
 from quoteloom.models.tiles import CHUNK_BUCKETS, pairwise
 from quoteloom.operators.sequences import with_neighbours
 from quoteloom.runtime import materialize, ship_with_tasks
@@ -28,7 +28,7 @@ _STATISTICS = (
     *(f"{name}_{side}" for name in ("mean", "first", "last") for side in "lr"),
     *(f"{name}_{sides}" for name in ("level", "change") for sides in _PRODUCTS),
 )
-_FIT = ["symbol", "partner", "shared_buckets", "alpha", "beta"]
+_FIT = ["symbol", "partner", "shared_buckets", "mean_y", "mean_x", "beta"]
 
 
 def _products(left: np.ndarray, right: np.ndarray) -> list[np.ndarray]:
@@ -87,7 +87,7 @@ def _fit_both_ways(moments: DataFrame) -> DataFrame:
         beta = f"(level_lr / level_{x}{x})"
         return f"""struct(
             {symbol} AS symbol, {partner} AS partner, shared_buckets,
-            mean_{y} - {beta} * mean_{x} AS alpha, {beta} AS beta,
+            mean_{y} AS mean_y, mean_{x} AS mean_x, {beta} AS beta,
             level_{y}{y} AS variation,
             level_{y}{y} - {beta} * level_lr AS squares,
             change_{y}{y} - 2 * {beta} * change_lr + {beta} * {beta} * change_{x}{x}
@@ -104,7 +104,7 @@ def _from_residuals(fits: DataFrame, levels: DataFrame) -> DataFrame:
     residuals = (
         fits.join(points.toDF("symbol", "bucket", "y"), "symbol")
         .join(points.toDF("partner", "bucket", "x"), ["partner", "bucket"])
-        .select(*_FIT, "bucket", residual().alias("e"))
+        .selectExpr(*_FIT, "bucket", "y - mean_y - beta * (x - mean_x) AS e")
     )
     chunk = F.floor(F.col("bucket") / CHUNK_BUCKETS)
     return (

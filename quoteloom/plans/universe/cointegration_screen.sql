@@ -5,17 +5,19 @@ WITH levels AS (
   FROM clean_ticks
   GROUP BY ALL
 ), shared AS (
-  SELECT s.symbol, p.symbol AS partner, bucket, s.value AS y, p.value AS x
+  SELECT s.symbol, p.symbol AS partner, bucket,
+         s.value - min(s.value) OVER both_symbols AS y, p.value - min(p.value) OVER both_symbols AS x
   FROM levels s JOIN levels p USING (bucket)
   WHERE s.symbol <> p.symbol
+  WINDOW both_symbols AS (PARTITION BY s.symbol, p.symbol)
 ), fits AS (
   SELECT symbol, partner, count(*) AS shared_buckets,
-         regr_intercept(y, x) AS alpha, regr_slope(y, x) AS beta
+         avg(y) AS mean_y, avg(x) AS mean_x, regr_slope(y, x) AS beta
   FROM shared
   GROUP BY symbol, partner
   HAVING count(*) >= 50 AND min(y) < max(y) AND min(x) < max(x)
 ), changes AS (
-  SELECT *, y - alpha - beta * x AS e,
+  SELECT *, y - mean_y - beta * (x - mean_x) AS e,
          lag(e) OVER (PARTITION BY symbol, partner ORDER BY bucket) AS e1, e - e1 AS de
   FROM shared JOIN fits USING (symbol, partner)
 ), tests AS (

@@ -92,11 +92,11 @@ def group_for_writing(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Bring each output partition's rows together, so that it isn't written as many tiny files.
 
     Rebalancing splits a large partition over tasks. It would also put a small table into a single
-    task, which then opens thousands of files one after another; such a table is spread out.
+    task, which then opens thousands of files one after another; such a table goes to all cores.
     """
     estimated_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     if int(str(estimated_bytes)) <= _SMALL_TABLE_BYTES:
-        return spread_out(rows, *partition_by)
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *partition_by)
     return rows.hint("rebalance", *partition_by)
 
 
