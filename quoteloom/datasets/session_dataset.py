@@ -8,7 +8,7 @@ from quoteloom.datasets.bars import bar_table, with_date_and_hour
 from quoteloom.datasets.pairs import SessionTable
 from quoteloom.datasets.thresholds import SavedThresholds
 from quoteloom.operators.bars import resample
-from quoteloom.runtime import concurrently, materialize
+from quoteloom.runtime import concurrently, materialize, short_lived_scratch
 
 
 class SessionDataset:
@@ -27,13 +27,14 @@ class SessionDataset:
         read: fills reach across from the saved bars.
         """
         days = with_date_and_hour(ticks).select("symbol", "date").distinct()
-        touched, _ = concurrently(
-            self.spark,
-            lambda: materialize(days, "touched-days"),
-            lambda: self.thresholds.learn_missing(ticks),
-        )
-        self.bars.upsert(with_date_and_hour(resample(self.thresholds.clean(ticks))), touched)
-        self.session.refresh(touched)
+        with short_lived_scratch(self.spark):
+            touched, _ = concurrently(
+                self.spark,
+                lambda: materialize(days, "touched-days"),
+                lambda: self.thresholds.learn_missing(ticks),
+            )
+            self.bars.upsert(with_date_and_hour(resample(self.thresholds.clean(ticks))), touched)
+            self.session.refresh(touched)
 
     def read(self) -> DataFrame:
         return self.session.read()

@@ -1,7 +1,7 @@
 -- uses: clean_ticks
 WITH weighted AS (
-  SELECT *, least(60000, lead(epoch_ms(datetime_utc)) OVER (PARTITION BY symbol ORDER BY datetime_utc)
-                         - epoch_ms(datetime_utc)) AS weight
+  SELECT *, lead(epoch_ms(datetime_utc)) OVER (PARTITION BY symbol ORDER BY datetime_utc) AS ends,
+         least(60000, ends - epoch_ms(datetime_utc)) AS weight
   FROM clean_ticks
 )
 SELECT symbol, hour(datetime_utc)::INT AS hour_utc, count(*) AS tick_count,

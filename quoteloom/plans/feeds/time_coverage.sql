@@ -4,7 +4,8 @@ WITH days AS (
   FROM account_ticks
   GROUP BY ALL
 ), gaps AS (
-  SELECT *, coalesce(lead(date) OVER (PARTITION BY account, symbol ORDER BY date) - date - 1, 0) AS gap
+  SELECT *,
+         coalesce(lead(date) OVER (PARTITION BY account, symbol ORDER BY date) - date - 1, 0) AS gap
   FROM days
 )
 SELECT account, symbol, min(earliest) AS first_tick, max(latest) AS last_tick,

@@ -19,6 +19,10 @@ from quoteloom.sources.tables import read_table
 HISTORY_START = "2021-01-01"
 HISTORY_END = "2025-12-31"
 
+# What the store's manifest calls the days adopted from earlier downloads, and those that jobs add.
+ADOPTED = "stored"
+ADDED = "added"
+
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return scratch_folder(spark, "output") if output_dir is None else str(output_dir).rstrip("/")

@@ -11,6 +11,8 @@ SELECT pair_id, sync, header, count(datetime_utc) AS data_rows,
        strftime(max(datetime_utc), '%Y-%m-%d %H:%M:%S+00:00') AS last_time,
        sum(a_close + b_close) AS close_sum
 FROM outputs
-LEFT JOIN (SELECT 'strict' AS sync, * FROM sync_strict UNION ALL SELECT 'session', * FROM sync_session)
+LEFT JOIN (SELECT 'strict' AS sync, * FROM sync_strict
+           UNION ALL
+           SELECT 'session', * FROM sync_session)
   USING (pair_id, sync)
 GROUP BY pair_id, sync, header

@@ -9,7 +9,8 @@ WITH returns AS (
   SELECT pair_id, lag_minutes, a.value AS a, b.value AS b
   FROM lags
   JOIN returns a ON a.symbol = symbol_a
-  JOIN returns b ON b.symbol = symbol_b AND b.datetime_utc = a.datetime_utc + to_minutes(lag_minutes)
+  JOIN returns b
+    ON b.symbol = symbol_b AND b.datetime_utc = a.datetime_utc + to_minutes(lag_minutes)
 )
 SELECT pair_id, lag_minutes, count(a) AS observations,
        CASE WHEN count(a) >= 30 AND min(a) < max(a) AND min(b) < max(b) THEN corr(a, b) END

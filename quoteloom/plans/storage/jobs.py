@@ -15,7 +15,14 @@ from quoteloom.functions.time import Day, date_of_millis
 from quoteloom.operators import requests
 from quoteloom.operators.activity import quoted_days
 from quoteloom.operators.changes import ACTIONS
-from quoteloom.plans.inputs import HISTORY_END, HISTORY_START, archived_ticks, output_folder
+from quoteloom.plans.inputs import (
+    ADDED,
+    ADOPTED,
+    HISTORY_END,
+    HISTORY_START,
+    archived_ticks,
+    output_folder,
+)
 from quoteloom.runtime import concurrently, materialize
 from quoteloom.sources import daily_files
 from quoteloom.sources.sinks import write_parquet
@@ -23,10 +30,6 @@ from quoteloom.sources.tables import read_table
 from quoteloom.sources.text_export import parse_lines
 from quoteloom.sources.tick_store import DAY, TickStore
 
-# What the store's manifest calls the days adopted from earlier downloads, and those added here.
-ADOPTED = "stored"
-ADDED = "added"
-
 
 def _existing_store(spark: SparkSession, data_dir: str, folder: str) -> TickStore:
     store = TickStore(spark, f"{folder}/store")

@@ -1,7 +1,8 @@
 -- uses: quoted_pairs, spanned_days, ohlc_bars
 WITH listed AS (
   SELECT pair_id, unnest(tickers) AS symbol, generate_subscripts(tickers, 1) AS place
-  FROM (SELECT pair_id, list_concat([symbol_a, symbol_b], extra_symbols) AS tickers FROM quoted_pairs)
+  FROM (SELECT pair_id, list_concat([symbol_a, symbol_b], extra_symbols) AS tickers
+        FROM quoted_pairs)
 ), legs AS (
   SELECT pair_id, symbol, row_number() OVER (PARTITION BY pair_id ORDER BY min(place))::INT AS leg
   FROM listed

@@ -1,7 +1,7 @@
 -- uses: pair_days, ohlc_bars
 WITH minutes AS (
   SELECT pair_id, symbol_a, symbol_b, date, venue,
-         unnest(CASE WHEN 0 <= session_open AND session_open <= session_close AND session_close <= 1439
+         unnest(CASE WHEN session_open BETWEEN 0 AND session_close AND session_close <= 1439
                      THEN generate_series(session_open, session_close)
                      ELSE generate_series(991, 1379) END) AS day_minute
   FROM pair_days LEFT JOIN instruments ON symbol = symbol_a
@@ -10,7 +10,8 @@ WITH minutes AS (
   FROM minutes m ANTI JOIN venue_closures c
     ON c.venue = m.venue AND closure_date = date AND day_minute > coalesce(last_minute, -1)
 ), sourced AS (
-  SELECT s.*, max(a.datetime_utc) OVER recent AS a_source, max(b.datetime_utc) OVER recent AS b_source
+  SELECT s.*,
+         max(a.datetime_utc) OVER recent AS a_source, max(b.datetime_utc) OVER recent AS b_source
   FROM slots s
   LEFT JOIN ohlc_bars a ON a.symbol = symbol_a AND a.datetime_utc = s.datetime_utc
   LEFT JOIN ohlc_bars b ON b.symbol = symbol_b AND b.datetime_utc = s.datetime_utc

@@ -6,7 +6,8 @@ WITH levels AS (
   GROUP BY ALL
 ), shared AS (
   SELECT s.symbol, p.symbol AS partner, bucket,
-         s.value - min(s.value) OVER both_symbols AS y, p.value - min(p.value) OVER both_symbols AS x
+         s.value - min(s.value) OVER both_symbols AS y,
+         p.value - min(p.value) OVER both_symbols AS x
   FROM levels s JOIN levels p USING (bucket)
   WHERE s.symbol <> p.symbol
   WINDOW both_symbols AS (PARTITION BY s.symbol, p.symbol)

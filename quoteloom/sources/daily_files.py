@@ -100,6 +100,9 @@ def _write_files(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[p
     files = 0
     for (symbol, file_name), keyed_pieces in itertools.groupby(_by_file(batches), lambda p: p[0]):
         folder = f"{root}/{_safe_name(symbol)}"
+        path = f"{folder}/{_safe_name(file_name)}"
+        if storage.get_file_info(path).type != pyarrow.fs.FileType.NotFound:
+            continue
         storage.create_dir(folder)
         # A retried task must never expose half a file, so each attempt has a hidden name.
         attempt = f"{folder}/.{uuid.uuid4().hex}"
@@ -108,15 +111,16 @@ def _write_files(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[p
         with pq.ParquetWriter(attempt, first.schema, filesystem=storage) as writer:
             for piece in itertools.chain([first], pieces):
                 writer.write_batch(piece)
-        storage.move(attempt, f"{folder}/{_safe_name(file_name)}")
+        storage.move(attempt, path)
         files += 1
     yield pa.record_batch({"files": [files]})
 
 
 def write_daily_files(rows: DataFrame, root: str) -> int:
-    """Write a snapshot, or rows of the tick store, as an archive; return the number of files.
+    """Write a snapshot or rows of the tick store as an archive; return the number of new files.
 
-    Spark's writer cannot choose file names, so the tasks stream their rows out through Arrow.
+    Files that the archive has already are left alone. Spark's writer cannot choose file names, so
+    the tasks stream their rows out through Arrow, a batch at a time.
     """
     if "file_name" not in rows.columns:
         name = daily_file_name(F.col("symbol"), F.col("date"))

@@ -52,6 +52,8 @@ class CleaningConsumer(Consumer):
 
 
 class CleanTickConsumer(CleaningConsumer):
+    """Keeps the table ``clean_ticks``."""
+
     def __init__(self, spark: SparkSession, folder: str, history: DataFrame) -> None:
         super().__init__(spark, folder, history)
         self.ticks = daily_table(
@@ -66,6 +68,8 @@ class CleanTickConsumer(CleaningConsumer):
 
 
 class BarConsumer(CleaningConsumer):
+    """Keeps the table ``bars``, at one minute."""
+
     def __init__(self, spark: SparkSession, folder: str, history: DataFrame) -> None:
         super().__init__(spark, folder, history)
         self.bars = bar_table(spark, f"{folder}/bars")
@@ -82,6 +86,8 @@ class BarConsumer(CleaningConsumer):
 
 
 class StrictConsumer(BarConsumer):
+    """Keeps the bars and the ``strict`` table of fixed ``pairs``."""
+
     def __init__(self, spark: SparkSession, folder: str, history: DataFrame, pairs: DataFrame):
         super().__init__(spark, folder, history)
         self.strict = StrictTable(f"{folder}/strict", self.bars, pairs)
@@ -94,6 +100,8 @@ class StrictConsumer(BarConsumer):
 
 
 class SessionConsumer(BarConsumer):
+    """Keeps the bars and the ``session`` table of fixed ``pairs``."""
+
     def __init__(self, spark: SparkSession, folder: str, history: DataFrame, pairs: DataFrame):
         super().__init__(spark, folder, history)
         self.session = SessionTable(f"{folder}/session", self.bars, pairs)
@@ -106,6 +114,8 @@ class SessionConsumer(BarConsumer):
 
 
 class AlertConsumer(SessionConsumer):
+    """Keeps the session table and its ``alerts``, which late ticks add, correct or withdraw."""
+
     def __init__(self, spark: SparkSession, folder: str, history: DataFrame, pairs: DataFrame):
         super().__init__(spark, folder, history, pairs)
         self.alerts = AlertTable(f"{folder}/alerts", self.session)

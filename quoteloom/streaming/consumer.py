@@ -48,7 +48,8 @@ class Consumer(ABC):
         return feed
 
     @abstractmethod
-    def process(self, batch: DataFrame) -> None: ...
+    def process(self, batch: DataFrame) -> None:
+        """Take in one batch, in such a way that doing it again changes nothing."""
 
     @abstractmethod
     def read(self) -> DataFrame:

@@ -4,7 +4,7 @@ import pytest
 from quoteloom.operators.cleaning import standardize, unique_ticks
 from quoteloom.sources.daily_files import read_daily_files, write_daily_files
 from quoteloom.sources.tick_store import as_stored
-from tests.comparison import assert_same_rows, rows_of
+from tests.comparison import assert_same_rows, file_states, rows_of
 from tests.markets import frame, millis, tick
 
 
@@ -53,7 +53,10 @@ def test_a_symbol_without_a_folder_is_an_error(spark, archive):
 def test_store_rows_survive_a_trip_through_daily_files(spark, tmp_path):
     rows = [tick(s, f"2024-01-0{day}", day) for s in ("#A.B", "../up") for day in (2, 3)]
     feed, root = frame(spark, "ticks", rows), tmp_path / "an archive"
-    assert write_daily_files(as_stored(feed), root) == 4
+    assert write_daily_files(as_stored(feed.where("seq = 2")), root) == 2
+    first = file_states(root)
+    assert write_daily_files(as_stored(feed), root) == 2
+    assert first.items() < file_states(root).items()
     assert (root / "#A.B" / "#A.B_2024-01-03.parquet").is_file()
     assert list(tmp_path.iterdir()) == [root]
     assert_same_rows(read_daily_files(spark, root, ["#A.B", "../up"]), standardize(feed))
