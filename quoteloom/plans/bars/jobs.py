@@ -8,11 +8,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quoteloom.functions.time import TIME, Frequency
+from quoteloom.functions.time import Frequency
 from quoteloom.operators import cleaning, wide
-from quoteloom.operators.bars import densify, resample, roll_up, spanned_buckets
+from quoteloom.operators.bars import densify, resample, roll_up
 from quoteloom.operators.pairs import checked_tickers
-from quoteloom.operators.sync import SIDES
+from quoteloom.operators.sync import sync_unfilled
 from quoteloom.plans.inputs import clean_feed, feed_bars, feed_ticks, output_folder, watched_bars
 from quoteloom.runtime import materialize
 from quoteloom.sources.sinks import write_parquet
@@ -75,16 +75,4 @@ def align_wide(
 def raw_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pair's unfilled minute table of last mid prices, in which feed gaps show as nulls."""
     watched = watched_bars(spark, data_dir)
-    quoted = watched.quoted_pairs().select("pair_id")
-    minutes = spanned_buckets(watched.spans().join(quoted, "pair_id"), ["pair_id"], "1min")
-    closes = (
-        watched.bars.join(watched.legs, "symbol")
-        .groupBy(TIME, "pair_id")
-        .agg(
-            *(
-                F.max(F.when(F.col("leg") == leg, F.col("close"))).alias(f"{side}_raw")
-                for side, leg in SIDES.items()
-            )
-        )
-    )
-    return minutes.join(closes, [TIME, "pair_id"], "left").select("pair_id", TIME, "a_raw", "b_raw")
+    return sync_unfilled(watched.bars, watched.quoted_pairs())
