@@ -17,6 +17,7 @@ from quoteloom.functions.time import (
     HOUR_MS,
     TIME,
     Frequency,
+    bucket_number,
     bucket_start,
     day_start_ms,
     frequency_ms,
@@ -89,34 +90,42 @@ def bar_spans(bars: DataFrame) -> DataFrame:
     return bars.groupBy("symbol").agg(F.min(TIME).alias("first_utc"), F.max(TIME).alias("last_utc"))
 
 
-def spanned_buckets(spans: DataFrame, keys: Sequence[str], frequency: Frequency) -> DataFrame:
-    """Per key, each ``datetime_utc`` inside at least one of its spans, once.
+def add_empty_buckets(
+    rows: DataFrame, spans: DataFrame, keys: Sequence[str], frequency: Frequency
+) -> DataFrame:
+    """Add a row of nulls for each bucket that lies in one of a key's spans and has no row.
 
-    Spans are cut into strips, and only the strips are shuffled: years of seconds never form
-    one array, and overlaps are resolved without moving a row per bucket.
+    Spans are cut into strips, so that years of seconds never form one array. Only the given rows
+    and a marker per strip are shuffled; each then expands into the buckets up to the next.
     """
-    step_ms = frequency_ms(frequency)
-    strip_ms = step_ms * BUCKETS_PER_STRIP
-    first, last = F.unix_millis("first_utc"), F.unix_millis("last_utc")
-    strips = spans.withColumn(
-        "strip", F.explode(F.sequence(F.floor(first / strip_ms), F.floor(last / strip_ms)))
-    )
-    strip_start = F.col("strip") * strip_ms
-    buckets = F.sequence(
-        F.greatest(first, strip_start + F.pmod(first, F.lit(step_ms))),
-        F.least(last, strip_start + strip_ms - 1),
-        F.lit(step_ms).cast("long"),
+    step = frequency_ms(frequency)
+    width = step * BUCKETS_PER_STRIP
+    markers = (
+        spans.selectExpr(*keys, "unix_millis(first_utc) AS first", "unix_millis(last_utc) AS last")
+        .selectExpr("*", f"explode(sequence(floor(first / {width}), floor(last / {width}))) strip")
+        .selectExpr(
+            *keys,
+            "strip",
+            f"greatest(first, strip * {width} + pmod(first, {step})) AS at",
+            f"least(last, (strip + 1) * {width} - 1) AS span_end",
+        )
     )
+    placed = rows.withColumns({"strip": bucket_number(width), "at": F.unix_millis(TIME)}).drop(TIME)
+    merged = spread_out(placed.unionByName(markers, allowMissingColumns=True), "strip", *keys)
+    in_order = f"OVER (PARTITION BY strip, {', '.join(keys)} ORDER BY at, span_end NULLS LAST)"
+    values = [name for name in rows.columns if name not in (*keys, TIME)]
     return (
-        spread_out(strips, *keys, "strip")
-        .groupBy(*keys, "strip")
-        .agg(F.array_distinct(F.flatten(F.collect_list(buckets))).alias("buckets"))
-        .select(*keys, F.explode("buckets").alias("bucket_ms"))
-        .select(*keys, F.timestamp_millis("bucket_ms").alias(TIME))
+        merged.selectExpr("*", f"least(lead(at) {in_order} - 1, max(span_end) {in_order}) AS until")
+        .where("at <= until")
+        .selectExpr("*", f"explode(sequence(at, until, {step})) AS bucket")
+        .selectExpr(
+            *keys,
+            f"timestamp_millis(bucket) AS {TIME}",
+            *(f"if(bucket = at, {name}, NULL) AS {name}" for name in values),
+        )
     )
 
 
 def densify(bars: DataFrame, frequency: Frequency = "1min") -> DataFrame:
     """Every bucket from each symbol's first bar to its last, with nulls in the gaps."""
-    buckets = spanned_buckets(bar_spans(bars), ["symbol"], frequency)
-    return buckets.join(bars, [TIME, "symbol"], "left").select(*bars.columns)
+    return add_empty_buckets(bars, bar_spans(bars), ["symbol"], frequency)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteloom.functions.time import HOUR_MS, MINUTE_MS, TIME, Frequency, utc_date
-from quoteloom.operators.bars import BAR_FIELDS, bar_fields, bar_spans, spanned_buckets
+from quoteloom.operators.bars import BAR_FIELDS, add_empty_buckets, bar_fields, bar_spans
 from quoteloom.operators.calendars import Grid, Session, session_grid
 from quoteloom.operators.filling import (
     DEFAULT_FILL,
@@ -57,10 +57,9 @@ def sync_strict(bars: DataFrame, pairs: DataFrame) -> DataFrame:
 def sync_unfilled(bars: DataFrame, pairs: DataFrame, frequency: Frequency = "1min") -> DataFrame:
     """Both closes, as ``a_raw`` and ``b_raw``, for every bucket inside either leg's span."""
     legs = materialize(pair_legs(pairs), "legs")
-    buckets = spanned_buckets(bar_spans(bars).join(legs, "symbol"), ["pair_id"], frequency)
     closes = (f"max(if(leg = {leg}, close, NULL)) AS {side}_raw" for side, leg in SIDES.items())
     quoted = bars.join(legs, "symbol").groupBy(TIME, "pair_id").agg(*map(F.expr, closes))
-    return buckets.join(quoted, [TIME, "pair_id"], "left").select("pair_id", TIME, "a_raw", "b_raw")
+    return add_empty_buckets(quoted, bar_spans(bars).join(legs, "symbol"), ["pair_id"], frequency)
 
 
 def sync_session(

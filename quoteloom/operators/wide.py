@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from quoteloom.functions.names import leg_column, leg_name, plain_name
 from quoteloom.functions.statistics import pearson, percentage
 from quoteloom.functions.time import TIME, Frequency
-from quoteloom.operators.bars import BAR_FIELDS, bar_spans, spanned_buckets
+from quoteloom.operators.bars import BAR_FIELDS, bar_spans, densify
 from quoteloom.operators.calendars import DEFAULT_SESSION, Session, session_grid
 from quoteloom.operators.filling import DEFAULT_FILL, Fill, forward_fill
 from quoteloom.operators.pairs import basket_legs, checked_tickers, single_entry
@@ -45,9 +45,7 @@ def align(
     fields: Sequence[str] = BAR_FIELDS,
 ) -> DataFrame:
     """Every bucket inside any ticker's span, with nulls where a ticker has no bar."""
-    bars = _of_tickers(bars, tickers)
-    buckets = spanned_buckets(bar_spans(bars), [], frequency)
-    return pivot(bars.unionByName(buckets, allowMissingColumns=True), tickers, fields)
+    return pivot(densify(_of_tickers(bars, tickers), frequency), tickers, fields)
 
 
 def baseline(bars: DataFrame, tickers: Sequence[str], frequency: Frequency = "1min") -> DataFrame:
