@@ -6,6 +6,7 @@ Standard ticks have ``datetime_utc, bid, ask, symbol, seq``. Clean ticks have
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -83,10 +84,17 @@ def unique_ticks(ticks: DataFrame, load: Load | None = None) -> DataFrame:
     return latest.withColumn("spread", quotes.spread())
 
 
-def spike_thresholds(unique: DataFrame, rule: SpikeRule = DEFAULT_SPIKE_RULE) -> DataFrame:
+def spike_thresholds(
+    unique: DataFrame, rule: SpikeRule = DEFAULT_SPIKE_RULE, load: Load | None = None
+) -> DataFrame:
     """Per symbol: ``unique_ticks``, the exact ``quantile_spread`` and the ``threshold``."""
-    spreads = histogram(unique, ["symbol"], "spread")
-    return exact_quantiles(spreads, ["symbol"], {"quantile_spread": rule.quantile}).select(
+    quantiles = exact_quantiles(
+        histogram(unique, ["symbol"], "spread"),
+        ["symbol"],
+        {"quantile_spread": rule.quantile},
+        at_most_rows=math.inf if load is None else load.rows,
+    )
+    return quantiles.select(
         "symbol",
         F.col("total").alias("unique_ticks"),
         "quantile_spread",
@@ -111,4 +119,4 @@ def clean(ticks: DataFrame, rule: SpikeRule = DEFAULT_SPIKE_RULE) -> DataFrame:
     """
     load = measure_load(ticks)
     unique = unique_ticks(ticks, load)
-    return drop_spikes(unique, spike_thresholds(unique, rule), load.symbols)
+    return drop_spikes(unique, spike_thresholds(unique, rule, load), load.symbols)

@@ -16,8 +16,12 @@ HARMLESS_ROWS = 100_000
 
 @dataclass(frozen=True)
 class Load:
-    """About how many ``symbols`` there are, and whether one's hour would overfill a task."""
+    """How many ``rows`` and about how many ``symbols`` there are.
 
+    The feed is ``crowded`` if some symbol's hour would overfill a task.
+    """
+
+    rows: int
     symbols: int
     crowded: bool
 
@@ -37,5 +41,7 @@ def measure_load(ticks: DataFrame) -> Load:
         .selectExpr("approx_count_distinct(symbol, 0.15)", "sum(count)", "max(count)")
         .first()
     )
-    fair_share = (rows or 0) / task_count(ticks.sparkSession)
-    return Load(symbols, (busiest_hour or 0) > max(HARMLESS_ROWS, fair_share))
+    if not rows:
+        return Load(rows=0, symbols=0, crowded=False)
+    fair_share = rows / task_count(ticks.sparkSession)
+    return Load(rows, symbols, crowded=busiest_hour > max(HARMLESS_ROWS, fair_share))

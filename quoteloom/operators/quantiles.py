@@ -6,12 +6,15 @@ band totals are ordered per key, and only the bands that hold a wanted rank are
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BANDS_PER_DOUBLING = 1024
+# One task sorts this many histogram rows in about a second.
+SMALL_HISTOGRAM_ROWS = 2_000_000
 _BAND_OF_ZERO = -(2**31)
 _WHOLE_FRAME = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
@@ -22,6 +25,17 @@ def histogram(rows: DataFrame, keys: Sequence[str], value: Column | str) -> Data
     return rows.groupBy(*keys, value.alias("value")).agg(F.count("*").alias("weight"))
 
 
+def _rank_per_key(counts: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    in_order = f"PARTITION BY {', '.join(keys)} ORDER BY {order}"
+    return counts.selectExpr(
+        *keys,
+        order,
+        "weight",
+        f"sum(weight) OVER ({in_order}) - weight AS below",
+        f"sum(weight) OVER ({in_order} {_WHOLE_FRAME}) AS total",
+    )
+
+
 def rank_values(counts: DataFrame, keys: Sequence[str], around: Sequence[float] = ()) -> DataFrame:
     """Add ``below``, the weight of all smaller values, and the key's ``total`` to a histogram.
 
@@ -29,23 +43,14 @@ def rank_values(counts: DataFrame, keys: Sequence[str], around: Sequence[float]
     """
     band = f"coalesce(floor(log2(value) * {BANDS_PER_DOUBLING}), {_BAND_OF_ZERO}) AS band"
     banded = counts.selectExpr(*keys, "value", "weight", band)
-
-    per_key = f"PARTITION BY {', '.join(keys)}"
-    bands = (
-        banded.groupBy(*keys, "band")
-        .agg(F.expr("sum(weight) AS weight"))
-        .selectExpr(
-            "*",
-            f"sum(weight) OVER ({per_key} ORDER BY band) - weight AS below",
-            f"sum(weight) OVER ({per_key} ORDER BY band {_WHOLE_FRAME}) AS total",
-        )
-    )
+    band_totals = banded.groupBy(*keys, "band").agg(F.expr("sum(weight) AS weight"))
+    bands = _rank_per_key(band_totals, keys, "band")
     if around:
         bands = bands.where(" OR ".join(map(adjoins_quantile, around)))
 
-    below = f"below + sum(weight) OVER ({per_key}, band ORDER BY value) - weight AS below"
+    in_band = f"PARTITION BY {', '.join(keys)}, band ORDER BY value"
     return banded.join(bands.drop("weight").hint("merge"), [*keys, "band"]).selectExpr(
-        *keys, "value", "weight", below, "total"
+        *keys, "value", "weight", f"below + sum(weight) OVER ({in_band}) - weight AS below", "total"
     )
 
 
@@ -66,10 +71,19 @@ def interpolated_quantile(quantile: float) -> Column:
 
 
 def exact_quantiles(
-    counts: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float]
+    counts: DataFrame,
+    keys: Sequence[str],
+    quantiles: Mapping[str, float],
+    at_most_rows: float = math.inf,
 ) -> DataFrame:
-    """One row per key of a histogram, with its ``total`` and a column per named quantile."""
-    ranked = rank_values(counts, keys, around=list(quantiles.values()))
+    """One row per key of a histogram, with its ``total`` and a column per named quantile.
+
+    A histogram that ``at_most_rows`` proves to be small needs no bands, which saves four shuffles.
+    """
+    if at_most_rows <= SMALL_HISTOGRAM_ROWS:
+        ranked = _rank_per_key(counts, keys, "value")
+    else:
+        ranked = rank_values(counts, keys, around=list(quantiles.values()))
     return ranked.groupBy(*keys).agg(
         F.max("total").alias("total"),
         *(interpolated_quantile(quantile).alias(name) for name, quantile in quantiles.items()),

@@ -33,7 +33,9 @@ def dedup_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spread_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's spike threshold: five times the 99th percentile of its spreads."""
-    thresholds = cleaning.spike_thresholds(dedup_ticks(spark, data_dir))
+    ticks = feed_ticks(spark, data_dir)
+    load = measure_load(ticks)
+    thresholds = cleaning.spike_thresholds(cleaning.unique_ticks(ticks, load), load=load)
     return thresholds.withColumnRenamed("quantile_spread", "p99_spread")
 
 

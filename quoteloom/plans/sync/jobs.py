@@ -98,7 +98,7 @@ def pair_asof_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     ticks = feed_ticks(spark, data_dir).join(pair_legs(pairs), "symbol", "left_semi")
     load = measure_load(ticks)
     unique = cleaning.unique_ticks(ticks, load)
-    thresholds = cleaning.spike_thresholds(unique)
+    thresholds = cleaning.spike_thresholds(unique, load=load)
     # A symbol has clean ticks unless its threshold is zero, which saves a pass to find out.
     quoted = with_both_legs_in(pairs, thresholds.where("threshold > 0"))
     return sync.sync_asof(cleaning.drop_spikes(unique, thresholds, load.symbols), quoted)

@@ -81,7 +81,8 @@ def test_senseless_spike_rules_are_rejected(settings):
         cleaning.SpikeRule(**settings)
 
 
-def test_exact_quantiles_agree_with_numpy(spark):
+@pytest.mark.parametrize("at_most_rows", [2000, math.inf])
+def test_exact_quantiles_agree_with_numpy(spark, at_most_rows):
     rng = np.random.default_rng(2)
     samples = {
         "one": np.array([3.5]),
@@ -96,7 +97,7 @@ def test_exact_quantiles_agree_with_numpy(spark):
     )
     quantiles = {"lowest": 0.0, "median": 0.5, "tail": 0.99, "highest": 1.0}
     assert_rows(
-        exact_quantiles(histogram(rows, ["k"], "v"), ["k"], quantiles).toArrow(),
+        exact_quantiles(histogram(rows, ["k"], "v"), ["k"], quantiles, at_most_rows).toArrow(),
         [(k, len(v), *np.quantile(v, list(quantiles.values()))) for k, v in samples.items()],
         rtol=1e-12,
         atol=0,
