@@ -25,10 +25,10 @@ class GapTable:
         self.longest_pause_ms = longest_pause_ms
         columns = "symbol string, gap_start timestamp, gap_end timestamp, gap_ms long"
         self.table = daily_table(spark, path, columns, never_null="gap_ms")
-        self._alive = daily_table(
+        self.alive = daily_table(
             spark, f"{path}/_state/alive", "symbol string, first_ms long, last_ms long", "first_ms"
         )
-        self._alive_days = DayIndex(self._alive, "symbol", "string")
+        self._alive_days = DayIndex(self.alive, "symbol", "string")
 
     def read(self) -> DataFrame:
         return self.table.read().drop("date")
@@ -45,7 +45,7 @@ class GapTable:
             *_DAY, "first_ms", "last_ms"
         )
         arrived = materialize(self._by_bucket(moments), "alive")
-        self._alive.append(arrived)
+        self.alive.append(arrived)
         touched = arrived.select(*_DAY).distinct()
         self._alive_days.refresh(touched)
 
@@ -73,7 +73,7 @@ class GapTable:
         in_order = Window.partitionBy("symbol", "ends_on").orderBy("first_ms")
         pause_ms = F.col("first_ms") - F.col("silent_since")
         return (
-            self._by_bucket(self._alive.read(periods_of=sources))
+            self._by_bucket(self.alive.read(periods_of=sources))
             .join(sources, _DAY)
             .withColumn("silent_since", F.lag("last_ms").over(in_order))
             .where((F.col("date") == F.col("ends_on")) & (pause_ms > self.longest_pause_ms))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from quoteloom.functions.time import TIME, Day
 from quoteloom.operators import cleaning, quality, wide
 from quoteloom.operators.bars import resample
-from quoteloom.operators.calendars import DEFAULT_SESSION, Session
+from quoteloom.operators.calendars import DEFAULT_SESSION, Session, session_grid
 from quoteloom.operators.cleaning import DEFAULT_SPIKE_RULE, SpikeRule
 from quoteloom.operators.filling import DEFAULT_FILL, Fill
 from quoteloom.operators.pairs import (
@@ -22,7 +22,7 @@ from quoteloom.operators.pairs import (
     single_entry,
     well_formed,
 )
-from quoteloom.operators.sync import PAIR_TABLE_COLUMNS, PairBars
+from quoteloom.operators.sync import PAIR_TABLE_COLUMNS, PairBars, sync_session
 from quoteloom.runtime import concurrently, materialize
 from quoteloom.sources.pair_csv import write_pair_csv
 from quoteloom.sources.sinks import write_csv, write_parquet
@@ -143,7 +143,13 @@ def prepare(
 
 
 def prepare_watch_list(
-    broker: Broker, watch_list: DataFrame, start: Day, end: Day, store_dir: str, output_dir: str
+    broker: Broker,
+    watch_list: DataFrame,
+    start: Day,
+    end: Day,
+    store_dir: str,
+    output_dir: str,
+    settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Prepare all entries of a watch list together, and return the manifest of what was written.
 
@@ -157,8 +163,12 @@ def prepare_watch_list(
     broker.download(store, legs, start, end)
 
     stored = store.read(start=start, end=end).join(legs, "symbol", "left_semi")
-    watched = PairBars(pairs, legs, _bars(cleaning.standardize(stored), DEFAULT_SETTINGS))
-    by_year = watched.session().select(*PAIR_TABLE_COLUMNS, F.year("date").alias("year"))
+    bars = _bars(cleaning.standardize(stored), settings)
+    watched = PairBars(pairs, legs, bars, settings.session.frequency)
+    grid = session_grid(watched.spans(), ["pair_id"], settings.session, settings.holidays)
+    by_year = sync_session(bars, pairs, grid, settings.fill).select(
+        *PAIR_TABLE_COLUMNS, F.year("date").alias("year")
+    )
     quoted, strict, session = concurrently(
         spark,
         partial(materialize, watched.quoted_pairs(), "pairs"),

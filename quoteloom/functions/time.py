@@ -50,7 +50,9 @@ def hour_number() -> Column:
     return bucket_number(HOUR_MS)
 
 
-def bucket_start(step_ms: int, time: Column | str = TIME, origin_ms: Column | int = 0) -> Column:
+def bucket_start(
+    step_ms: Column | int, time: Column | str = TIME, origin_ms: Column | int = 0
+) -> Column:
     """The start of the interval that holds ``time``, with intervals counted from an origin."""
     millis = F.unix_millis(time)
     return F.timestamp_millis(millis - F.pmod(millis - origin_ms, F.lit(step_ms)))

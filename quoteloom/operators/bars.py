@@ -90,6 +90,22 @@ def bar_spans(bars: DataFrame) -> DataFrame:
     return bars.groupBy("symbol").agg(F.min(TIME).alias("first_utc"), F.max(TIME).alias("last_utc"))
 
 
+def fit_to_width(bars: DataFrame, width: int, frequency: Frequency = "1min") -> DataFrame:
+    """Each symbol's whole history rolled up to at most ``width`` bars, for a chart.
+
+    Buckets count from the symbol's first bar and are the shortest multiple of ``frequency`` that
+    fits. Unlike a sample, they keep every high, low and spread that the chart has room to show.
+    """
+    if width < 1:
+        raise ValueError(f"A chart needs room for at least one bar, not {width}")
+    step = frequency_ms(frequency)
+    first, last = F.unix_millis("first_utc"), F.unix_millis("last_utc")
+    length = (F.floor((last - first) / (step * width)) + 1) * step
+    scales = bar_spans(bars).select("symbol", first.alias("origin_ms"), length.alias("length_ms"))
+    scaled = bars.join(materialize(scales, "scales"), "symbol")
+    return _combine(scaled, bucket_start(F.col("length_ms"), origin_ms=F.col("origin_ms")))
+
+
 def add_empty_buckets(
     rows: DataFrame, spans: DataFrame, keys: Sequence[str], frequency: Frequency
 ) -> DataFrame:

@@ -11,9 +11,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteloom.functions.holidays import is_market_holiday
+from quoteloom.functions.quotes import BASIS_POINTS
 from quoteloom.functions.statistics import pearson, percentage
 from quoteloom.functions.time import TIME, minute_of_day, utc_date
 from quoteloom.operators.calendars import DEFAULT_SESSION, Grid, Session
+from quoteloom.operators.filling import DEFAULT_FILL, Fill, place_on_grid
 from quoteloom.operators.pairs import PAIR_COLUMNS
 from quoteloom.operators.sync import SIDES
 
@@ -95,6 +97,34 @@ def fill_limit_effects(session: DataFrame, pairs: DataFrame, limits: Sequence[in
     )
 
 
+def fill_errors(bars: DataFrame, grid: Grid, fill: Fill = DEFAULT_FILL) -> DataFrame:
+    """How far a filled close is off, by symbol, ``age`` and whether it was carried ``overnight``.
+
+    The true close of an empty slot is unknown. Each real bar is therefore compared with the bars
+    that would have stood in for it, had it and those in between been missing.
+    """
+    within_reach = (
+        Window.partitionBy("symbol", "date").orderBy("position").rangeBetween(-fill.limit, 0)
+    )
+    age = (F.col("position") - F.col("source.position")).cast("int")
+    error = F.abs(F.col("source.close") - F.col("close"))
+    error_bp = BASIS_POINTS * error / F.col("close")
+    return (
+        place_on_grid(bars, grid, fill)
+        .withColumn("sources", F.collect_list(F.struct("position", "close")).over(within_reach))
+        .where(F.col("position") >= 0)
+        .withColumn("source", F.explode("sources"))
+        .where(age > 0)
+        .groupBy("symbol", age.alias("age"), (F.col("source.position") < 0).alias("overnight"))
+        .agg(
+            F.count("*").alias("comparisons"),
+            F.avg(error_bp).alias("mean_error_bp"),
+            F.max(error_bp).alias("max_error_bp"),
+            F.count_if(error > F.col("spread")).alias("beyond_spread"),
+        )
+    )
+
+
 def reconcile(strict: DataFrame, session: DataFrame, keys: Sequence[str] = BY_PAIR) -> DataFrame:
     """Row counts of both tables, timestamps only one of them has, and repeats in the strict."""
     tagged = strict.select(*keys, TIME, F.lit(True).alias("is_strict")).unionByName(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from quoteloom.functions.time import Frequency
 from quoteloom.operators import cleaning, wide
-from quoteloom.operators.bars import densify, resample, roll_up
+from quoteloom.operators.bars import BAR_FIELDS, densify, fit_to_width, resample, roll_up
 from quoteloom.operators.pairs import checked_tickers
 from quoteloom.operators.sync import sync_unfilled
 from quoteloom.plans.inputs import clean_feed, feed_bars, feed_ticks, output_folder, watched_bars
@@ -58,6 +58,11 @@ def bars_multi_frequency(
     return reduce(DataFrame.union, tagged)
 
 
+def chart_bars(spark: SparkSession, data_dir: str, *, width: int = 1000) -> DataFrame:
+    """Each symbol's whole history in as many bars as a chart is wide, with no extreme lost."""
+    return fit_to_width(feed_bars(spark, data_dir, fields=[*BAR_FIELDS, "tick_count"]), width)
+
+
 def align_wide(
     spark: SparkSession,
     data_dir: str,

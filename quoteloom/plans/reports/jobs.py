@@ -11,9 +11,11 @@ from quoteloom.functions.formatting import format_correlation, format_count, for
 from quoteloom.functions.time import TIME
 from quoteloom.operators import pairs, quality
 from quoteloom.operators.activity import quoted_days
-from quoteloom.operators.filling import Fill
-from quoteloom.operators.sync import PAIR_TABLE_COLUMNS, PairBars, pair_fields
-from quoteloom.plans.inputs import watched_bars
+from quoteloom.operators.bars import bar_spans
+from quoteloom.operators.calendars import session_grid
+from quoteloom.operators.filling import DEFAULT_FILL, Fill
+from quoteloom.operators.sync import PAIR_TABLE_COLUMNS, SIDES, PairBars, pair_fields
+from quoteloom.plans.inputs import feed_bars, watched_bars
 from quoteloom.sources.tables import read_table
 
 
@@ -39,6 +41,13 @@ def validate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def flag_real_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pair's session closes, flagged per leg as real or filled, so that models can tell."""
+    session = watched_bars(spark, data_dir, fields=["close"]).session()
+    flags = ((F.col(f"{side}_age") == 0).alias(f"{side}_real") for side in SIDES)
+    return session.select("pair_id", TIME, *pair_fields(["close"]), *flags)
+
+
 def fidelity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pair, table and leg, the share of rows that rest on a tick and not on filling."""
     return quality.fidelity_by_leg(_quality_of_both_tables(spark, data_dir), ["pair_id", "sync"])
@@ -116,3 +125,9 @@ def fill_limit_sweep(
     watched = _quoted_minutes(spark, data_dir)
     session = watched.session(Fill(max(limits)))
     return quality.fill_limit_effects(session, watched.quoted_pairs(), limits)
+
+
+def fill_error(spark: SparkSession, data_dir: str, *, limit: int = DEFAULT_FILL.limit) -> DataFrame:
+    """How far filling would have missed each symbol's real closes, by the age of the bar used."""
+    bars = feed_bars(spark, data_dir, fields=["close", "spread"])
+    return quality.fill_errors(bars, session_grid(bar_spans(bars), ["symbol"]), Fill(limit))

@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from quoteloom.functions.time import TIME, Day, week_start
 from quoteloom.models import direction, error_correction, hedge, huber, johansen, kalman
 from quoteloom.models.cointegration import engle_granger
+from quoteloom.models.tick_correlation import daily_tick_correlations
 from quoteloom.operators import signals
 from quoteloom.operators.filling import forward_fill
-from quoteloom.plans.inputs import watched_bars
+from quoteloom.operators.pairs import pair_legs
+from quoteloom.plans.inputs import clean_feed, watch_list, watched_bars
 from quoteloom.runtime import materialize
 
 
@@ -23,6 +25,12 @@ def lead_lag(spark: SparkSession, data_dir: str, *, max_lag: int = 5) -> DataFra
     return signals.lead_lag(watched.bars, watched.quoted_pairs(), max_lag)
 
 
+def tick_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pair's daily correlation of returns from its ticks, which no bar or fill dilutes."""
+    pairs = watch_list(spark, data_dir)
+    return daily_tick_correlations(clean_feed(spark, data_dir, only=pair_legs(pairs)), pairs)
+
+
 def rolling_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every session minute, how far a pair's price ratio stands from its recent level."""
     scored = signals.rolling_zscore(_session_closes(spark, data_dir))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteloom.functions.time import Frequency, bucket_number, frequency_ms
-from quoteloom.models import correlations, day_shapes, factors, screen
+from quoteloom.models import correlations, day_shapes, factors, screen, unit_root
 from quoteloom.operators.components import connected_components
 from quoteloom.operators.signals import bucket_returns
 from quoteloom.plans.inputs import clean_feed, feed_bars
@@ -38,6 +38,14 @@ def return_factors(
     return factors.common_factors(bucket_returns(bars, frequency_ms(frequency)), count)
 
 
+def unit_root_test(
+    spark: SparkSession, data_dir: str, *, frequency: Frequency = "1min"
+) -> DataFrame:
+    """Whether each symbol's level wanders and its changes don't, as cointegration presupposes."""
+    bars = feed_bars(spark, data_dir, frequency, ["close"])
+    return unit_root.dickey_fuller(bars, frequency_ms(frequency))
+
+
 def cointegration_screen(
     spark: SparkSession, data_dir: str, *, frequency: Frequency = "30min", partners: int = 3
 ) -> DataFrame:

@@ -3,16 +3,22 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from quoteloom import filesystem
-from quoteloom.runtime import group_for_writing
+from quoteloom.runtime import group_for_writing, materialize
 
 # Up to this many periods are looked up by name. For more, listing the table once is quicker.
 MAX_NAMED_PERIODS = 8
+SMALL_FILE_BYTES = 4 << 20
+MAX_SMALL_FILES = 16
+# The folder in which Spark puts a partition value that is empty or null.
+_UNNAMED_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -45,7 +51,20 @@ class PartitionedTable:
         patterns = (f"{parents}/{period}={value}" for value in periods)
         return self._rows_in([each for each in patterns if filesystem.matches(self.spark, each)])
 
+    def read_named(self, names: Iterable[str]) -> DataFrame:
+        """The rows with these values in the first partition column. No other folder is listed."""
+        wanted = {name or _UNNAMED_PARTITION for name in names}
+        pattern = f"{filesystem.escape_glob(self.path)}/{self.partition_by[0]}=*"
+        return self._rows_in(
+            [
+                filesystem.escape_glob(folder)
+                for folder in filesystem.glob(self.spark, pattern)
+                if unquote(folder.rpartition("=")[2]) in wanted
+            ]
+        )
+
     def append(self, rows: DataFrame) -> None:
+        self.recover()
         self._writer(rows).mode("append").parquet(self.path)
 
     def overwrite(self, rows: DataFrame) -> None:
@@ -84,6 +103,27 @@ class PartitionedTable:
         storage.delete(own_stage.suffix("/_SUCCESS"), False)
         storage.delete(own_stage, True)
 
+    def compact(self, max_small_files: int = MAX_SMALL_FILES) -> None:
+        """Rewrite the partitions in which appends have left more small files than this.
+
+        They are found from the file listing alone, so no other partition is read.
+        """
+        self.recover()
+        if not filesystem.exists(self.spark, self.path):
+            return
+        keys = list(self.partition_by)
+        listing = self._rows_in([]).select(F.lit(0).cast("long").alias("length"), *keys).schema
+        small_files = (
+            self.spark.read.load(self.path, "binaryFile", listing)
+            .where(F.col("length") < SMALL_FILE_BYTES)
+            .dropna(subset=keys)
+        )
+        counts = small_files.groupBy(*keys).count()
+        fragmented = materialize(counts.where(F.col("count") > max_small_files).select(*keys))
+        if not fragmented.isEmpty():
+            rows = self.read(periods_of=fragmented).join(fragmented, keys, "left_semi")
+            self.rewrite(fragmented, rows)
+
     def recover(self) -> None:
         """Finish a rewrite that was staged completely but not published."""
         pattern = f"{filesystem.escape_glob(self.path)}/_staged/*/_SUCCESS"

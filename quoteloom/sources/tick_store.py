@@ -59,11 +59,9 @@ class TickStore:
         self, symbols: Sequence[str] | None = None, start: Day | None = None, end: Day | None = None
     ) -> DataFrame:
         """The rows of finished days. Symbols and inclusive date bounds prune whole folders."""
+        files = self.files.read() if symbols is None else self.files.read_named(symbols)
         # A folder name cannot tell the empty symbol from a null one.
-        rows = self.files.read().fillna("", ["symbol"])
-        rows = rows.where(date_within(F.col("date"), start, end))
-        if symbols is not None:
-            rows = rows.where(F.col("symbol").isin(list(symbols)))
+        rows = files.fillna("", ["symbol"]).where(date_within(F.col("date"), start, end))
         return rows.join(self.stored_days(), DAY, "left_semi")
 
     def inventory(self) -> DataFrame:
@@ -119,11 +117,14 @@ class TickStore:
 
     def add_new_ticks(self, feed: DataFrame, run: str = "stream") -> None:
         """Append the ticks that the store lacks, once each, also to days that are stored."""
+        self.files.recover()
         arrived = as_stored(feed)
         days = materialize(arrived.select(*DAY).distinct(), "touched-days")
         known = self.files.read(periods_of=days).fillna("", ["symbol"]).join(days, DAY, "left_semi")
         self.files.append(drop_resent(arrived).join(known, TICK, "left_anti"))
-        self._mark_finished(days.join(self.stored_days(), DAY, "left_anti"), run)
+        new_days = days.join(self.stored_days(), DAY, "left_anti")
+        if not new_days.isEmpty():
+            self._mark_finished(new_days, run)
 
     def refresh_partial_days(self, feed: DataFrame) -> DataFrame:
         """Replace, and return, the stored days that lack a tick which the feed has."""

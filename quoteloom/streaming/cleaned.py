@@ -8,6 +8,7 @@ derived afresh from it. A replayed batch only adds copies, which cleaning remove
 from __future__ import annotations
 
 from abc import abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +20,7 @@ from quoteloom.functions.time import TIME
 from quoteloom.operators.bars import resample
 from quoteloom.operators.cleaning import keep_valid_quotes, standardize
 from quoteloom.runtime import concurrently, materialize
+from quoteloom.sources.partitioned import PartitionedTable
 from quoteloom.streaming.consumer import Consumer
 
 _QUOTE = f"symbol string, {TIME} timestamp, bid double, ask double"
@@ -46,6 +48,9 @@ class CleaningConsumer(Consumer):
         quotes = self.log.read(periods_of=touched).join(touched, SYMBOL_HOUR, "left_semi")
         self.publish(self.thresholds.clean(quotes), touched)
 
+    def logs(self) -> Sequence[PartitionedTable]:
+        return [self.log]
+
     @abstractmethod
     def publish(self, clean_ticks: DataFrame, touched: DataFrame) -> None:
         """Take all clean ticks of the ``touched`` symbol-hours in place of the earlier ones."""

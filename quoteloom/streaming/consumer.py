@@ -9,12 +9,14 @@ without effect, which turns Spark's replay after a stop into exactly-once result
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from quoteloom import filesystem
 from quoteloom.runtime import short_lived_scratch
+from quoteloom.sources.partitioned import MAX_SMALL_FILES, PartitionedTable
 from quoteloom.sources.tables import FEED_SCHEMA
 
 FILES_PER_BATCH = 10_000
@@ -38,6 +40,8 @@ class Consumer(ABC):
     """Keeps one table under ``folder`` current. Starting again on the same folder resumes."""
 
     output_mode = "append"
+    batches_per_compaction = 100
+    max_small_files = MAX_SMALL_FILES
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -55,12 +59,19 @@ class Consumer(ABC):
     def read(self) -> DataFrame:
         """The table as of the last batch."""
 
+    def logs(self) -> Sequence[PartitionedTable]:
+        """The tables that gain files with every batch, and are compacted from time to time."""
+        return ()
+
     def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
         """Look for new files at an interval such as ``"1 minute"``, or else stop once caught up."""
 
-        def on_batch(batch: DataFrame, _batch_id: int) -> None:
+        def on_batch(batch: DataFrame, batch_id: int) -> None:
             with short_lived_scratch(self.spark):
                 self.process(batch)
+                if (batch_id + 1) % self.batches_per_compaction == 0:
+                    for log in self.logs():
+                        log.compact(self.max_small_files)
 
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (

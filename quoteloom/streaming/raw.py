@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +27,9 @@ class StoreConsumer(Consumer):
     def process(self, batch: DataFrame) -> None:
         self.store.add_new_ticks(batch)
 
+    def logs(self) -> Sequence[PartitionedTable]:
+        return [self.store.files]
+
     def read(self) -> DataFrame:
         return self.store.read()
 
@@ -39,6 +44,9 @@ class GapConsumer(Consumer):
     def process(self, batch: DataFrame) -> None:
         self.gaps.add(batch)
 
+    def logs(self) -> Sequence[PartitionedTable]:
+        return [self.gaps.alive]
+
     def read(self) -> DataFrame:
         return self.gaps.read()
 

@@ -2,7 +2,7 @@ import pandas as pd
 import pytest
 
 from quoteloom.operators import wide
-from quoteloom.operators.bars import densify, resample, roll_up
+from quoteloom.operators.bars import densify, fit_to_width, resample, roll_up
 from quoteloom.operators.cleaning import unique_ticks
 from tests.comparison import assert_same_rows, rows_of
 from tests.markets import bars_frame, millis, tick, ticks_frame
@@ -71,3 +71,13 @@ def test_alignment_skips_the_time_between_disjoint_spans(spark):
 def test_tickers_whose_columns_would_collide_are_rejected(quotes):
     with pytest.raises(ValueError, match="differ only in case"):
         wide.pivot(resample(quotes), ["A.US", "a.us"])
+
+
+def test_a_chart_keeps_the_extremes_that_sampling_would_miss(spark):
+    closes = {f"2024-01-02 17:{minute:02}": 100 for minute in range(1, 11)}
+    bars = bars_frame(spark, {"A": {**closes, "2024-01-02 17:03": 130, "2024-01-02 17:06": 70}})
+    assert rows_of(fit_to_width(bars, 3), "datetime_utc", "high", "low", "tick_count") == [
+        ("2024-01-02 17:01:00", 130, 100, 4),
+        ("2024-01-02 17:05:00", 100, 70, 4),
+        ("2024-01-02 17:09:00", 100, 100, 2),
+    ]

@@ -7,9 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from quoteloom.models import direction, johansen
+from quoteloom.models.tick_correlation import daily_tick_correlations
 from quoteloom.operators import signals
+from quoteloom.operators.pairs import single_entry
 from tests.comparison import assert_rows, assert_same_rows, rows_of, stated
-from tests.markets import millis, runs
+from tests.markets import millis, runs, tick, ticks_frame
 
 MINUTE = pd.Timedelta(minutes=1)
 
@@ -254,3 +256,16 @@ def test_no_probability_depends_on_later_rows(random_session):
 def test_without_training_examples_every_probability_is_even(random_session):
     scored = direction.score_unseen_days(random_session, "2020-01-01")
     assert rows_of(scored.select("probability").distinct()) == [(0.5,)]
+
+
+def test_tick_correlation_recovers_that_of_prices_quoted_at_different_moments(spark):
+    rng, seconds = np.random.default_rng(5), 6 * 3600
+    steps = rng.multivariate_normal([0, 0], [[1, 0.8], [0.8, 1]], seconds)
+    prices = 1000 * np.exp(1e-4 * steps.cumsum(axis=0))
+    feed = [
+        tick(symbol, millis("2024-01-03 12:00") + 1000 * second, second, prices[second, leg])
+        for leg, (symbol, share) in enumerate({"A": 0.3, "B": 0.1}.items())
+        for second in np.flatnonzero(rng.random(seconds) < share).tolist()
+    ]
+    days = daily_tick_correlations(ticks_frame(spark, feed), single_entry(spark, ["A", "B"]))
+    assert rows_of(days, "shared_hours", "correlation") == [(6, pytest.approx(0.8, abs=0.06))]

@@ -6,8 +6,11 @@ import pytest
 
 from quoteloom.datasets import preparation
 from quoteloom.operators.bars import BAR_FIELDS
+from quoteloom.operators.calendars import Session
+from quoteloom.operators.filling import NO_FILL
 from quoteloom.plans.publishing import jobs
 from quoteloom.sources.sinks import write_parquet
+from quoteloom.sources.tables import read_table
 from tests.comparison import assert_same_rows, file_states, rows_of, stated
 from tests.markets import millis, pair, stored, tick, write_tables
 
@@ -97,6 +100,23 @@ def test_a_stopped_run_over_the_watch_list_restarts_cleanly(spark, market, tmp_p
     assert only_header[1] == "NIGHT_open"
 
 
+def test_the_watch_list_can_be_prepared_with_other_settings(spark, market, tmp_path):
+    manifest = preparation.prepare_watch_list(
+        preparation.Broker(read_table(spark, market, "ticks")),
+        read_table(spark, market, "symbol_pairs"),
+        "2023-11-01",
+        "2023-11-30",
+        f"{tmp_path}/store",
+        f"{tmp_path}/pairs",
+        preparation.Settings(session=Session("30s", open_minute=16 * 60), fill=NO_FILL),
+    )
+    assert rows_of(manifest, "pair_id", "session_rows", "first_slot") == [
+        (1, 4, "2023-11-20 16:30:00"),
+        (2, 0, None),
+        (3, None, None),
+    ]
+
+
 def test_an_export_replaces_the_previous_one(spark, market, tmp_path):
     jobs.export_csv(spark, market, output_dir=tmp_path)
     fewer = write_tables(tmp_path / "in", ticks=TICKS, symbol_pairs=[pair(1, "IDX500", "ETF.US")])

@@ -28,6 +28,7 @@ def replay(new_consumer: Callable[[], Consumer], inbox: Path) -> Consumer:
     """Deliver whole symbol-days in random order, then stragglers and repeats.
 
     Each delivery meets a new consumer, and the second dies just before its batch is committed.
+    The logs are compacted in between, after the replay of that batch.
     """
     rng, turn_of_day = random.Random(3), {}
     deliveries = [[], [], []]
@@ -49,6 +50,7 @@ def replay(new_consumer: Callable[[], Consumer], inbox: Path) -> Consumer:
     with pytest.raises(StreamingQueryException, match="ConnectionError"):
         deliver(doomed, inbox, deliveries[1])
     last = new_consumer()
+    last.batches_per_compaction, last.max_small_files = 2, 1
     deliver(last, inbox, deliveries[2])
     return last
 

@@ -7,7 +7,7 @@ from quoteloom.plans.storage import jobs
 from quoteloom.sources.partitioned import PartitionedTable
 from quoteloom.sources.tick_store import TickStore, as_stored
 from tests.comparison import assert_same_rows, file_states, rows_of
-from tests.markets import frame, stored, tick, write_tables
+from tests.markets import ODD_SYMBOLS, frame, stored, tick, write_tables
 
 SYMBOLS = ["0700", "ETF.US", "FUT_X"]
 RANGE = ("2024-01-02", "2024-01-04")
@@ -152,3 +152,27 @@ def test_an_upsert_that_dies_while_replacing_a_partition_loses_nothing(
     for value in (1, 2):
         table.upsert(change.withColumn("value", F.lit(value)), change.select("part", "id"))
         assert rows_of(table.read()) == [(0, value, 7), (1, 0, 7), (2, 0, 7)]
+
+
+def test_any_symbol_can_be_read_without_listing_the_others(spark, tmp_path):
+    store = TickStore(spark, tmp_path)
+    symbols = [*ODD_SYMBOLS, "x=1", "700"]
+    store.adopt(as_stored(frame(spark, "ticks", day_of_ticks(2, 1, symbols))))
+    for chosen in (symbols[::2], symbols[1::2], []):
+        rows = store.read([*chosen, "NEVER STORED"])
+        assert rows_of(rows, "symbol") == sorted((symbol,) for symbol in chosen)
+        assert sum("/symbol=" in path for path in rows.inputFiles()) == len(chosen)
+
+
+def test_compaction_merges_the_files_of_fragmented_days_only(spark, tmp_path):
+    store = TickStore(spark, tmp_path)
+    store.adopt(as_stored(frame(spark, "ticks", day_of_ticks(2, 1, ["0700", "FUT_X", ""]))))
+    for seq in (1, 2):
+        late = [tick(symbol, "2024-01-02 18:00", seq) for symbol in ("0700", "")]
+        store.add_new_ticks(frame(spark, "ticks", late))
+    rows, before = store.read().toArrow(), file_states(tmp_path)
+
+    store.files.compact(max_small_files=2)
+    assert changed_days(before, file_states(tmp_path)) == {"symbol=0700/date=2024-01-02"}
+    assert len(file_states(tmp_path / "symbol=0700")) == 1
+    assert_same_rows(store.read(), rows)

@@ -113,3 +113,24 @@ def test_sketched_spread_quantiles_stay_within_their_rank_error(result, data_dir
         for q, estimate in ((0.5, p50), (0.9, p90), (0.99, p99)):
             low, high = math.floor((q - 0.005) * (count - 1)), math.ceil((q + 0.005) * (count - 1))
             assert ranked[low] <= estimate <= ranked[high]
+
+
+@runs("unit_root_test")
+def test_unit_root_test_equals_least_squares(result, data_dir):
+    expected = []
+    for symbol, bars in stated("densify_buckets", data_dir).to_pandas().groupby("symbol"):
+        level = np.log(bars.sort_values("datetime_utc")["close"])
+        observed = level.rolling(4).count() == 4
+        for name, series in {"level": level, "change": level.diff()}.items():
+            terms = pd.concat([series.diff(), series.shift(), series.diff().shift()], axis=1)
+            change, *lagged = terms[observed].to_numpy().T
+            design = np.column_stack([*lagged, np.ones(len(change))])
+            if len(change) < 30 or np.linalg.matrix_rank(design) < 3:
+                continue
+            inverse = np.linalg.pinv(design)
+            fit = inverse @ change
+            variance = np.sum((change - design @ fit) ** 2) / (len(change) - 3)
+            t_stat = fit[0] / math.sqrt(variance * inverse[0] @ inverse[0])
+            expected.append((symbol, name, len(change), fit[0], t_stat, t_stat < -2.86))
+    assert expected
+    assert_rows(result, expected, rtol=1e-6)
