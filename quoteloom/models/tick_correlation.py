@@ -27,14 +27,21 @@ def _returns_side_by_side(clean_ticks: DataFrame, pairs: DataFrame) -> DataFrame
     """
     previous = F.lag(mid_price()).over(within_block(["symbol"], TIME))
     change = F.coalesce(F.ln(mid_price() / previous), F.lit(0.0))
-    per_side = (f"max(if(leg = {leg}, change, NULL)) AS {side}" for side, leg in SIDES.items())
+    in_order = f"OVER (PARTITION BY block, pair_id ORDER BY {TIME}, leg)"
+    simultaneous = f"if(lag({TIME}) {in_order} = {TIME}, lag(change) {in_order}, NULL)"
     return (
         clean_ticks.withColumn("block", hour_number())
         .select("symbol", "block", TIME, change.alias("change"))
         .join(pair_legs(pairs), "symbol")
-        .repartition("block", "pair_id")
-        .groupBy(TIME, "block", "pair_id")
-        .agg(*map(F.expr, per_side))
+        .selectExpr(
+            "block",
+            "pair_id",
+            TIME,
+            f"if(leg = {SIDES['a']}, change, {simultaneous}) AS a",
+            f"if(leg = {SIDES['b']}, change, NULL) AS b",
+            f"lead({TIME}) {in_order} <=> {TIME} AS handed_on",
+        )
+        .where(~F.col("handed_on"))
     )
 
 

@@ -5,14 +5,19 @@ In a feed, ``symbol`` and ``seq`` name a tick, and rows that share them are copi
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from quoteloom.functions.quotes import is_valid_quote
 from quoteloom.functions.statistics import varies
-from quoteloom.functions.time import HOUR_MS, MINUTE_MS, TIME, date_of_millis, hour_number
+from quoteloom.functions.time import HOUR_MS, MINUTE_MS, TIME, hour_number, utc_date
 from quoteloom.operators.load import Load, measure_load
-from quoteloom.operators.sequences import balanced_blocks, earlier_blocks, number_rows, within_block
+from quoteloom.operators.sequences import (
+    balanced_blocks,
+    earlier_blocks,
+    quantile_blocks,
+    within_block,
+)
 from quoteloom.runtime import materialize
 
 
@@ -21,11 +26,29 @@ def drop_resent(ticks: DataFrame) -> DataFrame:
     return ticks.dropDuplicates(["seq", "symbol"])
 
 
+def _is_resent(in_order: WindowSpec) -> Column:
+    """Whether a row repeats the one before, in an order that keeps copies together."""
+    return F.col("seq").eqNullSafe(F.lag("seq").over(in_order))
+
+
 def _number_by_hours(ticks: DataFrame, load: Load) -> DataFrame:
-    hours = load.by_symbol_hour(ticks).withColumn("hour", hour_number())
-    once = hours.dropDuplicates(["seq", "symbol", "hour"])
-    numbered = number_rows(once, ["symbol"], F.col("hour"), order=[TIME, "seq"])
-    return numbered.withColumn("position", F.col("row") + 1)
+    # Prices never decide the order. Naming them gives both sides of the join the same columns,
+    # so that they read one shuffle.
+    in_hour = within_block(["symbol"], TIME, "seq", "bid", "ask")
+    ranked = (
+        load.by_symbol_hour(ticks.where(F.col("symbol").isNotNull()))
+        .withColumn("block", hour_number())
+        .withColumns({"rank": F.dense_rank().over(in_hour), "resent": _is_resent(in_hour)})
+        .where(~F.col("resent"))
+    )
+    earlier = F.zeroifnull(F.sum("ticks").over(earlier_blocks(["symbol"])))
+    shifts = (
+        ranked.groupBy("block", "symbol")
+        .agg(F.count("*").alias("ticks"))
+        .select("block", "symbol", earlier.alias("shift"))
+    )
+    shifted = ranked.join(shifts.hint("shuffle_hash"), ["block", "symbol"], "left")
+    return shifted.withColumn("position", F.col("rank") + F.col("shift"))
 
 
 def _number_by_ranges(ticks: DataFrame) -> DataFrame:
@@ -72,27 +95,36 @@ def count_duplicates(ticks: DataFrame) -> DataFrame:
     )
 
 
-def with_lateness(feed: DataFrame) -> DataFrame:
-    """Each tick once, with ``late_ms``: how far the symbol's clock had already run past it."""
-    ticks = drop_resent(feed.select("symbol", "seq", "time_msc"))
-    blocks = balanced_blocks(ticks, ["symbol"], "seq")
+def with_lateness(ticks: DataFrame) -> DataFrame:
+    """Each standard tick once, with ``late_ms``: how far the symbol's clock had run past it.
+
+    Ticks are shuffled once, into blocks of arrival numbers, and each block learns how far the
+    earlier ones got. Only in a crowded feed are copies collapsed by a shuffle of their own.
+    """
+    load = measure_load(ticks)
+    blocks = quantile_blocks(ticks, "seq", load.rows).transform(ticks.select("symbol", "seq", TIME))
+    millis, in_order = F.unix_millis(TIME), within_block(["symbol"], "seq")
     reached = (
-        blocks.groupBy("symbol", "block")
-        .agg(F.max("time_msc").alias("reached"))
+        blocks.groupBy("block", "symbol")
+        .agg(F.max(millis).alias("reached"))
         .withColumn("reached", F.max("reached").over(earlier_blocks(["symbol"])))
     )
-    clock = F.greatest("reached", F.max("time_msc").over(within_block(["symbol"], "seq")))
-    return blocks.join(reached.hint("shuffle_hash"), ["symbol", "block"]).select(
-        "symbol", "seq", "time_msc", (clock - F.col("time_msc")).alias("late_ms")
+    clock = F.greatest("reached", F.max(millis).over(in_order))
+    return (
+        (drop_resent(blocks) if load.crowded else blocks)
+        .join(reached.hint("shuffle_hash"), ["block", "symbol"])
+        .withColumns({"late_ms": clock - millis, "resent": _is_resent(in_order)})
+        .where(~F.col("resent"))
+        .select("symbol", "seq", TIME, "late_ms")
     )
 
 
-def daily_lateness(feed: DataFrame) -> DataFrame:
+def daily_lateness(ticks: DataFrame) -> DataFrame:
     """Per symbol and quote date, how many ticks came late and by how much."""
     late_ms = F.col("late_ms")
     return (
-        with_lateness(feed)
-        .groupBy("symbol", date_of_millis().alias("date"))
+        with_lateness(ticks)
+        .groupBy("symbol", utc_date().alias("date"))
         .agg(
             F.count("*").alias("tick_count"),
             F.count_if(late_ms > 0).alias("late"),

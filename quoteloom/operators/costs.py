@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteloom.functions.quotes import spread_bp
-from quoteloom.functions.time import HOUR_MS, MINUTE_MS, TIME, hour_of_day, utc_date
+from quoteloom.functions.time import MINUTE_MS, TIME, hour_number, hour_of_day, utc_date
 from quoteloom.operators.quantiles import exact_quantiles
-from quoteloom.operators.sequences import overlapping_blocks, within_block
+from quoteloom.operators.sequences import within_block
 from quoteloom.runtime import materialize
 
 REPORTED_QUANTILES = {"p50_bp": 0.5, "p90_bp": 0.9, "p99_bp": 0.99}
@@ -16,33 +16,56 @@ REPORTED_QUANTILES = {"p50_bp": 0.5, "p90_bp": 0.9, "p99_bp": 0.99}
 SKETCH_SIZE = 2048
 
 
-def hourly_profile(clean_ticks: DataFrame, longest_wait_ms: int = MINUTE_MS) -> DataFrame:
-    """Per symbol and hour of day: the median, the mean relative and the time-weighted spread.
+def _waits_by_spread(clean_ticks: DataFrame, longest_wait_ms: int) -> DataFrame:
+    """Partial sums by symbol, hour of day and spread: ticks, relative spreads and waits.
 
-    A spread weighs the time until the next tick, up to ``longest_wait_ms``. A tick further off
-    than that changes nothing, so each hour borrows only the start of the next.
+    Waits are measured inside each hour, where cleaning left the ticks. An hour's first and last
+    tick stay rows of their own, among which the waits across hours are then found.
     """
-    millis = F.unix_millis(TIME)
-    wait_ms = F.lead(millis).over(within_block(["symbol"], TIME)) - millis
-    keys = ["symbol", "hour_utc"]
-    spreads = materialize(
-        overlapping_blocks(clean_ticks, millis, HOUR_MS, look_ahead=longest_wait_ms)
-        .withColumn("wait_ms", F.least(wait_ms, F.lit(longest_wait_ms)))
-        .where(~F.col("borrowed"))
-        .groupBy("symbol", hour_of_day().alias("hour_utc"), F.col("spread").alias("value"))
+
+    def capped(wait_ms: Column) -> Column:
+        return F.least(wait_ms, F.lit(longest_wait_ms))
+
+    millis, in_hour = F.unix_millis(TIME), within_block(["symbol"], TIME)
+    is_first, is_last = F.col("previous").isNull(), F.col("next").isNull()
+    sums = materialize(
+        clean_ticks.withColumn("block", hour_number())
+        .withColumns({"previous": F.lag(TIME).over(in_hour), "next": F.lead(TIME).over(in_hour)})
+        .groupBy(
+            "symbol",
+            hour_of_day().alias("hour_utc"),
+            F.col("spread").alias("value"),
+            F.when(is_first | is_last, millis).alias("edge_ms"),
+        )
         .agg(
             F.count("*").alias("weight"),
             F.sum(spread_bp()).alias("summed_bp"),
-            F.sum("wait_ms").alias("wait_ms"),
+            F.sum(F.when(~is_last, capped(F.unix_millis("next") - millis))).alias("wait_ms"),
         ),
         "spreads",
     )
+    edge = F.col("edge_ms")
+    to_next_edge = F.lead(edge).over(Window.partitionBy("symbol").orderBy(edge)) - edge
+    edges = sums.where(edge.isNotNull()).withColumn(
+        "wait_ms", F.coalesce("wait_ms", capped(to_next_edge))
+    )
+    return sums.where(edge.isNull()).union(edges).drop("edge_ms")
+
+
+def hourly_profile(clean_ticks: DataFrame, longest_wait_ms: int = MINUTE_MS) -> DataFrame:
+    """Per symbol and hour of day: the median, the mean relative and the time-weighted spread.
+
+    A spread weighs the time until the next tick, up to ``longest_wait_ms``.
+    """
+    keys = ["symbol", "hour_utc"]
+    spreads = _waits_by_spread(clean_ticks, longest_wait_ms)
     means = spreads.groupBy(*keys).agg(
         F.sum("weight").alias("tick_count"),
         (F.sum("summed_bp") / F.sum("weight")).alias("mean_spread_bp"),
         (F.sum(F.col("value") * F.col("wait_ms")) / F.sum("wait_ms")).alias("weighted_spread"),
     )
-    return means.join(exact_quantiles(spreads, keys, {"median_spread": 0.5}), keys).select(
+    counts = spreads.groupBy(*keys, "value").agg(F.sum("weight").alias("weight"))
+    return means.join(exact_quantiles(counts, keys, {"median_spread": 0.5}), keys).select(
         *keys, "tick_count", "median_spread", "mean_spread_bp", "weighted_spread"
     )
 

@@ -6,16 +6,21 @@ block, and what it needs from other blocks arrives as copied rows or as a one-ro
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quoteloom.functions.time import TIME
-from quoteloom.runtime import materialize
+from quoteloom.runtime import materialize, task_count
 
 Merge = Callable[[Column | str], Column]
 
+BLOCKS_PER_TASK = 8
+SAMPLED_ROWS_PER_BLOCK = 50
+
 
 def within_block(keys: Sequence[str], *order: Column | str) -> WindowSpec:
     return Window.partitionBy("block", *keys).orderBy(*order)
@@ -42,6 +47,20 @@ def overlapping_blocks(
     )
 
 
+def quantile_blocks(rows: DataFrame, order: str, row_count: int) -> Bucketizer:
+    """A transformer that adds ``block``, which rises with the number ``order``.
+
+    The cuts are quantiles of a sample of ``rows``, so blocks are of similar size however the
+    numbers are spaced. The sample decides only how work is divided.
+    """
+    blocks = BLOCKS_PER_TASK * task_count(rows.sparkSession)
+    share = min(1.0, SAMPLED_ROWS_PER_BLOCK * blocks / max(row_count, 1))
+    sample = rows.select(order).sample(share, seed=0)
+    cuts = sample.approxQuantile(order, [n / blocks for n in range(1, blocks)], 0.25 / blocks)
+    splits = [-math.inf, *sorted(set(cuts) or {0.0}), math.inf]
+    return Bucketizer(splits=splits, inputCol=order, outputCol="block")
+
+
 def balanced_blocks(rows: DataFrame, keys: Sequence[str], *order: str) -> DataFrame:
     """Cut rows that are unique in ``keys`` and ``order`` into blocks of similar size.
 

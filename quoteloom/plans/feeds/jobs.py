@@ -32,7 +32,7 @@ def duplicate_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_tick_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far out of order ticks arrive, to decide when a day is safe to store."""
-    return arrival.daily_lateness(read_table(spark, data_dir, "ticks"))
+    return arrival.daily_lateness(feed_ticks(spark, data_dir))
 
 
 def time_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,11 +10,13 @@ from pyspark.sql import functions as F
 
 from quoteloom import filesystem
 from quoteloom.datasets.bars import bar_table, merge_bars, with_date_and_hour
-from quoteloom.datasets.preparation import Broker, prepare, prepare_watch_list
+from quoteloom.datasets.preparation import Broker, Settings, prepare, prepare_watch_list
 from quoteloom.datasets.session_dataset import SessionDataset
-from quoteloom.functions.time import TIME, Day, midnight_ms
+from quoteloom.functions.time import TIME, Day, Frequency, midnight_ms
 from quoteloom.operators import cleaning, wide
 from quoteloom.operators.bars import BAR_FIELDS, resample
+from quoteloom.operators.calendars import Session
+from quoteloom.operators.filling import DEFAULT_FILL, Fill
 from quoteloom.operators.pairs import checked_tickers
 from quoteloom.plans.inputs import (
     ADOPTED,
@@ -30,11 +33,20 @@ from quoteloom.sources.pair_csv import summarize_pair_csv, write_pair_csv
 from quoteloom.sources.tables import read_table
 from quoteloom.sources.tick_store import TickStore
 
+log = logging.getLogger(__name__)
+
 
 def _broker(spark: SparkSession, data_dir: str) -> Broker:
     return Broker(read_table(spark, data_dir, "ticks"), read_table(spark, data_dir, "instruments"))
 
 
+def _log_reports(reports: dict[str, DataFrame]) -> None:
+    """Each report has at most ten rows, or two per ticker."""
+    if log.isEnabledFor(logging.INFO):
+        for name, report in reports.items():
+            log.info("%s\n%s\n", name, report.toArrow().to_pandas().to_string(index=False))
+
+
 def prepare_dataset(
     spark: SparkSession,
     data_dir: str,
@@ -42,6 +54,8 @@ def prepare_dataset(
     symbols: Sequence[str] = ("ETF.US", "IDX500"),
     start: Day = HISTORY_START,
     end: Day = HISTORY_END,
+    frequency: Frequency = "1min",
+    fill_limit: int = DEFAULT_FILL.limit,
     name: str = "master",
     output_dir: str | None = None,
 ) -> DataFrame:
@@ -51,12 +65,13 @@ def prepare_dataset(
     Parquet table under plain column names.
     """
     symbols = checked_tickers(symbols, at_least=2)
+    settings = Settings(session=Session(frequency), fill=Fill(fill_limit))
     folder = output_folder(spark, output_dir)
     earlier = archived_ticks(spark, data_dir).where(F.col("symbol").isin(symbols))
-    TickStore(spark, f"{folder}/store").adopt(earlier, ADOPTED)
-    prepared = prepare(
-        _broker(spark, data_dir), symbols, start, end, f"{folder}/store", f"{folder}/{name}"
-    )
+    broker, store_dir = _broker(spark, data_dir), f"{folder}/store"
+    TickStore(spark, store_dir).adopt(earlier, ADOPTED)
+    prepared = prepare(broker, symbols, start, end, store_dir, f"{folder}/{name}", settings)
+    _log_reports(prepared.reports)
     return wide.with_plain_names(prepared.session)
 
 
@@ -66,15 +81,17 @@ def prepare_all_pairs(
     *,
     start: Day = HISTORY_START,
     end: Day = HISTORY_END,
+    frequency: Frequency = "1min",
+    fill_limit: int = DEFAULT_FILL.limit,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Prepare and publish every entry of the watch list; return a manifest with a row for each."""
+    settings = Settings(session=Session(frequency), fill=Fill(fill_limit))
     folder = output_folder(spark, output_dir)
-    TickStore(spark, f"{folder}/store").adopt(archived_ticks(spark, data_dir), ADOPTED)
+    broker, store_dir = _broker(spark, data_dir), f"{folder}/store"
+    TickStore(spark, store_dir).adopt(archived_ticks(spark, data_dir), ADOPTED)
     entries = read_table(spark, data_dir, "symbol_pairs")
-    return prepare_watch_list(
-        _broker(spark, data_dir), entries, start, end, f"{folder}/store", f"{folder}/pairs"
-    )
+    return prepare_watch_list(broker, entries, start, end, store_dir, f"{folder}/pairs", settings)
 
 
 def export_csv(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:

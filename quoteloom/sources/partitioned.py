@@ -17,6 +17,7 @@ from quoteloom.runtime import group_for_writing, materialize
 MAX_NAMED_PERIODS = 8
 SMALL_FILE_BYTES = 4 << 20
 MAX_SMALL_FILES = 16
+_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 # The folder in which Spark puts a partition value that is empty or null.
 _UNNAMED_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -112,7 +113,8 @@ class PartitionedTable:
         if not filesystem.exists(self.spark, self.path):
             return
         keys = list(self.partition_by)
-        listing = self._rows_in([]).select(F.lit(0).cast("long").alias("length"), *keys).schema
+        types = dict(self._rows_in([]).dtypes)
+        listing = ", ".join([_FILE_SCHEMA, *(f"{key} {types[key]}" for key in keys)])
         small_files = (
             self.spark.read.load(self.path, "binaryFile", listing)
             .where(F.col("length") < SMALL_FILE_BYTES)

@@ -13,7 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from quoteloom.datasets.bars import SYMBOL_HOUR, bar_table, with_date_and_hour
-from quoteloom.datasets.daily import daily_table
 from quoteloom.datasets.pairs import AlertTable, SessionTable, StrictTable
 from quoteloom.datasets.thresholds import SavedThresholds
 from quoteloom.functions.time import TIME
@@ -22,8 +21,13 @@ from quoteloom.operators.cleaning import keep_valid_quotes, standardize
 from quoteloom.runtime import concurrently, materialize
 from quoteloom.sources.partitioned import PartitionedTable
 from quoteloom.streaming.consumer import Consumer
+from quoteloom.streaming.periods import hours_per_period, period_name
 
-_QUOTE = f"symbol string, {TIME} timestamp, bid double, ask double"
+
+def _tick_table(spark: SparkSession, path: str, own_column: str) -> PartitionedTable:
+    quote = f"symbol string, {TIME} timestamp, bid double, ask double"
+    schema = f"{quote}, {own_column}, date date, hour int, period string"
+    return PartitionedTable(spark, path, schema, ("period",), TIME)
 
 
 class CleaningConsumer(Consumer):
@@ -31,7 +35,8 @@ class CleaningConsumer(Consumer):
 
     def __init__(self, spark: SparkSession, folder: str, history: DataFrame) -> None:
         super().__init__(spark, folder)
-        self.log = daily_table(spark, f"{folder}/quotes", f"{_QUOTE}, seq long, hour int")
+        self.period = period_name(hours_per_period(self.folder, history))
+        self.log = _tick_table(spark, f"{folder}/quotes", "seq long")
         self.thresholds = SavedThresholds(spark, f"{folder}/thresholds")
         if not self.thresholds.exist():
             self.thresholds.learn_missing(history)
@@ -39,14 +44,17 @@ class CleaningConsumer(Consumer):
     def transform(self, feed: DataFrame) -> DataFrame:
         return with_date_and_hour(keep_valid_quotes(standardize(feed)))
 
+    def with_period(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("period", self.period)
+
     def process(self, batch: DataFrame) -> None:
         touched, _ = concurrently(
             self.spark,
             lambda: materialize(batch.select(*SYMBOL_HOUR).distinct(), "touched-hours"),
-            lambda: self.log.append(batch),
+            lambda: self.log.append(self.with_period(batch)),
         )
-        quotes = self.log.read(periods_of=touched).join(touched, SYMBOL_HOUR, "left_semi")
-        self.publish(self.thresholds.clean(quotes), touched)
+        logged = self.log.read(periods_of=self.with_period(touched))
+        self.publish(self.thresholds.clean(logged.join(touched, SYMBOL_HOUR, "left_semi")), touched)
 
     def logs(self) -> Sequence[PartitionedTable]:
         return [self.log]
@@ -61,15 +69,14 @@ class CleanTickConsumer(CleaningConsumer):
 
     def __init__(self, spark: SparkSession, folder: str, history: DataFrame) -> None:
         super().__init__(spark, folder, history)
-        self.ticks = daily_table(
-            spark, f"{folder}/clean_ticks", f"{_QUOTE}, spread double, hour int"
-        )
+        self.ticks = _tick_table(spark, f"{folder}/clean_ticks", "spread double")
 
     def publish(self, clean_ticks: DataFrame, touched: DataFrame) -> None:
-        self.ticks.upsert(with_date_and_hour(clean_ticks), touched)
+        rows = self.with_period(with_date_and_hour(clean_ticks))
+        self.ticks.upsert(rows, self.with_period(touched))
 
     def read(self) -> DataFrame:
-        return self.ticks.read().drop("date", "hour")
+        return self.ticks.read().drop("date", "hour", "period")
 
 
 class BarConsumer(CleaningConsumer):

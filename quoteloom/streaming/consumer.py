@@ -1,9 +1,9 @@
 """Running a consumer of the feed.
 
 Ticks may come days late and must still count, so there is no watermark after which state could
-be dropped. What has to be remembered lives in date-partitioned tables instead of the state store,
-and a batch costs as much as the days that it touches. Every consumer may process a batch twice
-without effect, which turns Spark's replay after a stop into exactly-once results.
+be dropped. What has to be remembered lives in tables partitioned by time, not in the state store,
+and a batch costs as much as the partitions that it touches. Every consumer may process a batch
+twice without effect, which turns Spark's replay after a stop into exactly-once results.
 """
 
 from __future__ import annotations

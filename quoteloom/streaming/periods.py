@@ -1,0 +1,39 @@
+"""How a stream's tick-sized tables are partitioned in time.
+
+A batch reads and rewrites whole partitions. Days suit a quiet feed, which hours would scatter over
+tiny files, but on a busy feed every batch would then handle all ticks since midnight.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from quoteloom import filesystem
+from quoteloom.functions.time import utc_date
+
+# Roughly a gigabyte of ticks.
+TICKS_PER_PERIOD = 50_000_000
+_LENGTHS_IN_HOURS = (24, 12, 6, 3, 2, 1)
+_MARKER = "_hours_per_period="
+
+
+def hours_per_period(folder: str, history: DataFrame) -> int:
+    """The longest period that suits the busiest day of ``history``, a table of standard ticks.
+
+    The first choice is recorded in ``folder`` and holds from then on, as the tables depend on it.
+    """
+    spark = history.sparkSession
+    if recorded := filesystem.glob(spark, f"{filesystem.escape_glob(folder)}/{_MARKER}*"):
+        return int(recorded[0].rpartition("=")[2])
+    busiest_day = history.groupBy(utc_date()).count().agg(F.max("count")).first()[0] or 0
+    fitting = (hours for hours in _LENGTHS_IN_HOURS if busiest_day * hours <= TICKS_PER_PERIOD * 24)
+    hours = next(fitting, _LENGTHS_IN_HOURS[-1])
+    filesystem.touch(spark, f"{folder}/{_MARKER}{hours}")
+    return hours
+
+
+def period_name(hours: int) -> Column:
+    """The start of the period that holds a row's ``date`` and ``hour``, as ``2024-01-03T12``."""
+    first_hour = F.col("hour") - F.col("hour") % hours
+    return F.concat_ws("T", F.col("date").cast("string"), F.lpad(first_hour.cast("string"), 2, "0"))

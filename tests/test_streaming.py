@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from quoteloom.operators.activity import quoted_days
 from quoteloom.operators.cleaning import standardize
 from quoteloom.plans.inputs import archived_ticks, watch_list
-from quoteloom.streaming import cleaned, raw
+from quoteloom.streaming import cleaned, periods, raw
 from quoteloom.streaming.consumer import Consumer, read_feed_stream
 from tests.comparison import assert_same_rows, file_states, rows_of, stated
 from tests.markets import DAY, awkward_ticks, frame, pair, table, tick, ticks_frame
@@ -86,6 +86,23 @@ def test_clean_ticks(spark, market, history, tmp_path):
     assert_same_rows(consumer.read(), stated("stream_clean_ticks", market))
 
 
+def test_on_a_busy_feed_a_batch_rewrites_only_its_own_hours(spark, tmp_path, monkeypatch):
+    first = [tick("A", f"2024-01-03 {hour:02}:00", hour) for hour in (9, 17)]
+    history, inbox = ticks_frame(spark, first), tmp_path / "inbox"
+    with monkeypatch.context() as patch:
+        patch.setattr(periods, "TICKS_PER_PERIOD", 0)
+        deliver(cleaned.CleanTickConsumer(spark, tmp_path, history), inbox, first)
+    morning = file_states(tmp_path / "clean_ticks/period=2024-01-03T09")
+
+    restarted = cleaned.CleanTickConsumer(spark, tmp_path, history)
+    corrected = deliver(restarted, inbox, [tick("A", "2024-01-03 17:00", 20, 101)])
+    assert rows_of(corrected, "datetime_utc", "bid") == [
+        ("2024-01-03 09:00:00", 100),
+        ("2024-01-03 17:00:00", 101),
+    ]
+    assert morning and file_states(tmp_path / "clean_ticks/period=2024-01-03T09") == morning
+
+
 def test_bars_and_strict_table(spark, market, history, tmp_path):
     pairs = watch_list(spark, market)
     consumer = replay(
