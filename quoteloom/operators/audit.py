@@ -12,7 +12,9 @@ from quoteloom.operators.cleaning import (
     SpikeRule,
     keep_valid_quotes,
     spike_thresholds,
+    standardize,
 )
+from quoteloom.operators.load import measure_load
 from quoteloom.operators.lookup import join_lookup
 from quoteloom.runtime import materialize
 
@@ -31,6 +33,7 @@ def removed_rows(feed: DataFrame, rule: SpikeRule = DEFAULT_SPIKE_RULE) -> DataF
         .agg(F.count("*").alias("copies"))
     )
 
+    load = measure_load(standardize(feed))
     valid = keep_valid_quotes(feed).withColumn(TIME, F.timestamp_millis("time_msc"))
     # The filter drops nothing. It keeps all three aggregates from being pruned on the way to the
     # thresholds, so that thresholds and verdicts can read the same shuffle.
@@ -43,9 +46,9 @@ def removed_rows(feed: DataFrame, rule: SpikeRule = DEFAULT_SPIKE_RULE) -> DataF
         )
         .where("quotes > 0 AND winner IS NOT NULL")
     )
-    thresholds = spike_thresholds(milliseconds, rule).select("symbol", "threshold")
+    thresholds = spike_thresholds(milliseconds, rule, load).select("symbol", "threshold")
     losing_rows = (
-        join_lookup(milliseconds, thresholds, ["symbol"], feed.select("symbol").distinct().count())
+        join_lookup(milliseconds, thresholds, ["symbol"], load.symbols)
         .withColumn("spikes", F.col("spread") >= F.col("threshold"))
         .where((F.col("quotes") > 1) | F.col("spikes"))
         .select(TIME, "symbol", "winner", "spikes")
@@ -58,10 +61,13 @@ def removed_rows(feed: DataFrame, rule: SpikeRule = DEFAULT_SPIKE_RULE) -> DataF
         F.lit("spike"),
         (wins & F.col("spikes")).cast("long"),
     )
+    # In a crowded feed, copies are counted before the join would bring them all to one task.
+    singly = valid.withColumn("count", F.lit(1))
+    counted = valid.groupBy(*valid.columns).count() if load.crowded else singly
     outvoted = (
-        valid.join(materialize(losing_rows), [TIME, "symbol"])
+        counted.join(materialize(losing_rows), [TIME, "symbol"])
         .groupBy(*feed.columns, "winner", "spikes")
-        .count()
+        .agg(F.sum("count").alias("count"))
         .select(*feed.columns, F.explode(verdicts).alias("class", "copies"))
         .where(F.col("copies") > 0)
     )

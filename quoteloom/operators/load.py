@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteloom.functions.time import hour_number
@@ -33,6 +33,11 @@ class Load:
         return ticks if self.crowded else ticks.repartition(hour_number(), "symbol")
 
 
+def rows_per_task(spark: SparkSession, rows: int) -> float:
+    """How many of ``rows`` one task may be given: its fair share, or any harmless number."""
+    return max(HARMLESS_ROWS, rows / task_count(spark))
+
+
 def measure_load(ticks: DataFrame) -> Load:
     """One scan of symbol and time, which shuffles only a count per symbol-hour."""
     symbols, rows, busiest_hour = (
@@ -43,5 +48,4 @@ def measure_load(ticks: DataFrame) -> Load:
     )
     if not rows:
         return Load(rows=0, symbols=0, crowded=False)
-    fair_share = rows / task_count(ticks.sparkSession)
-    return Load(rows, symbols, crowded=busiest_hour > max(HARMLESS_ROWS, fair_share))
+    return Load(rows, symbols, crowded=busiest_hour > rows_per_task(ticks.sparkSession, rows))

@@ -178,7 +178,8 @@ def compact(snapshot: DataFrame, path: str) -> DataFrame:
     """Write each tick once, by symbol and month, check that none is lost, and return the table."""
     ticks = latest_versions(snapshot).withColumn("month", F.trunc("date", "month")).drop("date")
     compacted = write_parquet(ticks, path, ["symbol", "month"]).fillna("", ["symbol"])
-    lost = daily_file_rows(snapshot).join(compacted, ["seq", "symbol"], "left_anti").count()
+    expected = daily_file_rows(snapshot).select("seq", "symbol").distinct()
+    lost = expected.join(compacted, expected.columns, "left_anti").count()
     if lost:
-        raise RuntimeError(f"{lost} rows of the daily files are missing from {path}")
+        raise RuntimeError(f"{lost} ticks of the daily files are missing from {path}")
     return compacted

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from quoteloom import filesystem
+from quoteloom.operators.load import rows_per_task
 from quoteloom.runtime import group_for_writing, materialize
 
 # Up to this many periods are looked up by name. For more, listing the table once is quicker.
@@ -30,6 +31,9 @@ class PartitionedTable:
     names a column outside ``partition_by`` that every row fills: Spark cannot overwrite a
     partition with nothing, so one that loses its last row keeps a row of nulls, which ``read``
     skips.
+
+    A write can be given ``sizes``, the ``tick_rows`` of each partition that is to be written. It
+    then leaves out all other partitions, and keeps a crowded one from falling to a single task.
     """
 
     spark: SparkSession
@@ -64,13 +68,13 @@ class PartitionedTable:
             ]
         )
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, sizes: DataFrame | None = None) -> None:
         self.recover()
-        self._writer(rows).mode("append").parquet(self.path)
+        self._writer(rows, sizes).mode("append").parquet(self.path)
 
-    def overwrite(self, rows: DataFrame) -> None:
+    def overwrite(self, rows: DataFrame, sizes: DataFrame | None = None) -> None:
         """Replace the partitions that ``rows``, which must not come from this table, fall into."""
-        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
+        writer = self._writer(rows, sizes).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.path)
 
     def upsert(self, rows: DataFrame, scope: DataFrame) -> None:
@@ -154,6 +158,26 @@ class PartitionedTable:
         rows = reader.option("basePath", self.path).parquet(*folders)
         return rows.where(self._is_row).select(*nothing.columns)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        grouped = group_for_writing(rows.to(self._rows_in([]).schema), *self.partition_by)
+    def _group_by_sizes(self, rows: DataFrame, sizes: DataFrame) -> DataFrame:
+        """Group the ordinary partitions, and leave the crowded ones in the tasks that read them.
+
+        Rebalancing alone would not split these: it goes by bytes, and copies compress to little.
+        """
+        keys = list(self.partition_by)
+        total, largest = sizes.agg(F.sum("tick_rows"), F.max("tick_rows")).fillna(0).first()
+        limit = rows_per_task(self.spark, total)
+        ordinary = sizes.where(F.col("tick_rows") <= limit)
+        grouped = group_for_writing(rows.join(ordinary, keys, "left_semi"), *keys)
+        if largest <= limit:
+            return grouped
+        # Each holds more than a task's share, so there are fewer of them than tasks.
+        crowded = F.broadcast(sizes.where(F.col("tick_rows") > limit))
+        return grouped.unionByName(rows.join(crowded, keys, "left_semi"))
+
+    def _writer(self, rows: DataFrame, sizes: DataFrame | None) -> DataFrameWriter:
+        typed = rows.to(self._rows_in([]).schema)
+        if sizes is None:
+            grouped = group_for_writing(typed, *self.partition_by)
+        else:
+            grouped = self._group_by_sizes(typed, sizes)
         return grouped.write.partitionBy(*self.partition_by)

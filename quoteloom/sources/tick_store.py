@@ -101,7 +101,7 @@ class TickStore:
         missing = materialize(days.join(self.stored_days(), DAY, "left_anti"), "missing-days")
         for first, last in self._commit_ranges(missing):
             part = missing.where(date_within(F.col("date"), first, last))
-            self.files.overwrite(rows.where(in_dates(first, last)).join(part, DAY, "left_semi"))
+            self.files.overwrite(rows.where(in_dates(first, last)), sizes=part)
             self._mark_finished(part, run)
         return missing
 
@@ -129,11 +129,19 @@ class TickStore:
     def refresh_partial_days(self, feed: DataFrame) -> DataFrame:
         """Replace, and return, the stored days that lack a tick which the feed has."""
         served = as_stored(feed).join(self.stored_days(), DAY, "left_semi")
-        lacking = served.join(self.read(), ["seq", *DAY], "left_anti")
-        stale = materialize(lacking.select(*DAY).distinct(), "stale-days")
+        stale = materialize(
+            served.select("seq", *DAY, F.lit(True).alias("served"))
+            .union(self.read().select("seq", *DAY, F.lit(False)))
+            .groupBy("seq", *DAY)
+            .agg(F.count_if("served").alias("copies"), F.every("served").alias("lacking"))
+            .groupBy(*DAY)
+            .agg(F.sum("copies").alias("tick_rows"), F.some("lacking").alias("stale"))
+            .where("stale"),
+            "stale-days",
+        )
         if not stale.isEmpty():
-            self.files.overwrite(served.join(stale, DAY, "left_semi"))
-        return stale
+            self.files.overwrite(as_stored(feed), sizes=stale)
+        return stale.select(*DAY)
 
     def merge(self, feed: DataFrame, run: str = "merge") -> DataFrame:
         """Upsert the feed into a store that holds each tick once, rewriting only changed days.

@@ -11,6 +11,7 @@ from abc import abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quoteloom.datasets.bars import SYMBOL_HOUR, bar_table, with_date_and_hour
 from quoteloom.datasets.pairs import AlertTable, SessionTable, StrictTable
@@ -18,15 +19,15 @@ from quoteloom.datasets.thresholds import SavedThresholds
 from quoteloom.functions.time import TIME
 from quoteloom.operators.bars import resample
 from quoteloom.operators.cleaning import keep_valid_quotes, standardize
-from quoteloom.runtime import concurrently, materialize
+from quoteloom.runtime import materialize
 from quoteloom.sources.partitioned import PartitionedTable
 from quoteloom.streaming.consumer import Consumer
-from quoteloom.streaming.periods import hours_per_period, period_name
+from quoteloom.streaming.periods import hours_per_period, period_start
 
 
 def _tick_table(spark: SparkSession, path: str, own_column: str) -> PartitionedTable:
     quote = f"symbol string, {TIME} timestamp, bid double, ask double"
-    schema = f"{quote}, {own_column}, date date, hour int, period string"
+    schema = f"{quote}, {own_column}, date date, hour int, period int"
     return PartitionedTable(spark, path, schema, ("period",), TIME)
 
 
@@ -35,7 +36,7 @@ class CleaningConsumer(Consumer):
 
     def __init__(self, spark: SparkSession, folder: str, history: DataFrame) -> None:
         super().__init__(spark, folder)
-        self.period = period_name(hours_per_period(self.folder, history))
+        self.period = period_start(hours_per_period(self.folder, history))
         self.log = _tick_table(spark, f"{folder}/quotes", "seq long")
         self.thresholds = SavedThresholds(spark, f"{folder}/thresholds")
         if not self.thresholds.exist():
@@ -48,13 +49,12 @@ class CleaningConsumer(Consumer):
         return rows.withColumn("period", self.period)
 
     def process(self, batch: DataFrame) -> None:
-        touched, _ = concurrently(
-            self.spark,
-            lambda: materialize(batch.select(*SYMBOL_HOUR).distinct(), "touched-hours"),
-            lambda: self.log.append(self.with_period(batch)),
-        )
-        logged = self.log.read(periods_of=self.with_period(touched))
-        self.publish(self.thresholds.clean(logged.join(touched, SYMBOL_HOUR, "left_semi")), touched)
+        hours = materialize(batch.groupBy(*SYMBOL_HOUR).count(), "touched-hours")
+        sizes = self.with_period(hours).groupBy("period").agg(F.sum("count").alias("tick_rows"))
+        self.log.append(self.with_period(batch), sizes)
+        touched = hours.drop("count")
+        quotes = self.log.read(periods_of=sizes).join(touched, SYMBOL_HOUR, "left_semi")
+        self.publish(self.thresholds.clean(quotes), touched)
 
     def logs(self) -> Sequence[PartitionedTable]:
         return [self.log]

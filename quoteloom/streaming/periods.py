@@ -33,7 +33,6 @@ def hours_per_period(folder: str, history: DataFrame) -> int:
     return hours
 
 
-def period_name(hours: int) -> Column:
-    """The start of the period that holds a row's ``date`` and ``hour``, as ``2024-01-03T12``."""
-    first_hour = F.col("hour") - F.col("hour") % hours
-    return F.concat_ws("T", F.col("date").cast("string"), F.lpad(first_hour.cast("string"), 2, "0"))
+def period_start(hours: int) -> Column:
+    """The start of the period that holds a row's ``date`` and ``hour``, in hours since 1970."""
+    return F.unix_date("date") * 24 + F.col("hour") - F.col("hour") % hours

@@ -12,8 +12,9 @@ from quoteloom.operators.bars import resample
 from quoteloom.operators.load import measure_load
 from quoteloom.plans.calendars.jobs import market_holidays
 from quoteloom.plans.inputs import clean_feed, watched_bars
+from quoteloom.sources.tables import QUOTE_COLUMNS
 from quoteloom.sources.tick_store import TickStore, as_stored
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, file_states, rows_of
 from tests.markets import frame, tick
 
 
@@ -74,6 +75,20 @@ def test_a_flood_of_copies_is_collapsed_before_the_shuffle(spark):
     assert_same_rows(unique, cleaning.unique_ticks(ticks, even))
 
 
+def test_a_day_flooded_with_copies_is_stored_whole_by_several_tasks(spark, tmp_path):
+    flooded = F.col("id") % 3 == 0
+    feed = spark.range(360_000, numPartitions=4).select(
+        F.when(flooded, 0).otherwise(F.col("id")).alias("seq"),
+        F.when(flooded, "HOT").otherwise((F.col("id") % 8).cast("string")).alias("symbol"),
+        *(F.lit(1).alias(name) for name in ("time", *QUOTE_COLUMNS)),
+    )
+    store = TickStore(spark, tmp_path)
+    store.adopt(as_stored(feed))
+    counts = store.read().groupBy("symbol").count()
+    assert rows_of(counts) == rows_of(feed.groupBy("symbol").count())
+    assert [len(file_states(tmp_path / f"symbol={name}")) for name in ("HOT", "7")] == [4, 1]
+
+
 def test_date_ranges_reach_the_scan(spark, data_dirs, tmp_path):
     assert (
         "GreaterThanOrEqual(time_msc" in executed_plan(market_holidays(spark, data_dirs["small"]))

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from quoteloom.functions.time import HOUR_MS
 from quoteloom.operators.activity import quoted_days
 from quoteloom.operators.cleaning import standardize
 from quoteloom.plans.inputs import archived_ticks, watch_list
@@ -92,7 +93,8 @@ def test_on_a_busy_feed_a_batch_rewrites_only_its_own_hours(spark, tmp_path, mon
     with monkeypatch.context() as patch:
         patch.setattr(periods, "TICKS_PER_PERIOD", 0)
         deliver(cleaned.CleanTickConsumer(spark, tmp_path, history), inbox, first)
-    morning = file_states(tmp_path / "clean_ticks/period=2024-01-03T09")
+    morning = tmp_path / f"clean_ticks/period={first[0]['time_msc'] // HOUR_MS}"
+    published = file_states(morning)
 
     restarted = cleaned.CleanTickConsumer(spark, tmp_path, history)
     corrected = deliver(restarted, inbox, [tick("A", "2024-01-03 17:00", 20, 101)])
@@ -100,7 +102,7 @@ def test_on_a_busy_feed_a_batch_rewrites_only_its_own_hours(spark, tmp_path, mon
         ("2024-01-03 09:00:00", 100),
         ("2024-01-03 17:00:00", 101),
     ]
-    assert morning and file_states(tmp_path / "clean_ticks/period=2024-01-03T09") == morning
+    assert published and file_states(morning) == published
 
 
 def test_bars_and_strict_table(spark, market, history, tmp_path):

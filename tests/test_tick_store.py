@@ -89,10 +89,10 @@ def test_a_stopped_ingest_resumes_after_its_last_commit(spark, tmp_path, ingest,
     store = TickStore(spark, tmp_path, commit_rows=1)
     overwrite = PartitionedTable.overwrite
 
-    def die_within_the_second_day(table, rows):
+    def die_within_the_second_day(table, rows, sizes):
         if rows.where("date = '2024-01-03'").isEmpty():
-            return overwrite(table, rows)
-        overwrite(table, rows.where("seq < 32"))
+            return overwrite(table, rows, sizes)
+        overwrite(table, rows.where("seq < 32"), sizes)
         raise ConnectionError
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
