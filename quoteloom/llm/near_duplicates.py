@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quoteloom.llm.fingerprints import MinHash
 from quoteloom.llm.linking import similarity_classes
-from quoteloom.llm.relational import attach, without
+from quoteloom.llm.relational import once_each, without
 
 
 @dataclass(frozen=True)
@@ -71,8 +71,4 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of each component, with all its columns. Of a repeated row, one copy stays."""
     found = find_near_duplicates(documents, threshold, minhash)
-    rows = found.groupBy("doc_id").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
-    single = without(documents, rows.where("NOT kept OR rows > 1"))
-    if (repeated := rows.where("kept AND rows > 1").select("doc_id")).isEmpty():
-        return single
-    return single.unionByName(attach(documents, repeated, "doc_id").dropDuplicates(["doc_id"]))
+    return once_each(without(documents, found.where("NOT kept")), "doc_id")

@@ -7,7 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quoteloom.runtime import scratch_folder, short_lived_scratch, task_count
+from quoteloom.llm.tables import identified
+from quoteloom.runtime import scratch_folder, short_lived_scratch, spread_out, task_count
 
 # A lookup row is a few numbers, so this many stay below about 100 MB.
 BROADCAST_ROWS = 1_000_000
@@ -60,14 +61,22 @@ def attach(
 
 def without(documents: DataFrame, rejected: DataFrame) -> DataFrame:
     """The rows that have a ``doc_id`` which is not in ``rejected``, with all their columns."""
-    named = documents.where(F.col("doc_id").isNotNull())
-    kept = attach(named, rejected.select("doc_id"), "doc_id", how="left_anti")
+    kept = attach(identified(documents), rejected.select("doc_id"), "doc_id", how="left_anti")
     return kept.to(documents.schema)
 
 
+def once_each(rows: DataFrame, key: str) -> DataFrame:
+    """One row for each value of ``key``. Only the rows whose key is repeated are shuffled whole."""
+    repeated = store(rows.groupBy(key).count().where("count > 1").select(key), "repeated")
+    if repeated.isEmpty():
+        return rows
+    single = attach(rows, repeated, key, how="left_anti")
+    return single.unionByName(attach(rows, repeated, key).dropDuplicates([key])).to(rows.schema)
+
+
 def sorted_groups(rows: DataFrame, key: str) -> DataFrame:
     """Deal groups of bounded size out to all cores, each group's rows next to each other."""
-    return rows.repartition(task_count(rows.sparkSession), key).sortWithinPartitions(key)
+    return spread_out(rows, key).sortWithinPartitions(key)
 
 
 def bounded_sample(rows: DataFrame, size: int) -> DataFrame:
