@@ -1,8 +1,9 @@
 """Connected components of links between documents.
 
-In each step, every batch of links is collapsed into stars around randomly ranked roots. A document
-that is in several stars links their roots, and these links are the next step's graph. A constant
-share of the nodes goes each time, so even a long chain takes a logarithmic number of steps.
+In each step, every batch of links is collapsed into stars around its lowest-ranked nodes. A node
+that is in several stars links their roots, and these links are the next step's graph. The first
+step ranks by id, which suits links that point to a group's first document already. Later ones rank
+at random, so a constant share of the nodes goes each time and even a long chain takes few steps.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ def _lowest_reachable(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 def _stars(batches: Batches, step: int) -> Batches:
     for batch in batches:
         ends = np.concatenate([batch["a"].to_numpy(), batch["b"].to_numpy()])
-        ranks = mix(mix(ends.view(np.uint64)) + np.uint64(step))
+        ranks = mix(mix(ends.view(np.uint64)) + np.uint64(step)) if step else ends
         _, firsts, numbers = np.unique(ranks, return_index=True, return_inverse=True)
         nodes = ends[firsts]
         roots = _lowest_reachable(len(nodes), *np.split(numbers, 2))
@@ -44,13 +45,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     steps = []
     for step in itertools.count():
         both_ways = links.selectExpr("stack(2, a, b, b, a) AS (a, b)").hint("rebalance", "a")
+        # Read from a table, the links reach the tasks in splits of even size, not in tiny shuffle
+        # partitions, and large batches collapse far more.
+        both_ways = store(both_ways.sortWithinPartitions("a"), "links")
+        if steps and both_ways.isEmpty():
+            break
         stars = both_ways.mapInArrow(partial(_stars, step=step), "node long, root long")
         stars = store(stars, "stars")
-        if steps and stars.isEmpty():
-            break
-        steps.append(stars.groupBy("node").agg(F.min("root").alias("leader")))
+        steps.append(store(stars.groupBy("node").agg(F.min("root").alias("leader")), "leaders"))
         links = stars.join(steps[-1], "node").where("root <> leader")
-        links = links.selectExpr("root AS a", "leader AS b").distinct()
+        links = links.selectExpr("root AS a", "leader AS b")
 
     members = steps.pop()
     for earlier in reversed(steps):
