@@ -28,10 +28,9 @@ from quoteloom.llm.tables import keyed_texts
 from quoteloom.llm.tokenizing import Encoder
 
 # Each task that merges this many leftover pieces ends with one short sequence.
-PIECES_PER_MERGE = 50_000
+PIECES_PER_MERGE = 2_000
 
 _ID_TYPE = np.dtype("<u4")
-_ENCODED_AT_ONCE = 1 << 23
 _WINDOWS_PER_BATCH = 512
 _SCHEMA = (
     "doc_id long, start long, length long, ids binary, doc_tokens long, "
@@ -111,12 +110,18 @@ def _piece_rows(windows: Iterable[Window], packing: Packing, merged: bool) -> Ba
         yield pa.record_batch([*map(pa.array, zip(*rows))], names)
 
 
-def _pack(batches: Batches, definition: Broadcast, packing: Packing) -> Batches:
+def _encoder(tokenizer: Broadcast) -> Encoder:
+    """A worker keeps its copy of a broadcast from task to task, and with it the encoder's words."""
+    if "encoder" not in tokenizer.value:
+        tokenizer.value["encoder"] = Encoder(tokenizer.value["definition"])
+    return tokenizer.value["encoder"]
+
+
+def _pack(batches: Batches, tokenizer: Broadcast, packing: Packing) -> Batches:
     def documents() -> Iterator[Piece]:
-        encoder = None
-        for block in text_blocks(batches, _ENCODED_AT_ONCE):
-            encoder = encoder or Encoder(definition.value)
-            for doc_id, ids in zip(block["doc_id"].to_pylist(), encoder.encode(block["text"])):
+        for block in text_blocks(batches):
+            encoded = _encoder(tokenizer).encode(block["text"])
+            for doc_id, ids in zip(block["doc_id"].to_pylist(), encoded):
                 yield Piece(doc_id, 0, len(ids) + 1, np.append(ids, np.uint32(packing.end_id)))
 
     return _piece_rows(best_fit(documents(), packing), packing, merged=False)
@@ -154,8 +159,8 @@ def pack(documents: DataFrame, tokenizer_file: str, packing: Packing = Packing()
     ``tokenizer_file`` need only be readable where this function is called.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    definition = documents.sparkSession.sparkContext.broadcast(definition)
-    pack_partition = partial(_pack, definition=definition, packing=packing)
+    tokenizer = documents.sparkSession.sparkContext.broadcast({"definition": definition})
+    pack_partition = partial(_pack, tokenizer=tokenizer, packing=packing)
     pieces = store(keyed_texts(documents).mapInArrow(pack_partition, _SCHEMA), "pieces")
 
     leftovers = pieces.where("leftover")

@@ -2,62 +2,117 @@
 
 from __future__ import annotations
 
-from itertools import batched, chain
+from collections.abc import Sequence
+from itertools import batched, compress
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from quoteloom.llm.arrays import Ragged, bounds_of
+from quoteloom.llm.arrays import Ragged, bounds_of, ranges
+from quoteloom.llm.words import NON_SPACE, PUNCTUATION, hash_spans, leading_bytes, locate_words
 
-CACHED_WORDS = 2_000_000
+# The cache takes 24 bytes a slot and 4 bytes an id: 128 MB in all.
+CACHE_SLOTS = 1 << 22
+CACHED_IDS = 1 << 23
 
-_WORDS_PER_CALL = 256
-_PROBE = " One  two,\tthree's\n4\r\né\x0b\x0c! "
+_WORDS_PER_CALL = 512
+_SEPARATOR = b" ^ "
+_PROBE = " One  TWO,\tthree's\n4\r\né!?\x0b\x0c(five) dogs' "
+
+
+def _words(texts: pa.Array) -> tuple[bytes, Ragged, np.ndarray]:
+    """Like ``locate_words``, but punctuation after a letter starts a word, so that more recur."""
+    buffer, starts, sizes = locate_words(texts, NON_SPACE)
+    letter = np.frombuffer(buffer, np.uint8) - ord("a") < 26
+    punctuation = np.frombuffer(buffer.translate(PUNCTUATION), np.uint8) != ord(" ")
+    cuts = np.flatnonzero(letter[:-1] & punctuation[1:]) + 1
+    firsts, ends = (np.sort(np.append(edges, cuts)) for edges in (starts.values, starts.values + sizes))
+    bounds = firsts.searchsorted(np.append(starts.values, len(buffer))[starts.bounds])
+    return buffer, Ragged(firsts, bounds), ends - firsts
 
 
 class Encoder:
     """Gives the ids of ``Tokenizer.encode`` without special tokens added, and without truncation.
 
-    A tokenizer that drops white space encodes each word on its own. Words recur, so each is then
-    encoded once and looked up afterwards, which is several times faster.
+    Many tokenizers ignore case and white space, and encode words and punctuation apart. If a probe
+    shows that, each word is encoded once and then found in a cache, which is ten times faster. A
+    word is known there by its first eight bytes and a 64-bit hash of all of them.
     """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = self._ids(_PROBE) == [*chain(*map(self._ids, _PROBE.split()))]
+        self._separator = self._whole([_SEPARATOR.decode()]).values
+        # An added token is matched as it stands, and a capital may compose with a mark otherwise.
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        self._delicate = "|".join([r"[A-Z]\pM", *(rf"(?i:\Q{token.content}\E)" for token in added)])
         self._forget()
+        by_word, whole = self._by_word(pa.array([_PROBE])), self._whole([_PROBE])
+        self._words_are_independent = np.array_equal(by_word.values, whole.values)
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        if not self._words_are_independent:
+            return list(self._whole(texts.to_pylist()))
+        rows = list(self._by_word(texts))
+        for row in np.flatnonzero(pc.match_substring_regex(texts, self._delicate)):
+            rows[row] = self._whole([texts[row].as_py()]).values
+        return rows
+
+    def _whole(self, texts: Sequence[str]) -> Ragged:
+        encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        rows = [np.array(encoding.ids, np.uint32) for encoding in encoded]
+        return Ragged(np.concatenate(rows), bounds_of([len(row) for row in rows]))
+
+    def _joined(self, words: Sequence[bytes]) -> Ragged:
+        """Encode words as one text, unless the separator cannot be told from them."""
+        ids = self._whole([_SEPARATOR.join([*words, b""]).decode()]).values
+        ends = np.flatnonzero(np.isin(ids, self._separator, kind="sort"))
+        if len(ends) != len(words):
+            return self._whole([word.decode() for word in words])
+        return Ragged(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
+
+    def _bare(self, words: Sequence[bytes]) -> Ragged:
+        """Encode words of a-z alone, which need no normalizing or splitting."""
+        rows = [*map(self._tokenizer.model.tokenize, map(bytes.decode, words))]
+        ids = np.array([token.id for row in rows for token in row], np.uint32)
+        return Ragged(ids, bounds_of([*map(len, rows)]))
+
+    def _learn(self, words: Sequence[bytes]) -> np.ndarray:
+        """Encode words into the pool. Each one's place is its start there and its number of ids."""
+        places, bare = np.empty(len(words), np.int64), np.array([*map(bytes.isalpha, words)])
+        for encode, chosen in ((self._bare, bare), (self._joined, ~bare)):
+            if chosen.any():
+                calls = batched(compress(words, chosen.tolist()), _WORDS_PER_CALL)
+                places[chosen] = np.concatenate([self._remember(encode(some)) for some in calls])
+        return places
+
+    def _remember(self, ids: Ragged) -> np.ndarray:
+        start, self._used = self._used, self._used + len(ids.values)
+        if self._used > len(self._pool):
+            self._pool = np.resize(self._pool, self._used * 5 // 4)
+        self._pool[start : self._used] = ids.values
+        return (start + ids.bounds[:-1]) << 32 | ids.sizes
 
-    def encode(self, texts: pa.Array) -> Ragged:
-        if not self._by_word:
-            rows = [np.array(self._ids(text), np.uint32) for text in texts.to_pylist()]
-            return Ragged(np.concatenate(rows), bounds_of([len(row) for row in rows]))
-        if len(self._words) > CACHED_WORDS:
+    def _by_word(self, texts: pa.Array) -> Ragged:
+        if self._used > CACHED_IDS:
             self._forget()
-        split = pc.ascii_split_whitespace(texts.cast(pa.string()))
-        words = split.flatten().dictionary_encode()
-        numbers = pc.index_in(words.dictionary, self._words)
-        new = np.asarray(numbers.is_null())
-        numbers = np.where(new, len(self._words) + np.cumsum(new) - 1, numbers.fill_null(0))
-        self._learn(words.dictionary.filter(new))
-        ids = self._word_ids.take(numbers[words.indices.to_numpy()])
-        return Ragged(ids.values, ids.bounds[split.offsets.to_numpy()])
-
-    def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
+        buffer, starts, sizes = _words(texts)
+        hashes = hash_spans(buffer, starts.values, sizes).view(np.int64)
+        heads = leading_bytes(buffer, starts.values, sizes).view(np.int64)
+        slots = hashes & (CACHE_SLOTS - 1)
+        known_hashes, known_heads, places = self._slots.take(slots, axis=0).T
+        if len(missed := np.flatnonzero((known_hashes != hashes) | (known_heads != heads))):
+            firsts, new = starts.values[missed], {}
+            extents = zip(firsts.tolist(), (firsts + sizes[missed]).tolist())
+            numbers = [new.setdefault(buffer[first:end], len(new)) for first, end in extents]
+            places[missed] = self._learn(list(new))[numbers]
+            self._slots[slots[missed]] = np.column_stack([hashes[missed], heads[missed], places[missed]])
+        counts = places & 0xFFFFFFFF
+        return Ragged(self._pool[ranges(places >> 32, counts)], bounds_of(counts)[starts.bounds])
 
     def _forget(self) -> None:
-        self._words = pa.array([], pa.string())
-        self._word_ids = Ragged(np.empty(0, np.uint32), bounds_of([]))
-
-    def _learn(self, words: pa.Array) -> None:
-        ids, sizes = [self._word_ids.values], [self._word_ids.sizes]
-        for some in batched(words.to_pylist(), _WORDS_PER_CALL):
-            encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoded.ids, np.uint32))
-            sizes.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(some)))
-        self._words = pa.concat_arrays([self._words, words])
-        self._word_ids = Ragged(np.concatenate(ids), bounds_of(np.concatenate(sizes)))
+        self._slots = np.zeros((CACHE_SLOTS, 3), np.int64)
+        self._pool, self._used = np.empty(CACHED_IDS, np.uint32), 0

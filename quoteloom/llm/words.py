@@ -37,14 +37,19 @@ def locate_words(texts: pa.Array, alphabet: bytes) -> tuple[bytes, Ragged, np.nd
     return buffer, Ragged(starts, bounds), edges[1::2] - edges[0::2]
 
 
-def hash_spans(buffer: bytes, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Hash parts of a buffer, eight bytes at a time. It must end in eight spare bytes."""
+def leading_bytes(buffer: bytes, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Up to eight bytes of each part of a buffer, as a number. It must end in eight spare bytes."""
     eights = np.ndarray(len(buffer) - 7, "<u8", buffer, strides=(1,))
-    hashes = mix(eights[starts] & _LOW_BYTES[np.minimum(sizes, 8)]) + sizes.astype(np.uint64)
+    return eights[starts] & _LOW_BYTES[np.minimum(sizes, 8)]
+
+
+def hash_spans(buffer: bytes, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Hash parts of a buffer of any length, eight bytes at a time."""
+    hashes = mix(leading_bytes(buffer, starts, sizes)) + sizes.astype(np.uint64)
     long = np.flatnonzero(sizes > 8)
     further = (sizes[long] - 1) // 8
     owner, skipped = np.repeat(long, further), 8 * ranges(np.ones_like(further), further)
-    chunks = eights[starts[owner] + skipped] & _LOW_BYTES[np.minimum(sizes[owner] - skipped, 8)]
+    chunks = leading_bytes(buffer, starts[owner] + skipped, sizes[owner] - skipped)
     chunks = mix(mix(chunks) + skipped.astype(np.uint64) * _GOLDEN)
     hashes[long] += np.add.reduceat(chunks, bounds_of(further)[:-1])
     return hashes
