@@ -26,7 +26,7 @@ from quoteloom.llm.tables import keyed_texts
 from quoteloom.llm.words import ALPHANUMERIC, PUNCTUATION, hash_spans, locate_words, word_hashes
 from quoteloom.runtime import short_lived_scratch
 
-_STEM_BYTES = 5
+_STEM_BYTES = range(4, 9)
 
 
 @dataclass(frozen=True)
@@ -38,19 +38,21 @@ class ChainSettings:
     """
 
     sample_rows: int = 40_000
-    terms_per_category: int = 512
+    terms_per_category: int = 1024
     min_evidence: float = 6.0
     folds: int = 3
-    l1: float = 0.5
+    l1: float = 0.1
 
 
 def _terms(texts: pa.Array) -> list[Ragged]:
     """Each text's lower-cased words, their first letters as stems, and its runs of punctuation."""
     buffer, starts, sizes = locate_words(pc.utf8_lower(texts), ALPHANUMERIC)
-    words = Ragged(hash_spans(buffer, starts.values, sizes), starts.bounds)
-    starts = starts.where(sizes >= _STEM_BYTES)
-    stems = ~hash_spans(buffer, starts.values, np.full(len(starts.values), _STEM_BYTES))
-    return [words, Ragged(stems, starts.bounds), word_hashes(texts, PUNCTUATION)]
+    terms = [Ragged(hash_spans(buffer, starts.values, sizes), starts.bounds)]
+    for size in _STEM_BYTES:
+        long_enough = starts.where(sizes >= size)
+        stems = ~hash_spans(buffer, long_enough.values, np.full(len(long_enough.values), size))
+        terms.append(Ragged(stems, long_enough.bounds))
+    return [*terms, word_hashes(texts, PUNCTUATION)]
 
 
 def _presence(texts: pa.Array, vocabulary: pd.Index) -> np.ndarray:
