@@ -6,7 +6,7 @@ Standard ticks have ``datetime_utc, bid, ask, symbol, seq``. Clean ticks have
 
 from __future__ import annotations
 
-import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -84,16 +84,10 @@ def unique_ticks(ticks: DataFrame, load: Load | None = None) -> DataFrame:
     return latest.withColumn("spread", quotes.spread())
 
 
-def spike_thresholds(
-    unique: DataFrame, rule: SpikeRule = DEFAULT_SPIKE_RULE, load: Load | None = None
-) -> DataFrame:
+def spike_thresholds(unique: DataFrame, rule: SpikeRule = DEFAULT_SPIKE_RULE) -> DataFrame:
     """Per symbol: ``unique_ticks``, the exact ``quantile_spread`` and the ``threshold``."""
-    quantiles = exact_quantiles(
-        histogram(unique, ["symbol"], "spread"),
-        ["symbol"],
-        {"quantile_spread": rule.quantile},
-        at_most_rows=math.inf if load is None else load.rows,
-    )
+    spreads = histogram(unique, ["symbol"], "spread")
+    quantiles = exact_quantiles(spreads, ["symbol"], {"quantile_spread": rule.quantile})
     return quantiles.select(
         "symbol",
         F.col("total").alias("unique_ticks"),
@@ -102,21 +96,28 @@ def spike_thresholds(
     )
 
 
-def drop_spikes(unique: DataFrame, thresholds: DataFrame, symbol_count: int) -> DataFrame:
+def drop_spikes(
+    unique: DataFrame,
+    thresholds: DataFrame,
+    symbol_count: int,
+    columns: Sequence[str] = CLEAN_COLUMNS,
+) -> DataFrame:
     """Keep spreads strictly below the threshold. A symbol without a threshold keeps all."""
     limits = thresholds.select("symbol", "threshold")
     return (
         join_lookup(unique, limits, ["symbol"], symbol_count, "left")
         .where(F.col("threshold").isNull() | (F.col("spread") < F.col("threshold")))
-        .select(*CLEAN_COLUMNS)
+        .select(*columns)
     )
 
 
-def clean(ticks: DataFrame, rule: SpikeRule = DEFAULT_SPIKE_RULE) -> DataFrame:
+def clean(
+    ticks: DataFrame, rule: SpikeRule = DEFAULT_SPIKE_RULE, columns: Sequence[str] = CLEAN_COLUMNS
+) -> DataFrame:
     """Clean ticks from standard ticks, with thresholds taken over all of them.
 
     Thresholds and filter read the same shuffle, so the ticks are shuffled once.
     """
     load = measure_load(ticks)
     unique = unique_ticks(ticks, load)
-    return drop_spikes(unique, spike_thresholds(unique, rule, load), load.symbols)
+    return drop_spikes(unique, spike_thresholds(unique, rule), load.symbols, columns)

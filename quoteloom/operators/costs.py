@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quoteloom.functions.quotes import spread_bp
 from quoteloom.functions.time import MINUTE_MS, TIME, hour_number, hour_of_day, utc_date
+from quoteloom.operators.lookup import join_lookup
 from quoteloom.operators.quantiles import exact_quantiles
 from quoteloom.operators.sequences import within_block
 from quoteloom.runtime import materialize
@@ -78,7 +79,7 @@ def quantiles_by_asset_class(valid_ticks: DataFrame, instruments: DataFrame) ->
     day = F.col("date").cast("string")
     asset_class = F.coalesce("asset_class", F.lit("unknown")).alias("asset_class")
     return (
-        valid_ticks.join(instruments.select("symbol", "asset_class"), "symbol", "left")
+        join_lookup(valid_ticks, instruments.select("symbol", "asset_class"), how="left")
         .groupBy(utc_date().alias("date"), asset_class)
         .agg(F.kll_sketch_agg_double(spread_bp(), SKETCH_SIZE).alias("sketch"))
         .withColumn("period", F.explode(F.array(day, F.substring_index(day, "-", 2), F.lit("all"))))

@@ -15,15 +15,25 @@ SALTS = 64
 
 
 def join_lookup(
-    ticks: DataFrame, lookup: DataFrame, keys: Sequence[str], lookup_rows: int, how: str = "inner"
+    ticks: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str] = ("symbol",),
+    lookup_rows: int | None = None,
+    how: str = "inner",
+    salt_by: str = TIME,
 ) -> DataFrame:
-    """Join a table of about ``lookup_rows`` rows whose size the optimizer cannot know.
+    """Join a table of about ``lookup_rows`` rows, which are counted if their number isn't given.
 
     A small one is broadcast, which leaves the ticks where they are. A large one is copied
-    once per salt, and each key's ticks are dealt out over the copies by their time.
+    once per salt, and each key's ticks are dealt out over the copies by ``salt_by``.
     """
-    if lookup_rows <= BROADCAST_ROW_LIMIT:
+    if (lookup.count() if lookup_rows is None else lookup_rows) <= BROADCAST_ROW_LIMIT:
         return ticks.join(F.broadcast(lookup), list(keys), how)
-    dealt = ticks.withColumn("salt", F.pmod(F.hash(TIME), F.lit(SALTS)))
+    dealt = ticks.withColumn("salt", F.pmod(F.hash(salt_by), F.lit(SALTS)))
     copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return dealt.join(copies, [*keys, "salt"], how).drop("salt")
+
+
+def of_symbols(ticks: DataFrame, symbols: DataFrame) -> DataFrame:
+    """The standard ticks whose symbol occurs in ``symbols``."""
+    return join_lookup(ticks, symbols.select("symbol"), how="left_semi")

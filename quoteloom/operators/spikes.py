@@ -30,9 +30,9 @@ from quoteloom.runtime import materialize
 def _count_kept(spreads: DataFrame, thresholds: DataFrame, name: str) -> DataFrame:
     """Add to each row of ``thresholds`` the weight of the symbol's spreads below it."""
     kept = F.when(F.col("value") < F.col("threshold"), F.col("weight")).otherwise(0)
+    thresholds = materialize(thresholds, "thresholds")
     return (
-        spreads.select("symbol", "value", "weight")
-        .join(thresholds, "symbol")
+        join_lookup(spreads.select("symbol", "value", "weight"), thresholds, salt_by="value")
         .groupBy(*thresholds.columns)
         .agg(F.sum(kept).alias(name))
     )
@@ -125,8 +125,7 @@ def repeat_until_stable(unique: DataFrame, rule: SpikeRule = DEFAULT_SPIKE_RULE)
             "symbol", "unique_ticks", "passes", F.col("kept_ticks").alias("total")
         )
         thresholds = (
-            spreads.drop("total")
-            .join(remaining, "symbol")
+            join_lookup(spreads.drop("total"), remaining, salt_by="value")
             .where(adjoins_quantile(rule.quantile))
             .groupBy(*remaining.columns)
             .agg((interpolated_quantile(rule.quantile) * rule.multiplier).alias("threshold"))

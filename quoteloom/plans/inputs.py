@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from quoteloom.functions.time import TIME, Frequency
 from quoteloom.operators import cleaning
 from quoteloom.operators.bars import BAR_FIELDS, resample
+from quoteloom.operators.lookup import of_symbols
 from quoteloom.operators.pairs import basket_legs, pair_legs, well_formed
 from quoteloom.operators.sync import PairBars
 from quoteloom.runtime import materialize, scratch_folder
 from quoteloom.sources.daily_files import daily_file_rows
-from quoteloom.sources.tables import read_table
+from quoteloom.sources.feed_files import read_feed
+from quoteloom.sources.tables import read_table, table_path
 
 # The period that jobs cover unless they are given another.
 HISTORY_START = "2021-01-01"
@@ -28,6 +30,11 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return scratch_folder(spark, "output") if output_dir is None else str(output_dir).rstrip("/")
 
 
+def whole_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed with every column that its files have, for jobs that store it."""
+    return read_feed(spark, table_path(data_dir, "ticks"))
+
+
 def feed_ticks(spark: SparkSession, data_dir: str, table: str = "ticks") -> DataFrame:
     """A feed as standard ticks."""
     return cleaning.standardize(read_table(spark, data_dir, table))
@@ -38,7 +45,7 @@ def clean_feed(
 ) -> DataFrame:
     """A feed's clean ticks. Symbols are cleaned apart, so any outside ``only`` can go first."""
     ticks = feed_ticks(spark, data_dir, table)
-    return cleaning.clean(ticks if only is None else ticks.join(only, "symbol", "left_semi"))
+    return cleaning.clean(ticks if only is None else of_symbols(ticks, only))
 
 
 def feed_bars(

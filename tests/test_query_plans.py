@@ -7,10 +7,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from quoteloom.operators import anomalies, cleaning
+from quoteloom.operators import anomalies, cleaning, lookup
 from quoteloom.operators.bars import resample
 from quoteloom.operators.load import measure_load
 from quoteloom.plans.calendars.jobs import market_holidays
+from quoteloom.plans.catalog import all_jobs
 from quoteloom.plans.inputs import clean_feed, watched_bars
 from quoteloom.sources.tables import QUOTE_COLUMNS
 from quoteloom.sources.tick_store import TickStore, as_stored
@@ -58,6 +59,21 @@ def test_session_sync_shuffles_the_bars_once_and_stays_in_the_jvm(spark, data_di
     assert not re.search("Python|Pandas|Cartesian|NestedLoop", "".join(nodes))
 
 
+@pytest.mark.parametrize(
+    "name",
+    ["pair_asof_quotes", "tick_correlation", "spread_quantiles_approx", "spike_threshold_sweep"],
+)
+def test_without_broadcasts_ticks_are_never_joined_on_their_symbol_alone(
+    spark, data_dirs, monkeypatch, name
+):
+    monkeypatch.setattr(lookup, "BROADCAST_ROW_LIMIT", 0)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plan = all_jobs()[name](session, data_dirs["tiny"])._jdf.queryExecution().sparkPlan().toString()
+    joins = re.findall(r"Join \[(symbol#.*?)\]", plan)
+    assert joins and all("," in keys for keys in joins), joins
+
+
 def test_a_flood_of_copies_is_collapsed_before_the_shuffle(spark):
     millis = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") * 1000)
     ticks = spark.range(360_000).select(
