@@ -112,7 +112,8 @@ def add_empty_buckets(
     """Add a row of nulls for each bucket that lies in one of a key's spans and has no row.
 
     Spans are cut into strips, so that years of seconds never form one array. Only the given rows
-    and a marker per strip are shuffled; each then expands into the buckets up to the next.
+    and a marker per strip are shuffled; each then expands into the buckets up to the next. Rows
+    of one bucket that fill different columns become one row on the way.
     """
     step = frequency_ms(frequency)
     width = step * BUCKETS_PER_STRIP
@@ -127,9 +128,15 @@ def add_empty_buckets(
         )
     )
     placed = rows.withColumns({"strip": bucket_number(width), "at": F.unix_millis(TIME)}).drop(TIME)
-    merged = spread_out(placed.unionByName(markers, allowMissingColumns=True), "strip", *keys)
-    in_order = f"OVER (PARTITION BY strip, {', '.join(keys)} ORDER BY at, span_end NULLS LAST)"
     values = [name for name in rows.columns if name not in (*keys, TIME)]
+    merged = (
+        spread_out(placed.unionByName(markers, allowMissingColumns=True), "strip", *keys)
+        .groupBy("strip", *keys, "at")
+        .agg(*(F.max(name).alias(name) for name in ("span_end", *values)))
+    )
+    # Unless the step divides the day, spans that start on different days are out of phase.
+    phase = [f"pmod(at, {step})"] if DAY_MS % step else []
+    in_order = f"OVER (PARTITION BY {', '.join(['strip', *keys, *phase])} ORDER BY at)"
     return (
         merged.selectExpr("*", f"least(lead(at) {in_order} - 1, max(span_end) {in_order}) AS until")
         .where("at <= until")

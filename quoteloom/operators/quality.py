@@ -20,6 +20,7 @@ from quoteloom.operators.pairs import PAIR_COLUMNS
 from quoteloom.operators.sync import SIDES
 
 BY_PAIR = ("pair_id",)
+_STATES = ("real", "filled", "missing")
 
 
 def _real_counts() -> list[Column]:
@@ -60,6 +61,19 @@ def fidelity_by_leg(quality: DataFrame, keys: Sequence[str] = BY_PAIR) -> DataFr
     return quality.select(*keys, F.inline(F.array(*legs)))
 
 
+def basket_fidelity(baskets: DataFrame, legs: DataFrame) -> DataFrame:
+    """Per leg, with or without rows in ``baskets``: how many are real, filled and missing."""
+    counts = baskets.groupBy("pair_id", "leg").agg(
+        F.count("*").alias("total_rows"),
+        *(F.count_if(F.col("state") == state).alias(f"{state}_rows") for state in _STATES),
+    )
+    return (
+        legs.join(counts, ["pair_id", "leg"], "left")
+        .fillna(0)
+        .withColumn("fidelity_pct", percentage("real_rows", "total_rows"))
+    )
+
+
 def daily_coverage(session: DataFrame, grid: Grid) -> DataFrame:
     """Per pair and grid day, how many slots were kept and how many of them are real."""
     kept = session.groupBy("pair_id", "date").agg(
@@ -150,6 +164,11 @@ def reconcile(strict: DataFrame, session: DataFrame, keys: Sequence[str] = BY_PA
     )
 
 
+def reconcile_pairs(strict: DataFrame, session: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``reconcile`` for each of ``pairs``, with zeros for those that have no rows."""
+    return pairs.select("pair_id").join(reconcile(strict, session), "pair_id", "left").fillna(0)
+
+
 def timestamps_only_in(
     table: DataFrame, other: DataFrame, keys: Sequence[str] = BY_PAIR
 ) -> DataFrame:

@@ -22,6 +22,7 @@ from quoteloom.operators.filling import (
     forward_fill,
     place_on_grid,
 )
+from quoteloom.operators.lookup import join_lookup
 from quoteloom.operators.pairs import PAIR_COLUMNS, pair_legs, with_both_legs_in
 from quoteloom.operators.sequences import overlapping_blocks, within_block
 from quoteloom.runtime import materialize
@@ -57,8 +58,8 @@ def sync_strict(bars: DataFrame, pairs: DataFrame) -> DataFrame:
 def sync_unfilled(bars: DataFrame, pairs: DataFrame, frequency: Frequency = "1min") -> DataFrame:
     """Both closes, as ``a_raw`` and ``b_raw``, for every bucket inside either leg's span."""
     legs = materialize(pair_legs(pairs), "legs")
-    closes = (f"max(if(leg = {leg}, close, NULL)) AS {side}_raw" for side, leg in SIDES.items())
-    quoted = bars.join(legs, "symbol").groupBy(TIME, "pair_id").agg(*map(F.expr, closes))
+    closes = (f"if(leg = {leg}, close, NULL) AS {side}_raw" for side, leg in SIDES.items())
+    quoted = bars.join(legs, "symbol").selectExpr("pair_id", TIME, *closes)
     return add_empty_buckets(quoted, bar_spans(bars).join(legs, "symbol"), ["pair_id"], frequency)
 
 
@@ -110,6 +111,19 @@ def sync_baskets(
     )
 
 
+def sync_strict_baskets(bars: DataFrame, pairs: DataFrame, legs: DataFrame) -> DataFrame:
+    """One row per leg for the buckets in which the first two legs have a bar.
+
+    A further leg's ``state`` is ``missing``, and its values null, where it has no bar.
+    """
+    kept = sync_strict(bars.select("symbol", TIME), pairs).select("pair_id", TIME)
+    return (
+        join_lookup(kept, legs, ["pair_id"])
+        .join(bars.withColumn("state", F.lit("real")).hint("merge"), [TIME, "symbol"], "left")
+        .fillna("missing", ["state"])
+    )
+
+
 def sync_asof(
     clean_ticks: DataFrame, pairs: DataFrame, tolerance_ms: int = 5 * MINUTE_MS
 ) -> DataFrame:
@@ -120,7 +134,7 @@ def sync_asof(
     """
     millis = F.unix_millis(TIME)
     merged = overlapping_blocks(
-        clean_ticks.join(pair_legs(pairs), "symbol").select("pair_id", "leg", TIME, "bid", "ask"),
+        join_lookup(clean_ticks, pair_legs(pairs)).select("pair_id", "leg", TIME, "bid", "ask"),
         millis,
         size=max(HOUR_MS, 12 * tolerance_ms),
         look_back=tolerance_ms,
@@ -175,3 +189,10 @@ class PairBars:
 
     def baskets(self) -> DataFrame:
         return sync_baskets(self.bars, self.legs, self.grid())
+
+    def strict_baskets(self) -> DataFrame:
+        return sync_strict_baskets(self.bars, self.pairs, self.legs)
+
+    def quoted_legs(self) -> DataFrame:
+        """All legs of the quoted pairs, further ones without any bar included."""
+        return self.legs.join(self.quoted_pairs(), "pair_id", "left_semi")

@@ -7,35 +7,42 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quoteloom.functions.names import leg_column, leg_name, plain_name
 from quoteloom.functions.statistics import pearson, percentage
 from quoteloom.functions.time import TIME, Frequency
-from quoteloom.operators.bars import BAR_FIELDS, bar_spans, densify
+from quoteloom.operators.bars import BAR_FIELDS, add_empty_buckets, bar_spans
 from quoteloom.operators.calendars import DEFAULT_SESSION, Session, session_grid
 from quoteloom.operators.filling import DEFAULT_FILL, Fill, forward_fill
 from quoteloom.operators.pairs import basket_legs, checked_tickers, single_entry
 
+# The bar fields, and whether the row's own bucket holds a tick of the ticker.
+FLAGGED_FIELDS = (*BAR_FIELDS, "real")
+
 
 def _of_tickers(bars: DataFrame, tickers: Sequence[str]) -> DataFrame:
     return bars.where(F.col("symbol").isin(checked_tickers(tickers)))
 
 
-def pivot(rows: DataFrame, tickers: Sequence[str], fields: Sequence[str] = BAR_FIELDS) -> DataFrame:
-    """One row per time in ``rows``: a full outer alignment of all tickers in one aggregation."""
+def _cells(rows: DataFrame, tickers: Sequence[str], fields: Sequence[str]) -> dict[str, Column]:
+    """Each wide column by name, as a value that is null in the rows of other tickers."""
     tickers = checked_tickers(tickers)
     case_sensitive = rows.sparkSession.conf.get("spark.sql.caseSensitive").lower() == "true"
     if not case_sensitive and len({ticker.lower() for ticker in tickers}) < len(tickers):
         raise ValueError(f"Columns for {tickers} differ only in case; set spark.sql.caseSensitive")
-    return rows.groupBy(TIME).agg(
-        *(
-            F.max(F.when(F.col("symbol") == ticker, F.col(field))).alias(leg_name(ticker, field))
-            for ticker in tickers
-            for field in fields
-        )
-    )
+    return {
+        leg_name(ticker, field): F.when(F.col("symbol") == ticker, F.col(field))
+        for ticker in tickers
+        for field in fields
+    }
+
+
+def pivot(rows: DataFrame, tickers: Sequence[str], fields: Sequence[str] = BAR_FIELDS) -> DataFrame:
+    """One row per time in ``rows``: a full outer alignment of all tickers in one aggregation."""
+    cells = _cells(rows, tickers, fields)
+    return rows.groupBy(TIME).agg(*(F.max(cell).alias(name) for name, cell in cells.items()))
 
 
 def align(
@@ -45,7 +52,10 @@ def align(
     fields: Sequence[str] = BAR_FIELDS,
 ) -> DataFrame:
     """Every bucket inside any ticker's span, with nulls where a ticker has no bar."""
-    return pivot(densify(_of_tickers(bars, tickers), frequency), tickers, fields)
+    bars, cells = _of_tickers(bars, tickers), _cells(bars, tickers, fields)
+    numbered = (cell.alias(f"cell_{number}") for number, cell in enumerate(cells.values()))
+    dense = add_empty_buckets(bars.select(TIME, *numbered), bar_spans(bars), [], frequency)
+    return dense.toDF(TIME, *cells)
 
 
 def baseline(bars: DataFrame, tickers: Sequence[str], frequency: Frequency = "1min") -> DataFrame:
@@ -60,10 +70,16 @@ def require_legs(table: DataFrame, required: Sequence[str]) -> DataFrame:
     return table
 
 
-def strict_table(bars: DataFrame, tickers: Sequence[str], required_legs: int = 2) -> DataFrame:
+def strict_table(
+    bars: DataFrame,
+    tickers: Sequence[str],
+    required_legs: int = 2,
+    fields: Sequence[str] = BAR_FIELDS,
+) -> DataFrame:
     """The buckets in which the first tickers were all quoted; later ones may be null."""
     tickers = checked_tickers(tickers, at_least=2)
-    return require_legs(pivot(_of_tickers(bars, tickers), tickers), tickers[:required_legs])
+    quoted = _of_tickers(bars, tickers).withColumn("real", F.lit(True))
+    return require_legs(pivot(quoted, tickers, fields), tickers[:required_legs])
 
 
 def session_table(
@@ -73,13 +89,15 @@ def session_table(
     fill: Fill = DEFAULT_FILL,
     holidays: DataFrame | None = None,
     required_legs: int = 2,
+    fields: Sequence[str] = BAR_FIELDS,
 ) -> DataFrame:
     """The session slots in which the first tickers all have values after filling."""
     tickers = checked_tickers(tickers, at_least=2)
     legs = basket_legs(single_entry(bars.sparkSession, tickers))
     grid = session_grid(bar_spans(bars).join(legs, "symbol"), ["pair_id"], session, holidays)
     filled = forward_fill(bars, grid, fill, legs).where(F.col("state") != "missing")
-    return require_legs(pivot(filled, tickers), tickers[:required_legs])
+    filled = filled.withColumn("real", F.col("state") == "real")
+    return require_legs(pivot(filled, tickers, fields), tickers[:required_legs])
 
 
 def flag_real_rows(table: DataFrame, bars: DataFrame, tickers: Sequence[str]) -> DataFrame:
@@ -93,6 +111,11 @@ def flag_real_rows(table: DataFrame, bars: DataFrame, tickers: Sequence[str]) ->
 
 def fidelity(table: DataFrame, bars: DataFrame, tickers: Sequence[str]) -> DataFrame:
     """Per ticker, how many rows are real, with the correlation of the first two closes."""
+    return flagged_fidelity(flag_real_rows(table, bars, tickers), tickers)
+
+
+def flagged_fidelity(flagged: DataFrame, tickers: Sequence[str]) -> DataFrame:
+    """The ``fidelity`` of a table that was made with ``FLAGGED_FIELDS``."""
     tickers = checked_tickers(tickers, at_least=2)
     first, second = (leg_column(ticker, "close") for ticker in tickers[:2])
     per_ticker = (
@@ -101,7 +124,7 @@ def fidelity(table: DataFrame, bars: DataFrame, tickers: Sequence[str]) -> DataF
         )
         for ticker in tickers
     )
-    totals = flag_real_rows(table, bars, tickers).agg(
+    totals = flagged.agg(
         F.count("*").alias("total_rows"),
         F.array(*per_ticker).alias("tickers"),
         pearson(F.when(second.isNotNull(), first), F.when(first.isNotNull(), second)).alias(

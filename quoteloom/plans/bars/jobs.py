@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quoteloom.functions.time import Frequency
+from quoteloom.functions.time import TIME, Frequency
 from quoteloom.operators import cleaning, wide
 from quoteloom.operators.bars import BAR_FIELDS, densify, fit_to_width, resample, roll_up
 from quoteloom.operators.pairs import checked_tickers
@@ -63,6 +63,13 @@ def chart_bars(spark: SparkSession, data_dir: str, *, width: int = 1000) -> Data
     return fit_to_width(feed_bars(spark, data_dir, fields=[*BAR_FIELDS, "tick_count"]), width)
 
 
+def _ticker_bars(
+    spark: SparkSession, data_dir: str, tickers: Sequence[str], frequency: Frequency
+) -> DataFrame:
+    ticks = feed_ticks(spark, data_dir).where(F.col("symbol").isin(checked_tickers(tickers)))
+    return resample(cleaning.clean(ticks), frequency)
+
+
 def align_wide(
     spark: SparkSession,
     data_dir: str,
@@ -71,13 +78,23 @@ def align_wide(
     frequency: Frequency = "1min",
 ) -> DataFrame:
     """The bars of a ticker list in one wide table that keeps every bucket of every ticker."""
-    tickers = checked_tickers(tickers)
-    ticks = feed_ticks(spark, data_dir).where(F.col("symbol").isin(tickers))
-    bars = materialize(resample(cleaning.clean(ticks), frequency))
+    bars = materialize(_ticker_bars(spark, data_dir, tickers, frequency), "bars")
     return wide.with_plain_names(wide.align(bars, tickers, frequency))
 
 
-def raw_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each pair's unfilled minute table of last mid prices, in which feed gaps show as nulls."""
-    watched = watched_bars(spark, data_dir, fields=["close"])
-    return sync_unfilled(watched.bars, watched.quoted_pairs())
+def raw_baseline(spark: SparkSession, data_dir: str, *, frequency: Frequency = "1min") -> DataFrame:
+    """Each pair's unfilled table of last mid prices, in which feed gaps show as nulls."""
+    watched = watched_bars(spark, data_dir, frequency, fields=["close"])
+    return sync_unfilled(watched.bars, watched.quoted_pairs(), frequency)
+
+
+def raw_baseline_wide(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    tickers: Sequence[str] = ("ETF.US", "IDX500", "FUT_X"),
+    frequency: Frequency = "1s",
+) -> DataFrame:
+    """A ticker list's unfilled last mid prices, one column per ticker, with gaps as nulls."""
+    closes = _ticker_bars(spark, data_dir, tickers, frequency).select("symbol", TIME, "close")
+    return wide.with_plain_names(wide.baseline(materialize(closes, "bars"), tickers, frequency))

@@ -53,6 +53,17 @@ def fidelity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.fidelity_by_leg(_quality_of_both_tables(spark, data_dir), ["pair_id", "sync"])
 
 
+def basket_fidelity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ticker of every list, how much of either table is real, filled or missing."""
+    watched = watched_bars(spark, data_dir, fields=[], extra_symbols=True)
+
+    def report(name: str, baskets: DataFrame) -> DataFrame:
+        counts = quality.basket_fidelity(baskets, watched.quoted_legs())
+        return counts.select("pair_id", F.lit(name).alias("sync"), *counts.columns[1:])
+
+    return report("strict", watched.strict_baskets()).union(report("session", watched.baskets()))
+
+
 def sync_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of each pair's closes, which drops if its legs are misaligned."""
     both = _quality_of_both_tables(spark, data_dir)
@@ -82,8 +93,7 @@ def format_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain the difference between each pair's strict and session table in six counts."""
     watched = _quoted_minutes(spark, data_dir)
-    counts = quality.reconcile(watched.strict(), watched.session())
-    return watched.quoted_pairs().select("pair_id").join(counts, "pair_id", "left").fillna(0)
+    return quality.reconcile_pairs(watched.strict(), watched.session(), watched.quoted_pairs())
 
 
 def lost_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,29 +2,30 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quoteloom.functions.statistics import pearson
 from quoteloom.functions.time import TIME, Frequency
 from quoteloom.operators import cleaning, quality, sync
 from quoteloom.operators.bars import BAR_FIELDS
 from quoteloom.operators.calendars import Session, venue_grid
 from quoteloom.operators.filling import Fill
 from quoteloom.operators.load import measure_load
+from quoteloom.operators.lookup import of_symbols
 from quoteloom.operators.pairs import pair_legs, with_both_legs_in
 from quoteloom.operators.sync import PAIR_TABLE_COLUMNS, PairBars
 from quoteloom.plans.inputs import feed_ticks, output_folder, watch_list, watched_bars
-from quoteloom.sources.sinks import write_parquet
+from quoteloom.plans.reporting import publish_report
+from quoteloom.runtime import materialize
 from quoteloom.sources.tables import read_table
 
-log = logging.getLogger(__name__)
-
 
-def _report_quality(synced: DataFrame, watched: PairBars, path: str) -> None:
-    write_parquet(quality.pair_quality(synced, watched.quoted_pairs()), path)
-    log.info("Fidelity and close correlation of each pair are in %s", path)
+def _with_report(synced: DataFrame, watched: PairBars, path: str) -> DataFrame:
+    """Synchronize once, for both the result and the report of its quality."""
+    synced = materialize(synced, "synced")
+    publish_report(quality.pair_quality(synced, watched.quoted_pairs()), path, "correlation")
+    return synced.select(*PAIR_TABLE_COLUMNS)
 
 
 def sync_strict(
@@ -36,9 +37,8 @@ def sync_strict(
 ) -> DataFrame:
     """Each pair's bars for the minutes in which both legs were quoted, with a quality report."""
     watched = watched_bars(spark, data_dir, frequency)
-    strict = watched.strict()
-    _report_quality(strict, watched, f"{output_folder(spark, output_dir)}/strict_quality")
-    return strict.select(*PAIR_TABLE_COLUMNS)
+    report = f"{output_folder(spark, output_dir)}/strict_quality"
+    return _with_report(watched.strict(), watched, report)
 
 
 def sync_session(
@@ -54,9 +54,8 @@ def sync_session(
     of the closes are written as a report. A frequency that misses the opening time is an error.
     """
     watched = watched_bars(spark, data_dir, Session(frequency).frequency)
-    session = watched.session()
-    _report_quality(session, watched, f"{output_folder(spark, output_dir)}/session_quality")
-    return session.select(*PAIR_TABLE_COLUMNS)
+    report = f"{output_folder(spark, output_dir)}/session_quality"
+    return _with_report(watched.session(), watched, report)
 
 
 def sync_strict_second(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,6 +80,36 @@ def sync_session_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.select("pair_id", TIME, "leg", "symbol", *BAR_FIELDS)
 
 
+def sync_strict_baskets(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    frequency: Frequency = "1min",
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Ticker lists of any length in the minutes in which their first two legs were both quoted.
+
+    Every ticker's fidelity and the correlation of the first two closes are written as a report.
+    """
+    watched = watched_bars(spark, data_dir, frequency, extra_symbols=True)
+    baskets = materialize(watched.strict_baskets(), "baskets")
+    closes = (f"max(if(leg = {n}, close, NULL)) AS {side}_close" for side, n in sync.SIDES.items())
+    correlations = (
+        baskets.where(F.col("leg").isin(*sync.SIDES.values()))
+        .groupBy("pair_id", TIME)
+        .agg(*map(F.expr, closes))
+        .groupBy("pair_id")
+        .agg(pearson("a_close", "b_close").alias("correlation"))
+    )
+    fidelity = quality.basket_fidelity(baskets, watched.quoted_legs())
+    publish_report(
+        fidelity.join(correlations, "pair_id", "left"),
+        f"{output_folder(spark, output_dir)}/strict_basket_quality",
+        "fidelity_pct",
+    )
+    return baskets.select("pair_id", TIME, "leg", "symbol", *BAR_FIELDS)
+
+
 def sync_session_venue_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pair on the hours and closure notices of its first leg's venue."""
     watched = watched_bars(spark, data_dir)
@@ -95,10 +124,10 @@ def sync_session_venue_calendar(spark: SparkSession, data_dir: str) -> DataFrame
 def pair_asof_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every quote of each pair's first leg, with the second leg's quote of that moment."""
     pairs = watch_list(spark, data_dir)
-    ticks = feed_ticks(spark, data_dir).join(pair_legs(pairs), "symbol", "left_semi")
+    ticks = of_symbols(feed_ticks(spark, data_dir), pair_legs(pairs))
     load = measure_load(ticks)
     unique = cleaning.unique_ticks(ticks, load)
-    thresholds = cleaning.spike_thresholds(unique, load=load)
+    thresholds = cleaning.spike_thresholds(unique)
     # A symbol has clean ticks unless its threshold is zero, which saves a pass to find out.
     quoted = with_both_legs_in(pairs, thresholds.where("threshold > 0"))
     return sync.sync_asof(cleaning.drop_spikes(unique, thresholds, load.symbols), quoted)

@@ -1,14 +1,5 @@
--- uses: quoted_pairs, spanned_days, ohlc_bars
-WITH listed AS (
-  SELECT pair_id, unnest(tickers) AS symbol, generate_subscripts(tickers, 1) AS place
-  FROM (SELECT pair_id, list_concat([symbol_a, symbol_b], extra_symbols) AS tickers
-        FROM quoted_pairs)
-), legs AS (
-  SELECT pair_id, symbol, row_number() OVER (PARTITION BY pair_id ORDER BY min(place))::INT AS leg
-  FROM listed
-  WHERE symbol IS NOT NULL
-  GROUP BY pair_id, symbol
-), slots AS (
+-- uses: basket_legs, spanned_days, ohlc_bars
+WITH legs AS (FROM basket_legs), slots AS (
   SELECT pair_id, date + to_minutes(unnest(generate_series(991, 1379))) AS datetime_utc
   FROM (SELECT DISTINCT pair_id, date FROM legs JOIN spanned_days USING (symbol) WHERE trading)
 ), sourced AS (

@@ -6,7 +6,7 @@ from quoteloom.operators.cleaning import unique_ticks
 from quoteloom.operators.filling import Fill
 from quoteloom.operators.pairs import pair_legs, single_entry
 from quoteloom.operators.sync import PairBars, sync_asof
-from quoteloom.plans.sync.jobs import sync_session
+from quoteloom.plans.sync.jobs import sync_session, sync_strict
 from tests.comparison import rows_of, stated
 from tests.markets import bars_frame, tick, ticks_frame
 
@@ -142,12 +142,15 @@ def test_a_frequency_that_misses_the_opening_is_rejected_before_any_work(spark,
         sync_session(spark, "/no/such/folder", frequency=frequency)
 
 
-def test_the_session_job_reports_fidelity_and_correlation(spark, data_dirs, tmp_path):
-    sync_session(spark, data_dirs["small"], output_dir=tmp_path)
+@pytest.mark.parametrize("name, synchronize", [("session", sync_session), ("strict", sync_strict)])
+def test_fidelity_and_correlation_are_shown(spark, data_dirs, tmp_path, caplog, name, synchronize):
+    with caplog.at_level("INFO", "quoteloom"):
+        synchronize(spark, data_dirs["small"], output_dir=tmp_path)
     columns = ("pair_id", "total_rows", "a_real", "b_real")
     expected = rows_of(stated("table_quality", data_dirs["small"]), "sync", *columns)
-    report = spark.read.parquet(f"{tmp_path}/session_quality")
-    assert rows_of(report, *columns) == [row[1:] for row in expected if row[0] == "session"]
+    report = spark.read.parquet(f"{tmp_path}/{name}_quality")
+    assert rows_of(report, *columns) == [row[1:] for row in expected if row[0] == name]
+    assert "a_fidelity_pct" in caplog.text and len(caplog.text.splitlines()) > report.count()
 
 
 def test_asof_matches_up_to_the_tolerance_across_midnight_and_never_ahead(spark):
