@@ -9,20 +9,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-ACTIONS = ("inserted", "updated", "unchanged", "retained")
-
 
 def classify_changes(
-    old: DataFrame,
-    new: DataFrame,
-    keys: Sequence[str],
-    compared: Sequence[str],
-    remember: Sequence[str] = (),
+    old: DataFrame, new: DataFrame, keys: Sequence[str], compared: Sequence[str]
 ) -> DataFrame:
     """The merge of two tables that are unique in ``keys``, with each row's ``action``.
 
     A new row replaces an old one wholly. In the comparison null equals null and NaN equals NaN.
-    The old values of the columns in ``remember`` are kept as ``old_<name>``.
     """
     values = [name for name in new.columns if name not in keys]
     before, after = F.col("old"), F.col("new")
@@ -39,7 +32,6 @@ def classify_changes(
         .select(
             *keys,
             *(F.coalesce(after, before)[name].alias(name) for name in values),
-            *(before[name].alias(f"old_{name}") for name in remember),
             action.alias("action"),
         )
     )

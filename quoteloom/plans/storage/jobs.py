@@ -11,10 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quoteloom.functions.time import Day, date_of_millis
-from quoteloom.operators import requests
+from quoteloom.functions.time import Day, date_of_millis, millis_within
+from quoteloom.operators import cleaning, requests
 from quoteloom.operators.activity import quoted_days
-from quoteloom.operators.changes import ACTIONS
+from quoteloom.operators.sequences import number_rows
 from quoteloom.plans.inputs import (
     ADDED,
     ADOPTED,
@@ -22,13 +22,16 @@ from quoteloom.plans.inputs import (
     HISTORY_START,
     archived_ticks,
     output_folder,
+    whole_feed,
 )
 from quoteloom.runtime import concurrently, materialize
 from quoteloom.sources import daily_files
 from quoteloom.sources.sinks import write_parquet
 from quoteloom.sources.tables import read_table
 from quoteloom.sources.text_export import parse_lines
-from quoteloom.sources.tick_store import DAY, TickStore
+from quoteloom.sources.tick_store import DAY, TICK, TickStore, served_days
+
+_ARRIVALS_PER_BLOCK = 1 << 20
 
 
 def _existing_store(spark: SparkSession, data_dir: str, folder: str) -> TickStore:
@@ -50,18 +53,39 @@ def ingest_daily(
     Symbols that the broker doesn't list are skipped, and reported in ``unlisted_symbols``.
     """
     folder = output_folder(spark, output_dir)
-    feed, listed = read_table(spark, data_dir, "ticks"), read_table(spark, data_dir, "instruments")
-    per_symbol = feed.groupBy("symbol").agg(F.count("*").alias("skipped_rows"))
-    unlisted = per_symbol.join(listed, "symbol", "left_anti")
+    feed, listed = whole_feed(spark, data_dir), read_table(spark, data_dir, "instruments")
+    served = served_days(feed.where(millis_within(start, end)))
+    unlisted = served.join(listed, "symbol", "left_anti").groupBy("symbol")
+    unlisted = unlisted.agg(F.sum("tick_rows").alias("skipped_rows"))
     store = TickStore(spark, f"{folder}/store")
     concurrently(
         spark,
-        lambda: store.ingest(feed, listed, start, end, ADDED),
+        lambda: store.ingest_days(feed, served.join(listed, "symbol", "left_semi"), ADDED),
         lambda: write_parquet(unlisted, f"{folder}/unlisted_symbols"),
     )
     return store.read()
 
 
+def ingest_native_feed(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Store every row and column of a feed that has no arrival numbers, and flag the clean rows.
+
+    Returns the store, in which ``arrival`` counts each symbol-day's rows in the order of the files.
+    """
+    feed = whole_feed(spark, data_dir)
+    store = TickStore(spark, f"{output_folder(spark, output_dir)}/store")
+    store.ingest_days(feed, served_days(feed), ADDED)
+    stored = store.read()
+    kept = cleaning.clean(cleaning.standardize(stored), columns=TICK)
+    rows = stored.select(*DAY, "seq", F.struct("*").dropFields(*DAY, "seq").alias("fields"))
+    return (
+        number_rows(rows, DAY, F.floor(F.col("seq") / _ARRIVALS_PER_BLOCK), ["seq"])
+        .join(kept.withColumn("kept", F.lit(True)), TICK, "left")
+        .selectExpr(*DAY, "row + 1 AS arrival", "fields.*", "kept IS NOT NULL AS clean")
+    )
+
+
 def ingest_incremental(
     spark: SparkSession,
     data_dir: str,
@@ -72,7 +96,7 @@ def ingest_incremental(
 ) -> DataFrame:
     """Add only the symbol-days that the store lacks; return all its days with their origin."""
     store = _existing_store(spark, data_dir, output_folder(spark, output_dir))
-    feed, listed = read_table(spark, data_dir, "ticks"), read_table(spark, data_dir, "instruments")
+    feed, listed = whole_feed(spark, data_dir), read_table(spark, data_dir, "instruments")
     store.ingest(feed, listed, start, end, ADDED)
     return store.inventory().withColumnRenamed("written_by", "origin")
 
@@ -95,8 +119,8 @@ def ingest_report(
         lambda: materialize(requests.requested_days(checked), "requested-days"),
         lambda: write_parquet(unusable, f"{folder}/unusable_requests"),
     )
-    stored_before = store.stored_days()
-    saved = store.ingest_days(read_table(spark, data_dir, "ticks"), requested, ADDED)
+    stored_before, feed = store.stored_days(), whole_feed(spark, data_dir)
+    saved = store.ingest_days(feed, served_days(feed).join(requested, DAY, "left_semi"), ADDED)
     return requests.report_days(requested, stored_before, saved)
 
 
@@ -149,7 +173,7 @@ def refresh_partial_days(
     """Replace the stored days that were saved before all their ticks had come."""
     store = _existing_store(spark, data_dir, output_folder(spark, output_dir))
     before = materialize(store.read().groupBy(*DAY).agg(F.count("*").alias("rows_before")))
-    replaced = store.refresh_partial_days(read_table(spark, data_dir, "ticks"))
+    replaced = store.refresh_partial_days(whole_feed(spark, data_dir))
     after = store.read().groupBy(*DAY).agg(F.count("*").alias("rows_after"))
     return (
         after.join(before, DAY, "left")
@@ -165,12 +189,16 @@ def merge_late_ticks(
     """Upsert the feed into the stored ticks: late and revised ones arrive, and none is lost."""
     store = TickStore(spark, f"{output_folder(spark, output_dir)}/merged_store")
     snapshot = read_table(spark, data_dir, "stored_ticks")
-    store.adopt(daily_files.latest_versions(snapshot), ADOPTED)
-    merged = store.merge(read_table(spark, data_dir, "ticks"))
-    actions = merged.groupBy(*DAY).agg(
-        *(F.count_if(F.col("action") == action).alias(action) for action in ACTIONS)
+    store.adopt(daily_files.latest_versions(snapshot).drop("file_date"), ADOPTED)
+    actions = ["inserted", "updated", "unchanged"]
+    merged = store.merge(whole_feed(spark, data_dir))
+    counts = merged.groupBy(*DAY).pivot("action", actions).sum("ticks")
+    return (
+        quoted_days(store.read())
+        .join(counts, DAY, "left")
+        .fillna(0, actions)
+        .selectExpr(*DAY, *actions, f"tick_rows - {' - '.join(actions)} AS retained", "tick_rows")
     )
-    return actions.join(quoted_days(store.read()).select(*DAY, "tick_rows"), DAY)
 
 
 def compact_store(

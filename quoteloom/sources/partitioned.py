@@ -14,8 +14,8 @@ from quoteloom import filesystem
 from quoteloom.operators.load import rows_per_task
 from quoteloom.runtime import group_for_writing, materialize
 
-# Up to this many periods are looked up by name. For more, listing the table once is quicker.
-MAX_NAMED_PERIODS = 8
+# Up to this many partitions are looked up by name. For more, listing is quicker.
+MAX_NAMED_PARTITIONS = 32
 SMALL_FILE_BYTES = 4 << 20
 MAX_SMALL_FILES = 16
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
@@ -27,11 +27,14 @@ _UNNAMED_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 class PartitionedTable:
     """Plain Hive-style Parquet that any engine can read.
 
-    The last of ``partition_by`` is a period such as the date, and has few values. ``never_null``
+    Among ``partition_by`` is ``date``, or else its last column has few values. ``never_null``
     names a column outside ``partition_by`` that every row fills: Spark cannot overwrite a
     partition with nothing, so one that loses its last row keeps a row of nulls, which ``read``
     skips.
 
+    Every write begins with ``recover``. A caller that derives its write from the table's rows
+    must call that before it reads them.
+
     A write can be given ``sizes``, the ``tick_rows`` of each partition that is to be written. It
     then leaves out all other partitions, and keeps a crowded one from falling to a single task.
     """
@@ -42,18 +45,27 @@ class PartitionedTable:
     partition_by: tuple[str, ...]
     never_null: str
 
+    @property
+    def columns(self) -> list[str]:
+        return self._rows_in([]).columns
+
     def read(self, periods_of: DataFrame | None = None) -> DataFrame:
-        """All rows, or those of the periods that occur in ``periods_of``."""
+        """All rows, or at least those of the partitions that occur in ``periods_of``.
+
+        That table needs the column of the period, and may have other partition columns.
+        """
         if not filesystem.exists(self.spark, self.path):
             return self._rows_in([])
         if periods_of is None:
             return self._rows_in([self.path])
-        *outer, period = self.partition_by
-        periods = [row[0] for row in periods_of.select(period).distinct().collect()]
-        if len(periods) > MAX_NAMED_PERIODS:
-            return self._rows_in([self.path]).where(F.col(period).isin(periods))
-        parents = filesystem.escape_glob(self.path) + "".join(f"/{name}=*" for name in outer)
-        patterns = (f"{parents}/{period}={value}" for value in periods)
+        period = "date" if "date" in self.partition_by else self.partition_by[-1]
+        given = periods_of.select(*(key for key in self.partition_by if key in periods_of.columns))
+        wanted = given.distinct().take(MAX_NAMED_PARTITIONS + 1)
+        if len(wanted) > MAX_NAMED_PARTITIONS:
+            wanted = given.select(period).distinct().collect()
+        if len(wanted) > MAX_NAMED_PARTITIONS:
+            return self._rows_in([self.path]).where(F.col(period).isin([row[0] for row in wanted]))
+        patterns = {self._pattern(row.asDict()) for row in wanted}
         return self._rows_in([each for each in patterns if filesystem.matches(self.spark, each)])
 
     def read_named(self, names: Iterable[str]) -> DataFrame:
@@ -74,8 +86,8 @@ class PartitionedTable:
 
     def overwrite(self, rows: DataFrame, sizes: DataFrame | None = None) -> None:
         """Replace the partitions that ``rows``, which must not come from this table, fall into."""
-        writer = self._writer(rows, sizes).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.path)
+        self.recover()
+        self._replace(rows, sizes)
 
     def upsert(self, rows: DataFrame, scope: DataFrame) -> None:
         """Replace the rows that match a row of ``scope``, on all of its columns, with ``rows``.
@@ -87,13 +99,24 @@ class PartitionedTable:
         if not filesystem.exists(self.spark, self.path):
             self.append(rows)
             return
-        partitions = scope.select(*self.partition_by).distinct()
-        carried_over = (
-            self.read(periods_of=scope)
-            .join(partitions, list(self.partition_by), "left_semi")
-            .join(scope, scope.columns, "left_anti")
-        )
-        self.rewrite(partitions, carried_over.unionByName(rows.select(*carried_over.columns)))
+        self._merge_into(scope.select(*self.partition_by).distinct(), rows, scope)
+
+    def upsert_changes(self, rows: DataFrame, scope: DataFrame) -> None:
+        """Like ``upsert``, but only partitions in which a row really differs are written.
+
+        Of the partition columns, ``scope`` needs only the period.
+        """
+        self.recover()
+        if not filesystem.exists(self.spark, self.path):
+            self.append(rows)
+            return
+        keys, new = list(self.partition_by), materialize(self._typed(rows), "new-rows")
+        old = self.read(periods_of=scope).join(scope, scope.columns, "left_semi")
+        signed = new.withColumn("sign", F.lit(1)).unionByName(old.withColumn("sign", F.lit(-1)))
+        differing = signed.groupBy(*new.columns).agg(F.sum("sign").alias("net")).where("net <> 0")
+        changed = materialize(differing.select(*keys).distinct(), "changed-partitions")
+        if not changed.isEmpty():
+            self._merge_into(changed, new.join(changed, keys, "left_semi"), scope)
 
     def rewrite(self, partitions: DataFrame, rows: DataFrame) -> None:
         """Make ``rows``, which may come from this table, the whole content of ``partitions``.
@@ -101,6 +124,7 @@ class PartitionedTable:
         Replacing a partition is not atomic, so the new content is first written aside, where
         ``recover`` finds it after an interruption.
         """
+        self.recover()
         stage = f"{self.path}/_staged/{uuid.uuid4().hex}"
         rows.unionByName(partitions, allowMissingColumns=True).write.parquet(stage)
         self._publish(stage)
@@ -143,12 +167,38 @@ class PartitionedTable:
     def _is_row(self) -> Column:
         return F.col(self.never_null).isNotNull()
 
+    def _pattern(self, values: dict) -> str:
+        """A pattern for the folders of the partitions that have these values."""
+        names = self.spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+        folders = (
+            filesystem.escape_glob(names.getPartitionPathString(name, str(values[name])))
+            if name in values
+            else f"{name}=*"
+            for name in self.partition_by
+        )
+        return "/".join([filesystem.escape_glob(self.path), *folders])
+
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        return rows.to(self._rows_in([]).schema)
+
+    def _merge_into(self, partitions: DataFrame, rows: DataFrame, scope: DataFrame) -> None:
+        carried_over = (
+            self.read(periods_of=partitions)
+            .join(partitions, list(self.partition_by), "left_semi")
+            .join(scope, scope.columns, "left_anti")
+        )
+        self.rewrite(partitions, carried_over.unionByName(self._typed(rows)))
+
+    def _replace(self, rows: DataFrame, sizes: DataFrame | None = None) -> None:
+        writer = self._writer(rows, sizes).option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").parquet(self.path)
+
     def _publish(self, stage: str) -> None:
         staged = self.spark.read.schema(self.schema).parquet(stage)
         rows = staged.where(self._is_row)
         filled = rows.select(*self.partition_by).distinct()
         emptied = staged.where(~self._is_row).join(filled, list(self.partition_by), "left_anti")
-        self.overwrite(rows.unionByName(emptied))
+        self._replace(rows.unionByName(emptied))
 
     def _rows_in(self, folders: list[str]) -> DataFrame:
         reader = self.spark.read.schema(self.schema)
@@ -156,7 +206,7 @@ class PartitionedTable:
         if not folders:
             return nothing.limit(0)
         rows = reader.option("basePath", self.path).parquet(*folders)
-        return rows.where(self._is_row).select(*nothing.columns)
+        return rows.where(self._is_row).to(nothing.schema)
 
     def _group_by_sizes(self, rows: DataFrame, sizes: DataFrame) -> DataFrame:
         """Group the ordinary partitions, and leave the crowded ones in the tasks that read them.
@@ -175,7 +225,7 @@ class PartitionedTable:
         return grouped.unionByName(rows.join(crowded, keys, "left_semi"))
 
     def _writer(self, rows: DataFrame, sizes: DataFrame | None) -> DataFrameWriter:
-        typed = rows.to(self._rows_in([]).schema)
+        typed = self._typed(rows)
         if sizes is None:
             grouped = group_for_writing(typed, *self.partition_by)
         else:

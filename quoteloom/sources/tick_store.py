@@ -2,13 +2,13 @@
 
 A day counts as stored once the manifest names it, and it is entered there only after its files
 are complete. Whatever an interrupted run left is therefore invisible, and the next run
-overwrites it.
+overwrites it. The manifest also names the columns that feeds have brought beyond the usual ones.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from functools import partial
+from collections.abc import Iterator, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from quoteloom import filesystem
 from quoteloom.functions.time import Day, date_of_millis, date_within, millis_within
 from quoteloom.operators.activity import quoted_days
 from quoteloom.operators.arrival import drop_resent
-from quoteloom.operators.changes import classify_changes, is_change
+from quoteloom.operators.changes import is_change
 from quoteloom.runtime import materialize
 from quoteloom.sources.partitioned import PartitionedTable
 from quoteloom.sources.tables import QUOTE_COLUMNS, QUOTE_FIELDS
@@ -25,20 +25,42 @@ from quoteloom.sources.tables import QUOTE_COLUMNS, QUOTE_FIELDS
 DAY = ["symbol", "date"]
 TICK = ["seq", "symbol"]
 STORE_SCHEMA = f"symbol string, date date, seq long, time timestamp, {QUOTE_FIELDS}"
-MANIFEST_SCHEMA = "symbol string, date date, written_by string"
+MANIFEST_SCHEMA = "symbol string, date date, written_by string, year int"
 # Roughly a terabyte of ticks.
 COMMIT_ROWS = 50_000_000_000
 
 
 def as_stored(feed: DataFrame) -> DataFrame:
-    """Feed rows in the store's columns: ``time`` as a timestamp, and the UTC ``date``."""
-    return feed.select(
-        "symbol",
-        date_of_millis().alias("date"),
-        "seq",
-        F.timestamp_seconds("time").alias("time"),
-        *QUOTE_COLUMNS,
+    """Feed rows as the store has them: ``time`` as a timestamp, and the UTC ``date``.
+
+    The usual columns come first, as nulls if the feed lacks them. All others follow unchanged.
+    """
+    usual = feed.sparkSession.read.schema(STORE_SCHEMA).parquet().limit(0)
+    dated = feed.withColumns({"date": date_of_millis(), "time": F.timestamp_seconds("time")})
+    return usual.unionByName(dated, allowMissingColumns=True)
+
+
+def served_days(feed: DataFrame) -> DataFrame:
+    """Each symbol and date of a feed, with its ``tick_rows`` and their range of ``seq``."""
+    days = feed.groupBy("symbol", date_of_millis().alias("date")).agg(
+        F.count("*").alias("tick_rows"), F.min("seq").alias("first"), F.max("seq").alias("last")
     )
+    return materialize(days, "served-days")
+
+
+def _in_seq_range(served: DataFrame) -> Column:
+    """A test that Parquet can push down, so that files of other arrival times are skipped."""
+    return F.col("seq").between(*served.agg(F.min("first"), F.max("last")).fillna(0).first())
+
+
+def _of_days(files: DataFrame, days: DataFrame) -> DataFrame:
+    # A folder name cannot tell the empty symbol from a null one.
+    return files.fillna("", ["symbol"]).join(days, DAY, "left_semi")
+
+
+def _quote_hash() -> Column:
+    """The flags are there because a hash passes over nulls."""
+    return F.xxhash64(*QUOTE_COLUMNS, *map(F.isnull, QUOTE_COLUMNS))
 
 
 class TickStore:
@@ -47,22 +69,30 @@ class TickStore:
     def __init__(self, spark: SparkSession, root: str, commit_rows: int = COMMIT_ROWS) -> None:
         self.spark = spark
         self.commit_rows = commit_rows
-        self.files = PartitionedTable(spark, str(root), STORE_SCHEMA, tuple(DAY), "time_msc")
-        self._manifest = f"{root}/_manifest/days"
+        self.manifest = PartitionedTable(
+            spark, f"{root}/_manifest/days", MANIFEST_SCHEMA, ("year",), "written_by"
+        )
+        self._usual_files = PartitionedTable(spark, str(root), STORE_SCHEMA, tuple(DAY), "time_msc")
+        self._further_columns = f"{root}/_manifest/columns"
+
+    @property
+    def files(self) -> PartitionedTable:
+        """The table of ticks, unfinished days included, with every column stored so far."""
+        if not filesystem.is_complete(self.spark, self._further_columns):
+            return self._usual_files
+        further = self.spark.read.parquet(self._further_columns, mergeSchema=True).schema
+        return replace(self._usual_files, schema=f"{STORE_SCHEMA}, {further.toDDL()}")
 
     def stored_days(self) -> DataFrame:
         """The finished days as of now: ``symbol``, ``date`` and the run that added them."""
-        folders = [self._manifest] if filesystem.exists(self.spark, self._manifest) else []
-        return self.spark.read.schema(MANIFEST_SCHEMA).parquet(*folders)
+        return self.manifest.read().drop("year")
 
     def read(
         self, symbols: Sequence[str] | None = None, start: Day | None = None, end: Day | None = None
     ) -> DataFrame:
         """The rows of finished days. Symbols and inclusive date bounds prune whole folders."""
         files = self.files.read() if symbols is None else self.files.read_named(symbols)
-        # A folder name cannot tell the empty symbol from a null one.
-        rows = files.fillna("", ["symbol"]).where(date_within(F.col("date"), start, end))
-        return rows.join(self.stored_days(), DAY, "left_semi")
+        return _of_days(files.where(date_within(F.col("date"), start, end)), self.stored_days())
 
     def inventory(self) -> DataFrame:
         """Per stored day: the run that added it, and the count and time range of its rows."""
@@ -77,34 +107,44 @@ class TickStore:
         touched, and a day without rows leaves no trace, so it is looked for again next time.
         Returns the added days with their ``tick_rows``.
         """
-        wanted = feed.where(millis_within(start, end)).join(symbols, "symbol", "left_semi")
-        return self._add_missing_days(as_stored(wanted), run, millis_within)
+        served = served_days(feed.where(millis_within(start, end)))
+        return self.ingest_days(feed, served.join(symbols, "symbol", "left_semi"), run)
 
     def ingest_days(self, feed: DataFrame, days: DataFrame, run: str = "ingest") -> DataFrame:
-        """Like ``ingest``, for the symbols and dates in ``days``."""
-        return self._add_missing_days(as_stored(feed), run, millis_within, only=days)
-
-    def adopt(self, rows: DataFrame, run: str = "adopt") -> DataFrame:
-        """Like ``ingest``, for rows in the store's columns, which keep the ``date`` they have."""
-        return self._add_missing_days(rows, run, partial(date_within, F.col("date")))
-
-    def _add_missing_days(
-        self,
-        rows: DataFrame,
-        run: str,
-        in_dates: Callable[[Day, Day], Column],
-        only: DataFrame | None = None,
-    ) -> DataFrame:
-        days = rows.groupBy(*DAY).agg(F.count("*").alias("tick_rows"))
-        if only is not None:
-            days = days.join(only, DAY, "left_semi")
-        missing = materialize(days.join(self.stored_days(), DAY, "left_anti"), "missing-days")
+        """Like ``ingest``, for some of the rows of ``served_days(feed)``."""
+        rows = as_stored(feed)
+        missing = self._begin_adding(rows, days)
         for first, last in self._commit_ranges(missing):
             part = missing.where(date_within(F.col("date"), first, last))
-            self.files.overwrite(rows.where(in_dates(first, last)), sizes=part)
+            self.files.overwrite(rows.where(millis_within(first, last)), sizes=part)
             self._mark_finished(part, run)
         return missing
 
+    def adopt(self, rows: DataFrame, run: str = "adopt") -> DataFrame:
+        """Like ``ingest``, for rows in the store's columns, which keep the ``date`` they have.
+
+        No filter on that date need reach their files, so they are written in a single commit.
+        """
+        missing = self._begin_adding(rows, rows.groupBy(*DAY).agg(F.count("*").alias("tick_rows")))
+        if not missing.isEmpty():
+            self.files.overwrite(rows, sizes=missing)
+            self._mark_finished(missing, run)
+        return missing
+
+    def _begin(self, rows: DataFrame) -> None:
+        """Finish what an interrupted run left, and make room for any new columns of ``rows``."""
+        files = self.files
+        self.manifest.recover()
+        files.recover()
+        if new := [name for name in rows.columns if name not in files.columns]:
+            empty = rows.drop(*set(rows.columns).difference(new)).limit(0)
+            empty.write.mode("append").parquet(self._further_columns)
+
+    def _begin_adding(self, rows: DataFrame, days: DataFrame) -> DataFrame:
+        self._begin(rows)
+        missing = days.select(*DAY, "tick_rows").join(self.stored_days(), DAY, "left_anti")
+        return materialize(missing, "missing-days")
+
     def _commit_ranges(self, missing: DataFrame) -> Iterator[tuple[Day, Day]]:
         """Split the dates into ranges of about ``commit_rows``: all that a stop can undo."""
         per_date = sorted(missing.groupBy("date").sum("tick_rows").collect())
@@ -117,21 +157,25 @@ class TickStore:
 
     def add_new_ticks(self, feed: DataFrame, run: str = "stream") -> None:
         """Append the ticks that the store lacks, once each, also to days that are stored."""
-        self.files.recover()
-        arrived = as_stored(feed)
-        days = materialize(arrived.select(*DAY).distinct(), "touched-days")
-        known = self.files.read(periods_of=days).fillna("", ["symbol"]).join(days, DAY, "left_semi")
+        arrived, days = as_stored(feed), served_days(feed)
+        self._begin(arrived)
+        known = _of_days(self.files.read(periods_of=days).where(_in_seq_range(days)), days)
         self.files.append(drop_resent(arrived).join(known, TICK, "left_anti"))
-        new_days = days.join(self.stored_days(), DAY, "left_anti")
-        if not new_days.isEmpty():
-            self._mark_finished(new_days, run)
+        self._mark_new(days, run)
 
     def refresh_partial_days(self, feed: DataFrame) -> DataFrame:
-        """Replace, and return, the stored days that lack a tick which the feed has."""
-        served = as_stored(feed).join(self.stored_days(), DAY, "left_semi")
+        """Replace, and return, the stored days that lack a tick which the feed has.
+
+        Days that the feed doesn't serve are not read.
+        """
+        rows = as_stored(feed)
+        self._begin(rows)
+        days = served_days(feed).join(self.stored_days(), DAY, "left_semi")
+        stored = _of_days(self.files.read(periods_of=days), days)
         stale = materialize(
-            served.select("seq", *DAY, F.lit(True).alias("served"))
-            .union(self.read().select("seq", *DAY, F.lit(False)))
+            _of_days(rows, days)
+            .select("seq", *DAY, F.lit(True).alias("served"))
+            .union(stored.select("seq", *DAY, F.lit(False)))
             .groupBy("seq", *DAY)
             .agg(F.count_if("served").alias("copies"), F.every("served").alias("lacking"))
             .groupBy(*DAY)
@@ -140,30 +184,47 @@ class TickStore:
             "stale-days",
         )
         if not stale.isEmpty():
-            self.files.overwrite(as_stored(feed), sizes=stale)
+            self.files.overwrite(rows, sizes=stale)
         return stale.select(*DAY)
 
     def merge(self, feed: DataFrame, run: str = "merge") -> DataFrame:
         """Upsert the feed into a store that holds each tick once, rewriting only changed days.
 
-        Returns every tick of the merged store with the ``action`` that it underwent. A tick whose
-        time was revised across midnight changes both the day it leaves and the day it joins.
+        Of the store, only the key and a hash of the ticks in the feed's range of ``seq`` are
+        compared. A tick whose time was revised across midnight changes both the day it leaves and
+        the day it joins. Returns how many ``ticks`` of each day of the feed underwent which
+        ``action``: inserted, updated or unchanged.
         """
-        self.files.recover()
-        merged = materialize(
-            classify_changes(
-                self.read(), drop_resent(as_stored(feed)), TICK, QUOTE_COLUMNS, remember=["date"]
-            ),
-            "merged-ticks",
+        arrived = drop_resent(as_stored(feed))
+        self._begin(arrived)
+        known = self.read().where(_in_seq_range(served_days(feed)))
+        known = known.select(*TICK, "date", _quote_hash()).toDF(*TICK, "old_date", "old_hash")
+        action = (
+            F.when(F.col("old_hash").isNull(), "inserted")
+            .when(F.col("old_hash") == F.col("hash"), "unchanged")
+            .otherwise("updated")
+        )
+        compared = materialize(
+            arrived.select(*TICK, "date", _quote_hash().alias("hash"), F.struct("*").alias("tick"))
+            .join(known, TICK, "left")
+            .withColumn("action", action)
+            .groupBy(*DAY, "old_date", "action", F.when(is_change(), F.col("tick")).alias("change"))
+            .agg(F.count("*").alias("ticks")),
+            "changes",
         )
-        both_days = F.explode(F.array_compact(F.array("date", "old_date"))).alias("date")
-        changed_days = materialize(merged.where(is_change()).select("symbol", both_days).distinct())
-        if not changed_days.isEmpty():
-            rows = merged.drop("action", "old_date").join(changed_days, DAY, "left_semi")
-            self.files.rewrite(changed_days, rows)
-            self._mark_finished(changed_days.join(self.stored_days(), DAY, "left_anti"), run)
-        return merged.drop("old_date")
+        if not (changes := compared.where(is_change())).isEmpty():
+            both_days = F.explode(F.array_compact(F.array("date", "old_date"))).alias("date")
+            days, new = changes.select("symbol", both_days).distinct(), changes.select("change.*")
+            finished = days.join(self.stored_days(), DAY, "left_semi")
+            kept = _of_days(self.files.read(periods_of=days), finished).join(new, TICK, "left_anti")
+            self.files.rewrite(days, kept.unionByName(new, allowMissingColumns=True))
+            self._mark_new(days, run)
+        return compared.groupBy(*DAY, "action").agg(F.sum("ticks").alias("ticks"))
+
+    def _mark_new(self, days: DataFrame, run: str) -> None:
+        if not (new_days := days.join(self.stored_days(), DAY, "left_anti")).isEmpty():
+            self._mark_finished(new_days, run)
 
     def _mark_finished(self, new_days: DataFrame, run: str) -> None:
-        entries = new_days.select(*DAY, F.lit(run).alias("written_by"))
-        entries.write.mode("append").parquet(self._manifest)
+        entries = new_days.withColumns({"written_by": F.lit(run), "year": F.year("date")})
+        self.manifest.append(entries)

@@ -1,9 +1,13 @@
 import shutil
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from quoteloom.plans.storage import jobs
+from quoteloom.sources import tick_store
+from quoteloom.sources.feed_files import read_feed
 from quoteloom.sources.partitioned import PartitionedTable
 from quoteloom.sources.tick_store import TickStore, as_stored
 from tests.comparison import assert_same_rows, file_states, rows_of
@@ -123,11 +127,11 @@ def test_a_merge_rewrites_changed_days_only_and_can_empty_one(spark, tmp_path, i
     ingest(store, day_of_ticks(2, 1))
     before = file_states(tmp_path)
     feed = frame(spark, "ticks", [tick("0700", "2024-01-03", 20), *day_of_ticks(2, 1, ["FUT_X"])])
-    assert rows_of(store.merge(feed), "symbol", "date", "action") == [
-        ("0700", "2024-01-03", "updated"),
-        ("ETF.US", "2024-01-02", "retained"),
-        ("FUT_X", "2024-01-02", "unchanged"),
+    assert rows_of(store.merge(feed)) == [
+        ("0700", "2024-01-03", "updated", 1),
+        ("FUT_X", "2024-01-02", "unchanged", 1),
     ]
+    assert rows_of(store.read(), "symbol") == [(symbol,) for symbol in SYMBOLS]
     after = file_states(tmp_path)
     assert changed_days(before, after) == {f"symbol=0700/date=2024-01-0{day}" for day in (2, 3)}
     assert rows_of(store.read(["0700"]), "date") == [("2024-01-03",)]
@@ -147,7 +151,7 @@ def test_an_upsert_that_dies_while_replacing_a_partition_loses_nothing(
         raise ConnectionError
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(PartitionedTable, "overwrite", die_after_removing_the_old_files)
+        patch.setattr(PartitionedTable, "_replace", die_after_removing_the_old_files)
         table.upsert(change, change.select("part", "id"))
     for value in (1, 2):
         table.upsert(change.withColumn("value", F.lit(value)), change.select("part", "id"))
@@ -176,3 +180,73 @@ def test_compaction_merges_the_files_of_fragmented_days_only(spark, tmp_path):
     assert changed_days(before, file_states(tmp_path)) == {"symbol=0700/date=2024-01-02"}
     assert len(file_states(tmp_path / "symbol=0700")) == 1
     assert_same_rows(store.read(), rows)
+
+
+def test_an_interrupted_merge_never_undoes_later_writes(spark, tmp_path, ingest, monkeypatch):
+    store = TickStore(spark, tmp_path)
+    ingest(store, day_of_ticks(2, 1, ["0700"]))
+
+    def die(*_):
+        raise ConnectionError
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(PartitionedTable, "_publish", die)
+        store.merge(frame(spark, "ticks", day_of_ticks(2, 2, ["0700"])))
+    store.refresh_partial_days(frame(spark, "ticks", day_of_ticks(2, 5, ["0700"])))
+    store.add_new_ticks(frame(spark, "ticks", day_of_ticks(3, 1, ["FUT_X"])))
+    assert rows_of(store.read().groupBy("symbol").count()) == [("0700", 5), ("FUT_X", 1)]
+
+
+def test_adopting_reads_its_rows_twice_however_many_days_they_span(spark, tmp_path):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    feed = [row for day in range(2, 8) for row in day_of_ticks(day, 2)]
+    rows = as_stored(frame(spark, "ticks", feed))
+    TickStore(spark, tmp_path, commit_rows=1).adopt(rows.mapInArrow(counted, rows.schema))
+    assert rows_read.value == 2 * len(feed)
+
+
+def test_merging_one_tick_writes_one_day_and_copies_no_other(spark, tmp_path, ingest, monkeypatch):
+    store, scratch, materialize = TickStore(spark, tmp_path), [], tick_store.materialize
+    ingest(store, day_of_ticks(2, 5) + day_of_ticks(3, 5))
+    before = file_states(tmp_path)
+
+    def recording(rows, label):
+        scratch.append(materialize(rows, label))
+        return scratch[-1]
+
+    monkeypatch.setattr(tick_store, "materialize", recording)
+    store.merge(frame(spark, "ticks", [tick("FUT_X", "2024-01-02 12:00", 99)]))
+    assert changed_days(before, file_states(tmp_path)) == {"symbol=FUT_X/date=2024-01-02"}
+    assert {table.count() for table in scratch} == {1} and store.read().count() == 31
+
+
+def test_a_feed_needs_no_arrival_numbers_and_keeps_columns_that_nobody_declared(spark, tmp_path):
+    def export(name: str, seconds: list[int], bids: list[float], **more):
+        columns = {"symbol": ["A"] * len(bids), "time": seconds, "bid": bids}
+        columns |= {"time_msc": [1000 * at for at in seconds], "ask": [bid + 1 for bid in bids]}
+        pq.write_table(pa.table(columns | more), tmp_path / "ticks.parquet" / name)
+
+    (tmp_path / "ticks.parquet").mkdir()
+    export("b", [5, 86_400], [3.0, 4.0], **{"venue.name": ["WEST", "EAST"]})
+    export("a", [9, 5, 7], [1.0, 2.0, -1.0])
+    stored_rows = jobs.ingest_native_feed(spark, tmp_path, output_dir=tmp_path)
+    assert rows_of(stored_rows, "date", "arrival", "bid", "venue.name", "volume", "clean") == [
+        ("1970-01-01", 1, 1, None, None, True),
+        ("1970-01-01", 2, 2, None, None, False),
+        ("1970-01-01", 3, -1, None, None, False),
+        ("1970-01-01", 4, 3, "WEST", None, True),
+        ("1970-01-02", 1, 4, "EAST", None, True),
+    ]
+    reopened = TickStore(spark, f"{tmp_path}/store")
+    reopened.merge(frame(spark, "ticks", [tick("A", "1970-01-02 12:00", 50)]))
+    assert rows_of(reopened.read(start="1970-01-02"), "venue.name") == [("EAST",), (None,)]
+
+    pq.write_table(pa.table({"symbol": ["A"], "time": [1], "bid": [1.0]}), tmp_path / "poor")
+    with pytest.raises(ValueError, match="time_msc, ask"):
+        read_feed(spark, tmp_path / "poor")
