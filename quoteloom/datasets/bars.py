@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quoteloom.datasets.daily import daily_table, doubles
-from quoteloom.functions.time import TIME, hour_of_day, utc_date
+from quoteloom.datasets.daily import doubles, timed_table, with_date_and_hour
+from quoteloom.functions.time import TIME
 from quoteloom.operators.bars import BAR_FIELDS
 from quoteloom.operators.changes import classify_changes, is_change
 from quoteloom.runtime import materialize
@@ -14,14 +14,9 @@ from quoteloom.sources.partitioned import PartitionedTable
 SYMBOL_HOUR = ["symbol", "date", "hour"]
 
 
-def with_date_and_hour(rows: DataFrame) -> DataFrame:
-    """Add the columns by which a change is located: new ticks affect only their own hour's bars."""
-    return rows.withColumns({"date": utc_date(), "hour": hour_of_day()})
-
-
-def bar_table(spark: SparkSession, path: str) -> PartitionedTable:
-    columns = f"symbol string, {TIME} timestamp, {doubles(BAR_FIELDS)}, tick_count long, hour int"
-    return daily_table(spark, path, columns)
+def bar_table(spark: SparkSession, path: str, hourly: bool = False) -> PartitionedTable:
+    columns = f"symbol string, {TIME} timestamp, {doubles(BAR_FIELDS)}, tick_count long"
+    return timed_table(spark, path, columns, hourly)
 
 
 def merge_bars(table: PartitionedTable, bars: DataFrame) -> DataFrame:

@@ -1,11 +1,11 @@
-"""The layout that all maintained tables share: one partition per UTC date."""
+"""The layout that all maintained tables share: one partition per UTC date, or per hour of it."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quoteloom.functions.time import TIME
+from quoteloom.functions.time import TIME, hour_of_day, utc_date
 from quoteloom.sources.partitioned import PartitionedTable
 
 
@@ -15,6 +15,17 @@ def daily_table(
     return PartitionedTable(spark, path, f"{columns}, date date", ("date",), never_null)
 
 
+def timed_table(spark: SparkSession, path: str, columns: str, hourly: bool) -> PartitionedTable:
+    """A table of rows ``with_date_and_hour``. One that changes all day should be ``hourly``."""
+    partition_by = ("date", "hour") if hourly else ("date",)
+    return PartitionedTable(spark, path, f"{columns}, hour int, date date", partition_by, TIME)
+
+
+def with_date_and_hour(rows: DataFrame) -> DataFrame:
+    """Add the columns by which a change is located: new ticks affect only their own hour's bars."""
+    return rows.withColumns({"date": utc_date(), "hour": hour_of_day()})
+
+
 def doubles(names: list[str] | tuple[str, ...]) -> str:
     return ", ".join(f"{name} double" for name in names)
 
@@ -40,7 +51,7 @@ class DayIndex:
         """Count the rows of the ``changed`` keys and dates again."""
         day = [self.key, "date"]
         counts = (
-            self.table.read(periods_of=changed)
+            self.table.read(periods_of=changed.select("date"))
             .groupBy(*day)
             .agg(F.count("*").alias("day_rows"))
             .join(changed, day, "left_semi")

@@ -2,51 +2,69 @@
 
 Each ``refresh`` takes the days that changed upstream and works out its effect from the upstream
 table's present state alone. Repeating it, after an interruption or not, is therefore harmless.
+A table is partitioned like the bars that it follows.
 """
 
 from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quoteloom.datasets.daily import DayIndex, daily_table, doubles
+from quoteloom.datasets.daily import DayIndex, doubles, timed_table, with_date_and_hour
 from quoteloom.functions.time import TIME, dates_between, day_start_ms
 from quoteloom.operators import sync
 from quoteloom.operators.bars import bar_spans
-from quoteloom.operators.calendars import session_grid
+from quoteloom.operators.calendars import DEFAULT_SESSION, session_grid
 from quoteloom.operators.pairs import pair_legs
 from quoteloom.operators.signals import ZSCORE_ROWS, rolling_zscore
 from quoteloom.runtime import materialize
 from quoteloom.sources.partitioned import PartitionedTable
 
 PAIR_DAY = ["pair_id", "date"]
+PAIR_HOUR = [*PAIR_DAY, "hour"]
 
 
-def _pair_table(spark: SparkSession, path: str) -> PartitionedTable:
-    return daily_table(
-        spark, path, f"pair_id long, {TIME} timestamp, {doubles(sync.pair_fields())}"
-    )
+def _pair_table(path: str, source: PartitionedTable, fields: list[str]) -> PartitionedTable:
+    columns = f"pair_id long, {TIME} timestamp, {doubles(fields)}"
+    return timed_table(source.spark, path, columns, hourly="hour" in source.partition_by)
+
+
+def _in_hours(days: DataFrame, hours: set[int]) -> DataFrame:
+    return days.withColumn("hour", F.explode(F.lit(sorted(hours))))
+
+
+def _session_hours(touched: DataFrame) -> tuple[set[int], set[int]]:
+    """The hours of a stale day whose rows may change, and those whose bars these rows need.
+
+    A fill reaches into the next hour, and from a day's last hour into the next day's first.
+    """
+    first, last = DEFAULT_SESSION.open_minute // 60, DEFAULT_SESSION.close_minute // 60
+    session = changed = set(range(first, last + 1))
+    if "hour" in touched.columns:
+        changed = session & {row.hour for row in touched.select("hour").distinct().collect()}
+    stale = session & {first, *changed, *(hour + 1 for hour in changed)}
+    return stale, session & {last, *stale, *(hour - 1 for hour in stale)}
 
 
 class StrictTable:
     """Each pair's minutes in which both legs have a bar."""
 
     def __init__(self, path: str, bars: PartitionedTable, pairs: DataFrame) -> None:
-        self.table = _pair_table(bars.spark, path)
+        self.table = _pair_table(path, bars, sync.pair_fields())
         self.bars = bars
         self.pairs = pairs
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("date")
+        return self.table.read().drop("date", "hour")
 
     def refresh(self, touched: DataFrame) -> None:
-        """Follow a change to the bars of the ``touched`` symbols and dates."""
-        affected = touched.join(pair_legs(self.pairs), "symbol").select(*PAIR_DAY).distinct()
-        stale = materialize(affected, "stale-days")
-        rows = sync.sync_strict(self.bars.read(periods_of=stale), self.pairs)
-        self.table.upsert(rows.join(stale, PAIR_DAY, "left_semi"), stale)
+        """Follow a change to the bars of the ``touched`` symbols, dates and hours."""
+        affected = touched.join(pair_legs(self.pairs), "symbol").select(*PAIR_HOUR).distinct()
+        stale = materialize(affected, "stale-hours")
+        rows = with_date_and_hour(sync.sync_strict(self.bars.read(periods_of=stale), self.pairs))
+        self.table.upsert(rows.join(stale, PAIR_HOUR, "left_semi"), stale)
 
 
 def unsettled_days(touched: DataFrame, bar_days: DataFrame) -> DataFrame:
@@ -79,13 +97,13 @@ class SessionTable:
     """Each pair's filled rows on the one-minute session grid."""
 
     def __init__(self, path: str, bars: PartitionedTable, pairs: DataFrame) -> None:
-        self.table = _pair_table(bars.spark, path)
+        self.table = _pair_table(path, bars, sync.pair_fields())
         self.bars = bars
         self.bar_days = DayIndex(bars, "symbol", "string")
         self.pairs = pairs
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("date")
+        return self.table.read().drop("date", "hour")
 
     def refresh(self, touched: DataFrame) -> DataFrame:
         """Follow a change to the bars of the ``touched`` symbols and dates.
@@ -111,8 +129,11 @@ class SessionTable:
         )
         stale = days.where("stale").select(*PAIR_DAY)
         needed = replace(grid, days=days.where("needed").select(*grid.days.columns))
-        rows = sync.sync_session(self.bars.read(periods_of=needed.days), self.pairs, needed)
-        self.table.upsert(rows.join(stale, PAIR_DAY, "left_semi"), stale)
+        stale_hours, needed_hours = _session_hours(touched)
+        bars = self.bars.read(periods_of=_in_hours(needed.days, needed_hours))
+        rows = with_date_and_hour(sync.sync_session(bars, self.pairs, needed))
+        scope = _in_hours(stale, stale_hours)
+        self.table.upsert_changes(rows.join(scope, PAIR_HOUR, "left_semi"), scope)
         return stale
 
 
@@ -120,14 +141,13 @@ class AlertTable:
     """The session minutes in which a pair's price ratio stands far from its recent level."""
 
     def __init__(self, path: str, session: SessionTable, threshold: float = 3.0) -> None:
-        columns = f"pair_id long, {TIME} timestamp, log_ratio double, zscore double"
-        self.table = daily_table(session.table.spark, path, columns)
+        self.table = _pair_table(path, session.table, ["log_ratio", "zscore"])
         self.session = session.table
         self.session_days = DayIndex(session.table, "pair_id", "long")
         self.threshold = threshold
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("date")
+        return self.table.read().drop("date", "hour")
 
     def refresh(self, changed: DataFrame) -> None:
         """Follow a change to the session rows of the ``changed`` pairs and dates.
@@ -155,4 +175,5 @@ class AlertTable:
         stale = days.where("stale").drop("stale")
         rows = self.session.read(periods_of=days).join(days, PAIR_DAY, "left_semi")
         alerts = rolling_zscore(rows).where(F.abs("zscore") >= self.threshold)
-        self.table.upsert(alerts.join(stale, PAIR_DAY, "left_semi"), stale)
+        alerts = with_date_and_hour(alerts.join(stale, PAIR_DAY, "left_semi"))
+        self.table.upsert_changes(alerts, stale)

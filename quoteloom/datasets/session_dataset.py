@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quoteloom.datasets.bars import bar_table, with_date_and_hour
+from quoteloom.datasets.bars import bar_table
+from quoteloom.datasets.daily import with_date_and_hour
 from quoteloom.datasets.pairs import SessionTable
 from quoteloom.datasets.thresholds import SavedThresholds
 from quoteloom.operators.bars import resample

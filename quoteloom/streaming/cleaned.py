@@ -2,7 +2,8 @@
 
 A late quote can displace an earlier one of its millisecond, which no running aggregate could take
 back. Valid quotes are therefore appended to a log, and the symbol-hours that a batch touches are
-derived afresh from it. A replayed batch only adds copies, which cleaning removes.
+derived afresh from it. A replayed batch only adds copies, which cleaning removes. All tables
+are partitioned by hour, so a batch never rewrites the earlier hours of its day.
 """
 
 from __future__ import annotations
@@ -13,7 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quoteloom.datasets.bars import SYMBOL_HOUR, bar_table, with_date_and_hour
+from quoteloom.datasets.bars import SYMBOL_HOUR, bar_table
+from quoteloom.datasets.daily import timed_table, with_date_and_hour
 from quoteloom.datasets.pairs import AlertTable, SessionTable, StrictTable
 from quoteloom.datasets.thresholds import SavedThresholds
 from quoteloom.functions.time import TIME
@@ -22,13 +24,11 @@ from quoteloom.operators.cleaning import keep_valid_quotes, standardize
 from quoteloom.runtime import materialize
 from quoteloom.sources.partitioned import PartitionedTable
 from quoteloom.streaming.consumer import Consumer
-from quoteloom.streaming.periods import hours_per_period, period_start
 
 
 def _tick_table(spark: SparkSession, path: str, own_column: str) -> PartitionedTable:
     quote = f"symbol string, {TIME} timestamp, bid double, ask double"
-    schema = f"{quote}, {own_column}, date date, hour int, period int"
-    return PartitionedTable(spark, path, schema, ("period",), TIME)
+    return timed_table(spark, path, f"{quote}, {own_column}", hourly=True)
 
 
 class CleaningConsumer(Consumer):
@@ -36,7 +36,6 @@ class CleaningConsumer(Consumer):
 
     def __init__(self, spark: SparkSession, folder: str, history: DataFrame) -> None:
         super().__init__(spark, folder)
-        self.period = period_start(hours_per_period(self.folder, history))
         self.log = _tick_table(spark, f"{folder}/quotes", "seq long")
         self.thresholds = SavedThresholds(spark, f"{folder}/thresholds")
         if not self.thresholds.exist():
@@ -45,13 +44,10 @@ class CleaningConsumer(Consumer):
     def transform(self, feed: DataFrame) -> DataFrame:
         return with_date_and_hour(keep_valid_quotes(standardize(feed)))
 
-    def with_period(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("period", self.period)
-
     def process(self, batch: DataFrame) -> None:
         hours = materialize(batch.groupBy(*SYMBOL_HOUR).count(), "touched-hours")
-        sizes = self.with_period(hours).groupBy("period").agg(F.sum("count").alias("tick_rows"))
-        self.log.append(self.with_period(batch), sizes)
+        sizes = hours.groupBy("date", "hour").agg(F.sum("count").alias("tick_rows"))
+        self.log.append(batch, sizes)
         touched = hours.drop("count")
         quotes = self.log.read(periods_of=sizes).join(touched, SYMBOL_HOUR, "left_semi")
         self.publish(self.thresholds.clean(quotes), touched)
@@ -72,11 +68,10 @@ class CleanTickConsumer(CleaningConsumer):
         self.ticks = _tick_table(spark, f"{folder}/clean_ticks", "spread double")
 
     def publish(self, clean_ticks: DataFrame, touched: DataFrame) -> None:
-        rows = self.with_period(with_date_and_hour(clean_ticks))
-        self.ticks.upsert(rows, self.with_period(touched))
+        self.ticks.upsert(with_date_and_hour(clean_ticks), touched)
 
     def read(self) -> DataFrame:
-        return self.ticks.read().drop("date", "hour", "period")
+        return self.ticks.read().drop("date", "hour")
 
 
 class BarConsumer(CleaningConsumer):
@@ -84,7 +79,7 @@ class BarConsumer(CleaningConsumer):
 
     def __init__(self, spark: SparkSession, folder: str, history: DataFrame) -> None:
         super().__init__(spark, folder, history)
-        self.bars = bar_table(spark, f"{folder}/bars")
+        self.bars = bar_table(spark, f"{folder}/bars", hourly=True)
 
     def publish(self, clean_ticks: DataFrame, touched: DataFrame) -> None:
         self.bars.upsert(with_date_and_hour(resample(clean_ticks)), touched)

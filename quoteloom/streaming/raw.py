@@ -28,7 +28,7 @@ class StoreConsumer(Consumer):
         self.store.add_new_ticks(batch)
 
     def logs(self) -> Sequence[PartitionedTable]:
-        return [self.store.files]
+        return [self.store.files, self.store.manifest]
 
     def read(self) -> DataFrame:
         return self.store.read()

@@ -8,14 +8,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from quoteloom.functions.time import HOUR_MS
 from quoteloom.operators.activity import quoted_days
 from quoteloom.operators.cleaning import standardize
 from quoteloom.plans.inputs import archived_ticks, watch_list
-from quoteloom.streaming import cleaned, periods, raw
+from quoteloom.streaming import cleaned, raw
 from quoteloom.streaming.consumer import Consumer, read_feed_stream
 from tests.comparison import assert_same_rows, file_states, rows_of, stated
-from tests.markets import DAY, awkward_ticks, frame, pair, table, tick, ticks_frame
+from tests.markets import DAY, MINUTE, awkward_ticks, frame, millis, pair, table, tick, ticks_frame
 
 
 def deliver(consumer: Consumer, inbox: Path, rows: list[dict]):
@@ -87,13 +86,11 @@ def test_clean_ticks(spark, market, history, tmp_path):
     assert_same_rows(consumer.read(), stated("stream_clean_ticks", market))
 
 
-def test_on_a_busy_feed_a_batch_rewrites_only_its_own_hours(spark, tmp_path, monkeypatch):
+def test_a_batch_rewrites_only_its_own_hours_of_clean_ticks(spark, tmp_path):
     first = [tick("A", f"2024-01-03 {hour:02}:00", hour) for hour in (9, 17)]
     history, inbox = ticks_frame(spark, first), tmp_path / "inbox"
-    with monkeypatch.context() as patch:
-        patch.setattr(periods, "TICKS_PER_PERIOD", 0)
-        deliver(cleaned.CleanTickConsumer(spark, tmp_path, history), inbox, first)
-    morning = tmp_path / f"clean_ticks/period={first[0]['time_msc'] // HOUR_MS}"
+    deliver(cleaned.CleanTickConsumer(spark, tmp_path, history), inbox, first)
+    morning = tmp_path / "clean_ticks/date=2024-01-03/hour=9"
     published = file_states(morning)
 
     restarted = cleaned.CleanTickConsumer(spark, tmp_path, history)
@@ -105,6 +102,26 @@ def test_on_a_busy_feed_a_batch_rewrites_only_its_own_hours(spark, tmp_path, mon
     assert published and file_states(morning) == published
 
 
+@pytest.mark.parametrize(
+    "kind, tables",
+    [(cleaned.StrictConsumer, ["bars", "strict"]), (cleaned.AlertConsumer, ["session", "alerts"])],
+)
+def test_a_late_tick_leaves_the_files_of_other_hours_untouched(spark, tmp_path, kind, tables):
+    start, rng = millis("2024-01-03 17:00"), random.Random(1)
+    prices = {"A": [100 + rng.random() + 9 * (n in (70, 320)) for n in range(350)], "B": [50] * 350}
+    day = [tick(s, start + n * MINUTE, n, bid) for s in prices for n, bid in enumerate(prices[s])]
+    pairs = frame(spark, "symbol_pairs", [pair(1, "A", "B")])
+    consumer = kind(spark, tmp_path, ticks_frame(spark, day), pairs)
+    deliver(consumer, tmp_path / "inbox", day)
+    before = {name: file_states(tmp_path / name) for name in tables}
+
+    deliver(consumer, tmp_path / "inbox", [tick("A", "2024-01-03 20:10:30", 999, 120)])
+    for name in tables:
+        changed = {path for path, _ in before[name].items() ^ file_states(tmp_path / name).items()}
+        hours = {path.split("/")[1] for path in changed if path.startswith("date=")}
+        assert hours == {"hour=20"} and len(before[name]) > 1, name
+
+
 def test_bars_and_strict_table(spark, market, history, tmp_path):
     pairs = watch_list(spark, market)
     consumer = replay(
