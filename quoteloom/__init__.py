@@ -3,13 +3,21 @@
 The names here cover the way from ticks to a published table. The subpackages hold the rest.
 """
 
-from quoteloom.datasets.preparation import Broker, Settings, prepare, prepare_watch_list, publish
+from quoteloom.datasets.preparation import (
+    Broker,
+    Settings,
+    prepare,
+    prepare_folder,
+    prepare_watch_list,
+    publish,
+)
 from quoteloom.operators.bars import resample
 from quoteloom.operators.calendars import Session
 from quoteloom.operators.cleaning import SpikeRule, clean, standardize
 from quoteloom.operators.filling import Fill
 from quoteloom.operators.wide import baseline, fidelity, session_table, strict_table
 from quoteloom.sources.daily_files import read_daily_files, write_daily_files
+from quoteloom.sources.feed_files import read_feed
 from quoteloom.sources.sinks import write_csv, write_parquet
 from quoteloom.sources.tables import read_table
 from quoteloom.sources.tick_store import TickStore
@@ -29,9 +37,11 @@ __all__ = [
     "fidelity",
     "get_session",
     "prepare",
+    "prepare_folder",
     "prepare_watch_list",
     "publish",
     "read_daily_files",
+    "read_feed",
     "read_table",
     "resample",
     "session_table",

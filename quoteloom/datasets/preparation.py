@@ -9,12 +9,14 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quoteloom.functions.time import TIME, Day
+from quoteloom.functions.names import leg_name
+from quoteloom.functions.time import TIME, Day, millis_within
 from quoteloom.operators import cleaning, quality, wide
 from quoteloom.operators.bars import resample
 from quoteloom.operators.calendars import DEFAULT_SESSION, Session, session_grid
 from quoteloom.operators.cleaning import DEFAULT_SPIKE_RULE, SpikeRule
 from quoteloom.operators.filling import DEFAULT_FILL, Fill
+from quoteloom.operators.lookup import join_lookup, of_symbols
 from quoteloom.operators.pairs import (
     basket_legs,
     checked_tickers,
@@ -24,9 +26,10 @@ from quoteloom.operators.pairs import (
 )
 from quoteloom.operators.sync import PAIR_TABLE_COLUMNS, PairBars, sync_session
 from quoteloom.runtime import concurrently, materialize
+from quoteloom.sources.daily_files import archived_days, read_daily_files, write_daily_files
 from quoteloom.sources.pair_csv import write_pair_csv
 from quoteloom.sources.sinks import write_csv, write_parquet
-from quoteloom.sources.tick_store import TickStore
+from quoteloom.sources.tick_store import DAY, TickStore, as_stored, served_days
 
 PREVIEW_ROWS = 5
 LOST_SAMPLE_ROWS = 10
@@ -54,9 +57,22 @@ class Broker:
 
     def download(self, store: TickStore, symbols: DataFrame, start: Day, end: Day) -> DataFrame:
         """Add the days that the store lacks, for those of ``symbols`` that are listed."""
-        if self.instruments is not None:
-            symbols = symbols.join(self.instruments, "symbol", "left_semi")
-        return store.ingest(self.feed, symbols, start, end)
+        return store.ingest(self.feed, self._listed(symbols), start, end)
+
+    def download_files(self, folder: str, symbols: DataFrame, start: Day, end: Day) -> int:
+        """Likewise add the daily files that ``folder`` lacks, and return their number."""
+        feed = self.feed.where(millis_within(start, end))
+        served = served_days(feed).join(self._listed(symbols), "symbol", "left_semi")
+        present = archived_days(feed.sparkSession, folder)
+        missing = served.select(*DAY).join(present, DAY, "left_anti")
+        missing = materialize(missing, "missing-days")
+        rows = join_lookup(as_stored(feed), missing, DAY, how="left_semi", salt_by="seq")
+        return write_daily_files(rows, folder, keep_seq=False)
+
+    def _listed(self, symbols: DataFrame) -> DataFrame:
+        if self.instruments is None:
+            return symbols
+        return symbols.join(self.instruments, "symbol", "left_semi")
 
 
 @dataclass(frozen=True)
@@ -68,20 +84,32 @@ class Preparation:
     reports: dict[str, DataFrame]
 
 
+@dataclass(frozen=True)
+class Publication:
+    """A watch list's ``session`` tables, ``reports`` and ``manifest``, as read back from files."""
+
+    session: DataFrame
+    reports: dict[str, DataFrame]
+    manifest: DataFrame
+
+
 def _bars(ticks: DataFrame, settings: Settings) -> DataFrame:
     bars = resample(cleaning.clean(ticks, settings.spikes), settings.session.frequency)
     return materialize(bars.drop("tick_count"), "bars")
 
 
-def _reports(
-    strict: DataFrame, session: DataFrame, bars: DataFrame, symbols: Sequence[str]
-) -> dict[str, DataFrame]:
+def _without_flags(flagged: DataFrame, symbols: Sequence[str]) -> DataFrame:
+    return flagged.drop(*(leg_name(symbol, "real") for symbol in symbols))
+
+
+def _reports(strict: DataFrame, flagged: DataFrame, symbols: Sequence[str]) -> dict[str, DataFrame]:
     def fidelity(name: str, table: DataFrame) -> DataFrame:
-        return wide.fidelity(table, bars, symbols).select(F.lit(name).alias("sync"), "*")
+        return wide.flagged_fidelity(table, symbols).select(F.lit(name).alias("sync"), "*")
 
+    session = _without_flags(flagged, symbols)
     lost = quality.timestamps_only_in(strict, session, keys=[])
     return {
-        "fidelity": fidelity("strict", strict).union(fidelity("session", session)),
+        "fidelity": fidelity("strict", strict).union(fidelity("session", flagged)),
         "head": session.orderBy(TIME).limit(PREVIEW_ROWS),
         "tail": session.orderBy(F.desc(TIME)).limit(PREVIEW_ROWS).orderBy(TIME),
         "coverage": quality.coverage(session, keys=[]),
@@ -105,18 +133,23 @@ def publish(
     spark = ticks.sparkSession
     symbols = checked_tickers(symbols, at_least=2)
     bars = _bars(ticks.where(F.col("symbol").isin(symbols)), settings)
-    on_grid = wide.session_table(bars, symbols, settings.session, settings.fill, settings.holidays)
-    strict, master = concurrently(
+    fields = wide.FLAGGED_FIELDS
+    on_grid = wide.session_table(
+        bars, symbols, settings.session, settings.fill, settings.holidays, fields=fields
+    )
+    flagged = concurrently(
         spark,
-        partial(materialize, wide.strict_table(bars, symbols), "strict"),
-        partial(write_parquet, on_grid.orderBy(TIME), f"{output_name}.parquet"),
+        partial(materialize, wide.strict_table(bars, symbols, fields=fields), "strict"),
+        partial(materialize, on_grid, "session"),
     )
 
-    reports = _reports(strict, master, bars, symbols)
-    _, _, *written = concurrently(
+    reports = _reports(*flagged, symbols)
+    strict, session = (_without_flags(table, symbols) for table in flagged)
+    master, _, _, *written = concurrently(
         spark,
+        partial(write_parquet, session.orderBy(TIME), f"{output_name}.parquet"),
         partial(write_csv, strict, f"{output_name}_strict.csv"),
-        partial(write_csv, master, f"{output_name}.csv"),
+        partial(write_csv, session, f"{output_name}.csv"),
         *(
             partial(write_parquet, report, f"{output_name}_reports/{name}")
             for name, report in reports.items()
@@ -150,32 +183,68 @@ def prepare_watch_list(
     store_dir: str,
     output_dir: str,
     settings: Settings = DEFAULT_SETTINGS,
-) -> DataFrame:
-    """Prepare all entries of a watch list together, and return the manifest of what was written.
-
-    A symbol is cleaned once, however many pairs have it. The run replaces ``csv``, ``session`` and,
-    last of all, ``manifest`` under ``output_dir``, so a restart leaves nothing half-written.
-    """
-    spark = watch_list.sparkSession
-    pairs = well_formed(watch_list)
-    legs = pair_legs(pairs)
-    store = TickStore(spark, store_dir)
+) -> Publication:
+    """Add the legs' missing days to the store, and ``publish_watch_list`` from its ticks."""
+    legs = pair_legs(well_formed(watch_list))
+    store = TickStore(watch_list.sparkSession, store_dir)
     broker.download(store, legs, start, end)
+    ticks = of_symbols(cleaning.standardize(store.read(start=start, end=end)), legs)
+    return publish_watch_list(ticks, watch_list, output_dir, settings)
+
 
-    stored = store.read(start=start, end=end).join(legs, "symbol", "left_semi")
-    bars = _bars(cleaning.standardize(stored), settings)
-    watched = PairBars(pairs, legs, bars, settings.session.frequency)
+def prepare_folder(
+    folder: str,
+    watch_list: DataFrame,
+    start: Day,
+    end: Day,
+    output_dir: str,
+    broker: Broker | None = None,
+    settings: Settings = DEFAULT_SETTINGS,
+) -> Publication:
+    """``publish_watch_list`` from a folder of daily files, which ``broker`` first completes.
+
+    Existing files are never changed. A leg without files leaves its pairs without rows.
+    """
+    spark, legs = watch_list.sparkSession, pair_legs(well_formed(watch_list))
+    if broker is not None:
+        broker.download_files(folder, legs, start, end)
+    # These are names of folders that have just been listed.
+    present = archived_days(spark, folder).select("symbol").intersect(legs.select("symbol"))
+    ticks = read_daily_files(spark, folder, [row.symbol for row in present.collect()], start, end)
+    return publish_watch_list(ticks, watch_list, output_dir, settings)
+
+
+def publish_watch_list(
+    ticks: DataFrame, watch_list: DataFrame, output_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> Publication:
+    """Prepare all entries of a watch list together, from the standard ticks of their legs.
+
+    A symbol is cleaned once, however many pairs have it. The run replaces ``csv``, ``session``,
+    ``reports`` and, last of all, ``manifest`` under ``output_dir``, so a restart leaves nothing
+    half-written.
+    """
+    spark, pairs, bars = watch_list.sparkSession, well_formed(watch_list), _bars(ticks, settings)
+    watched = PairBars(pairs, pair_legs(pairs), bars, settings.session.frequency)
     grid = session_grid(watched.spans(), ["pair_id"], settings.session, settings.holidays)
-    by_year = sync_session(bars, pairs, grid, settings.fill).select(
-        *PAIR_TABLE_COLUMNS, F.year("date").alias("year")
-    )
     quoted, strict, session = concurrently(
         spark,
         partial(materialize, watched.quoted_pairs(), "pairs"),
-        partial(materialize, watched.strict().select(*PAIR_TABLE_COLUMNS), "strict"),
+        partial(materialize, watched.strict(), "strict"),
+        lambda: materialize(sync_session(bars, pairs, grid, settings.fill), "session"),
+    )
+    tables = {"strict": strict, "session": session}
+    reports = {f"{name}_quality": quality.pair_quality(tables[name], quoted) for name in tables}
+    reports["reconciliation"] = quality.reconcile_pairs(strict, session, quoted)
+    by_year = session.select(*PAIR_TABLE_COLUMNS, F.year("date").alias("year"))
+    published, _, *written_reports = concurrently(
+        spark,
         partial(write_parquet, by_year, f"{output_dir}/session", ["pair_id", "year"], [TIME]),
+        partial(write_pair_csv, tables, quoted, f"{output_dir}/csv"),
+        *(
+            partial(write_parquet, report, f"{output_dir}/reports/{name}")
+            for name, report in reports.items()
+        ),
     )
-    write_pair_csv({"strict": strict, "session": session}, quoted, f"{output_dir}/csv")
 
     written = (
         quoted.select("pair_id")
@@ -192,4 +261,8 @@ def prepare_watch_list(
     manifest = watch_list.join(written, "pair_id", "left").select(
         "pair_id", status.alias("status"), *written.columns[1:]
     )
-    return write_parquet(manifest, f"{output_dir}/manifest")
+    return Publication(
+        published.select(*PAIR_TABLE_COLUMNS),
+        dict(zip(reports, written_reports, strict=True)),
+        write_parquet(manifest, f"{output_dir}/manifest"),
+    )

@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteloom import filesystem
-from quoteloom.datasets.bars import bar_table, merge_bars, with_date_and_hour
-from quoteloom.datasets.preparation import Broker, Settings, prepare, prepare_watch_list
+from quoteloom.datasets.bars import bar_table, merge_bars
+from quoteloom.datasets.daily import with_date_and_hour
+from quoteloom.datasets.preparation import (
+    Broker,
+    Settings,
+    prepare,
+    prepare_folder,
+    prepare_watch_list,
+)
 from quoteloom.datasets.session_dataset import SessionDataset
 from quoteloom.functions.time import TIME, Day, Frequency, midnight_ms
 from quoteloom.operators import cleaning, wide
@@ -27,24 +33,17 @@ from quoteloom.plans.inputs import (
     output_folder,
     watch_list,
     watched_bars,
+    whole_feed,
 )
+from quoteloom.plans.reporting import log_report
 from quoteloom.runtime import short_lived_scratch
 from quoteloom.sources.pair_csv import summarize_pair_csv, write_pair_csv
-from quoteloom.sources.tables import read_table
+from quoteloom.sources.tables import read_table, table_path
 from quoteloom.sources.tick_store import TickStore
 
-log = logging.getLogger(__name__)
-
 
 def _broker(spark: SparkSession, data_dir: str) -> Broker:
-    return Broker(read_table(spark, data_dir, "ticks"), read_table(spark, data_dir, "instruments"))
-
-
-def _log_reports(reports: dict[str, DataFrame]) -> None:
-    """Each report has at most ten rows, or two per ticker."""
-    if log.isEnabledFor(logging.INFO):
-        for name, report in reports.items():
-            log.info("%s\n%s\n", name, report.toArrow().to_pandas().to_string(index=False))
+    return Broker(whole_feed(spark, data_dir), read_table(spark, data_dir, "instruments"))
 
 
 def prepare_dataset(
@@ -71,7 +70,8 @@ def prepare_dataset(
     broker, store_dir = _broker(spark, data_dir), f"{folder}/store"
     TickStore(spark, store_dir).adopt(earlier, ADOPTED)
     prepared = prepare(broker, symbols, start, end, store_dir, f"{folder}/{name}", settings)
-    _log_reports(prepared.reports)
+    for title, report in prepared.reports.items():
+        log_report(title, report)
     return wide.with_plain_names(prepared.session)
 
 
@@ -91,7 +91,38 @@ def prepare_all_pairs(
     broker, store_dir = _broker(spark, data_dir), f"{folder}/store"
     TickStore(spark, store_dir).adopt(archived_ticks(spark, data_dir), ADOPTED)
     entries = read_table(spark, data_dir, "symbol_pairs")
-    return prepare_watch_list(broker, entries, start, end, store_dir, f"{folder}/pairs", settings)
+    output = f"{folder}/pairs"
+    return prepare_watch_list(broker, entries, start, end, store_dir, output, settings).manifest
+
+
+def prepare_from_folder(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    folder: str | None = None,
+    start: Day = HISTORY_START,
+    end: Day = HISTORY_END,
+    name: str = "pairs",
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Prepare the watch list from a folder of daily files, adding the feed's missing days to it.
+
+    The folder is ``<data_dir>/daily_files`` unless another is named. Without a table of ticks, the
+    files that are there must do. Returns the published session tables.
+    """
+    has_feed = filesystem.exists(spark, table_path(data_dir, "ticks"))
+    published = prepare_folder(
+        folder or f"{data_dir}/daily_files",
+        read_table(spark, data_dir, "symbol_pairs"),
+        start,
+        end,
+        f"{output_folder(spark, output_dir)}/{name}",
+        _broker(spark, data_dir) if has_feed else None,
+    )
+    log_report("unusable entries", published.manifest.where("status <> 'written'"))
+    for title, report in published.reports.items():
+        log_report(title, report)
+    return published.session
 
 
 def export_csv(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:

@@ -1,7 +1,8 @@
 """Archives of daily files, ``<root>/<symbol>/<symbol>_<YYYY-MM-DD>.parquet``.
 
 Single-machine downloaders keep ticks this way. A snapshot of such an archive is a table with one
-row per row of a file, whose ``symbol`` is the folder and whose ``file_name`` is the file.
+row per row of a file, whose ``symbol`` is the folder and whose ``file_name`` is the file. A day too
+large for one task is a folder of that name with numbered parts, which Parquet readers take as one.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.fs
 import pyarrow.parquet as pq
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +25,8 @@ from quoteloom import filesystem
 from quoteloom.functions.names import daily_file_date, daily_file_name
 from quoteloom.functions.time import Day, date_of_millis, date_within, naive_as_utc
 from quoteloom.operators.cleaning import standardize
-from quoteloom.runtime import ship_with_tasks, spread_out
+from quoteloom.operators.load import rows_per_task
+from quoteloom.runtime import materialize, ship_with_tasks, spread_out, task_count
 from quoteloom.sources.sinks import write_parquet
 from quoteloom.sources.tables import QUOTE_COLUMNS
 
@@ -31,7 +34,9 @@ ship_with_tasks(__name__)
 
 # ``time`` is left out: nothing needs it, and pandas writes it in nanoseconds, which Spark rejects.
 _READ_SCHEMA = "time_msc long, bid double, ask double, seq long"
-_ROW_INDEX_BITS = 40
+# A derived ``seq`` holds, from its high bits to its low ones, the date, the part and the row.
+_DATE_SHIFT, _PART_SHIFT = 47, 29
+_FILE = ["symbol", "file_name"]
 
 
 def _safe_name(name: str) -> str:
@@ -53,6 +58,30 @@ def _symbol_of(folder: Column) -> Column:
     return F.when(folder.contains("%"), decoded).otherwise(folder)
 
 
+def _symbol_folders(spark: SparkSession, root: str) -> list[str]:
+    return filesystem.glob(spark, f"{filesystem.escape_glob(str(root))}/*")
+
+
+def _place(spark: SparkSession, root: str) -> tuple[Column, Column, Column]:
+    """The symbol, date and part number of the file being read. A stray file has no date."""
+    storage, path = filesystem.locate(spark, str(root))
+    depth = storage.makeQualified(path).toString().rstrip("/").count("/") + 1
+    folder, name, part = (
+        F.split_part("_metadata.file_path", F.lit("/"), F.lit(depth + n)) for n in (1, 2, 3)
+    )
+    numbered = F.regexp_extract(part, r"\Apart-(\d+)\.parquet\z", 1).try_cast("long")
+    number = F.when(part == "", 0).otherwise(numbered)
+    return _symbol_of(folder), F.when(number >= 0, daily_file_date(folder, name)), number
+
+
+def archived_days(spark: SparkSession, root: str) -> DataFrame:
+    """The ``symbol`` and ``date`` of each daily file, from the listing alone."""
+    symbol, date, _ = _place(spark, root)
+    folders = [*map(filesystem.escape_glob, _symbol_folders(spark, root))]
+    files = spark.read.load(folders, "binaryFile", recursiveFileLookup=True)
+    return files.select(symbol.alias("symbol"), date.alias("date")).dropna().distinct()
+
+
 def read_daily_files(
     spark: SparkSession,
     root: str,
@@ -66,36 +95,38 @@ def read_daily_files(
     one from its date and its row order. A symbol without a folder is an error.
     """
     if symbols is None:
-        folders = filesystem.glob(spark, f"{filesystem.escape_glob(str(root))}/*")
+        folders = _symbol_folders(spark, root)
     else:
         folders = [f"{root}/{_safe_name(symbol)}" for symbol in dict.fromkeys(symbols)]
         if absent := [path for path in folders if not filesystem.exists(spark, path)]:
             raise FileNotFoundError(f"No such folder of daily files: {', '.join(absent)}")
 
-    folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
-    file_date = daily_file_date(folder, F.substring_index("_metadata.file_path", "/", -1))
-    first_of_file = F.shiftleft(F.unix_date(file_date).cast("long"), _ROW_INDEX_BITS)
-    seq = F.coalesce("seq", first_of_file + F.col("_metadata.row_index"))
+    symbol, date, part = _place(spark, root)
+    day = F.unix_date(date).cast("long")
+    first = F.shiftleft(day, _DATE_SHIFT) + F.shiftleft(part, _PART_SHIFT)
+    seq = F.coalesce("seq", first + F.col("_metadata.row_index"))
     rows = (
         spark.read.schema(_READ_SCHEMA)
-        .parquet(*map(filesystem.escape_glob, folders))
-        .where(date_within(file_date, start, end))
-        .withColumns({"symbol": _symbol_of(folder), "seq": seq})
+        .parquet(*map(filesystem.escape_glob, folders), recursiveFileLookup=True)
+        .where(date_within(date, start, end))
+        .withColumns({"symbol": symbol, "seq": seq})
     )
     return standardize(rows)
 
 
 def _by_file(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[str, str], pa.RecordBatch]]:
     """Cut sorted batches wherever the symbol or the file name changes."""
-    names = ["symbol", "file_name"]
     for batch in batches:
-        changes = (pc.run_end_encode(batch[name]).run_ends.to_pylist() for name in names)
+        changes = (pc.run_end_encode(batch[name]).run_ends.to_pylist() for name in _FILE)
         for start, end in itertools.pairwise(sorted({0, *itertools.chain(*changes)})):
             piece = batch.slice(start, end - start)
-            yield tuple(piece[name][0].as_py() for name in names), piece.drop_columns(names)
+            yield tuple(piece[name][0].as_py() for name in _FILE), piece.drop_columns(_FILE)
 
 
-def _write_files(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _write_files(
+    root_uri: str, omitted: list[str], stage: str | None, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Write whole files or, given a ``stage``, this task's part of each into a hidden folder."""
     storage, root = pyarrow.fs.FileSystem.from_uri(re.sub(r"\As3a:", "s3:", root_uri))
     files = 0
     for (symbol, file_name), keyed_pieces in itertools.groupby(_by_file(batches), lambda p: p[0]):
@@ -103,10 +134,13 @@ def _write_files(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[p
         path = f"{folder}/{_safe_name(file_name)}"
         if storage.get_file_info(path).type != pyarrow.fs.FileType.NotFound:
             continue
+        if stage:
+            folder = f"{folder}/{stage}{_safe_name(file_name)}"
+            path = f"{folder}/part-{TaskContext.get().partitionId():06}.parquet"
         storage.create_dir(folder)
         # A retried task must never expose half a file, so each attempt has a hidden name.
         attempt = f"{folder}/.{uuid.uuid4().hex}"
-        pieces = (piece for _, piece in keyed_pieces)
+        pieces = (piece.drop_columns(omitted) for _, piece in keyed_pieces)
         first = next(pieces)
         with pq.ParquetWriter(attempt, first.schema, filesystem=storage) as writer:
             for piece in itertools.chain([first], pieces):
@@ -116,20 +150,45 @@ def _write_files(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[p
     yield pa.record_batch({"files": [files]})
 
 
-def write_daily_files(rows: DataFrame, root: str) -> int:
+def write_daily_files(rows: DataFrame, root: str, keep_seq: bool = True) -> int:
     """Write a snapshot or rows of the tick store as an archive; return the number of new files.
 
-    Files that the archive has already are left alone. Spark's writer cannot choose file names, so
-    the tasks stream their rows out through Arrow, a batch at a time.
+    Rows are in the order of ``seq``, which is left out unless ``keep_seq``. Files that the archive
+    has already are left alone. Spark's writer cannot choose file names, so the tasks stream their
+    rows out through Arrow, a batch at a time.
     """
+    spark = rows.sparkSession
     if "file_name" not in rows.columns:
         name = daily_file_name(F.col("symbol"), F.col("date"))
         rows = rows.withColumn("file_name", name).drop("date")
-    write = partial(_write_files, filesystem.qualified(rows.sparkSession, str(root)))
-    ordered = spread_out(rows, "symbol", "file_name").sortWithinPartitions(
-        "file_name", "symbol", "seq"
-    )
-    return ordered.mapInArrow(write, "files long").agg(F.sum("files")).first()[0] or 0
+    uri, omitted = filesystem.qualified(spark, str(root)), [] if keep_seq else ["seq"]
+
+    def write(dealt: DataFrame, stage: str | None = None) -> int:
+        ordered = dealt.sortWithinPartitions("file_name", "symbol", "seq")
+        written = ordered.mapInArrow(partial(_write_files, uri, omitted, stage), "files long")
+        return written.agg(F.sum("files")).first()[0] or 0
+
+    sizes = materialize(rows.groupBy(*_FILE).count(), "file-sizes")
+    total, largest = sizes.agg(F.sum("count"), F.max("count")).fillna(0).first()
+    if largest <= (limit := rows_per_task(spark, total)):
+        return write(spread_out(rows, *_FILE))
+
+    # Each holds more than a task's share, so there are fewer of them than tasks.
+    crowded = sizes.where(F.col("count") > limit).select(*_FILE)
+    files = write(spread_out(rows.join(F.broadcast(crowded), _FILE, "left_anti"), *_FILE))
+    large = materialize(rows.join(F.broadcast(crowded), _FILE, "left_semi"), "crowded-files")
+    # Their place in that table tells copies of one tick apart, so a range can end among them.
+    large = large.withColumn("_copy", F.col("_metadata.row_index"))
+    stage = f".{uuid.uuid4().hex}-"
+    write(large.repartitionByRange(task_count(spark), *_FILE, "seq", "_copy").drop("_copy"), stage)
+    for symbol, file_name in crowded.collect():
+        folder, name = f"{root}/{_safe_name(symbol)}", _safe_name(file_name)
+        storage, parts = filesystem.locate(spark, f"{folder}/{stage}{name}")
+        if storage.exists(parts):
+            if not storage.rename(parts, filesystem.locate(spark, f"{folder}/{name}")[1]):
+                raise OSError(f"The parts of {folder}/{name} could not be moved into place")
+            files += 1
+    return files
 
 
 def _with_file_date(snapshot: DataFrame) -> DataFrame:

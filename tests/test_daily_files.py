@@ -1,8 +1,11 @@
+import shutil
+
 import pandas as pd
 import pytest
 
+from quoteloom.operators import load
 from quoteloom.operators.cleaning import standardize, unique_ticks
-from quoteloom.sources.daily_files import read_daily_files, write_daily_files
+from quoteloom.sources.daily_files import archived_days, read_daily_files, write_daily_files
 from quoteloom.sources.tick_store import as_stored
 from tests.comparison import assert_same_rows, file_states, rows_of
 from tests.markets import frame, millis, tick
@@ -60,3 +63,22 @@ def test_store_rows_survive_a_trip_through_daily_files(spark, tmp_path):
     assert (root / "#A.B" / "#A.B_2024-01-03.parquet").is_file()
     assert list(tmp_path.iterdir()) == [root]
     assert_same_rows(read_daily_files(spark, root, ["#A.B", "../up"]), standardize(feed))
+
+
+def test_a_backup_inside_the_archive_is_not_read(spark, archive):
+    shutil.copytree(archive / "0700", archive / "backup" / "0700")
+    assert read_daily_files(spark, archive).count() == 12
+    assert archived_days(spark, archive).count() == 4
+
+
+def test_a_crowded_day_is_written_in_ordered_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(load, "HARMLESS_ROWS", 10)
+    rows = [tick("HOT", "2024-01-02", seq, seq + 1) for seq in [*range(50), *[7] * 300]]
+    feed = as_stored(frame(spark, "ticks", [*rows, tick("CALM", "2024-01-02", 0)]))
+    assert [write_daily_files(feed, tmp_path, keep_seq=False) for _ in range(2)] == [2, 0]
+    parts = sorted((tmp_path / "HOT" / "HOT_2024-01-02.parquet").glob("part-*"))
+    assert max(len(pd.read_parquet(part)) for part in parts) < 100
+    read = rows_of(read_daily_files(spark, tmp_path, ["HOT"]), "seq", "bid")
+    assert [bid for _, bid in read] == sorted(row["bid"] for row in rows)
+    days = rows_of(archived_days(spark, tmp_path))
+    assert days == [("CALM", "2024-01-02"), ("HOT", "2024-01-02")]

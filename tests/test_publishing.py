@@ -1,4 +1,5 @@
 import csv
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,6 +10,7 @@ from quoteloom.operators.bars import BAR_FIELDS
 from quoteloom.operators.calendars import Session
 from quoteloom.operators.filling import NO_FILL
 from quoteloom.plans.publishing import jobs
+from quoteloom.sources.daily_files import write_daily_files
 from quoteloom.sources.sinks import write_parquet
 from quoteloom.sources.tables import read_table
 from tests.comparison import assert_same_rows, file_states, rows_of, stated
@@ -109,7 +111,7 @@ def test_the_watch_list_can_be_prepared_with_other_settings(spark, market, tmp_p
         f"{tmp_path}/store",
         f"{tmp_path}/pairs",
         preparation.Settings(session=Session("30s", open_minute=16 * 60), fill=NO_FILL),
-    )
+    ).manifest
     assert rows_of(manifest, "pair_id", "session_rows", "first_slot") == [
         (1, 4, "2023-11-20 16:30:00"),
         (2, 0, None),
@@ -117,6 +119,33 @@ def test_the_watch_list_can_be_prepared_with_other_settings(spark, market, tmp_p
     ]
 
 
+def test_a_folder_of_daily_files_is_completed_in_place_and_prepared(spark, market, tmp_path):
+    folder = tmp_path / "daily_files"
+    write_daily_files(read_table(spark, market, "stored_ticks"), folder, keep_seq=False)
+    shutil.copy(f"{market}/symbol_pairs.parquet", tmp_path)
+    own_files = file_states(folder)
+    without_feed = jobs.prepare_from_folder(spark, str(tmp_path))
+    assert rows_of(without_feed, "pair_id", "datetime_utc", "a_bid") == [
+        (1, f"2023-11-20 16:{minute}:00", 400 + 1 / 3) for minute in range(31, 37)
+    ]
+
+    first = jobs.prepare_from_folder(spark, market, folder=folder, output_dir=tmp_path).toArrow()
+    completed = file_states(folder)
+    assert own_files.items() < completed.items() and len(completed) == 7
+    assert_same_rows(first, stated("sync_session", market))
+    second = jobs.prepare_from_folder(spark, market, folder=folder, output_dir=tmp_path)
+    assert_same_rows(second, first)
+    assert file_states(folder) == completed
+
+    def published(name: str, *columns: str) -> list[tuple]:
+        return rows_of(spark.read.parquet(f"{tmp_path}/pairs/{name}"), *columns)
+
+    assert published("manifest", "pair_id", "status")[2] == (3, "invalid")
+    assert published("reports/reconciliation") == [(1, 4, 18, -14, 1, 15, 0), (2, 0, 0, 0, 0, 0, 0)]
+    assert published("reports/session_quality", "pair_id", "total_rows", "a_real")[0] == (1, 18, 3)
+    assert len(csv_lines(tmp_path / "pairs/csv/pair_id=1/sync=strict")) == 5
+
+
 def test_an_export_replaces_the_previous_one(spark, market, tmp_path):
     jobs.export_csv(spark, market, output_dir=tmp_path)
     fewer = write_tables(tmp_path / "in", ticks=TICKS, symbol_pairs=[pair(1, "IDX500", "ETF.US")])
