@@ -2,41 +2,84 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from functools import partial
+
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from quoteloom.models.moments import COLLINEAR, Moments
-from quoteloom.models.tiles import pairwise, presence
+from quoteloom.models.tiles import Comoments, pairwise, presence, products
 from quoteloom.operators.signals import MIN_SHARED_RETURNS
 from quoteloom.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_SUMS = ("sum_x", "sum_y", "sum_x_x", "sum_x_y", "sum_y_y")
-
-
-def _shared_sums(left: np.ndarray, right: np.ndarray) -> list[np.ndarray]:
-    x, y = np.nan_to_num(left), np.nan_to_num(right).T
-    has_x, has_y = presence(left), presence(right).T
-    return [x @ has_y, has_x @ y, (x * x) @ has_y, x @ y, has_x @ (y * y)]
-
-
-def return_correlations(returns: DataFrame, min_shared: int = MIN_SHARED_RETURNS) -> DataFrame:
-    """One row for each two symbols with enough shared returns; null if either is constant there."""
-    sums = Moments("x", "y")
-    x_varies, y_varies = (sums.centred(v, v) > COLLINEAR * sums.raw(v, v) for v in "xy")
-    ratio = sums.centred("x", "y") / F.sqrt(sums.centred("x", "x") * sums.centred("y", "y"))
-    correlation = F.when(x_varies & y_varies, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), ratio)))
-    return (
-        pairwise(returns, _shared_sums, _SUMS)
-        .groupBy("left", "right")
-        .agg(F.sum("shared").alias("observations"), *(F.sum(name).alias(name) for name in _SUMS))
-        .where(F.col("observations") >= min_shared)
-        .select(
-            F.least("left", "right").alias("symbol_x"),
-            F.greatest("left", "right").alias("symbol_y"),
-            F.col("observations").alias("shared_returns"),
-            correlation.alias("correlation"),
-        )
+# If centring leaves less than this share of a sum of squares, too few of its digits are left.
+_CANCELLED = 1e-4
+
+
+def _centred_directly(own: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Means and products of one series with several. A constant side gives exactly zero."""
+    sides = np.stack(np.broadcast_arrays(own, others))
+    shared = ~np.isnan(sides).any(axis=0)
+    origins = sides[:, np.arange(len(others)), shared.argmax(axis=1)]
+    moved = np.where(shared, sides - origins[..., None], 0)
+    offsets = moved.sum(axis=2) / shared.sum(axis=1)
+    return origins + offsets, products((moved - offsets[..., None]) * shared).sum(axis=2)
+
+
+def _comoments(left: np.ndarray, right: np.ndarray) -> Comoments:
+    """Matrix products of the series less their first values, redone where digits have cancelled."""
+    has_x, has_y = presence(left), presence(right)
+    x0, y0 = (
+        np.nan_to_num(np.take_along_axis(values, has.argmax(axis=1, keepdims=True), axis=1))
+        for values, has in ((left, has_x), (right, has_y))
+    )
+    x, y = np.nan_to_num(left - x0), np.nan_to_num(right - y0)
+    shared = has_x @ has_y.T
+    offsets = np.stack([x @ has_y.T, has_x @ y.T]) / np.maximum(shared, 1)
+    raw = np.stack([(x * x) @ has_y.T, x @ y.T, has_x @ (y * y).T])
+    means, centred = offsets + np.broadcast_arrays(x0, y0.T), raw - shared * products(offsets)
+    cancelled = (centred[::2] < _CANCELLED * raw[::2]).any(axis=0)
+    for row in np.flatnonzero(cancelled.any(axis=1)):
+        again = cancelled[row]
+        means[:, row, again], centred[:, row, again] = _centred_directly(left[row], right[again])
+    return Comoments(shared, means, centred)
+
+
+@dataclass
+class _Correlations:
+    min_shared: int
+    at_least: float | None
+    moments: Comoments = Comoments()
+
+    def add(self, left: np.ndarray, right: np.ndarray) -> None:
+        self.moments += _comoments(left, right)
+
+    def report(self, i: np.ndarray, j: np.ndarray, pairs: pd.DataFrame) -> pd.DataFrame:
+        shared, (xx, xy, yy) = self.moments.shared[i, j], self.moments.products[:, i, j]
+        correlation = (xy / np.sqrt(np.where(xx * yy > 0, xx * yy, np.nan))).clip(-1, 1)
+        wanted = shared >= self.min_shared
+        if self.at_least is not None:
+            wanted &= correlation >= self.at_least
+        return pairs.assign(shared_returns=shared.astype(np.int64), correlation=correlation)[wanted]
+
+
+def return_correlations(
+    returns: DataFrame, min_shared: int = MIN_SHARED_RETURNS, at_least: float | None = None
+) -> DataFrame:
+    """One row for each two symbols with enough shared returns; null if either is constant there.
+
+    Given ``at_least``, lower correlations never leave their tile.
+    """
+    return pairwise(
+        returns,
+        partial(_Correlations, min_shared, at_least),
+        "left string, right string, shared_returns long, correlation double",
+    ).selectExpr(
+        "least(left, right) AS symbol_x",
+        "greatest(left, right) AS symbol_y",
+        "shared_returns",
+        "correlation",
     )

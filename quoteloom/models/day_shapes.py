@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quoteloom.functions.time import hour_of_day, utc_date
@@ -26,18 +28,9 @@ def hourly_profiles(clean_ticks: DataFrame, min_ticks: int = 20) -> DataFrame:
     )
 
 
-def cluster_profiles(profiles: DataFrame, clusters: int = 6, seed: int = 0) -> DataFrame:
-    """Add each day's ``cluster`` and its ``distance`` from that cluster's mean profile.
-
-    The iteration runs until no day changes its cluster. A start that ends with an empty cluster is
-    discarded for another.
-    """
-    days = materialize(profiles, "profiles")
-    centres = [row.profile for row in days.select("profile").distinct().take(clusters + 1)]
-    if len(centres) > clusters:
-        centres = _fit_centres(days, clusters, seed)
-    distances = F.transform(
-        F.lit(sorted(centres)).cast("array<array<double>>"),
+def _distances(centres: list[list[float]]) -> Column:
+    return F.transform(
+        F.lit(centres).cast("array<array<double>>"),
         lambda centre: F.aggregate(
             F.zip_with("profile", centre, lambda a, b: (a - b) * (a - b)),
             F.lit(0.0),
@@ -45,20 +38,58 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 6, seed: int = 0) -> D
             F.sqrt,
         ),
     )
-    nearest = F.array_min("distances")
-    return days.withColumn("distances", distances).select(
-        "symbol",
-        "date",
-        "tick_count",
-        (F.array_position("distances", nearest) - 1).cast("int").alias("cluster"),
-        nearest.alias("distance"),
-    )
 
 
-def _fit_centres(days: DataFrame, clusters: int, seed: int) -> list[list[float]]:
+def _assign(days: DataFrame, centres: list[list[float]]) -> DataFrame:
+    nearest = F.array_position("distances", F.array_min("distances")) - 1
+    measured = days.withColumn("distances", _distances(centres))
+    return measured.withColumn("cluster", nearest.cast("int"))
+
+
+def _settle(
+    days: DataFrame, centres: list[list[float]], slack: float
+) -> tuple[DataFrame, list[list[float]]] | None:
+    """The days with their clusters, and these clusters' means; None if a cluster runs empty.
+
+    Once no centre moves by more than half the slack, no other can be nearer by more than all of it.
+    """
+    shares = [F.avg(F.col("profile")[hour]) for hour in range(len(centres[0]))]
+    while True:
+        assigned = _assign(days, centres)
+        by_cluster = sorted(assigned.groupBy("cluster").agg(*shares).collect())
+        means = [list(row[1:]) for row in by_cluster]
+        if len(means) < len(centres):
+            return None
+        if max(map(math.dist, centres, means)) <= slack / 2:
+            return assigned, means
+        centres = means
+
+
+def _cluster(
+    days: DataFrame, clusters: int, slack: float, seed: int
+) -> tuple[DataFrame, list[list[float]]]:
+    distinct = sorted(row.profile for row in days.select("profile").distinct().take(clusters + 1))
+    if len(distinct) <= clusters:
+        return _assign(days, distinct), distinct
     vectors = days.select(array_to_vector("profile").alias("features"))
     for attempt in range(ATTEMPTS):
-        model = KMeans(k=clusters, seed=seed + attempt, maxIter=1000, tol=1e-12).fit(vectors)
-        if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
-            return [centre.tolist() for centre in model.clusterCenters()]
+        start = KMeans(k=clusters, seed=seed + attempt, tol=slack / 2).fit(vectors).clusterCenters()
+        centres = [centre.tolist() for centre in start]
+        if len(centres) == clusters and (settled := _settle(days, centres, slack)):
+            return settled
     raise RuntimeError(f"No start out of {ATTEMPTS} led to {clusters} clusters")
+
+
+def cluster_profiles(
+    profiles: DataFrame, clusters: int = 6, slack: float = 0.01, seed: int = 0
+) -> DataFrame:
+    """Add each day's ``cluster`` and its ``distance`` from that cluster's mean profile.
+
+    No other cluster's mean is nearer by more than ``slack``. A start that ends with an empty
+    cluster is discarded for another.
+    """
+    if slack <= 0:
+        raise ValueError(f"The slack must be positive, not {slack}")
+    assigned, means = _cluster(materialize(profiles, "profiles"), clusters, slack, seed)
+    distance = _distances(means)[F.col("cluster")].alias("distance")
+    return assigned.select("symbol", "date", "tick_count", "cluster", distance)

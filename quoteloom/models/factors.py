@@ -1,52 +1,128 @@
-"""The common factors of all symbols' returns: leading eigenvectors of their cosine matrix."""
+"""The common factors of all symbols' returns: leading eigenvectors of their cosine matrix.
+
+That matrix is ``A @ A.T`` for the scaled returns ``A``, and is never formed. A block of vectors is
+multiplied by it in two passes over the returns, and improved by Knyazev's locally optimal block
+iteration (2001). The vectors stay in a table, one row per group of symbols. Only their inner
+products, of a fixed size, are collected.
+"""
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable, Iterator
+from functools import partial
+from itertools import groupby
+
 import numpy as np
 import pandas as pd
-import pyarrow as pa
-from pyspark.mllib.linalg.distributed import CoordinateMatrix
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quoteloom.models.tiles import pairwise
+from quoteloom.models.tiles import deal_into_groups
 from quoteloom.operators.signals import MIN_SHARED_RETURNS
 from quoteloom.runtime import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# Up to this many symbols the matrix has at most 32 MB and is decomposed directly.
-DENSE_SYMBOL_LIMIT = 2000
-# The eigenvectors have an entry per symbol and are held in one process, as in all of MLlib.
-SYMBOL_LIMIT = 1_000_000
+GROUP_SYMBOLS = 256
+CHUNK_BUCKETS = 2048
+# Vectors beyond the wanted ones. They keep close eigenvalues from slowing the iteration down.
+SPARE_VECTORS = 61
+# The iteration ends at this residual, relative to the largest eigenvalue, or at rounding noise.
+TOLERANCE = 1e-11
+_NOISE = 1e-8
+_DEPENDENT = 1e-6
+
+
+def _per_row(rows: DataFrame, function: Callable[..., tuple], schema: str) -> DataFrame:
+    def apply(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            yield from (pd.DataFrame([function(row)]) for row in frame.itertuples())
+
+    return rows.mapInPandas(apply, schema)
+
+
+def _summed(rows: DataFrame, key: str, term: Callable[..., np.ndarray]) -> DataFrame:
+    """Per ``key``, the ``total`` of a matrix made from each row, added up as the rows stream by."""
+
+    def add_up(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        stream = (row for frame in frames for row in frame.itertuples())
+        for value, same in groupby(stream, lambda row: getattr(row, key)):
+            yield pd.DataFrame([(value, sum(map(term, same)).ravel())])
+
+    ordered = rows.repartition(key).sortWithinPartitions(key)
+    return ordered.mapInPandas(add_up, f"{key} long, total array<double>")
+
+
+def _times_cosines(cells: DataFrame, state: DataFrame, width: int, buckets: int) -> DataFrame:
+    """Per group, its rows of ``A @ A.T @ fresh``."""
 
+    def dense(cell) -> np.ndarray:
+        matrix = np.zeros((cell.members, buckets))
+        matrix[cell.member, cell.offset] = cell.value
+        return matrix
 
-def _dot_products(left: np.ndarray, right: np.ndarray) -> list[np.ndarray]:
-    return [np.nan_to_num(left) @ np.nan_to_num(right).T]
+    forward = cells.join(state.select("group", "fresh"), "group")
+    by_time = _summed(forward, "chunk", lambda cell: dense(cell).T @ cell.fresh.reshape(-1, width))
+    back = cells.join(by_time, "chunk")
+    return _summed(back, "group", lambda cell: dense(cell) @ cell.total.reshape(-1, width))
 
 
-def _decompose_directly(cosines: DataFrame, symbols: list[str], factors: int):
-    cells, names = cosines.toArrow().to_pandas(), pd.Index(symbols)
-    left, right = names.get_indexer(cells["left"]), names.get_indexer(cells["right"])
-    matrix = np.eye(len(symbols))
-    matrix[left, right] = matrix[right, left] = cells["cosine"]
-    eigenvalues, eigenvectors = np.linalg.eigh(matrix)
-    return eigenvalues[::-1][:factors], eigenvectors[:, ::-1][:, :factors]
+def _basis_and_image(row) -> tuple[np.ndarray, np.ndarray]:
+    basis, image = ((row.kept, row.fresh), (row.kept_image, row.total))
+    return tuple(
+        np.hstack([part.reshape(row.members, -1) for part in parts]) for parts in (basis, image)
+    )
+
+
+def _inner_products(row) -> np.ndarray:
+    basis, image = _basis_and_image(row)
+    return np.stack([basis.T @ basis, basis.T @ image])
 
 
-def _decompose_on_cluster(cosines: DataFrame, symbols: list[str], factors: int):
-    """Arnoldi iteration on the distributed matrix, whose singular values are its eigenvalues."""
-    numbers = cosines.sparkSession.createDataFrame(
-        pa.table({"symbol": symbols, "number": np.arange(len(symbols))})
+def _rayleigh_ritz(gram: np.ndarray, quotients: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
+    """The best ``width`` eigenvalues in the basis, and how to combine the next basis from it.
+
+    That is their vectors, followed by the directions in which these have just moved.
+    """
+    scale = 1 / np.sqrt(np.where(gram.diagonal() > 0, gram.diagonal(), np.inf))
+    lengths, axes = np.linalg.eigh(gram * np.outer(scale, scale))
+    whiten = scale[:, None] * axes[:, lengths > _DEPENDENT] / np.sqrt(lengths[lengths > _DEPENDENT])
+    values, vectors = np.linalg.eigh(whiten.T @ (quotients + quotients.T) @ whiten / 2)
+    best, rest = np.split(whiten @ vectors[:, ::-1], [width], axis=1)
+    moves, _ = np.linalg.qr(rest.T @ gram[:, :width])
+    return values[::-1][:width], np.hstack([best, rest @ moves])
+
+
+def _advance(row, values: np.ndarray, combination: np.ndarray) -> tuple:
+    kept, image = (matrix @ combination for matrix in _basis_and_image(row))
+    residuals = image[:, : len(values)] - kept[:, : len(values)] * values
+    return row.group, row.members, kept.ravel(), image.ravel(), residuals.ravel()
+
+
+def _leading_vectors(cells: DataFrame, sizes: DataFrame, count: int) -> tuple[list, DataFrame]:
+    """Eigenvalues, and per group the matrix ``kept`` whose first columns are their vectors."""
+    width, values, previous = count + SPARE_VECTORS, None, math.inf
+    state = sizes.selectExpr(
+        "*",
+        *(f"cast(array() AS array<double>) AS {name}" for name in ("kept", "kept_image")),
+        f"transform(sequence(1, members * {width}), n -> xxhash64(group, n) / 1e19) AS fresh",
     )
-    rows, columns = numbers.toDF("left", "i"), numbers.toDF("right", "j")
-    numbered = cosines.join(rows, "left").join(columns, "right")
-    upper = materialize(numbered.select("i", "j", "cosine"), "cosines")
-    diagonal = numbers.select("number", "number", F.lit(1.0))
-    cells = upper.union(upper.select("j", "i", "cosine")).union(diagonal)
-    matrix = CoordinateMatrix(cells.rdd.map(tuple), len(symbols), len(symbols))
-    decomposition = matrix.toRowMatrix().computeSVD(factors, rCond=0.0)
-    return decomposition.s.toArray(), decomposition.V.toArray()
+    schema = state.schema
+    while True:
+        images = _times_cosines(cells, state, width, CHUNK_BUCKETS)
+        state = materialize(state.join(images, "group"), "vectors")
+        (summed,) = _summed(state.withColumn("all", F.lit(0)), "all", _inner_products).collect()
+        size = math.isqrt(len(summed.total) // 2)
+        gram, quotients = np.reshape(summed.total, (2, size, size))
+        if values is not None:
+            residual = math.sqrt(gram.diagonal()[-width:][:count].max()) / values[0]
+            if residual <= TOLERANCE or previous <= residual <= _NOISE:
+                return values[:count].tolist(), state
+            previous = residual
+        values, combination = _rayleigh_ritz(gram, quotients, width)
+        advance = partial(_advance, values=values, combination=combination)
+        width, state = len(values), materialize(_per_row(state, advance, schema), "vectors")
 
 
 def common_factors(returns: DataFrame, factors: int = 3) -> DataFrame:
@@ -61,25 +137,35 @@ def common_factors(returns: DataFrame, factors: int = 3) -> DataFrame:
         .agg(F.count("*").alias("returns"), F.expr("sqrt(sum(value * value)) AS length"))
         .where((F.col("returns") >= MIN_SHARED_RETURNS) & (F.col("length") > 0))
     )
-    symbols = sorted(row.symbol for row in lengths.select("symbol").take(SYMBOL_LIMIT + 1))
-    if len(symbols) > SYMBOL_LIMIT:
-        raise ValueError(f"Factors can be extracted for at most {SYMBOL_LIMIT} symbols")
-
-    scaled = returns.join(lengths, "symbol").withColumn("value", F.col("value") / F.col("length"))
-    cosines = (
-        pairwise(scaled, _dot_products, ["cosine"])
-        .groupBy("left", "right")
-        .agg(F.sum("cosine").alias("cosine"))
+    if not (count := lengths.count()):
+        return lengths.selectExpr("0 AS factor", "symbol", "0D AS eigenvalue", "0D AS loading")
+    places = deal_into_groups(lengths, math.ceil(count / GROUP_SYMBOLS))
+    sizes = places.groupBy("group").agg(F.count("*").alias("members"))
+    offset = F.pmod("bucket", F.lit(CHUNK_BUCKETS)).alias("offset")
+    point = F.struct("member", offset, F.expr("value / length AS value"))
+    cells = materialize(
+        returns.join(places, "symbol")
+        .groupBy("group", F.floor(F.col("bucket") / CHUNK_BUCKETS).alias("chunk"))
+        .agg(F.collect_list(point).alias("points"))
+        .join(sizes, "group")
+        .select("group", "chunk", "members", "points.member", "points.offset", "points.value"),
+        "cells",
+    )
+
+    eigenvalues, vectors = _leading_vectors(cells, sizes, factors)
+    loadings = (
+        vectors.selectExpr("group", "size(kept) div members AS width", "posexplode(kept)")
+        .selectExpr("group", "pos div width AS member", "int(pos % width) + 1 AS factor", "col")
+        .where(F.col("factor") <= len(eigenvalues))
     )
-    decompose = _decompose_directly if len(symbols) <= DENSE_SYMBOL_LIMIT else _decompose_on_cluster
-    eigenvalues, vectors = decompose(cosines, symbols, factors)
-    signed = [vector * np.sign(vector[np.abs(vector).argmax()]) for vector in vectors.T]
-    loadings = pa.table(
-        {
-            "factor": np.repeat(np.arange(1, len(eigenvalues) + 1, dtype=np.int32), len(symbols)),
-            "symbol": pa.array(symbols * len(eigenvalues), pa.string()),
-            "eigenvalue": np.repeat(eigenvalues, len(symbols)),
-            "loading": np.ravel(signed),
-        }
+    signs = loadings.groupBy("factor").agg(F.expr("sign(max_by(col, abs(col))) AS sign"))
+    return (
+        loadings.join(F.broadcast(signs), "factor")
+        .join(places, ["group", "member"])
+        .select(
+            "factor",
+            "symbol",
+            F.element_at(F.lit(eigenvalues), F.col("factor")).alias("eigenvalue"),
+            F.expr("col * sign AS loading"),
+        )
     )
-    return returns.sparkSession.createDataFrame(loadings)

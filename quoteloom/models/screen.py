@@ -3,17 +3,21 @@
 The Dickey-Fuller regression on a fit's residuals ``e`` needs only four numbers: the sums of squares
 of ``e`` and of its changes, and the first and last ``e``. All four follow from sums that don't
 depend on the fit and that merge across chunks of time, so one pass serves both directions of every
-pair. In the names of these sums, ``l`` and ``r`` stand for a tile's left and right symbol.
+pair. A tile reports only each symbol's best partners in it.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from functools import partial
+
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteloom.models.hedge import EXACT_FIT
-from quoteloom.models.tiles import CHUNK_BUCKETS, pairwise
+from quoteloom.models.tiles import CHUNK_BUCKETS, Comoments, pairwise, products
 from quoteloom.operators.sequences import with_neighbours
 from quoteloom.runtime import materialize, ship_with_tasks
 
@@ -22,80 +26,84 @@ ship_with_tasks(__name__)
 MIN_SHARED_BUCKETS = 50
 # If a fit leaves less than this share of the variance, sums of products cannot resolve the rest.
 _RESOLVABLE = 1e-8
+# Partners that are rescaled copies of each other tie. Digits beyond these are rounding noise.
+_DECIMALS = 9
 
-_PRODUCTS = ("ll", "lr", "rr")
-_STATISTICS = (
-    *(f"{name}_{side}" for name in ("mean", "first", "last") for side in "lr"),
-    *(f"{name}_{sides}" for name in ("level", "change") for sides in _PRODUCTS),
-)
 _FIT = ["symbol", "partner", "shared_buckets", "mean_y", "mean_x", "beta"]
 
 
-def _products(left: np.ndarray, right: np.ndarray) -> list[np.ndarray]:
-    return [np.einsum("ij,ij->i", a, b) for a, b in ((left, left), (left, right), (right, right))]
-
-
-def _shared_moments(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    results = np.zeros((len(_STATISTICS), len(left), len(right)))
-    partners = np.arange(len(right))
-    for index, series in enumerate(left):
-        known = ~np.isnan(series)
-        own, others = series[known], right[:, known]
-        shared = ~np.isnan(others)
-        sides = [np.where(shared, values, 0.0) for values in (own, others)]
-        means = [side.sum(axis=1) / np.maximum(shared.sum(axis=1), 1) for side in sides]
-        centred = [(side - mean[:, None]) * shared for side, mean in zip(sides, means, strict=True)]
-        # Holding each shared value until the next turns changes across gaps into plain differences.
-        first = shared.argmax(axis=1)
-        own_index = np.where(shared, np.arange(len(own)), first[:, None])
-        latest = np.maximum.accumulate(own_index, axis=1)
-        held = [side[partners[:, None], latest] for side in sides]
-        results[:, index] = [
-            *means,
-            *(side[:, 0] for side in held),
-            *(side[:, -1] for side in held),
-            *_products(*centred),
-            *_products(*(np.diff(side, axis=1) for side in held)),
-        ]
-    return results
-
-
-def _merge_chunks(chunks: DataFrame) -> DataFrame:
-    """The statistics of each two symbols over all time, from one row per chunk."""
-    whole = "OVER (PARTITION BY left, right)"
-    in_order = "OVER (PARTITION BY left, right ORDER BY chunk)"
-    overall_mean = {s: f"sum(shared * mean_{s}) {whole} / sum(shared) {whole}" for s in "lr"}
-    between_chunks = chunks.selectExpr(
-        "*",
-        *(f"mean_{s} - {overall_mean[s]} AS off_{s}" for s in "lr"),
-        *(f"coalesce(first_{s} - lag(last_{s}) {in_order}, 0) AS jump_{s}" for s in "lr"),
-    )
-    merged = (
-        "sum(shared) AS shared_buckets",
-        *(f"sum(shared * mean_{s}) / sum(shared) AS mean_{s}" for s in "lr"),
-        *(f"min_by(first_{s}, chunk) AS first_{s}" for s in "lr"),
-        *(f"max_by(last_{s}, chunk) AS last_{s}" for s in "lr"),
-        *(f"sum(level_{a}{b} + shared * off_{a} * off_{b}) AS level_{a}{b}" for a, b in _PRODUCTS),
-        *(f"sum(change_{a}{b} + jump_{a} * jump_{b}) AS change_{a}{b}" for a, b in _PRODUCTS),
-    )
-    return between_chunks.groupBy("left", "right").agg(*map(F.expr, merged))
-
-
-def _fit_both_ways(moments: DataFrame) -> DataFrame:
-    def fit(symbol: str, partner: str) -> str:
-        y, x = symbol[0], partner[0]
-        beta = f"(level_lr / level_{x}{x})"
-        return f"""struct(
-            {symbol} AS symbol, {partner} AS partner, shared_buckets,
-            mean_{y} AS mean_y, mean_{x} AS mean_x, {beta} AS beta,
-            level_{y}{y} AS variation,
-            level_{y}{y} - {beta} * level_lr AS squares,
-            change_{y}{y} - 2 * {beta} * change_lr + {beta} * {beta} * change_{x}{x}
-              AS change_squares,
-            first_{y} - mean_{y} - {beta} * (first_{x} - mean_{x}) AS first_e,
-            last_{y} - mean_{y} - {beta} * (last_{x} - mean_{x}) AS last_e)"""
+def _t_stat_terms(fits: DataFrame | pd.DataFrame) -> tuple:
+    """The statistic is the first of these over the root of the second, where that is positive."""
+    earlier = fits["squares"] - fits["last_e"] ** 2
+    cross = (fits["last_e"] ** 2 - fits["first_e"] ** 2 - fits["change_squares"]) / 2
+    return cross, (fits["change_squares"] * earlier - cross**2) / (fits["shared_buckets"] - 2)
+
+
+def _summed_products(sides: np.ndarray) -> np.ndarray:
+    return np.einsum("aij,bij->abi", sides, sides)[[0, 0, 1], [0, 1, 1]]
+
+
+@dataclass
+class _Fits:
+    """Of every two symbols' shared buckets: ``levels``, products of ``changes``, first and last."""
+
+    partners: int
+    levels: Comoments = Comoments()
+    changes: np.ndarray | float = 0.0
+    first: np.ndarray | float = 0.0
+    last: np.ndarray | float = 0.0
+
+    def add(self, left: np.ndarray, right: np.ndarray) -> None:
+        counts = np.zeros((len(left), len(right)))
+        means, first, last = np.zeros((3, 2, *counts.shape))
+        levels, changes = np.zeros((2, 3, *counts.shape))
+        for row in np.flatnonzero(~np.isnan(left).all(axis=1)):
+            known = ~np.isnan(left[row])
+            shared = ~np.isnan(right[:, known])
+            sides = np.where(shared, np.broadcast_arrays(left[row, known], right[:, known]), 0.0)
+            counts[row] = shared.sum(axis=1)
+            means[:, row] = sides.sum(axis=2) / np.maximum(counts[row], 1)
+            levels[:, row] = _summed_products((sides - means[:, row, :, None]) * shared)
+            # Holding each shared value until the next turns changes across gaps into differences.
+            index = np.where(shared, np.arange(known.sum()), shared.argmax(axis=1, keepdims=True))
+            held = np.take_along_axis(sides, np.maximum.accumulate(index, axis=1)[None], axis=2)
+            changes[:, row] = _summed_products(np.diff(held))
+            first[:, row], last[:, row] = held[..., 0], held[..., -1]
+
+        had, has = self.levels.shared > 0, counts > 0
+        self.changes += changes + products(first - self.last) * (had & has)
+        self.first, self.last = np.where(had, self.first, first), np.where(has, last, self.last)
+        self.levels += Comoments(counts, means, levels)
+
+    def _fit(self, i: np.ndarray, j: np.ndarray, pairs: pd.DataFrame, way: slice) -> pd.DataFrame:
+        """Left on right or, if ``way`` reverses, right on left."""
+        mean_y, mean_x = self.levels.means[way, i, j]
+        yy, xy, xx = self.levels.products[way, i, j]
+        dyy, dxy, dxx = self.changes[way, i, j]
+        count, beta = self.levels.shared[i, j].astype(np.int64), xy / xx
+        columns = (*pairs.to_numpy().T[way], count, mean_y, mean_x, beta)
+        fits = pd.DataFrame(dict(zip(_FIT, columns, strict=True)))
+        ends = (self.first[way, i, j], self.last[way, i, j])
+        first_e, last_e = (y - mean_y - beta * (x - mean_x) for y, x in ends)
+        sums = fits.assign(
+            squares=yy - beta * xy,
+            change_squares=dyy - 2 * beta * dxy + beta * beta * dxx,
+            first_e=first_e,
+            last_e=last_e,
+        )
+        cross, variance = _t_stat_terms(sums)
+        resolved = sums["squares"] > _RESOLVABLE * yy + EXACT_FIT**2 * count
+        t_stat = cross / variance.where(resolved & (variance > 0)) ** 0.5
+        return fits.assign(resolved=resolved, t_stat=t_stat)
 
-    return moments.selectExpr(f"inline(array({fit('left', 'right')}, {fit('right', 'left')}))")
+    def report(self, i: np.ndarray, j: np.ndarray, pairs: pd.DataFrame) -> pd.DataFrame:
+        varies = (self.changes[::2, i, j] > 0).all(axis=0)
+        usable = varies & (self.levels.shared[i, j] >= MIN_SHARED_BUCKETS)
+        fit = partial(self._fit, i[usable], j[usable], pairs[usable])
+        fits = pd.concat([fit(np.s_[:]), fit(np.s_[::-1])], ignore_index=True)
+        ranks = fits.groupby("symbol")["t_stat"].rank(method="min")
+        cut = fits["t_stat"].where(ranks <= self.partners).groupby(fits["symbol"]).transform("max")
+        return fits[~fits["resolved"] | (fits["t_stat"] <= cut + 10.0**-_DECIMALS)]
 
 
 def _from_residuals(fits: DataFrame, levels: DataFrame) -> DataFrame:
@@ -124,29 +132,19 @@ def _from_residuals(fits: DataFrame, levels: DataFrame) -> DataFrame:
 
 def best_partners(levels: DataFrame, partners: int = 3) -> DataFrame:
     """Each symbol's partners of lowest ``t_stat``, from log levels ``symbol, bucket, value``."""
-    moments = _merge_chunks(pairwise(levels, _shared_moments, _STATISTICS)).where(
-        f"shared_buckets >= {MIN_SHARED_BUCKETS} AND change_ll > 0 AND change_rr > 0"
-    )
-    fits = materialize(_fit_both_ways(moments), "fits")
-    resolved = F.col("squares") > (
-        _RESOLVABLE * F.col("variation") + EXACT_FIT**2 * F.col("shared_buckets")
+    schema = (
+        "symbol string, partner string, shared_buckets long, mean_y double, mean_x double, "
+        "beta double, resolved boolean, t_stat double"
     )
-    tested, near_perfect = fits.where(resolved).drop("variation"), fits.where(~resolved)
+    fits = materialize(pairwise(levels, partial(_Fits, partners), schema), "fits")
+    tested, near_perfect = fits.select(*_FIT, "t_stat"), fits.where("NOT resolved")
     if not near_perfect.isEmpty():
-        tested = tested.unionByName(_from_residuals(near_perfect, levels))
-
-    earlier = F.expr("squares - last_e * last_e")
-    cross = F.expr("(last_e * last_e - first_e * first_e - change_squares) / 2")
-    unexplained = F.col("change_squares") * earlier - cross * cross
-    t_stat = F.when(unexplained > 0, cross / F.sqrt(unexplained / (F.col("shared_buckets") - 2)))
-    # Partners that are rescaled copies of each other tie, and rounding noise must not rank them.
-    # The smaller the residuals, the fewer digits of the statistic are free of it.
-    tiny_residuals = F.col("squares") < 1e-10 * F.col("shared_buckets")
-    strength = F.when(tiny_residuals, F.round("t_stat", 4)).otherwise(F.round("t_stat", 9))
-    ranking = Window.partitionBy("symbol").orderBy(strength, "partner")
+        redone = _from_residuals(near_perfect, levels)
+        cross, variance = _t_stat_terms(redone)
+        tested = tested.union(redone.select(*_FIT, F.when(variance > 0, cross / F.sqrt(variance))))
+    ranking = Window.partitionBy("symbol").orderBy(F.round("t_stat", _DECIMALS), "partner")
     return (
-        tested.withColumn("t_stat", t_stat)
-        .where(F.col("t_stat").isNotNull())
+        tested.where(F.col("t_stat").isNotNull())
         .withColumn("position", F.row_number().over(ranking))
         .where(F.col("position") <= partners)
         .select("symbol", "position", "partner", "shared_buckets", "beta", "t_stat")

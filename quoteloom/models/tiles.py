@@ -1,37 +1,60 @@
 """Statistics on every two symbols, computed as matrix arithmetic on tiles.
 
 Joining series on time would make a row for each two symbols and each bucket. Instead, symbols are
-dealt into groups and time is cut into chunks. A tile is two groups in one chunk: two dense matrices
-of bounded size, from which a task produces a single row of sums for each two symbols.
+dealt into groups, and a tile is two groups. Its task streams their history past in chunks of time,
+as two dense matrices of bounded size, and folds each chunk into the tile's summary. Two symbols
+therefore meet in one place only, and just what the summary reports in the end becomes rows.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
+from itertools import groupby
+from typing import Protocol
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quoteloom.runtime import materialize, ship_with_tasks, spread_out
+from quoteloom.runtime import materialize, ship_with_tasks, spread_out, task_count
 
 ship_with_tasks(__name__)
 
 GROUP_SYMBOLS = 128
 CHUNK_BUCKETS = 4096
+_SMALLEST_GROUP = 32
 
-# Takes two matrices of symbols by buckets, NaN where a value is absent, and returns one matrix of
-# left symbols by right symbols for each statistic.
-Kernel = Callable[[np.ndarray, np.ndarray], Sequence[np.ndarray]]
 
+class Summary(Protocol):
+    def add(self, left: np.ndarray, right: np.ndarray) -> None:
+        """Take in the next chunk: matrices of symbols by buckets, NaN where a value is absent."""
 
-def _matrix(strips: pd.DataFrame, width: int) -> np.ndarray:
-    values = np.full((len(strips), width), np.nan)
-    for row, (offsets, known) in enumerate(zip(strips["offset"], strips["value"], strict=True)):
-        values[row, offsets] = known
-    return values
+    def report(self, i: np.ndarray, j: np.ndarray, pairs: pd.DataFrame) -> pd.DataFrame:
+        """Rows about the ``pairs`` (``left``, ``right``) at the matrix rows ``i`` and ``j``."""
+
+
+def products(sides: np.ndarray) -> np.ndarray:
+    """Left times left, left times right and right times right."""
+    return sides[[0, 0, 1]] * sides[[0, 1, 1]]
+
+
+@dataclass(frozen=True)
+class Comoments:
+    """For every two symbols: their ``shared`` buckets, both ``means`` and centred ``products``."""
+
+    shared: np.ndarray | float = 0.0
+    means: np.ndarray | float = 0.0
+    products: np.ndarray | float = 0.0
+
+    def __add__(self, later: Comoments) -> Comoments:
+        shared = self.shared + later.shared
+        weight, moved = later.shared / np.maximum(shared, 1), later.means - self.means
+        between = products(moved) * self.shared * weight
+        means = self.means + moved * weight
+        return Comoments(shared, means, self.products + later.products + between)
 
 
 def presence(values: np.ndarray) -> np.ndarray:
@@ -39,46 +62,56 @@ def presence(values: np.ndarray) -> np.ndarray:
     return (~np.isnan(values)).astype(float)
 
 
-def pairwise(series: DataFrame, kernel: Kernel, statistics: Sequence[str]) -> DataFrame:
-    """Apply ``kernel`` to a long table of ``symbol, bucket, value``.
-
-    Returns ``left, right, chunk``, the count of ``shared`` buckets and the ``statistics`` for each
-    two different symbols that share a bucket in the chunk. Which is left is the same in all chunks.
-    """
-    width = CHUNK_BUCKETS
-    point = F.struct(F.pmod("bucket", F.lit(width)).cast("int").alias("offset"), "value")
+def deal_into_groups(symbols: DataFrame, groups: int) -> DataFrame:
+    """Add each symbol's ``group``, and its number ``member`` there."""
+    member = F.row_number().over(Window.partitionBy("group").orderBy("symbol")) - 1
+    dealt = symbols.withColumn("group", F.pmod(F.hash("symbol"), F.lit(groups)))
+    return materialize(dealt.withColumn("member", member), "groups")
+
+
+def _fold_tile(tile: tuple[int, int], strips: Iterable, summary: Summary) -> pd.DataFrame:
+    names = {}
+    for _, chunk in groupby(strips, lambda strip: strip.chunk):
+        chunk = list(chunk)
+        buckets = np.unique(np.concatenate([strip.bucket for strip in chunk]))
+        values = {group: np.full((chunk[0].members, len(buckets)), np.nan) for group in tile}
+        names = names or {group: np.full(chunk[0].members, None) for group in tile}
+        for strip in chunk:
+            values[strip.group][strip.member, buckets.searchsorted(strip.bucket)] = strip.value
+            names[strip.group][strip.member] = strip.symbol
+        summary.add(*(values[group] for group in tile))
+    left, right = (names[group] for group in tile)
+    both = np.outer(pd.notna(left), pd.notna(right))
+    i, j = np.nonzero(np.triu(both, 1) if left is right else both)
+    return summary.report(i, j, pd.DataFrame({"left": left[i], "right": right[j]}))
+
+
+def pairwise(series: DataFrame, new_summary: Callable[[], Summary], schema: str) -> DataFrame:
+    """The reports of all tiles on a long table of ``symbol, bucket, value``."""
     strips = materialize(
-        series.groupBy("symbol", F.floor(F.col("bucket") / width).alias("chunk"))
-        .agg(F.collect_list(point).alias("points"))
-        .select("symbol", "chunk", "points.offset", "points.value"),
+        series.groupBy("symbol", F.floor(F.col("bucket") / CHUNK_BUCKETS).alias("chunk"))
+        .agg(F.collect_list(F.struct("bucket", "value")).alias("points"))
+        .select("symbol", "chunk", "points.bucket", "points.value"),
         "strips",
     )
-    groups = max(1, math.ceil(strips.select("symbol").distinct().count() / GROUP_SYMBOLS))
-
-    def on_tile(key: tuple, tile: pd.DataFrame) -> pd.DataFrame:
-        chunk, low, high = key
-        left, right = (tile[tile["group"] == group].sort_values("symbol") for group in (low, high))
-        left_values, right_values = _matrix(left, width), _matrix(right, width)
-        shared = presence(left_values) @ presence(right_values).T
-        i, j = np.nonzero(np.triu(shared, 1) if low == high else shared)
-        results = zip(statistics, kernel(left_values, right_values), strict=True)
-        return pd.DataFrame(
-            {
-                "left": left["symbol"].to_numpy()[i],
-                "right": right["symbol"].to_numpy()[j],
-                "chunk": chunk,
-                "shared": shared[i, j].astype(np.int64),
-                **{name: matrix[i, j] for name, matrix in results},
-            }
-        )
+    symbols = strips.select("symbol").distinct()
+    count = symbols.count()
+    # Few symbols get smaller groups, so that there is a tile for every task.
+    for_all_tasks = min(math.isqrt(2 * task_count(series.sparkSession)), count // _SMALLEST_GROUP)
+    groups = max(1, math.ceil(count / GROUP_SYMBOLS), for_all_tasks)
+    places = deal_into_groups(symbols, groups)
+    members = (places.agg(F.max("member")).first()[0] or 0) + 1
+
+    def fold(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = (strip for frame in frames for strip in frame.itertuples())
+        for tile, own_strips in groupby(rows, lambda strip: (strip.low, strip.high)):
+            if len(report := _fold_tile(tile, own_strips, new_summary())):
+                yield report
 
     tiles = (
-        strips.withColumn("group", F.pmod(F.hash("symbol"), F.lit(groups)))
+        strips.join(places, "symbol")
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
         .withColumns({"low": F.least("group", "other"), "high": F.greatest("group", "other")})
     )
-    schema = ", ".join(
-        ["left string, right string, chunk long, shared long", *(f"{s} double" for s in statistics)]
-    )
-    tile = ("chunk", "low", "high")
-    return spread_out(tiles, *tile).groupBy(*tile).applyInPandas(on_tile, schema)
+    ordered = spread_out(tiles, "low", "high").sortWithinPartitions("low", "high", "chunk")
+    return ordered.withColumn("members", F.lit(members)).mapInPandas(fold, schema)

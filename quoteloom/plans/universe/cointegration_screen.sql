@@ -24,14 +24,13 @@ WITH levels AS (
 ), tests AS (
   SELECT symbol, partner, shared_buckets, beta, sum(de * e1) / sum(e1 * e1) AS gamma,
          gamma / sqrt((sum(de * de) - gamma * sum(de * e1)) / (count(de) - 1) / sum(e1 * e1))
-           AS t_stat,
-         round(t_stat, if(avg(e * e) < 1e-10, 4, 9)) AS without_noise
+           AS t_stat
   FROM changes
   GROUP BY symbol, partner, shared_buckets, beta
   HAVING max(abs(e)) > 1e-9
 )
 SELECT symbol,
-       row_number() OVER (PARTITION BY symbol ORDER BY without_noise, partner)::INT AS position,
+       row_number() OVER (PARTITION BY symbol ORDER BY round(t_stat, 9), partner)::INT AS position,
        partner, shared_buckets, beta, t_stat
 FROM tests
 QUALIFY position <= 3

@@ -25,8 +25,9 @@ def correlation_clusters(
 ) -> DataFrame:
     """Families of symbols whose returns are correlated, directly or through others."""
     bars = feed_bars(spark, data_dir, frequency, ["close"])
-    correlated = correlations.return_correlations(bucket_returns(bars, frequency_ms(frequency)))
-    links = correlated.where(F.col("correlation") >= linked_at).select("symbol_x", "symbol_y")
+    returns = bucket_returns(bars, frequency_ms(frequency))
+    links = correlations.return_correlations(returns, at_least=linked_at)
+    links = links.select("symbol_x", "symbol_y")
     return connected_components(bars.select("symbol").distinct(), links)
 
 

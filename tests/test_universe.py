@@ -6,8 +6,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from quoteloom.models import day_shapes, factors, tiles
+from quoteloom.models import correlations, day_shapes, factors, screen, tiles
 from quoteloom.operators.components import connected_components
+from quoteloom.plans.inputs import clean_feed
 from quoteloom.plans.universe import jobs
 from tests.comparison import assert_rows, assert_same_rows, rows_of, stated
 from tests.markets import runs
@@ -21,6 +22,46 @@ def test_results_do_not_depend_on_the_size_of_the_tiles(spark, data_dirs, monkey
     assert_same_rows(result, stated(name, data_dirs["medium"]), rtol=1e-8)
 
 
+def series_frame(spark, series: dict[str, np.ndarray]):
+    wide = pd.DataFrame(series).rename_axis("bucket").reset_index()
+    long = wide.melt("bucket", var_name="symbol")
+    return spark.createDataFrame(long.dropna())
+
+
+def test_nearly_constant_returns_correlate_and_constant_ones_do_not(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "CHUNK_BUCKETS", 40)
+    noise = np.random.default_rng(0).multivariate_normal([0, 0], [[1, 0.6], [0.6, 1]], 100).T
+    series = dict(zip("ABC", [*(1e-3 + 1e-10 * noise), np.full(100, 0.1)], strict=True))
+    series["A"][0], series["B"][0], series["C"][0] = np.nan, 0.5, 0.3
+    found = correlations.return_correlations(series_frame(spark, series)).where("symbol_x = 'A'")
+    expected = pytest.approx(np.corrcoef(noise[:, 1:])[0, 1], rel=1e-6)
+    assert rows_of(found) == [("A", "B", 99, expected), ("A", "C", 99, None)]
+
+
+def plain_screen(y: np.ndarray, x: np.ndarray) -> tuple[int, float, float]:
+    y, x = (side[~np.isnan(x + y)] - side[~np.isnan(x + y)].mean() for side in (y, x))
+    residuals = y - (x @ y) / (x @ x) * x
+    (gamma,), (squares,), *_ = np.linalg.lstsq(residuals[:-1, None], np.diff(residuals))
+    error = np.sqrt(squares / (len(y) - 2)) / np.linalg.norm(residuals[:-1])
+    return len(y), (x @ y) / (x @ x), gamma / error
+
+
+def test_the_screen_equals_least_squares_and_ranks_near_ties_by_value(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "CHUNK_BUCKETS", 64)
+    monkeypatch.setattr(tiles, "GROUP_SYMBOLS", 4)
+    rng = np.random.default_rng(1)
+    level, noise = 1e-2 * rng.normal(size=200).cumsum(), 1e-6 * rng.normal(size=200)
+    series = {name: level + noise + 2e-11 * rng.normal(size=200) for name in "ABC"} | {"Y": level}
+    for name in "DEFG":
+        series[name] = np.where(rng.random(200) < 0.2, np.nan, level + 1e-2 * rng.normal(size=200))
+    best = sorted((plain_screen(level, series[name])[::-1], name) for name in series if name != "Y")
+    assert [name for _, name in best[:3]] != ["A", "B", "C"]
+    assert best[2][0][0] - best[0][0][0] < 1e-4
+    found = screen.best_partners(series_frame(spark, series), partners=5).where("symbol = 'Y'")
+    expected = [("Y", at, name, *fit[::-1]) for at, (fit, name) in enumerate(best[:5], start=1)]
+    assert_rows(found.toArrow(), expected, rtol=1e-8)
+
+
 @runs("correlation_clusters")
 def test_clusters_are_the_closure_of_the_links(result, data_dir):
     family = {symbol: {symbol} for symbol in stated("clean_ticks", data_dir)["symbol"].to_pylist()}
@@ -57,14 +98,15 @@ def test_factors_equal_a_singular_value_decomposition(result, data_dir):
     assert_rows(result, leading_factors(data_dir), atol=1e-9)
 
 
-def test_factors_of_too_many_symbols_are_found_on_the_cluster(spark, data_dirs, monkeypatch):
-    monkeypatch.setattr(factors, "DENSE_SYMBOL_LIMIT", 1)
+def test_factors_converge_with_far_more_symbols_than_vectors(spark, data_dirs, monkeypatch):
+    monkeypatch.setattr(factors, "SPARE_VECTORS", 2)
+    monkeypatch.setattr(factors, "GROUP_SYMBOLS", 6)
+    monkeypatch.setattr(factors, "CHUNK_BUCKETS", 1000)
     result = jobs.return_factors(spark, data_dirs["medium"]).toArrow()
     assert_rows(result, leading_factors(data_dirs["medium"]), atol=1e-8)
 
 
-@runs("feed_day_clusters", "small", "medium")
-def test_day_clusters_are_a_good_fixed_point_of_k_means(result, data_dir):
+def assert_good_day_clusters(result, data_dir: str, slack: float) -> None:
     ticks = stated("clean_ticks", data_dir).to_pandas()
     times = ticks["datetime_utc"].dt
     counts = pd.crosstab([ticks["symbol"], times.date.rename("date")], times.hour)
@@ -80,10 +122,21 @@ def test_day_clusters_are_a_good_fixed_point_of_k_means(result, data_dir):
     np.testing.assert_allclose(
         days["distance"], distances[range(len(days)), days["cluster"]], atol=1e-12
     )
-    np.testing.assert_allclose(days["distance"], distances.min(axis=1), atol=1e-12)
+    assert (days["distance"] <= distances.min(axis=1) + slack).all()
     assert (days["distance"] ** 2).sum() <= 0.6 * ((profiles - profiles.mean()) ** 2).sum().sum()
 
 
+@runs("feed_day_clusters", "small", "medium")
+def test_day_clusters_are_good_within_their_slack(result, data_dir):
+    assert_good_day_clusters(result, data_dir, slack=0.01)
+
+
+def test_without_slack_day_clusters_are_a_fixed_point_of_k_means(spark, data_dirs):
+    profiles = day_shapes.hourly_profiles(clean_feed(spark, data_dirs["medium"]))
+    result = day_shapes.cluster_profiles(profiles, slack=1e-12).toArrow()
+    assert_good_day_clusters(result, data_dirs["medium"], slack=1e-12)
+
+
 def test_few_distinct_profiles_are_each_a_cluster(spark):
     profiles = spark.range(10).selectExpr(
         "'A' AS symbol",
