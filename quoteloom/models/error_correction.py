@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteloom.models.hedge import EXACT_FIT, MIN_OBSERVATIONS, residual, with_residuals
 from quoteloom.models.moments import COLLINEAR, Moments, is_independent, solve
-from quoteloom.runtime import materialize
+from quoteloom.operators.lookup import join_lookup
+from quoteloom.runtime import materialize, ship_with_tasks
+
+ship_with_tasks(__name__)
 
 _REGRESSORS = {"adjustment": "e1", "lag_a": "dy1", "lag_b": "dx1"}
 _RESPONSES = {"a": "dy", "b": "dx"}
@@ -98,22 +103,57 @@ def _refit_line(earlier: DataFrame) -> DataFrame:
     return refitted.withColumns({name: F.expr(sql) for name, sql in restated.items()})
 
 
+def _corners(points: list[complex]) -> list[complex]:
+    """The corners of the points' convex hull, by Andrew's monotone chain."""
+    ordered, corners = np.unique(points).tolist(), set()
+    for sweep in (ordered, ordered[::-1]):
+        chain = []
+        for point in sweep:
+            while len(chain) > 1 and ((point - chain[-2]) / (chain[-1] - chain[-2])).imag <= 0:
+                chain.pop()
+            chain.append(point)
+        corners.update(chain)
+    return list(corners)
+
+
+def _outline(day: pd.DataFrame) -> pd.DataFrame:
+    points = day["w"] + 1j * day["e"]
+    return day[points.isin(_corners(points.tolist())) & ~points.duplicated()]
+
+
+def _exactly_fitted(models: pd.DataFrame, outlines: pd.DataFrame) -> pd.DataFrame:
+    """A pair's ``models`` whose line passes within ``EXACT_FIT`` of all earlier outlines."""
+    days, corners, exact = sorted(outlines.groupby("date"), reverse=True), [], []
+    for model in models.sort_values("date").itertuples():
+        while days and days[-1][0] < model.date:
+            _, day = days.pop()
+            corners = _corners([*corners, *(day["w"] + 1j * day["e"])])
+        residuals = np.imag(corners) - model.shift - model.tilt * np.real(corners)
+        if np.abs(residuals).max() <= EXACT_FIT:
+            exact.append(model.Index)
+    return models.loc[exact, ["pair_id", "date"]]
+
+
 def _without_exact_fits(models: DataFrame, rows: DataFrame) -> DataFrame:
     """Drop the days before which no residual exceeds ``EXACT_FIT``.
 
-    The sum of squares settles that for nearly all days. The rest are checked row by row.
+    The sum of squares settles that for nearly all days. For the rest it is enough to look at the
+    corners of each earlier day's convex hull, since the largest residual of any line is at one.
     """
     squares, noise = F.col("squared_residuals"), COLLINEAR * F.col("sum_e_e")
     possible = models.where(squares + noise > EXACT_FIT**2)
     doubtful = possible.where(squares - noise <= F.col("rows") * EXACT_FIT**2)
     if doubtful.isEmpty():
         return possible
+    points = rows.select("pair_id", "date", "w", "e")
+    pairs = doubtful.select("pair_id").distinct()
+    points = join_lookup(points, pairs, ["pair_id"], how="left_semi", salt_by="date")
+    outlines = points.groupBy("pair_id", "date").applyInPandas(_outline, points.schema)
     exact = (
-        doubtful.join(rows.select("pair_id", F.col("date").alias("row_date"), "e", "w"), "pair_id")
-        .where("row_date < date")
-        .groupBy("pair_id", "date")
-        .agg(F.expr("max(abs(e - shift - tilt * w)) AS largest_residual"))
-        .where(F.col("largest_residual") <= EXACT_FIT)
+        doubtful.select("pair_id", "date", "shift", "tilt")
+        .groupBy("pair_id")
+        .cogroup(materialize(outlines, "outlines").groupBy("pair_id"))
+        .applyInPandas(_exactly_fitted, "pair_id long, date date")
     )
     return possible.join(exact, ["pair_id", "date"], "left_anti")
 

@@ -3,11 +3,13 @@
 All pairs iterate together, one aggregation per step, and a pair drops out once it has converged.
 The loss is piecewise quadratic, so Newton's method lands on the minimum in a few steps. Each step
 also tries reweighted least squares, which is slow but never makes things worse, and keeps the
-better of the two.
+better of the two. A pair whose loss has stopped falling is done too, so the iteration always ends.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +18,6 @@ from quoteloom.models.moments import is_independent, solve
 from quoteloom.operators.quantiles import exact_quantiles, histogram
 from quoteloom.runtime import materialize
 
-MAX_STEPS = 500
 # A pair has converged when the next step would move no fitted value by this share of its cutoff.
 TOLERANCE = 1e-9
 # Losses this close, relative to their size, are a tie, which Newton's step wins.
@@ -41,10 +42,11 @@ def _step(rows: DataFrame, searching: DataFrame) -> DataFrame:
         solvable = is_independent(gram, [gram[0][0], gram[1][1]])
         return F.when(solvable, F.array(*solve(gram, gradient)))
 
+    candidates = searching.selectExpr("pair_id", "cutoff", "loss AS before", "inline(candidates)")
     tried = (
-        rows.join(searching.select("pair_id", "cutoff", F.inline("candidates")), "pair_id")
+        rows.join(candidates, "pair_id")
         .withColumn("r", F.col("e") - F.col("shift") - F.col("tilt") * w)
-        .groupBy(*_FIT, "shift", "tilt", "is_newton")
+        .groupBy(*_FIT, "before", "shift", "tilt", "is_newton")
         .agg(
             F.count("*").alias("observations"),
             F.max(F.abs(w)).alias("reach"),
@@ -70,7 +72,8 @@ def _step(rows: DataFrame, searching: DataFrame) -> DataFrame:
         "cutoff",
         (F.col("alpha") + F.col("shift") - F.col("tilt") * F.col("mean_x")).alias("alpha"),
         (F.col("beta") + F.col("tilt")).alias("beta"),
-        F.when(still_moving, proposals).alias("candidates"),
+        "loss",
+        F.when(still_moving & (F.col("loss") < F.col("before")), proposals).alias("candidates"),
     )
 
 
@@ -82,15 +85,17 @@ def robust_hedge_ratios(session: DataFrame) -> DataFrame:
     least_squares = F.array(_candidate(F.lit(0.0), F.lit(0.0), is_newton=True))
     searching = materialize(
         medians.select(
-            "pair_id", (2 * F.col("median")).alias("cutoff"), least_squares.alias("candidates")
+            "pair_id",
+            (2 * F.col("median")).alias("cutoff"),
+            F.lit(math.inf).alias("loss"),
+            least_squares.alias("candidates"),
         ).where(F.col("cutoff") >= EXACT_FIT)
     )
     converged = None
-    for _ in range(MAX_STEPS):
+    while True:
         stepped = _step(rows, searching)
         fits = materialize(stepped if converged is None else stepped.union(converged), "huber")
         searching = fits.where(F.col("candidates").isNotNull())
         converged = fits.where(F.col("candidates").isNull())
         if searching.isEmpty():
-            return fits.drop("candidates")
-    raise RuntimeError(f"{searching.count()} robust fits did not converge in {MAX_STEPS} steps")
+            return fits.drop("candidates", "loss")

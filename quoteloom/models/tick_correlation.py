@@ -5,7 +5,8 @@ so the shorter the bars. Hayashi and Yoshida ("On covariance estimation of non-s
 observed diffusion processes", 2005) instead multiply every two returns whose intervals overlap.
 
 No such two are ever joined here. A product is counted when the later interval ends, and the other
-leg's returns that ended during an interval are a difference of two running sums.
+leg's returns that ended during an interval are a difference of two running sums. These sums
+start afresh every hour, and one summary row per hour carries the rest of the day across.
 """
 
 from __future__ import annotations
@@ -15,24 +16,36 @@ from pyspark.sql import functions as F
 
 from quoteloom.functions.quotes import mid_price
 from quoteloom.functions.time import TIME, hour_number, utc_date
+from quoteloom.operators.lookup import join_lookup
 from quoteloom.operators.pairs import pair_legs
-from quoteloom.operators.sequences import within_block
+from quoteloom.operators.sequences import earlier_blocks, within_block
 from quoteloom.operators.sync import SIDES
 
+_BOTH_WAYS = ("ab", "ba")
 
-def _returns_side_by_side(clean_ticks: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Per pair and quoted millisecond, the log returns ``a`` and ``b`` that end there, or nulls.
 
-    A ``block`` is an hour, and a leg's first tick in it has a return of zero.
-    """
-    previous = F.lag(mid_price()).over(within_block(["symbol"], TIME))
-    change = F.coalesce(F.ln(mid_price() / previous), F.lit(0.0))
+def _log_returns(clean_ticks: DataFrame) -> DataFrame:
+    """Each tick's ``change`` since the one before. That of a day's first tick is zero."""
+    block, mid = hour_number().alias("block"), mid_price().alias("mid")
+    mids = clean_ticks.select("symbol", TIME, block, mid)
+    carried = F.lag("last_mid").over(Window.partitionBy("symbol", "date").orderBy("block"))
+    hours = (
+        mids.groupBy("block", "symbol")
+        .agg(F.max_by("mid", TIME).alias("last_mid"), utc_date(F.max(TIME)).alias("date"))
+        .select("block", "symbol", carried.alias("carried"))
+    )
+    previous = F.coalesce(F.lag("mid").over(within_block(["symbol"], TIME)), "carried", "mid")
+    return mids.join(hours.hint("shuffle_hash"), ["block", "symbol"], "left").select(
+        "symbol", "block", TIME, F.ln(F.col("mid") / previous).alias("change")
+    )
+
+
+def _returns_side_by_side(clean_ticks: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Per pair and quoted millisecond, the log returns ``a`` and ``b`` that end there, or nulls."""
     in_order = f"OVER (PARTITION BY block, pair_id ORDER BY {TIME}, leg)"
     simultaneous = f"if(lag({TIME}) {in_order} = {TIME}, lag(change) {in_order}, NULL)"
     return (
-        clean_ticks.withColumn("block", hour_number())
-        .select("symbol", "block", TIME, change.alias("change"))
-        .join(pair_legs(pairs), "symbol")
+        join_lookup(_log_returns(clean_ticks), pair_legs(pairs))
         .selectExpr(
             "block",
             "pair_id",
@@ -45,11 +58,10 @@ def _returns_side_by_side(clean_ticks: DataFrame, pairs: DataFrame) -> DataFrame
     )
 
 
-def daily_tick_correlations(clean_ticks: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Per pair and day, over the ``shared_hours`` in which both legs have a return.
+def _hourly_sums(returns: DataFrame) -> DataFrame:
+    """Per pair and hour, the ``products`` of returns that both end in it, and each leg's summary.
 
-    Returns across the turn of an hour are left out. The estimate is null if a leg never moves, and
-    on few ticks it can exceed one.
+    ``<leg>_seen`` is how far the other leg had moved within the hour by this leg's last tick.
     """
     in_order = within_block(["pair_id"], TIME)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
@@ -62,22 +74,44 @@ def daily_tick_correlations(clean_ticks: DataFrame, pairs: DataFrame) -> DataFra
 
     # Two returns that end in the same millisecond are multiplied once, by the first term.
     products = a * since_last_tick("a", "b_sum") + b * (since_last_tick("b", "a_sum") - a)
-    scale = F.sqrt(F.sum("a_squares") * F.sum("b_squares"))
+    summaries = (
+        summary
+        for own, other in _BOTH_WAYS
+        for summary in (
+            f"count({own}) AS {own}_ticks",
+            f"sum({own} * {own}) AS {own}_squares",
+            f"zeroifnull(sum({own})) AS {own}_total",
+            f"min_by({own}, if({own} IS NULL, NULL, {TIME})) AS {own}_first",
+            f"max_by({other}_sum, if({own} IS NULL, NULL, {TIME})) AS {own}_seen",
+        )
+    )
     return (
-        _returns_side_by_side(clean_ticks, pairs)
-        .withColumns({"a_sum": F.sum(a).over(so_far), "b_sum": F.sum(b).over(so_far)})
+        returns.withColumns({"a_sum": F.sum(a).over(so_far), "b_sum": F.sum(b).over(so_far)})
         .withColumn("products", products)
         .groupBy("block", "pair_id", utc_date().alias("date"))
+        .agg(F.sum("products").alias("products"), *map(F.expr, summaries))
+    )
+
+
+def daily_tick_correlations(clean_ticks: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Per pair and UTC day on which both legs have a return, the estimate from all its returns.
+
+    It is null if a leg never moves, and on few ticks it can exceed one.
+    """
+    hours = _hourly_sums(_returns_side_by_side(clean_ticks, pairs))
+    earlier = earlier_blocks(["pair_id", "date"])
+    for own, other in _BOTH_WAYS:
+        # A leg's first return of the hour also overlaps what the other did since its last tick.
+        hours = hours.withColumn("moved", F.zeroifnull(F.sum(f"{other}_total").over(earlier)))
+        seen = F.last(F.col("moved") + F.col(f"{own}_seen"), ignorenulls=True).over(earlier)
+        carried = F.zeroifnull(F.col(f"{own}_first") * (F.col("moved") - seen))
+        hours = hours.withColumn("products", F.col("products") + carried)
+    scale = F.sqrt(F.sum("a_squares") * F.sum("b_squares"))
+    return (
+        hours.groupBy("pair_id", "date")
         .agg(
-            *(F.count(side).alias(f"{side}_ticks") for side in SIDES),
-            *(F.sum(F.col(side) * F.col(side)).alias(f"{side}_squares") for side in SIDES),
-            F.sum("products").alias("products"),
-        )
-        .where(F.least("a_ticks", "b_ticks") > 1)
-        .groupBy("pair_id", "date")
-        .agg(
-            F.count("*").alias("shared_hours"),
-            *(F.sum(F.col(f"{side}_ticks") - 1).alias(f"{side}_returns") for side in SIDES),
+            *((F.sum(f"{side}_ticks") - 1).alias(f"{side}_returns") for side in SIDES),
             F.try_divide(F.sum("products"), scale).alias("correlation"),
         )
+        .where(F.least("a_returns", "b_returns") > 0)
     )

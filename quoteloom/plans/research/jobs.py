@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quoteloom.functions.time import TIME, Day, week_start
-from quoteloom.models import direction, error_correction, hedge, huber, johansen, kalman
+from quoteloom.models import backtest, direction, error_correction, hedge, huber, johansen, kalman
 from quoteloom.models.cointegration import engle_granger
 from quoteloom.models.tick_correlation import daily_tick_correlations
 from quoteloom.operators import signals
@@ -99,9 +101,7 @@ def basket_error_correction(spark: SparkSession, data_dir: str, *, max_lags: int
     A further ticker that was never quoted is left out of its list, so the others can be modelled.
     """
     watched = watched_bars(spark, data_dir, fields=["close"], extra_symbols=True)
-    quoted = watched.legs.join(watched.quoted_pairs(), "pair_id", "left_semi").join(
-        watched.bars.select("symbol").distinct(), "symbol", "left_semi"
-    )
+    quoted = watched.quoted_legs().join(watched.bars.select("symbol").distinct(), "symbol")
     legs = materialize(johansen.with_members(quoted), "legs")
     filled = forward_fill(watched.bars, watched.grid(), legs=legs)
     models = johansen.fit_vector_error_correction(filled, max_lags)
@@ -115,3 +115,23 @@ def direction_classifier(
 ) -> DataFrame:
     """The probability that a pair's ratio is higher five minutes later, on unseen days."""
     return direction.score_unseen_days(_session_closes(spark, data_dir), first_unseen_day)
+
+
+def backtest_trades(
+    spark: SparkSession, data_dir: str, *, entry_z: float = 2.0, exit_z: float = 0.5
+) -> DataFrame:
+    """Each pair's mean-reversion trades on days its fit has not seen, before and after spreads."""
+    session = watched_bars(spark, data_dir, fields=backtest.PRICES).session()
+    return backtest.backtest(session, entry_z, exit_z)
+
+
+def walk_forward_optimization(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    entry_zs: Sequence[float] = (1.5, 2.0, 2.5, 3.0),
+    exit_zs: Sequence[float] = (0.0, 0.5, 1.0),
+) -> DataFrame:
+    """Each pair's best thresholds on its past, chosen anew for every day and tested on that day."""
+    session = watched_bars(spark, data_dir, fields=backtest.PRICES).session()
+    return backtest.optimize_forward(session, entry_zs, exit_zs)

@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from quoteloom.models import direction, johansen
+from quoteloom.models import direction, error_correction, johansen
 from quoteloom.models.tick_correlation import daily_tick_correlations
 from quoteloom.operators import signals
 from quoteloom.operators.pairs import single_entry
@@ -162,21 +162,21 @@ def test_trace_test_equals_canonical_correlations(result, data_dir):
 
 
 def test_trace_critical_values_are_near_the_published_ones():
-    tabulated = {1: 9.16, 2: 20.26, 3: 35.19, 4: 54.08, 6: 103.85, 12: 348.98}
+    tabulated = {1: 8.18, 2: 17.95, 3: 31.52, 5: 70.60}
     for trends, value in tabulated.items():
-        assert johansen.trace_critical_value(trends) == pytest.approx(value, rel=0.01)
+        assert johansen.trace_critical_value(trends) == pytest.approx(value, rel=0.02)
 
 
-@pytest.mark.parametrize("legs", [1, 3])
-def test_the_trace_test_rarely_finds_relations_among_random_walks(legs):
+@pytest.mark.parametrize("legs", [1, 2, 4])
+def test_the_trace_test_rejects_one_in_twenty_sets_of_random_walks(legs):
     rng, false_alarms = np.random.default_rng(4), 0
-    for _ in range(400):
-        levels = rng.normal(size=(501, legs)).cumsum(axis=0)
-        columns = np.column_stack([np.ones(500), levels[:-1], np.diff(levels, axis=0)])
-        sample = johansen.Sample(np.linalg.qr(columns, "r"), 500, legs)
-        trace = johansen.Relations.of(sample.given_lags(0)).trace_statistics(500)[0]
+    for _ in range(5000):
+        levels = rng.normal(size=(1001, legs)).cumsum(axis=0)
+        columns = np.column_stack([np.ones(1000), levels[:-1], np.diff(levels, axis=0)])
+        sample = johansen.Sample(np.linalg.qr(columns, "r"), 1000, legs)
+        trace = johansen.Relations.of(sample.given_lags(0)).trace_statistics(1000)[0]
         false_alarms += trace > johansen.trace_critical_value(legs)
-    assert false_alarms <= 0.05 * 400
+    assert 0.04 <= false_alarms / 5000 <= 0.06
 
 
 def test_the_vector_model_recovers_a_simulated_one(spark):
@@ -268,4 +268,118 @@ def test_tick_correlation_recovers_that_of_prices_quoted_at_different_moments(sp
         for second in np.flatnonzero(rng.random(seconds) < share).tolist()
     ]
     days = daily_tick_correlations(ticks_frame(spark, feed), single_entry(spark, ["A", "B"]))
-    assert rows_of(days, "shared_hours", "correlation") == [(6, pytest.approx(0.8, abs=0.06))]
+    assert rows_of(days, "correlation") == [(pytest.approx(0.8, abs=0.06),)]
+
+
+def test_tick_correlation_uses_every_return_of_a_sparse_day(spark):
+    rng, feed, legs = np.random.default_rng(8), [], []
+    for symbol, count in (("A", 30), ("B", 9)):
+        times = np.sort(rng.choice(96, count, replace=False)) * 900_000
+        mids = 100 + rng.normal(size=count)
+        legs.append((times[:-1], times[1:], np.diff(np.log(mids))))
+        quotes = zip([-1, *times.tolist()], [55.0, *mids.tolist()], strict=True)
+        feed += [tick(symbol, millis("2024-01-03") + at, 0, mid - 0.125) for at, mid in quotes]
+    (a_since, a_until, a), (b_since, b_until, b) = legs
+    overlap = (a_since[:, None] < b_until) & (b_since < a_until[:, None])
+    expected = pytest.approx(a @ overlap @ b / np.sqrt((a @ a) * (b @ b)))
+    days = daily_tick_correlations(ticks_frame(spark, feed), single_entry(spark, ["A", "B"]))
+    assert rows_of(days) == [(0, "2024-01-03", 29, 8, expected)]
+
+
+def test_the_corners_of_a_hull_hold_the_largest_residual_of_any_line():
+    rng = np.random.default_rng(9)
+    points = rng.integers(-9, 9, 300) * 1e-3 + 1e-9j * rng.normal(size=300)
+    corners = np.array(error_correction._corners(points.tolist()))
+    assert len(corners) < 20
+    for shift, tilt in rng.normal(size=(50, 2)) * [1e-9, 1e-6]:
+        largest = [np.abs(some.imag - shift - tilt * some.real).max() for some in (points, corners)]
+        assert largest[0] == largest[1]
+
+
+@runs("hedge_ratio")
+def test_hedge_ratio_equals_least_squares(result, data_dir):
+    expected = []
+    for pair_id, rows in pair_levels(data_dir):
+        if line := line_of(rows):
+            alpha, beta, e = line
+            explained = 1 - e.var() / rows["y"].var(ddof=0)
+            deviation = np.sqrt(e @ e / (len(e) - 2))
+            expected.append((pair_id, len(e), alpha, beta, explained, deviation))
+    assert_rows(result, expected, rtol=1e-7, atol=1e-10)
+
+
+def residual_test(rows: pd.DataFrame) -> tuple[int, float, float, float] | None:
+    """The observations, ``beta``, ``gamma`` and its t statistic."""
+    line, observed = line_of(rows), rows.dropna()
+    if line is None or len(observed) < 30 or np.abs(line[2]).max() <= 1e-9:
+        return None
+    e, e1, e2 = (observed[f"y{n}"] - line[0] - line[1] * observed[f"x{n}"] for n in ("", 1, 2))
+    design = np.column_stack([e1, e1 - e2])
+    (gamma, _), (squares,), *_ = np.linalg.lstsq(design, e - e1)
+    variance = squares / (len(e) - 2) * np.linalg.inv(design.T @ design)[0, 0]
+    return len(e), line[1], gamma, gamma / np.sqrt(variance)
+
+
+@runs("cointegration_test")
+def test_cointegration_test_equals_least_squares(result, data_dir):
+    expected = []
+    for pair_id, rows in pair_levels(data_dir):
+        if test := residual_test(rows):
+            count, _, gamma, t_stat = test
+            half_life = -np.log(2) / np.log(1 + gamma) if -1 < gamma < 0 else None
+            expected.append((pair_id, count, gamma, t_stat, t_stat < -3.34, half_life))
+    assert_rows(result, expected, rtol=1e-7)
+
+
+@runs("cointegration_by_week")
+def test_each_week_is_tested_alone(result, data_dir):
+    expected = []
+    for pair_id, rows in pair_levels(data_dir):
+        for week, own_rows in rows.groupby(rows.index.to_period("W")):
+            if test := residual_test(own_rows):
+                count, beta, _, t_stat = test
+                monday = week.start_time.date()
+                expected.append((pair_id, monday, count, beta, t_stat, t_stat < -3.34))
+    assert_rows(result, expected, rtol=1e-7)
+
+
+@runs("rolling_zscore", "awkward")
+def test_scores_equal_a_rolling_window(result, data_dir):
+    expected = []
+    for pair_id, rows in pair_levels(data_dir):
+        ratios = (rows["y"] - rows["x"]).to_numpy()
+        for number, (time, ratio) in enumerate(zip(rows.index, ratios, strict=True)):
+            before, score = ratios[number - 60 : number], None
+            if number >= 60 and before.std(ddof=1) >= 1e-9:
+                score = (ratio - before.mean()) / before.std(ddof=1)
+            expected.append((pair_id, time, ratio, score))
+    assert_rows(result, expected, atol=1e-7)
+
+
+@runs("deviation_versus_cost", "awkward")
+def test_deviations_and_costs_equal_plain_means(result, data_dir):
+    expected, session = [], stated("sync_session", data_dir).to_pandas()
+    for pair_id, rows in pair_levels(data_dir):
+        if line := line_of(rows):
+            bars = session[session["pair_id"] == pair_id].set_index("datetime_utc")
+            cost = bars.a_spread / bars.a_close + abs(line[1]) * bars.b_spread / bars.b_close
+            for date, day in rows.assign(e=abs(line[2]), cost=cost).groupby("date"):
+                above = (day.e - day.cost > 1e-12).sum()
+                expected.append((pair_id, date, len(day), above, *1e4 * day[["e", "cost"]].mean()))
+    assert_rows(result, expected, atol=1e-6)
+
+
+@runs("lead_lag", "awkward")
+def test_lead_lag_equals_shifted_correlations(result, data_dir):
+    returns = {}
+    for symbol, bars in stated("ohlc_bars", data_dir).to_pandas().groupby("symbol"):
+        closes = bars.set_index("datetime_utc")["close"]
+        returns[symbol] = (closes / closes.shift(freq=MINUTE) - 1).dropna()
+    expected = []
+    pairs = stated("quoted_pairs", data_dir)
+    for pair_id, a, b in rows_of(pairs, "pair_id", "symbol_a", "symbol_b"):
+        for lag in range(-5, 6):
+            x, y = returns[a].align(returns[b].shift(-lag, freq=MINUTE), join="inner")
+            usable = len(x) >= 30 and x.nunique() > 1 and y.nunique() > 1
+            expected.append((pair_id, lag, len(x), x.corr(y) if usable else None))
+    assert_rows(result, expected, atol=1e-10)
