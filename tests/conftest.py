@@ -10,7 +10,9 @@ from pyspark.sql import SparkSession
 
 from quoteloom.plans.catalog import all_jobs
 from quoteloom.spark_session import get_session
-from tests.markets import write_awkward_market, write_tables
+from tests.markets import write_awkward_market, write_tables, write_tiny_market
+
+GIVEN_SIZES = {"small": "sf0.001", "medium": "sf0.01", "large": "sf0.1"}
 
 
 @pytest.fixture(scope="session")
@@ -30,16 +32,23 @@ def spark() -> Iterator[SparkSession]:
     session.stop()
 
 
+class DataDirs(dict):
+    """Folders of input tables. Those of the given sizes are looked up only when a test asks."""
+
+    def __missing__(self, size: str) -> str:
+        if "TEST_DATA_DIR" not in os.environ:
+            raise RuntimeError(f"Set TEST_DATA_DIR to the folder that holds {GIVEN_SIZES[size]}.")
+        return f"{os.environ['TEST_DATA_DIR']}/{GIVEN_SIZES[size]}"
+
+
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory) -> dict[str, str]:
-    """Folders of input tables: two sizes of realistic data, a market of edge cases, nothing."""
-    root = os.environ["TEST_DATA_DIR"]
-    return {
-        "small": f"{root}/sf0.001",
-        "medium": f"{root}/sf0.01",
-        "awkward": write_awkward_market(tmp_path_factory.mktemp("awkward")),
-        "empty": write_tables(tmp_path_factory.mktemp("empty")),
-    }
+    """Three sizes of realistic data, a market of edge cases, a tiny one, and empty tables."""
+    return DataDirs(
+        awkward=write_awkward_market(tmp_path_factory.mktemp("awkward")),
+        tiny=write_tiny_market(tmp_path_factory.mktemp("tiny")),
+        empty=write_tables(tmp_path_factory.mktemp("empty")),
+    )
 
 
 @pytest.fixture(scope="session")

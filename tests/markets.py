@@ -287,3 +287,63 @@ def write_awkward_market(folder: Path) -> str:
             for number, (symbol, start, end) in enumerate(requests)
         ],
     )
+
+
+FRIDAY, SATURDAY, SUNDAY, HOLIDAY, TUESDAY = (f"2024-01-{day}" for day in range(12, 17))
+
+
+def write_tiny_market(folder: Path) -> str:
+    """A few dozen ticks around a long weekend, whose results can be worked out by hand."""
+
+    def quotes(symbol: str, mids: Mapping[str | int, float], spread: float = 0.25) -> list[dict]:
+        return [
+            tick(symbol, time, seq, mid - spread / 2, ask=mid + spread / 2)
+            for seq, (time, mid) in enumerate(mids.items())
+        ]
+
+    both = {f"{FRIDAY} 16:30": 10, f"{FRIDAY} 22:58": 12}
+    both |= {f"{HOLIDAY} 17:00": 13, f"{TUESDAY} 16:31": 15}
+    nightly = {f"{FRIDAY} 22:58": 8, f"{FRIDAY} 22:59": 10, f"{SATURDAY} 16:32": 10}
+    early = {f"{FRIDAY} 08:00:00": 1, f"{FRIDAY} 08:00:00.999": 2, f"{FRIDAY} 08:00:02": 3}
+    jumbled = [("12:00", 1, 5), ("12:00", 2, 6), ("12:00", 3, None), ("11:59", 4, 5)]
+    jumbled += [("10:00", 5, 5)] * 2
+    live_times = ["2024-01-01 16:31", "2024-01-05 16:44", "2024-01-10 16:30", f"{FRIDAY} 18:14"]
+    evening, midnight = quotes("A", {"2023-12-31 23:00": 9, "2024-01-01": 9})
+    return write_tables(
+        folder,
+        ticks=[
+            *quotes("A", both | {f"{FRIDAY} 16:40": 11}),
+            *quotes("B", {time: mid + 10 for time, mid in both.items()} | {f"{FRIDAY} 16:43": 21}),
+            *quotes("C", {f"{TUESDAY} 16:35": 30}),
+            *quotes("NIGHTLY", nightly),
+            *quotes("SPIKY", {millis(f"{FRIDAY} 09:00") + 500 * n: 101.25 for n in range(20)}, 1),
+            tick("SPIKY", f"{FRIDAY} 09:02", 20, 100, ask=105),
+            *(tick("JUMBLED", f"{FRIDAY} {time}", seq, bid) for time, seq, bid in jumbled),
+            *quotes("ETF.US", early),
+            *quotes("FUT_X", {f"{FRIDAY} 08:00:09": 4}),
+        ],
+        live_ticks=quotes(
+            "a", dict.fromkeys(live_times, 10) | {f"{FRIDAY} 16:30": 10.5, f"{FRIDAY} 16:40": 11}, 1
+        ),
+        stored_ticks=[
+            *map(stored, [evening, evening, midnight]),
+            stored(midnight, "A_2023-12-31.parquet"),
+            stored({**evening, "seq": 7}, "A_copy.parquet"),
+        ],
+        instruments=[
+            dict(symbol="A", live_symbol="a", venue="V", session_open=990, session_close=1020),
+            *({"symbol": symbol} for symbol in ("B", "C", "SPIKY", "SILENT")),
+        ],
+        symbol_pairs=[
+            pair(1, "A", "B", ["C", None, "A", "SILENT"]),
+            pair(2, "A", None),
+            pair(3, "A", "A"),
+            pair(4, "A", "SILENT"),
+            pair(5, "SPIKY", "C"),
+            pair(6, "a", "B"),
+        ],
+        venue_closures=[
+            {"venue": "V", "closure_date": dt.date.fromisoformat(day), "last_minute": last}
+            for day, last in ((FRIDAY, 1000), (FRIDAY, 992), (SATURDAY, None))
+        ],
+    )
