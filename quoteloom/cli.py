@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from quoteloom.plans.catalog import Job, all_jobs
 from quoteloom.spark_session import get_session
@@ -27,9 +27,13 @@ def _add_job(subcommands, name: str, job: Job) -> None:
             )
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    jobs = all_jobs()
-    parser = argparse.ArgumentParser(prog="python -m quoteloom", description=__doc__)
+def main(
+    arguments: Sequence[str] | None = None,
+    jobs: Mapping[str, Job] | None = None,
+    module: str = __package__,
+) -> None:
+    jobs = jobs or all_jobs()
+    parser = argparse.ArgumentParser(prog=f"python -m {module}", description=__doc__)
     subcommands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in jobs.items():
         _add_job(subcommands, name, job)

@@ -21,8 +21,11 @@ def has_statement(name: str) -> bool:
     return name in _statements()
 
 
-def statement(name: str) -> str:
-    """A self-contained query over views named like the input tables."""
+def statement(name: str, **given_steps: str) -> str:
+    """A self-contained query over views named like the input tables.
+
+    ``given_steps`` are SQL texts that take the place of the statements so named.
+    """
     body = _statements()[name]
     replaced = dict(re.findall(r"^-- replaces: (\w+) with (\w+)$", body, re.MULTILINE))
     steps: dict[str, str] = {}
@@ -30,7 +33,7 @@ def statement(name: str) -> str:
     def add_steps(text: str) -> None:
         for names in re.findall(r"^-- uses: (.+)$", text, re.MULTILINE):
             for used in names.split(", "):
-                step = _statements()[replaced.get(used, used)]
+                step = given_steps.get(used) or _statements()[replaced.get(used, used)]
                 add_steps(step)
                 steps.setdefault(used, f"{used} AS MATERIALIZED (\n{step}\n)")
 
