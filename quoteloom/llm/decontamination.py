@@ -161,7 +161,7 @@ def find_overlaps(
 def flag_contamination(
     documents: DataFrame, benchmark: DataFrame, spaced: SpacedSeeds = SpacedSeeds()
 ) -> DataFrame:
-    """Each row's ``doc_id``, whether it is ``contaminated``, ``n_items`` and ``longest_overlap``."""
+    """Each row's ``doc_id``, if it is ``contaminated``, ``n_items`` and ``longest_overlap``."""
     found = find_overlaps(documents, benchmark, spaced).groupBy("doc_id")
     found = found.agg(F.count_distinct("item_id").alias("items"), F.max("length").alias("longest"))
     return (

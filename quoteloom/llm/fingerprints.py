@@ -70,7 +70,8 @@ def fingerprint(text: Column | str, minhash: MinHash = MinHash()) -> Column:
     @F.arrow_udf("array<int>")
     def minhash_signature(texts: pa.Array) -> pa.Array:
         sets = (shingle_sets(texts[rows], minhash.shingle_words) for rows in block_slices(texts))
-        signatures = [np.empty((0, minhash.permutations), np.uint32), *map(minhash.signatures, sets)]
+        none = np.empty((0, minhash.permutations), np.uint32)
+        signatures = [none, *map(minhash.signatures, sets)]
         return matrix_rows(np.concatenate(signatures).view(np.int32)).to_arrow()
 
     return minhash_signature(F.coalesce(text, F.lit("")))

@@ -99,7 +99,8 @@ def permuted_common_prefixes(text: bytes, order: np.ndarray) -> np.ndarray:
     other suffixes are compared, eight bytes at a time.
     """
     size, padded = len(text), text + bytes(8)
-    data, eights = np.frombuffer(padded, np.uint8), np.ndarray(size + 1, "<u8", padded, strides=(1,))
+    data = np.frombuffer(padded, np.uint8)
+    eights = np.ndarray(size + 1, "<u8", padded, strides=(1,))
     neighbour = np.full(size, size)
     neighbour[order[1:]] = order[:-1]
     irreducible = (neighbour == 0) | (neighbour == size) | (np.arange(size) == 0)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteloom.llm.decontamination import flag_contamination
+from quoteloom.llm.fingerprints import fingerprint
 from quoteloom.llm.near_duplicates import find_near_duplicates
 from quoteloom.llm.packing import pack
 from quoteloom.llm.pii.candidates import KINDS
@@ -53,6 +54,12 @@ def _span_summary(kinds: list[str]) -> list[Column]:
     ]
 
 
+def fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's MinHash fingerprint."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return documents.select("doc_id", fingerprint("text").alias("fingerprint"))
+
+
 def suffix_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's log10 probability under a suffix tree that never saw a seventh of them."""
     documents = read_corpus_table(spark, data_dir, "documents")
@@ -70,7 +77,7 @@ def suffix_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of every document lies in repeated strings of 400 bytes, and a digest of the rest."""
+    """How much of each document lies in repeated strings of 400 bytes, and a digest of the rest."""
     return remove_repeats(read_corpus_table(spark, data_dir, "documents")).selectExpr(
         "doc_id",
         "n_bytes",
@@ -80,17 +87,13 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def describe_pieces(pieces: DataFrame) -> DataFrame:
-    """Packed pieces with a checksum in the place of their ids."""
-    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
-
-
 def packed_pieces(
     spark: SparkSession, data_dir: str, *, tokenizer_file: str | None = None
 ) -> DataFrame:
     """Where each piece of every document lies among training sequences of 2048 tokens."""
     documents = read_corpus_table(spark, data_dir, "documents")
-    return describe_pieces(pack(documents, tokenizer_file or default_tokenizer_file()))
+    pieces = pack(documents, tokenizer_file or default_tokenizer_file())
+    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,8 +132,24 @@ def toxicity_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled_chain(spark, data_dir).classify(documents)
 
 
-def warc_captures(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def warc_captures(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Archive every page, and report each one's capture as it is read back from the archives."""
     folder = output_dir or scratch_folder(spark, "warc")
     write_archives(read_corpus_table(spark, data_dir, "pages"), folder)
     return archived_pages(assemble_captures(read_records(spark, folder, payloads=False)))
+
+
+JOBS = (
+    fingerprints,
+    suffix_tree_scores,
+    repeated_substrings,
+    packed_pieces,
+    personal_data,
+    secret_ownership,
+    benchmark_contamination,
+    near_duplicates,
+    toxicity_chain,
+    warc_captures,
+)

@@ -105,7 +105,8 @@ def _piece_rows(windows: Iterable[Window], packing: Packing, merged: bool) -> Ba
             offset, leftover = 0, window.free > packing.max_padding
             for doc_id, start, doc_tokens, ids in window.pieces:
                 data = ids.astype(_ID_TYPE, copy=False).tobytes()
-                rows.append((doc_id, start, len(ids), data, doc_tokens, sequence_id, offset, leftover))
+                piece = (doc_id, start, len(ids), data, doc_tokens)
+                rows.append((*piece, sequence_id, offset, leftover))
                 offset += len(ids)
         yield pa.record_batch([*map(pa.array, zip(*rows))], names)
 
@@ -150,7 +151,7 @@ def _merge(batches: Batches, packing: Packing) -> Batches:
 def pack(documents: DataFrame, tokenizer_file: str, packing: Packing = Packing()) -> DataFrame:
     """One row per piece of a document, such that every token lies in exactly one.
 
-    A piece has ``doc_id``, ``start`` and ``length`` among the document's ``doc_tokens``, its ``ids``
+    A piece has ``doc_id``, ``start`` and ``length`` among the document's ``doc_tokens``, ``ids``
     as little-endian unsigned 32-bit integers, and its ``offset`` in the sequence ``sequence_id``.
     Only the last sequence of each merge task lacks more than ``max_padding`` tokens. Of equally
     tight windows, the one that has waited longest is used. A null or empty text is its end id

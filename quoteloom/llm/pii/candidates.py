@@ -72,7 +72,7 @@ _LOOSE = (
             rf"{_AT}[\w-]{{1,63}}+(?:(?:\.|{_DOT})[\w-]{{1,63}}+){{1,6}}"
         ),
     ),
-    ("ip", regex.compile(rf"(?i)(?<![0-9])[0-9]{{1,3}}(?:(?:\.|{_DOT})[0-9]{{1,3}}){{3}}(?![0-9])")),
+    ("ip", regex.compile(rf"(?ai)(?<!\d)\d{{1,3}}(?:(?:\.|{_DOT})\d{{1,3}}){{3}}(?!\d)")),
     ("ip", regex.compile(r"(?i)(?<![\w:])[0-9a-f]{1,4}(?:::?[0-9a-f]{1,4}){2,7}(?!\w)")),
 )
 _DIGIT_GROUP = regex.compile(r"\([0-9]{1,5}\)|\+?[0-9]+")

@@ -91,7 +91,7 @@ def _masked(text: str, findings: list[Finding]) -> str:
 
 @dataclass(frozen=True)
 class Detector:
-    """Boosted ``trees``, the ``bias`` and ``slope`` that calibrate them, and ``thresholds`` by kind."""
+    """Boosted ``trees``, calibrated by ``bias`` and ``slope``, with ``thresholds`` by kind."""
 
     trees: tuple[Tree, ...]
     bias: float
@@ -120,7 +120,8 @@ class Detector:
     def redact(self, documents: DataFrame) -> DataFrame:
         """The rows with each finding in ``text`` replaced by its kind, such as ``<EMAIL>``.
 
-        Overlapping findings share one mark. All other columns, and null texts, stay as they are.
+        Overlapping findings share one mark. A changed text's ``n_chars``, if there is such a
+        column, is counted anew. Everything else, null texts included, stays as it is.
         """
 
         @F.arrow_udf("string")
@@ -131,7 +132,11 @@ class Detector:
                 masked.append(_masked(text, found))
             return pc.replace_with_mask(texts, changed, pa.array(masked, texts.type))
 
-        return identified(documents).withColumn("text", redacted("text"))
+        changes = {"text": (text := redacted("text"))}
+        if "n_chars" in documents.columns:
+            changed = text != F.col("text")
+            changes["n_chars"] = F.when(changed, F.length(text)).otherwise(F.col("n_chars"))
+        return identified(documents).withColumns(changes)
 
     def _findings(self, texts: pa.Array) -> Iterator[tuple[int, str, list[Finding]]]:
         suspect = pc.match_substring_regex(texts, TRIGGER).fill_null(False)
@@ -154,10 +159,9 @@ def _labelled_proposals(batches: Batches) -> Batches:
         rows = []
         for example in block.to_pylist():
             truth = {Span(**span) for span in example["spans"] or () if span}
-            rows += (
-                (example["doc_id"], *span, span in truth, [*map(int, features(example["text"], span))])
-                for span in propose_spans(example["text"])
-            )
+            for span in propose_spans(example["text"]):
+                described = [*map(int, features(example["text"], span))]
+                rows.append((example["doc_id"], *span, span in truth, described))
         if rows:
             names = ["example", *Span._fields, "truth", "features"]
             yield pa.record_batch([*map(pa.array, zip(*rows))], names)
@@ -173,7 +177,7 @@ def precise_threshold(probabilities: np.ndarray, truth: np.ndarray, precision: f
 
 
 def fit_detector(annotated: DataFrame, settings: DetectorSettings = DetectorSettings()) -> Detector:
-    """Learn from rows of ``doc_id``, ``text`` and its true ``spans`` (``kind``, ``start``, ``end``).
+    """Learn from ``doc_id``, ``text`` and its true ``spans`` (``kind``, ``start``, ``end``).
 
     If they hold nothing to learn from, the detector reports the strict formats alone.
     """

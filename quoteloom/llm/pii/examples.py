@@ -33,11 +33,13 @@ _PERSONAL = {
     ),
     "card": (
         "4NNNNNNNNNNNNNNL|4NNN NNNN NNNN NNNL|51NN-NNNN-NNNN-NNNL|55NNNNNNNNNNNNNL|"
-        "37NN NNNNNN NNNNL|34NNNNNNNNNNNNL|4NNN.NNNN.NNNN.NNNL|30NN NNNNNN NNNL|6011 NNNN NNNN NNNL",
+        "37NN NNNNNN NNNNL|34NNNNNNNNNNNNL|4NNN.NNNN.NNNN.NNNL|30NN NNNNNN NNNL|"
+        "6011 NNNN NNNN NNNL",
         "card|credit card:|Visa|Amex|card no.|Karte|tarjeta",
     ),
     "phone": (
-        "+1 (PNN) PNN-NNNN|(PNN) PNN-NNNN|PNN-PNN-NNNN|PNN.PNN.NNNN|1-PNN-PNN-NNNN|+PN PN NNNN NNNN|"
+        "+1 (PNN) PNN-NNNN|(PNN) PNN-NNNN|PNN-PNN-NNNN|PNN.PNN.NNNN|1-PNN-PNN-NNNN|"
+        "+PN PN NNNN NNNN|"
         "0P NN NN NN NN|0PN NNNNNNNN|0PNN/NNNNNNN|0PN NNNN NNNN|00PN PNN NNNNNNN|+PNNNNNNNNNN",
         "Tel.|phone:|call|call me on|fax|mobile|Telefon|teléfono",
     ),
@@ -46,7 +48,8 @@ _HARMLESS = (
     "Y-M-M|M.M.Y|M/M/Y|Y-M-M M:PN:PN|M:PN:PN|Y-Y|Y Y Y|P NNN NNN|PN.NNN.NNN|PNN NNN NNN NNN|"
     "978-N-NNN-NNNNN-N|N.NNNNNNNN|NN.NNNNN NN.NNNNN|NN NN NN NN NN NN|NNN NN NNNN N NNN|PNNNN-NNNN|"
     "N.N.9NN.NNN|N.NN.NNNN.NN|HH:HH:HH:HH:HH:HH|W at W.T|W@N.N.N|W-PNN-NNN-NNNN|#NNNNNNNNN|"
-    "$PNNNNNN|1NNNNNNNNNNNN|9NNN NNNN NNNN NNNN|NNNNNNNNNNNNNNNNNNNNNN|aNNNNNNNNNNbHH|fNNNNNNNNNNNNNNc",
+    "$PNNNNNN|1NNNNNNNNNNNN|9NNN NNNN NNNN NNNN|NNNNNNNNNNNNNNNNNNNNNN|aNNNNNNNNNNbHH|"
+    "fNNNNNNNNNNNNNNc",
     "order|invoice no.|ISBN|serial|version|build|tracking|ref|id|total|on|since|see",
 )
 # Formats that are a phone number only if the words before them say so.

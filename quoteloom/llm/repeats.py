@@ -181,7 +181,8 @@ def _repeated_spans(texts: DataFrame, window: int) -> DataFrame:
         pieces = store_result(texts.sparkSession, recurring, "recurring")
         variants = pieces.groupBy("anchor", "digest").agg(
             F.sum("copies").alias("copies"),
-            *(F.first(name).alias(name) for name in ("doc_id", "origin", "start", "end", "periodic")),
+            F.bool_or("periodic").alias("periodic"),
+            *(F.first(name).alias(name) for name in ("doc_id", "origin", "start", "end")),
         )
         variants = store(variants, "variants")
         copied = variants.where("copies > 1").select("anchor", "digest")
@@ -196,7 +197,8 @@ def _repeated_spans(texts: DataFrame, window: int) -> DataFrame:
         shards = sorted_groups(loaded.where("NOT crowded"), "anchor")
         found.append(shards.mapInArrow(partial(_search, window=window), _SPANS))
 
-        stretches = loaded.where("crowded").selectExpr("doc_id", "start AS origin", "copies", "text")
+        crowded = loaded.where("crowded")
+        stretches = crowded.selectExpr("doc_id", "start AS origin", "copies", "text")
         if stretches.isEmpty():
             break
     spans = reduce(DataFrame.union, (part.select("doc_id", "start", "end") for part in found))
@@ -212,7 +214,8 @@ def _remove(batches: Batches) -> Batches:
             starts, ends = (field.to_numpy() for field in block["spans"][row].values.flatten())
             ends = np.maximum.accumulate(ends)
             gaps = starts[1:] > ends[:-1]
-            starts, ends = starts[np.append(True, gaps)].tolist(), ends[np.append(gaps, True)].tolist()
+            starts = starts[np.append(True, gaps)].tolist()
+            ends = ends[np.append(gaps, True)].tolist()
             merged[row] = list(zip(starts, ends))
             kept[row] = b"".join(kept[row][a:b] for a, b in zip([0, *ends], [*starts, None]))
         yield pa.record_batch(

@@ -124,7 +124,8 @@ def scan_secrets(
     unknown owners alone never make an example. A null or empty text has no findings. Repeated rows
     count once and get the same answer, and an empty table gives an empty one.
     """
-    texts = keyed_texts(documents, F.col(owner).alias("owner"), F.col(repository).alias("repository"))
+    holders = F.col(owner).alias("owner"), F.col(repository).alias("repository")
+    texts = keyed_texts(documents, *holders)
     candidates = store(_candidates(texts, rules, ownership.min_entropy), "candidates")
     spread = (
         candidates.select("secret_hash", "owner", "repository")
@@ -140,7 +141,9 @@ def scan_secrets(
         {
             "kind": F.lit([rule.kind for rule in rules])[F.col("rule")],
             "base": F.lit([rule.base for rule in rules])[F.col("rule")],
-            "verdict": F.when(copied, "example").when(F.col("random"), "live").otherwise("placeholder"),
+            "verdict": (
+                F.when(copied, "example").when(F.col("random"), "live").otherwise("placeholder")
+            ),
         }
     )
     finding = F.struct("kind", "start", "end", "base", "owners", "repositories", "verdict")

@@ -220,7 +220,9 @@ class SuffixTreeModel:
         )
 
 
-def fit_suffix_tree(training: DataFrame, settings: TreeSettings = TreeSettings()) -> SuffixTreeModel:
+def fit_suffix_tree(
+    training: DataFrame, settings: TreeSettings = TreeSettings()
+) -> SuffixTreeModel:
     """Learn from every row of ``training``, repeated ones as often as they occur.
 
     Without rows the tree is a root that knows no token, and every score is 0.

@@ -28,7 +28,8 @@ def _words(texts: pa.Array) -> tuple[bytes, Ragged, np.ndarray]:
     letter = np.frombuffer(buffer, np.uint8) - ord("a") < 26
     punctuation = np.frombuffer(buffer.translate(PUNCTUATION), np.uint8) != ord(" ")
     cuts = np.flatnonzero(letter[:-1] & punctuation[1:]) + 1
-    firsts, ends = (np.sort(np.append(edges, cuts)) for edges in (starts.values, starts.values + sizes))
+    firsts = np.sort(np.append(starts.values, cuts))
+    ends = np.sort(np.append(starts.values + sizes, cuts))
     bounds = firsts.searchsorted(np.append(starts.values, len(buffer))[starts.bounds])
     return buffer, Ragged(firsts, bounds), ends - firsts
 
@@ -109,7 +110,8 @@ class Encoder:
             extents = zip(firsts.tolist(), (firsts + sizes[missed]).tolist())
             numbers = [new.setdefault(buffer[first:end], len(new)) for first, end in extents]
             places[missed] = self._learn(list(new))[numbers]
-            self._slots[slots[missed]] = np.column_stack([hashes[missed], heads[missed], places[missed]])
+            entries = np.column_stack([hashes[missed], heads[missed], places[missed]])
+            self._slots[slots[missed]] = entries
         counts = places & 0xFFFFFFFF
         return Ragged(self._pool[ranges(places >> 32, counts)], bounds_of(counts)[starts.bounds])
 

@@ -95,10 +95,10 @@ class ToxicityChain:
             yield pa.record_batch([block["doc_id"], *so_far.T], names)
 
     def classify(self, documents: DataFrame, threshold: float = 0.5) -> DataFrame:
-        """Each row's ``doc_id``, its ``p_<category>`` for every category, and if it is ``rejected``.
+        """Each row's ``doc_id``, ``p_<category>`` for every category, and if it is ``rejected``.
 
         A row is rejected if the last category's probability is above ``threshold``; a tie stays. A
-        null or empty text has no terms and gets the models' bias. Repeated rows get the same answer,
+        null or empty text has no terms and gets the models' bias. Repeated rows are judged alike,
         and an empty table gives an empty one.
         """
         columns = [f"`p_{category}`" for category in self.categories]
@@ -109,7 +109,8 @@ class ToxicityChain:
 
 def _term_sets(batches: Batches) -> Batches:
     for block in text_blocks(batches):
-        rows = [pd.unique(np.concatenate(row)).view(np.int64) for row in zip(*_terms(block["text"]))]
+        texts = zip(*_terms(block["text"]))
+        rows = [pd.unique(np.concatenate(terms)).view(np.int64) for terms in texts]
         yield pa.record_batch({"labels": block["labels"], "terms": pa.array(rows)})
 
 

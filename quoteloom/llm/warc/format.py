@@ -24,7 +24,7 @@ def format_record(fields: Mapping[str, object], block: bytes) -> bytes:
 
 
 def parse_fields(lines: Iterable[bytes]) -> Fields:
-    """The values under each lower-cased name, up to the first empty line. Folded lines are joined."""
+    """The values under each lower-cased name, up to an empty line. Folded lines are joined."""
     fields: Fields = {}
     values = None
     for line in lines:

@@ -28,7 +28,7 @@ _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-di
 
 @dataclass(frozen=True)
 class _Crawl:
-    """What all files of one call share. Record ids derive from ``name``, so a retry repeats them."""
+    """What all files of one call share. Ids derive from ``name``, so a retry repeats them."""
 
     folder: str
     name: uuid.UUID
@@ -130,4 +130,4 @@ def write_archives(
     date = (captured_at or dt.datetime.now()).astimezone(dt.UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     crawl = _Crawl(filesystem.qualified(spark, folder), uuid.uuid4(), date, file_bytes)
     files = pages.sortWithinPartitions("page_id")
-    return store(files.mapInArrow(crawl.write, "file string, captures long, bytes long"), "archives")
+    return store(files.mapInArrow(crawl.write, "file string, captures long, bytes long"), "files")

@@ -27,7 +27,7 @@ PUNCTUATION = _alphabet(bytes(set(range(256)) - set(string.punctuation.encode())
 
 
 def locate_words(texts: pa.Array, alphabet: bytes) -> tuple[bytes, Ragged, np.ndarray]:
-    """The translated texts in one buffer, the starts of each text's words there, and their sizes."""
+    """The translated texts in one buffer, where each text's words start there, and their sizes."""
     raw = utf8(texts)
     buffer = b" ".join([b"", *map(memoryview, raw), b" " * 8]).translate(alphabet)
     inside = np.frombuffer(buffer, np.uint8) != _SPACE

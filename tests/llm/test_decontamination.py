@@ -33,14 +33,15 @@ def test_every_two_substitutions_in_a_window_are_tolerated_and_no_three(spark):
     places = [*combinations(range(13), 2), *combinations(range(13), 3)]
     rows = [(n, f"{prose(n, 5)} {substituted(window, at)} end") for n, at in enumerate(places)]
     flags = flag_contamination(corpus(spark, rows), benchmark(spark, (1, ITEM)))
-    assert tuples(flags, "doc_id", "contaminated") == [(n, len(at) == 2) for n, at in enumerate(places)]
+    expected = [(n, len(at) == 2) for n, at in enumerate(places)]
+    assert tuples(flags, "doc_id", "contaminated") == expected
 
 
-def test_chance_overlaps_match_brute_force_with_a_full_filter(spark, monkeypatch, without_broadcasts):
+def test_with_a_full_filter_overlaps_match_brute_force(spark, monkeypatch, without_broadcasts):
     monkeypatch.setattr(decontamination, "MAX_FILTER_CELLS", 2)
     rows = [(n, prose(n, 40, 3)) for n in range(150)]
     items = [(n, prose(n, 20, 3)) for n in range(1000, 1008)]
-    expected = {(d, i) for d, text in rows for i, item in items if overlap_by_brute_force(text, item)}
+    expected = {(d, i) for d, a in rows for i, b in items if overlap_by_brute_force(a, b)}
     found = find_overlaps(corpus(spark, rows), benchmark(spark, *items))
     assert set(tuples(found, "doc_id", "item_id")) == expected and len(expected) > 10
 

@@ -112,7 +112,8 @@ def test_estimates_are_unbiased(minhash):
 
 def test_fingerprints_cover_the_whole_text(spark):
     start, ending, other = prose(1, 20_000), prose(2, 10_000), prose(3, 10_000)
-    pairs = [(None, ""), ("A b", "a  B"), (f"{start} {ending}", f"{start} {other}"), (ending, other)]
+    halfway = (f"{start} {ending}", f"{start} {other}")
+    pairs = [(None, ""), ("A b", "a  B"), halfway, (ending, other)]
     table = spark.createDataFrame(pairs, "a string, b string")
     found = table.select(likeness(fingerprint("a"), fingerprint("b"))).collect()
     assert [value for (value,) in found] == [1, 1, pytest.approx(0.5, abs=0.15), 0]

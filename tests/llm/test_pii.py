@@ -27,7 +27,7 @@ def by_definition(text):
     rules = {
         "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
         "ip": (r"[0-9]+(\.[0-9]+){3}", lambda value: max(map(int, value.split("."))) <= 255),
-        "card": (r"[0-9]([ -]?[0-9])+", lambda value: 16 <= len(digits(value)) <= 19 and luhn(value)),
+        "card": (r"[0-9]([ -]?[0-9])+", lambda card: 16 <= len(digits(card)) <= 19 and luhn(card)),
         "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda value: 8 <= len(digits(value)) <= 15),
     }
     return [
@@ -40,10 +40,11 @@ def by_definition(text):
 
 @pytest.fixture(scope="module")
 def detector(spark):
-    return fit_detector(invented_examples(corpus(spark, awkward_rows(prose(n, 40) for n in range(50)))))
+    documents = corpus(spark, awkward_rows(prose(n, 40) for n in range(50)))
+    return fit_detector(invented_examples(documents))
 
 
-FRAGMENTS = [*"@.-+_ (é", "a@b.c", "ab", "0", "255", "256", "1.2", "0001.", "+49 30", "4111111111111111"]
+FRAGMENTS = [*"@.-+_ (é", *"a@b.c ab 0 255 256 1.2 0001. 4111111111111111".split(), "+49 30"]
 
 
 @settings(deadline=None, max_examples=1000)

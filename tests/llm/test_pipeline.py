@@ -7,6 +7,10 @@ from quoteloom.llm.relational import store
 from tests.llm.corpora import awkward_rows, corpus, given_rows, named, prose, substituted, tuples
 
 
+def with_lengths(documents):
+    return documents.selectExpr("bigint(length(text)) AS n_chars", "*")
+
+
 def stage_results(spark, documents, data_dir):
     for name, stage in corpus_pipeline.STAGES:
         documents = store(stage(spark, documents, data_dir), name)
@@ -25,7 +29,7 @@ def test_each_stage_acts_on_its_own_case_and_on_nothing_else(spark, data_dirs):
             "write to kim@example.org",
         ]
     )
-    documents = corpus(spark, rows).selectExpr("bigint(length(text)) AS n_chars", "*")
+    documents = with_lengths(corpus(spark, rows))
     *filtered, pieces = stage_results(spark, documents, data_dirs["large"])
     assert all(table.dtypes == documents.dtypes for table in filtered)
 
@@ -43,10 +47,12 @@ def test_each_stage_acts_on_its_own_case_and_on_nothing_else(spark, data_dirs):
 
 
 def test_an_empty_table_passes_every_stage(spark, data_dirs):
-    assert all(table.isEmpty() for table in stage_results(spark, corpus(spark, []), data_dirs["small"]))
+    results = stage_results(spark, with_lengths(corpus(spark, [])), data_dirs["small"])
+    assert all(table.isEmpty() for table in results)
 
 
 def test_a_run_packs_most_documents_and_no_two_with_the_same_text(spark, data_dirs):
     texts = dict(given_rows(data_dirs["small"]))
-    packed = {doc_id for (doc_id,) in tuples(corpus_pipeline.run(spark, data_dirs["small"]), "doc_id")}
+    pieces = corpus_pipeline.run(spark, data_dirs["small"])
+    packed = {doc_id for (doc_id,) in tuples(pieces, "doc_id")}
     assert 0.7 * len(texts) < len(packed) == len({texts[doc_id] for doc_id in packed})

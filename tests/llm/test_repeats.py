@@ -15,7 +15,7 @@ from tests.llm.corpora import awkward_rows, corpus, given_rows, named, prose, tu
 
 def brute_force(rows, window):
     texts = [(doc_id, (text or "").encode()) for doc_id, text in named(rows)]
-    seen = Counter(text[at : at + window] for _, text in texts for at in range(len(text) - window + 1))
+    seen = Counter(raw[at : at + window] for _, raw in texts for at in range(len(raw) - window + 1))
     results = []
     for doc_id, text in texts:
         removed = bytearray(len(text))
@@ -59,7 +59,8 @@ def test_removal_is_exact_on_borderline_periodic_and_odd_rows(spark):
     )
     found = tuples(repeats.remove_repeats(corpus(spark, rows)))
     assert found == brute_force(rows, 400)
-    assert [spans for _, _, spans, _ in found[2:8]] == [[(1, 401)], [(401, 801)], [], [], [], [(0, 401)]]
+    borderline = [spans for _, _, spans, _ in found[2:8]]
+    assert borderline == [[(1, 401)], [(401, 801)], [], [], [], [(0, 401)]]
 
 
 def test_crowded_anchors_are_split_without_loss(spark, monkeypatch, without_broadcasts):

@@ -32,13 +32,13 @@ def by_definition(text):
 
 
 def test_base_findings_follow_the_plain_patterns_on_odd_rows(spark, without_broadcasts):
-    parts = ["token", "API_KEY", "paſſword", "Secret", "=", " : ", '"', "AKIA", "QWERTYU", "0a1b2c3d", "😀 "]
+    parts = [*"token API_KEY paſſword Secret = AKIA QWERTYU 0a1b2c3d".split(), " : ", '"', "😀 "]
     draw = random.Random(0)
     texts = ["".join(draw.choices(parts, k=40)) for _ in range(400)]
     long = f"{prose(1, 50_000)} {'0123456789abcdef ' * 3000}{'f' * 100_000}"
     rows = awkward_rows([long, "token=password = abcdefghijklmnop", *texts])
     found = tuples(scan_secrets(corpus(spark, rows), owner="owner"))
-    spans = [(doc_id, [tuple(one[:3]) for one in findings if one.base]) for doc_id, findings in found]
+    spans = [(doc_id, [tuple(one[:3]) for one in some if one.base]) for doc_id, some in found]
     assert spans == sorted((doc_id, by_definition(text)) for doc_id, text in named(rows))
     assert {kind for _, some in spans for kind, *_ in some} == set(PLAIN_RULES)
 
@@ -52,7 +52,7 @@ def test_ownership_tells_examples_from_live_secrets(spark):
         ("password=changeme-please", "b"),
     ]
     documents = spark.createDataFrame(
-        [(number, *row) for number, row in enumerate(rows)], "doc_id long, text string, source string"
+        [(n, *row) for n, row in enumerate(rows)], "doc_id long, text string, source string"
     )
     found = scan_secrets(documents).select(F.inline("findings"))
     assert set(tuples(found, "kind", "owners", "repositories", "verdict")) == {
@@ -65,10 +65,17 @@ def test_ownership_tells_examples_from_live_secrets(spark):
 
 def test_the_job_digests_the_base_findings_without_python(spark, data_dirs, monkeypatch):
     plans, store = [], secret_scan.store
-    monkeypatch.setattr(secret_scan, "store", lambda rows, name: plans.append(rows) or store(rows, name))
-    texts, found = dict(given_rows(data_dirs["medium"])), jobs.secret_ownership(spark, data_dirs["medium"])
+
+    def recording(rows, label):
+        plans.append(rows)
+        return store(rows, label)
+
+    monkeypatch.setattr(secret_scan, "store", recording)
+    texts = dict(given_rows(data_dirs["medium"]))
+    found = jobs.secret_ownership(spark, data_dirs["medium"])
     for plan in (*plans, found):
-        assert not re.search("Python|Arrow|Pandas|RDD", plan._jdf.queryExecution().sparkPlan().toString())
+        nodes = plan._jdf.queryExecution().sparkPlan().toString()
+        assert not re.search("Python|Arrow|Pandas|RDD", nodes)
     for row in found.collect():
         spans = by_definition(texts.pop(row.doc_id))
         assert row.spans == ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)

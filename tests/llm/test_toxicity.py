@@ -74,7 +74,8 @@ def test_logistic_regression_recovers_sparse_weights():
 
 def test_held_out_accuracy_on_the_labelled_corpus(spark, data_dirs):
     documents = read_corpus_table(spark, data_dirs["large"], "documents")
-    labels = read_corpus_table(spark, data_dirs["large"], "labels").selectExpr("*", "1 - quality AS junk")
+    labels = read_corpus_table(spark, data_dirs["large"], "labels")
+    labels = labels.selectExpr("*", "1 - quality AS junk")
     fitted = fit_chain(documents, labels.where("doc_id % 3 > 0"), ("junk", "toxic"))
     unseen = fitted.classify(documents).join(labels.where("doc_id % 3 = 0"), "doc_id").toPandas()
     assert unseen.rejected[unseen.toxic == 1].mean() > 0.8

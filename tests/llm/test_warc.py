@@ -33,7 +33,8 @@ def as_pages(documents):
 
 def record(kind, name, *headers, block=b""):
     lines = ["WARC/1.0", f"WARC-Type: {kind}", f"warc-record-id: <{name}>", *headers]
-    return "\r\n".join([*lines, f"Content-Length: {len(block)}", "", ""]).encode() + block + b"\r\n\r\n"
+    header = "\r\n".join([*lines, f"Content-Length: {len(block)}"])
+    return b"\r\n\r\n".join([header.encode(), block, b""])
 
 
 def test_odd_pages_survive_the_round_trip(spark, tmp_path, without_broadcasts):

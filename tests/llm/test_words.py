@@ -27,7 +27,8 @@ def test_shingle_sets_have_the_sizes_and_overlap_of_the_true_ones(texts):
 
 def test_blocks_keep_every_text_whole():
     texts = ["abc", "", "a" * 50, "de", "", "fgh"]
-    blocks = [block["text"].to_pylist() for block in text_blocks([pa.record_batch({"text": texts})], 5)]
+    batch = pa.record_batch({"text": texts})
+    blocks = [block["text"].to_pylist() for block in text_blocks([batch], 5)]
     assert sum(blocks, []) == texts and len(blocks) == 3
 
 
