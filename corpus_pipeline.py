@@ -39,8 +39,7 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by marks of its kind, and count ``n_chars`` anew."""
-    redacted = fit_detector(invented_examples(docs)).redact(docs)
-    return redacted.withColumn("n_chars", F.length("text").cast("long"))
+    return fit_detector(invented_examples(docs)).redact(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
