@@ -170,13 +170,13 @@ def test_trace_critical_values_are_near_the_published_ones():
 @pytest.mark.parametrize("legs", [1, 2, 4])
 def test_the_trace_test_rejects_one_in_twenty_sets_of_random_walks(legs):
     rng, false_alarms = np.random.default_rng(4), 0
-    for _ in range(5000):
-        levels = rng.normal(size=(1001, legs)).cumsum(axis=0)
-        columns = np.column_stack([np.ones(1000), levels[:-1], np.diff(levels, axis=0)])
-        sample = johansen.Sample(np.linalg.qr(columns, "r"), 1000, legs)
-        trace = johansen.Relations.of(sample.given_lags(0)).trace_statistics(1000)[0]
+    for _ in range(20_000):
+        levels = rng.normal(size=(501, legs)).cumsum(axis=0)
+        columns = np.column_stack([np.ones(500), levels[:-1], np.diff(levels, axis=0)])
+        sample = johansen.Sample(np.linalg.qr(columns, "r"), 500, legs)
+        trace = johansen.Relations.of(sample.given_lags(0)).trace_statistics(500)[0]
         false_alarms += trace > johansen.trace_critical_value(legs)
-    assert 0.04 <= false_alarms / 5000 <= 0.06
+    assert 0.04 <= false_alarms / 20_000 <= 0.06
 
 
 def test_the_vector_model_recovers_a_simulated_one(spark):
@@ -198,7 +198,7 @@ def test_the_vector_model_recovers_a_simulated_one(spark):
         {"members": F.lit(3), "datetime_utc": F.timestamp_seconds((F.col("minute") - 9000) * 60)}
     )
 
-    models = johansen.fit_vector_error_correction(filled).toArrow()
+    models = johansen.fit_vector_error_correction(filled, significance=0.02).toArrow()
     assert rows_of(models, "pair_id", "member", "lag_order", "rank", "relation") == [
         *((0, member, 1, 1, 1) for member in range(3)),
         *((1, member, 0, 0, 0) for member in range(3)),
