@@ -43,7 +43,7 @@ class TreeSettings:
 
     max_depth: int = 3
     min_frequency: float = 1e-6
-    min_count: int = 5
+    min_count: int = 3
     discount: float = 0.75
     penalty: float = 3.0
 
