@@ -58,7 +58,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     members = steps.pop()
     for earlier in reversed(steps):
-        members = earlier.join(members.toDF("leader", "final"), "leader", "left")
+        later = members.toDF("leader", "final")
+        members = attach(earlier, later, "leader", how="left", salt_by="node")
         members = members.selectExpr("node", "coalesce(final, leader) AS leader")
     members = store(members, "members")
     smallest = members.groupBy("leader").agg(F.min("node").alias("component_id"))

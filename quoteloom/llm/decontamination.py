@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quoteloom.llm.arrays import Batches, text_blocks
-from quoteloom.llm.relational import attach, store, store_result, without
+from quoteloom.llm.relational import attach, salted_join, store, store_result, without
 from quoteloom.llm.tables import keyed_texts
 from quoteloom.llm.words import plain_word_hashes, window_hashes
 from quoteloom.runtime import spread_out
@@ -138,7 +138,8 @@ def _overlaps(texts: DataFrame, items: DataFrame, spaced: SpacedSeeds) -> DataFr
     )
     alignments = store(alignments, "alignments")
     suspects = attach(texts, alignments.select("doc_id").distinct(), "doc_id")
-    rows = suspects.unionByName(alignments.join(items, "item_id"), allowMissingColumns=True)
+    quoted = salted_join(alignments, items, "item_id", salt_by="doc_id")
+    rows = suspects.unionByName(quoted, allowMissingColumns=True)
     rows = spread_out(rows, "doc_id").sortWithinPartitions("doc_id", F.asc_nulls_first("item_id"))
     schema = ", ".join(f"{name} long" for name in _OVERLAP_COLUMNS)
     return rows.mapInArrow(partial(_verify, spaced=spaced), schema).distinct()
@@ -151,7 +152,8 @@ def find_overlaps(
 
     It has ``doc_id``, ``item_id``, and in words its ``start``, ``item_start``, ``length`` and
     ``substitutions``. An item without id is reported as -1. Null and empty texts overlap nothing,
-    repeated rows are reported once, and if either table is empty so is the result.
+    and long ones are searched to their end. Items that tie are each reported, repeated rows once.
+    If either table is empty, so is the result. Other columns are ignored.
     """
     items = keyed_texts(benchmark.select("item_id", "text").fillna({"item_id": -1}), key="item_id")
     build = partial(_overlaps, keyed_texts(documents), items, spaced)

@@ -40,23 +40,30 @@ def store_result(spark: SparkSession, build: Callable[[], DataFrame], label: str
         return _write(build(), path)
 
 
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, *keys: str, salt_by: str, how: str = "inner"
+) -> DataFrame:
+    """Deal each key's ``rows`` out by ``salt_by``, and copy its lookup rows to the salts in use."""
+    salt = F.pmod(F.xxhash64(salt_by), F.lit(task_count(rows.sparkSession)))
+    dealt = rows.withColumn("salt", salt)
+    copies = dealt.select(*keys, "salt").distinct().join(lookup, list(keys))
+    return dealt.join(copies, [*keys, "salt"], how).drop("salt")
+
+
 def attach(
     rows: DataFrame, lookup: DataFrame, *keys: str, how: str = "inner", salt_by: str | None = None
 ) -> DataFrame:
     """Join a ``lookup`` of narrow rows, which is counted first and broadcast only if it is small.
 
-    Give ``salt_by`` where one key may hold much of ``rows``. Beyond the broadcast limit, a key's
-    rows are then dealt out by that column, and its lookup rows are copied to the salts in use.
+    Give ``salt_by`` where one key may hold much of ``rows``. Beyond the broadcast limit, the join
+    is then salted.
     """
     lookup = store(lookup, "lookup")
     if lookup.count() <= BROADCAST_ROWS:
         return rows.join(F.broadcast(lookup), list(keys), how)
     if salt_by is None:
         return rows.join(lookup, list(keys), how)
-    salt = F.pmod(F.xxhash64(salt_by), F.lit(task_count(rows.sparkSession)))
-    dealt = rows.withColumn("salt", salt)
-    copies = dealt.select(*keys, "salt").distinct().join(lookup, list(keys))
-    return dealt.join(copies, [*keys, "salt"], how).drop("salt")
+    return salted_join(rows, lookup, *keys, how=how, salt_by=salt_by)
 
 
 def without(documents: DataFrame, rejected: DataFrame) -> DataFrame:
