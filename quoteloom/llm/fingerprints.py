@@ -90,6 +90,7 @@ def similar_documents(
 
     Returns ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that verified matches
     lead to, for every row. Repeated rows get the same answer, a text without words matches
-    nothing, and an empty table gives an empty one.
+    nothing, a long one counts whole, and an empty table gives an empty one. A similarity that ties
+    with the threshold matches. Other columns are ignored.
     """
     return similarity_classes(documents, minhash, threshold)

@@ -59,8 +59,8 @@ def find_near_duplicates(
 
     Candidates whose estimate allows ``threshold`` are confirmed on their full shingle sets. A
     component is named after its smallest id, which is the one kept, so ties go to the smaller id.
-    A null or wordless text is alone and kept. Repeated rows get the same answer, and an empty
-    table gives an empty one.
+    A null or wordless text is alone and kept, and a long one counts whole. Repeated rows get the
+    same answer, and an empty table gives an empty one. Other columns are ignored.
     """
     classes = similarity_classes(documents, minhash, threshold)
     return classes.withColumn("kept", F.col("doc_id") == F.col("component_id"))

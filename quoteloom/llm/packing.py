@@ -155,7 +155,8 @@ def pack(documents: DataFrame, tokenizer_file: str, packing: Packing = Packing()
     as little-endian unsigned 32-bit integers, and its ``offset`` in the sequence ``sequence_id``.
     Only the last sequence of each merge task lacks more than ``max_padding`` tokens. Of equally
     tight windows, the one that has waited longest is used. A null or empty text is its end id
-    alone, repeated rows are each packed, and an empty table gives an empty one.
+    alone, and a long one fills sequences of its own. Repeated rows are each packed, and an empty
+    table gives an empty one. Other columns are ignored.
 
     ``tokenizer_file`` need only be readable where this function is called.
     """

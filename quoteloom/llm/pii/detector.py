@@ -103,8 +103,9 @@ class Detector:
 
         A finding has its ``kind``, ``start`` and ``end`` in code points, and ``probability``. The
         matches of the strict formats are ``base`` and always kept. Of overlapping proposals that
-        tie, the leftmost and then the longest wins. A null or empty text has no findings, repeated
-        rows get the same ones, and an empty table gives an empty one.
+        tie, the leftmost and then the longest wins. A null or empty text has no findings, and a
+        long one is searched whole. Repeated rows get the same answer, and an empty table gives an
+        empty one. Other columns are ignored.
         """
 
         def find_spans(batches: Batches) -> Batches:

@@ -234,7 +234,8 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 400) -> DataFrame:
     All occurrences go, within one text too and overlapping or not, and they are judged on the
     input. Returns each row's ``doc_id``, ``n_bytes``, the maximal removed ``spans`` in UTF-8 bytes
     (end exclusive), and the ``kept`` bytes, which may end inside a character. A null text is empty.
-    Repeated rows repeat each other. An empty table gives an empty one.
+    A long one is searched whole. Repeated rows repeat each other. An empty table gives an empty
+    one. Other columns are ignored.
     """
     if min_bytes < 1:
         raise ValueError(f"min_bytes must be positive, not {min_bytes}.")

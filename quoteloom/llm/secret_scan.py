@@ -121,8 +121,9 @@ def scan_secrets(
     A finding has its ``kind``, ``start`` and ``end`` in code points, whether its rule is ``base``,
     the ``owners`` and ``repositories`` that hold its secret anywhere in the corpus, and a
     ``verdict``. ``owner`` and ``repository`` name columns. Null is one more value in them, so
-    unknown owners alone never make an example. A null or empty text has no findings. Repeated rows
-    count once and get the same answer, and an empty table gives an empty one.
+    unknown owners alone never make an example. A null or empty text has no findings, and a long one
+    is searched whole. Repeated rows count once and get the same answer, and an empty table gives an
+    empty one. Other columns are ignored.
     """
     holders = F.col(owner).alias("owner"), F.col(repository).alias("repository")
     texts = keyed_texts(documents, *holders)

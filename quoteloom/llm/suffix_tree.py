@@ -4,8 +4,8 @@ Tokens are the words between ASCII white space, with A-Z lower-cased, and one en
 The root predicts from the counts of *all* training tokens, which stay in a table. Contexts grow
 from the strings whose share of the corpus is at least ``min_frequency``. These are counted exactly,
 one length per pass. There are at most ``1 / min_frequency`` of each length, whatever the size of
-the corpus, so the tree can be broadcast. Only rare words are joined to the table, and no key of
-that join is hot.
+the corpus, so the tree can be broadcast. Only rare words are joined to the table, which keeps the
+hot ones out of the shuffle.
 """
 
 from __future__ import annotations
@@ -38,7 +38,7 @@ class TreeSettings:
     A context has up to ``max_depth`` tokens. It lists the next tokens that follow it at least
     ``min_count`` times and in ``min_frequency`` of the corpus, each count less ``discount``. It is
     retained if its divergence from its parent, times its count, exceeds ``penalty`` nats for each
-    token that it lists.
+    token that it lists; in a tie it is pruned.
     """
 
     max_depth: int = 3
@@ -195,8 +195,9 @@ class SuffixTreeModel:
         """Each row's log10 probability, every token predicted from its longest retained suffix.
 
         Returns ``doc_id``, ``n_tokens``, ``n_known`` (tokens seen in training), ``base_score`` (by
-        the add-one root alone) and ``score``. A null or empty text is its end mark alone. Repeated
-        rows are scored alike, and an empty table gives an empty one.
+        the add-one root alone) and ``score``. A null or empty text is its end mark alone, and a
+        long one is scored whole. Repeated rows are scored alike, and an empty table gives an empty
+        one. Other columns are ignored.
         """
         tree = documents.sparkSession.sparkContext.broadcast([*map(vars, self.levels)])
         scored = keyed_texts(documents).mapInArrow(

@@ -99,7 +99,7 @@ class ToxicityChain:
 
         A row is rejected if the last category's probability is above ``threshold``; a tie stays. A
         null or empty text has no terms and gets the models' bias. Repeated rows are judged alike,
-        and an empty table gives an empty one.
+        long texts whole, and an empty table gives an empty one. Other columns are ignored.
         """
         columns = [f"`p_{category}`" for category in self.categories]
         schema = ", ".join(["doc_id long", *(f"{column} double" for column in columns)])

@@ -1,15 +1,23 @@
-"""The bytes of a single WARC record."""
+"""The bytes of a single WARC record, and where its file lies."""
 
 from __future__ import annotations
 
 import base64
 import hashlib
+import re
 from collections.abc import Iterable, Iterator, Mapping
 from typing import BinaryIO
 
+import pyarrow.fs
+
 Fields = dict[str, list[str]]
 
 
+def locate(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """A task's own access to a URI of Spark's: the file system, and the path on it."""
+    return pyarrow.fs.FileSystem.from_uri(re.sub(r"\As3a:", "s3:", uri))
+
+
 def sha1_base32(data: bytes) -> str:
     return base64.b32encode(hashlib.sha1(data).digest()).decode()
 

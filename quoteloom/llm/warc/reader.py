@@ -4,18 +4,16 @@ from __future__ import annotations
 
 import io
 import re
-import zlib
 from collections.abc import Iterator
 from functools import partial
 
 import pyarrow as pa
-import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from quoteloom import filesystem
 from quoteloom.llm.arrays import Batches
-from quoteloom.llm.warc.format import Fields, parse_fields, parse_records, sha1_base32
+from quoteloom.llm.warc.format import Fields, locate, parse_fields, parse_records, sha1_base32
 
 _BATCH_BYTES = 1 << 23
 _BYTES_PER_HEADER = 1000
@@ -59,12 +57,12 @@ def _describe(fields: Fields, block: bytes, payloads: bool) -> dict:
 
 
 def _file_records(uri: str, payloads: bool) -> Iterator[dict]:
-    storage, path = pyarrow.fs.FileSystem.from_uri(uri)
+    storage, path = locate(uri)
     with storage.open_input_stream(path) as file:
         try:
             for fields, block in parse_records(io.BufferedReader(file, 1 << 20)):
                 yield {"file": uri, **_describe(fields, block, payloads)}
-        except (ValueError, OSError, zlib.error) as error:
+        except (ValueError, OSError) as error:
             raise ValueError(f"The archive {uri} cannot be read: {error}") from error
 
 

@@ -12,7 +12,6 @@ from dataclasses import dataclass
 from urllib.parse import quote
 
 import pyarrow as pa
-import pyarrow.fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +20,7 @@ from quoteloom import filesystem
 from quoteloom.llm.arrays import Batches, text_blocks
 from quoteloom.llm.relational import attach, once_each, store
 from quoteloom.llm.tables import identified
-from quoteloom.llm.warc.format import format_fields, format_record, sha1_base32
+from quoteloom.llm.warc.format import format_fields, format_record, locate, sha1_base32
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -80,7 +79,7 @@ class _Crawl:
 
     def write(self, batches: Batches) -> Batches:
         """Stream a partition into files, which get their names only when they are complete."""
-        storage, folder = pyarrow.fs.FileSystem.from_uri(self.folder)
+        storage, folder = locate(self.folder)
         pages = (page for block in text_blocks(batches) for page in block.to_pylist())
         for number, first in enumerate(pages):
             name = f"part-{TaskContext.get().partitionId():05}-{number:03}.warc.gz"
@@ -108,6 +107,7 @@ def write_archives(
     a gzip member of its own. Of pages with the same html, the one with the smallest id has the
     response and the others a revisit of it. A null html is empty and a null url is ``about:blank``.
     A repeated row is archived once, a row without id not at all, and no rows leave an empty folder.
+    A long page is never truncated. Other columns are ignored.
 
     The folder must be on a file system that both Spark and pyarrow know.
     """

@@ -35,7 +35,7 @@ def test_each_stage_acts_on_its_own_case_and_on_nothing_else(spark, data_dirs):
 
     polite, unique, clean, redacted = (tuples(table, "doc_id", "text") for table in filtered)
     assert polite == sorted(row for row in named(rows) if row[0] != 1)
-    assert unique == sorted({row for row in polite if row[0] != 2})
+    assert unique == sorted({row for row in polite if row[0] != 2 and row[1] != "ONE"})
     assert clean == [row for row in unique if row[0] != 3]
     assert dict(redacted) == dict(clean) | {4: "write to <EMAIL>"}
     assert filtered[-1].where("NOT n_chars <=> length(text)").isEmpty()
