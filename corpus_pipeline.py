@@ -3,7 +3,8 @@
 Each stage takes the session, the documents that the stage before it kept, and the folder of input
 tables. All but the last return documents with the columns that they were given. Rows without a
 ``doc_id`` are dropped, null and empty texts pass through and are packed as an end mark, and one
-copy of a repeated row survives the second stage. An empty table stays empty.
+copy of a repeated row survives the second stage. Long texts are judged whole. Other columns are
+carried along untouched, whatever their names and even if null. An empty table stays empty.
 """
 
 from __future__ import annotations
