@@ -14,8 +14,9 @@ from quoteloom import filesystem
 from quoteloom.operators.load import rows_per_task
 from quoteloom.runtime import group_for_writing, materialize
 
-# Up to this many partitions are looked up by name. For more, listing is quicker.
+# So many partitions, or whole periods, are looked up by name. For more, listing is quicker.
 MAX_NAMED_PARTITIONS = 32
+MAX_NAMED_PERIODS = 8
 SMALL_FILE_BYTES = 4 << 20
 MAX_SMALL_FILES = 16
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
@@ -63,19 +64,18 @@ class PartitionedTable:
         wanted = given.distinct().take(MAX_NAMED_PARTITIONS + 1)
         if len(wanted) > MAX_NAMED_PARTITIONS:
             wanted = given.select(period).distinct().collect()
-        if len(wanted) > MAX_NAMED_PARTITIONS:
-            return self._rows_in([self.path]).where(F.col(period).isin([row[0] for row in wanted]))
+            if len(periods := [row[0] for row in wanted]) > MAX_NAMED_PERIODS:
+                return self._rows_in([self.path]).where(F.col(period).isin(periods))
         patterns = {self._pattern(row.asDict()) for row in wanted}
         return self._rows_in([each for each in patterns if filesystem.matches(self.spark, each)])
 
     def read_named(self, names: Iterable[str]) -> DataFrame:
         """The rows with these values in the first partition column. No other folder is listed."""
         wanted = {name or _UNNAMED_PARTITION for name in names}
-        pattern = f"{filesystem.escape_glob(self.path)}/{self.partition_by[0]}=*"
         return self._rows_in(
             [
                 filesystem.escape_glob(folder)
-                for folder in filesystem.glob(self.spark, pattern)
+                for folder in filesystem.glob(self.spark, self._outer_folders)
                 if unquote(folder.rpartition("=")[2]) in wanted
             ]
         )
@@ -167,6 +167,10 @@ class PartitionedTable:
     def _is_row(self) -> Column:
         return F.col(self.never_null).isNotNull()
 
+    @property
+    def _outer_folders(self) -> str:
+        return f"{filesystem.escape_glob(self.path)}/{self.partition_by[0]}=*"
+
     def _pattern(self, values: dict) -> str:
         """A pattern for the folders of the partitions that have these values."""
         names = self.spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
@@ -191,7 +195,9 @@ class PartitionedTable:
 
     def _replace(self, rows: DataFrame, sizes: DataFrame | None = None) -> None:
         writer = self._writer(rows, sizes).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.path)
+        # With nothing to replace, appending spares the commit a further rename of every folder.
+        has_partitions = filesystem.matches(self.spark, self._outer_folders)
+        writer.mode("overwrite" if has_partitions else "append").parquet(self.path)
 
     def _publish(self, stage: str) -> None:
         staged = self.spark.read.schema(self.schema).parquet(stage)
