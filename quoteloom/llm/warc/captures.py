@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quoteloom.llm.relational import attach, once_each, store
+from quoteloom.llm.relational import attach, store
 from quoteloom.llm.tables import identified
 
 MAIN_TYPES = ("response", "revisit", "resource")
@@ -29,40 +29,52 @@ def _memberships(records: DataFrame) -> DataFrame:
     return direct.unionByName(reached_from(direct).join(direct, "record_id", "left_anti"))
 
 
+def _gather(records: DataFrame, capture_id: Column) -> DataFrame:
+    def of_type(*types: str) -> Column:
+        return F.collect_list(F.when(F.col("record.record_type").isin(*types), F.col("record")))
+
+    def once_and_ordered(part: str) -> Column:
+        found, ids = F.col(part), F.col(f"{part}.record_id")
+        names = F.sort_array(F.array_distinct(ids))
+        ordered = F.transform(names, lambda name: found[F.array_position(ids, name) - 1])
+        return F.when(F.size(found) > 1, ordered).otherwise(found).alias(part)
+
+    return (
+        records.groupBy(capture_id.alias("capture_id"))
+        .agg(
+            F.get(of_type(*MAIN_TYPES), 0).alias("response"),
+            of_type("request").alias("requests"),
+            of_type("metadata").alias("metadata"),
+        )
+        .select("capture_id", "response", *map(once_and_ordered, ("requests", "metadata")))
+    )
+
+
 def assemble_captures(records: DataFrame) -> DataFrame:
     """One nested row per capture: ``capture_id``, ``response``, ``requests`` and ``metadata``.
 
     The response is a response, revisit or resource record, and gives the capture its id. The other
     two are arrays of the records tied to it by ``WARC-Concurrent-To``, in the order of their ids. A
-    record tied to several responses goes to the lowest id, and one tied to none is a capture of its
-    own with a null response. A repeated record counts once. Records without id, and those of other
-    types such as warcinfo, are in no capture. An empty table gives an empty one.
+    record tied to several responses goes to the only one that it names, or else to the lowest id.
+    One tied to none is a capture of its own with a null response. A repeated record counts once.
+    Records without id, and those of other types such as warcinfo, are in no capture. All columns
+    travel inside the records. An empty table gives an empty one.
     """
     kind = F.col("record_type")
     records = identified(records, "record_id").where(kind.isin(*MAIN_TYPES, "request", "metadata"))
-    records = store(records.select("record_id", F.struct("*").alias("record")), "records")
-    records = once_each(records, "record_id")
-
-    is_main = F.col("record.record_type").isin(*MAIN_TYPES)
-    capture_id = F.coalesce(F.when(~is_main, F.col("capture_id")), "record_id")
-    captures = (
-        records.join(_memberships(records.select("record.*")), "record_id", "left")
-        .groupBy(capture_id.alias("capture_id"))
-        .agg(F.collect_list("record").alias("records"))
-    )
-
-    def of_type(*types: str) -> Column:
-        chosen = F.filter("records", lambda record: record["record_type"].isin(*types))
-        return F.array_sort(
-            chosen, lambda a, b: F.when(a["record_id"] < b["record_id"], -1).otherwise(1)
-        )
-
-    return captures.select(
-        "capture_id",
-        F.get(of_type(*MAIN_TYPES), 0).alias("response"),
-        of_type("request").alias("requests"),
-        of_type("metadata").alias("metadata"),
-    )
+    names_one = ~kind.isin(*MAIN_TYPES) & (F.size("concurrent_to") == 1)
+    named = F.when(names_one, F.col("concurrent_to")[0]).otherwise(F.col("record_id"))
+    captures = store(_gather(records.withColumn("record", F.struct("*")), named), "captures")
+
+    # Where every record names its response, that one shuffle has placed them all.
+    if captures.where("response.record_id IS NULL").isEmpty():
+        return captures
+    records = captures.selectExpr(
+        "response.record_id AS settled",
+        "explode(array_compact(concat(array(response), requests, metadata))) AS record",
+    ).withColumn("record_id", F.col("record.record_id"))
+    linked = records.join(_memberships(records.select("record.*")), "record_id", "left")
+    return _gather(linked, F.coalesce("settled", "capture_id", "record_id"))
 
 
 def archived_pages(captures: DataFrame) -> DataFrame:
