@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -87,7 +88,7 @@ def matrix_rows(matrix: np.ndarray) -> Ragged:
 
 
 def utf8(texts: pa.Array) -> Ragged:
-    """The bytes of strings or binaries without nulls. They are not copied."""
+    """The bytes of strings or binaries, not copied. A null has none."""
     texts = texts.cast(pa.large_binary())
     _, offsets, data = texts.buffers()
     bounds = np.frombuffer(offsets, np.int64, len(texts) + 1, 8 * texts.offset)
@@ -99,7 +100,15 @@ def block_slices(texts: pa.Array, size: int = BLOCK_BYTES) -> list[slice]:
     return [slice(*ends) for ends in pairwise(run_bounds(utf8(texts).bounds[:-1] // size).tolist())]
 
 
+def _release_free_memory() -> None:
+    """Workers outlive their tasks, and their allocators would keep every earlier task's peak."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def text_blocks(batches: Batches, size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+    _release_free_memory()
     for batch in batches:
         for rows in block_slices(batch["text"], size):
             yield batch[rows]

@@ -31,7 +31,7 @@ from quoteloom.llm.tokenizing import Encoder
 PIECES_PER_MERGE = 2_000
 
 _ID_TYPE = np.dtype("<u4")
-_WINDOWS_PER_BATCH = 512
+_WINDOWS_PER_BATCH = 64
 _SCHEMA = (
     "doc_id long, start long, length long, ids binary, doc_tokens long, "
     "sequence_id long, offset long, leftover boolean"

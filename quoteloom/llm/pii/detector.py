@@ -22,7 +22,7 @@ from quoteloom.llm.tables import identified, keyed_texts
 from quoteloom.runtime import spread_out
 
 _SCORED_AT_ONCE = 20_000
-_BLOCK_BYTES = 1 << 22
+_BLOCK_BYTES = 1 << 21
 _FINDINGS = "array<struct<kind string, start long, end long, base boolean, probability double>>"
 _FINDINGS_TYPE = pa.list_(
     pa.struct(
@@ -125,19 +125,20 @@ class Detector:
         column, is counted anew. Everything else, null texts included, stays as it is.
         """
 
-        @F.arrow_udf("string")
-        def redacted(texts: pa.Array) -> pa.Array:
-            changed, masked = np.zeros(len(texts), bool), []
-            for row, text, found in self._findings(texts):
-                changed[row] = True
-                masked.append(_masked(text, found))
-            return pc.replace_with_mask(texts, changed, pa.array(masked, texts.type))
-
-        changes = {"text": (text := redacted("text"))}
-        if "n_chars" in documents.columns:
-            changed = text != F.col("text")
-            changes["n_chars"] = F.when(changed, F.length(text)).otherwise(F.col("n_chars"))
-        return identified(documents).withColumns(changes)
+        def mask(batches: Batches) -> Batches:
+            for block in text_blocks(batches, _BLOCK_BYTES):
+                changed, masked = np.zeros(len(block), bool), []
+                for row, text, found in self._findings(block["text"]):
+                    changed[row] = True
+                    masked.append(_masked(text, found))
+                for name, values in {"text": masked, "n_chars": [*map(len, masked)]}.items():
+                    if (at := block.schema.get_field_index(name)) >= 0:
+                        new = pa.array(values, block[at].type)
+                        column = pc.replace_with_mask(block[at], changed, new)
+                        block = block.set_column(at, name, column)
+                yield block
+
+        return identified(documents).mapInArrow(mask, documents.schema)
 
     def _findings(self, texts: pa.Array) -> Iterator[tuple[int, str, list[Finding]]]:
         suspect = pc.match_substring_regex(texts, TRIGGER).fill_null(False)

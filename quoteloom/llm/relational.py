@@ -12,6 +12,8 @@ from quoteloom.runtime import scratch_folder, short_lived_scratch, spread_out, t
 
 # A lookup row is a few numbers, so this many stay below about 100 MB.
 BROADCAST_ROWS = 1_000_000
+# Arrow batches are held outside the heap, in the JVM and again in Python.
+ARROW_BATCH_BYTES = 4 << 20
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SAMPLE_RESOLUTION = 1 << 40
@@ -19,6 +21,8 @@ _SAMPLE_RESOLUTION = 1 << 40
 
 def _write(rows: DataFrame, path: str) -> DataFrame:
     spark = rows.sparkSession
+    # This setting stays, for the lazy steps that follow an operator's last table.
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
     before = spark.conf.get(_FREE_SHUFFLES)
     spark.conf.set(_FREE_SHUFFLES, "true")
     try:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Sequence
 from itertools import batched, compress
 
@@ -13,8 +14,8 @@ from tokenizers import Tokenizer
 from quoteloom.llm.arrays import Ragged, bounds_of, ranges
 from quoteloom.llm.words import NON_SPACE, PUNCTUATION, hash_spans, leading_bytes, locate_words
 
-# The cache takes 24 bytes a slot and 4 bytes an id: 128 MB in all.
-CACHE_SLOTS = 1 << 22
+# The cache takes 24 bytes a slot and 4 bytes an id: 80 MB in all.
+CACHE_SLOTS = 1 << 21
 CACHED_IDS = 1 << 23
 
 _WORDS_PER_CALL = 512
@@ -43,6 +44,8 @@ class Encoder:
     """
 
     def __init__(self, definition: str) -> None:
+        # A task has one core, and further threads would only hold memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
