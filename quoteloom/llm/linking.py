@@ -8,13 +8,15 @@
 4. A group too large for one tile is dealt into tiles at random twice, which connects a mass of
    near copies at linear cost. Its members outside its largest component then meet all its other
    members, so no link that could join two components is missed.
+5. That would be quadratic for a crowd of texts that share boilerplate and are not alike. Such a
+   group is first regrouped by its members' rare shingles, which loses no link either.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import partial
+from functools import partial, reduce
 from typing import Protocol
 
 import numpy as np
@@ -25,7 +27,8 @@ from pyspark.sql import functions as F
 
 from quoteloom.llm.arrays import Batches, Ragged, each_group, matrix_rows, mix, text_blocks, utf8
 from quoteloom.llm.components import connected_components
-from quoteloom.llm.relational import attach, sorted_groups, store, store_result
+from quoteloom.llm.prefix_filter import rare_shingle_buckets
+from quoteloom.llm.relational import attach, once_each, sorted_groups, store, store_result
 from quoteloom.llm.tables import keyed_texts
 from quoteloom.llm.words import shingle_sets
 
@@ -33,6 +36,9 @@ from quoteloom.llm.words import shingle_sets
 # bounds the number of sketch comparisons too.
 BLOCK_SHINGLES = 1_000_000
 _DOCUMENT_SURCHARGE = 500
+# A member of a split group travels once for each block of strays. Beyond so many blocks it is
+# cheaper to count the group's shingles.
+STRAY_BLOCKS = 16
 
 
 class Sketcher(Protocol):
@@ -82,12 +88,12 @@ class _Comparison:
     """The work inside a tile. Documents with the same ``label`` are known to be connected."""
 
     sketcher: Sketcher
-    threshold: float
+    threshold: Fraction
 
     def _partners(self, sketches: np.ndarray, labels: np.ndarray, row: int) -> np.ndarray:
         others = np.flatnonzero(labels[:row] != labels[row])
         estimates = self.sketcher.estimate(sketches[row], sketches[others])
-        return others[estimates >= self.sketcher.lowest_estimate(self.threshold)]
+        return others[estimates >= self.sketcher.lowest_estimate(float(self.threshold))]
 
     def screen(self, batches: Batches) -> Batches:
         for tile in each_group(batches, "tile"):
@@ -100,7 +106,7 @@ class _Comparison:
                 yield tile.filter(plausible)
 
     def confirm(self, batches: Batches) -> Batches:
-        share = Fraction(self.threshold).limit_denominator(10**6)
+        share = self.threshold
         for tile in each_group(batches, "tile"):
             sketches = utf8(tile["sketch"]).values.reshape(len(tile), -1)
             sets = shingle_sets(tile["text"], self.sketcher.shingle_words)
@@ -141,14 +147,13 @@ def _block_count(where: Column) -> Column:
     return F.ceil(F.sum(weight) / BLOCK_SHINGLES)
 
 
-def _candidate_groups(sketches: DataFrame) -> DataFrame:
-    """Rows ``(leader, doc_id, n_shingles, blocks)``, for documents that share a band."""
-    banded = sketches.select("doc_id", "n_shingles", F.explode("bands").alias("band"))
-    buckets = banded.groupBy("band").agg(
+def _candidate_groups(members: DataFrame) -> DataFrame:
+    """Rows ``(leader, doc_id, n_shingles, blocks)``, for documents that share a ``bucket``."""
+    buckets = members.groupBy("bucket").agg(
         F.min("doc_id").alias("leader"), F.max("doc_id").alias("last")
     )
     leaders = buckets.where("leader < last").drop("last")
-    groups = attach(banded, leaders, "band", salt_by="doc_id").drop("band").distinct()
+    groups = attach(members, leaders, "bucket", salt_by="doc_id").drop("bucket").distinct()
     groups = store(groups, "groups")
     sizes = groups.groupBy("leader").agg(_block_count(F.lit(True)).alias("blocks"))
     return attach(groups, sizes, "leader", salt_by="doc_id")
@@ -163,10 +168,11 @@ def _random_tiles(groups: DataFrame) -> DataFrame:
     )
 
 
-def _stray_tiles(groups: DataFrame, components: DataFrame) -> DataFrame:
-    """Tiles in which all members outside their group's largest component meet all others.
+def _with_strays(groups: DataFrame, components: DataFrame) -> DataFrame:
+    """Members of the groups that are not one component yet, each with its component's ``label``.
 
-    Blocks of such strays are numbered from zero, blocks of the largest component below zero.
+    A group's largest component is its ``core`` and fills ``cores`` blocks. The other members are
+    strays, and fill ``strays`` blocks.
     """
     labelled = groups.join(components, "doc_id", "left").selectExpr(
         "leader", "doc_id", "n_shingles", "coalesce(component_id, doc_id) AS label"
@@ -179,7 +185,15 @@ def _stray_tiles(groups: DataFrame, components: DataFrame) -> DataFrame:
     layout = labelled.groupBy("leader").agg(
         _block_count(stray).alias("strays"), _block_count(~stray).alias("cores")
     )
-    placed = attach(labelled, layout.where("strays > 0"), "leader", salt_by="doc_id").selectExpr(
+    return attach(labelled, layout.where("strays > 0"), "leader", salt_by="doc_id")
+
+
+def _stray_tiles(members: DataFrame) -> DataFrame:
+    """Tiles in which the strays of each group meet all its other members.
+
+    Blocks of strays are numbered from zero, blocks of the core below zero.
+    """
+    placed = members.selectExpr(
         "*",
         "if(label <> core, pmod(hash(doc_id), strays), -1 - pmod(hash(doc_id), cores)) AS own",
         "explode(sequence(if(label <> core, -cores, 0), strays - 1)) AS other",
@@ -189,6 +203,32 @@ def _stray_tiles(groups: DataFrame, components: DataFrame) -> DataFrame:
     )
 
 
+def _components(
+    groups: DataFrame, sketches: DataFrame, texts: DataFrame, comparison: _Comparison
+) -> DataFrame:
+    """The components that all links inside the candidate ``groups`` make."""
+
+    def connect(tiles: DataFrame, *known: DataFrame) -> DataFrame:
+        links = _links(tiles, sketches, texts, comparison)
+        return connected_components(reduce(DataFrame.union, known, links))
+
+    components = connect(_random_tiles(groups))
+    if (split := groups.where("blocks > 1")).isEmpty():
+        return components
+    unsettled = _with_strays(split, components)
+    crowded = F.col("strays") > STRAY_BLOCKS
+    tiles = _stray_tiles(unsettled.where(~crowded))
+    if not (crowd := unsettled.where(crowded)).isEmpty():
+        theirs = once_each(attach(texts, crowd.select("doc_id").distinct(), "doc_id"), "doc_id")
+        words = comparison.sketcher.shingle_words
+        groups = _candidate_groups(rare_shingle_buckets(theirs, words, comparison.threshold))
+        components = connect(_random_tiles(groups), components)
+        more = _stray_tiles(_with_strays(groups.where("blocks > 1"), components))
+        # A document may lead a group of either kind, and their tiles must stay apart.
+        tiles = tiles.union(more.withColumn("tile", F.xxhash64("tile")))
+    return connect(tiles, components)
+
+
 def _classes(texts: DataFrame, comparison: _Comparison) -> DataFrame:
     sketches = texts.mapInArrow(
         partial(_sketch, sketcher=comparison.sketcher),
@@ -201,12 +241,10 @@ def _classes(texts: DataFrame, comparison: _Comparison) -> DataFrame:
         sketches, copies.where("first < last"), "set_digest", how="left", salt_by="doc_id"
     ).withColumn("first", F.coalesce("first", "doc_id"))
 
-    groups = _candidate_groups(sketches.where("doc_id = first AND n_shingles > 0"))
-    components = connected_components(_links(_random_tiles(groups), sketches, texts, comparison))
-    if not (split := groups.where("blocks > 1")).isEmpty():
-        links = _links(_stray_tiles(split, components), sketches, texts, comparison)
-        components = connected_components(links.union(components))
-
+    banded = sketches.where("doc_id = first AND n_shingles > 0").selectExpr(
+        "explode(bands) AS bucket", "doc_id", "n_shingles"
+    )
+    components = _components(_candidate_groups(banded), sketches, texts, comparison)
     components = components.withColumnRenamed("doc_id", "first")
     return attach(sketches, components, "first", how="left", salt_by="doc_id").selectExpr(
         "doc_id", "n_shingles", "coalesce(component_id, first) AS component_id"
@@ -221,5 +259,6 @@ def similarity_classes(documents: DataFrame, sketcher: Sketcher, threshold: floa
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"The threshold must be above 0 and at most 1, not {threshold}.")
-    build = partial(_classes, keyed_texts(documents), _Comparison(sketcher, threshold))
+    comparison = _Comparison(sketcher, Fraction(threshold).limit_denominator(10**6))
+    build = partial(_classes, keyed_texts(documents), comparison)
     return store_result(documents.sparkSession, build, "classes")

@@ -1,5 +1,7 @@
 import random
 from collections import defaultdict
+from fractions import Fraction
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +11,7 @@ from quoteloom.llm import jobs, linking
 from quoteloom.llm.components import connected_components
 from quoteloom.llm.fingerprints import MinHash, fingerprint, likeness, similar_documents
 from quoteloom.llm.near_duplicates import BitMinHash, drop_near_duplicates, find_near_duplicates
+from quoteloom.llm.prefix_filter import rare_shingle_buckets
 from quoteloom.llm.words import shingle_sets
 from tests.llm.corpora import (
     awkward_rows,
@@ -58,8 +61,10 @@ def test_classes_are_exact_at_the_threshold_along_chains_and_on_odd_rows(spark,
     assert found[1:5] == [(0, 40, 0), (1, 30, 0), (2, 40, 2), (3, 29, 3)]
 
 
-def test_no_link_is_lost_when_a_group_is_split_into_tiles(spark, monkeypatch, without_broadcasts):
+@pytest.mark.parametrize("stray_blocks", [1000, 3], ids=["tiled", "regrouped"])
+def test_no_link_is_lost_in_a_split_group(spark, monkeypatch, without_broadcasts, stray_blocks):
     monkeypatch.setattr(linking, "BLOCK_SHINGLES", 3000)
+    monkeypatch.setattr(linking, "STRAY_BLOCKS", stray_blocks)
     base, draw = prose(3, 150), random.Random(0)
     edits = (draw.sample(range(150), draw.randint(0, 7)) for _ in range(150))
     rows = [(n, substituted(base, places, f"edit{n}x")) for n, places in enumerate(edits, -40)]
@@ -68,6 +73,39 @@ def test_no_link_is_lost_when_a_group_is_split_into_tiles(spark, monkeypatch, wi
     assert tuples(find_near_duplicates(corpus(spark, rows)).drop("kept")) == expected
 
 
+def test_a_crowd_that_shares_only_boilerplate_is_not_compared_pair_by_pair(spark, monkeypatch):
+    compared, links = [], linking._links
+
+    def counting(tiles, *others):
+        compared.append(tiles.select("doc_id").distinct().count())
+        return links(tiles, *others)
+
+    monkeypatch.setattr(linking, "BLOCK_SHINGLES", 3000)
+    monkeypatch.setattr(linking, "STRAY_BLOCKS", 0)
+    monkeypatch.setattr(linking, "_links", counting)
+    rows = [(n, f"{prose(0, 150)} {prose(n, 30)}") for n in range(1, 401)]
+    rows.append((401, substituted(rows[6][1], [70])))
+    found = tuples(find_near_duplicates(corpus(spark, rows)).where("NOT kept"))
+    assert found == [(401, 176, 7, False)]
+    assert compared[0] > 390 and max(compared[1:]) < 10
+
+
+def test_similar_texts_share_a_rare_shingle(spark):
+    draw, words = random.Random(1), prose(4, 90, 10**6).split()
+    starts = [draw.randrange(30) for _ in range(120)]
+    rows = [(n, " ".join(words[at : at + draw.randint(1, 60)])) for n, at in enumerate(starts)]
+    texts, buckets = corpus(spark, rows).select("doc_id", "text"), defaultdict(set)
+    for bucket, doc_id, _ in rare_shingle_buckets(texts, 5, Fraction(3, 4)).collect():
+        buckets[doc_id].add(bucket)
+    sets = [shingles_of(text) for _, text in rows]
+    similar = [
+        (a, b)
+        for a, b in combinations(range(len(sets)), 2)
+        if 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b])
+    ]
+    assert len(similar) > 100 and all(buckets[a] & buckets[b] for a, b in similar)
+
+
 def test_the_job_matches_brute_force(spark, data_dirs):
     expected = brute_force(given_rows(data_dirs["medium"]))
     found = tuples(jobs.near_duplicates(spark, data_dirs["medium"]))
