@@ -2,7 +2,8 @@
 
 They take a DataFrame with ``doc_id`` and ``text``, read no other column unless they say so, and
 share three rules: a null text is an empty one, a row without ``doc_id`` cannot be reported on and
-is left out, and rows with the same ``doc_id`` are taken to be copies of one row.
+is left out, and rows with the same ``doc_id`` are one document. Should their texts differ, scores,
+spans and pieces are still those of each row's own text, but a filter that rejects one drops all.
 
 Nothing else in the library depends on this package.
 """

@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
@@ -59,6 +59,11 @@ class SpacedSeeds:
     def offsets(self) -> list[list[int]]:
         return [[at for at, sign in enumerate(mask) if sign == "#"] for mask in self.masks]
 
+    @property
+    def shortest(self) -> int:
+        """The fewest words that hold a seed."""
+        return min(map(len, self.masks))
+
     def overlaps(self, equal: np.ndarray, item_words: int) -> Iterator[tuple[int, int]]:
         """The maximal unions of tolerable windows in an alignment, trimmed to equal words."""
         window = min(self.window, item_words)
@@ -103,19 +108,23 @@ def _hash_seeds(batches: Batches, spaced: SpacedSeeds, bloom: Broadcast | None =
 
 
 def _verify(batches: Batches, spaced: SpacedSeeds) -> Batches:
-    """Rows are a document's text, followed by the items that hit it with their ``shifts``."""
-    document = None
+    """Rows are the texts of an id, followed by the items that hit them with their ``shifts``."""
+    doc_id, versions = None, {}
     for block in text_blocks(batches):
         found = []
         rows = block.drop_columns("text").to_pylist()
         for row, words in zip(rows, plain_word_hashes(block["text"])):
+            if row["doc_id"] != doc_id:
+                doc_id, versions = row["doc_id"], {}
             if row["item_id"] is None:
-                document = words
-            for shift in row["shifts"] or ():
+                versions[words.tobytes()] = words
+            for document, shift in product(versions.values(), row["shifts"] or ()):
                 first, end = max(0, -shift), min(len(words), len(document) - shift)
+                if end - first < min(spaced.window, len(words)) or len(words) < spaced.shortest:
+                    continue
                 equal = words[first:end] == document[first + shift : end + shift]
                 for low, high in spaced.overlaps(equal, len(words)):
-                    place = (row["doc_id"], row["item_id"], first + low + shift, first + low)
+                    place = (doc_id, row["item_id"], first + low + shift, first + low)
                     found.append((*place, high - low, np.count_nonzero(~equal[low:high])))
         if found:
             yield pa.record_batch(list(np.array(found, np.int64).T), _OVERLAP_COLUMNS)
@@ -153,7 +162,8 @@ def find_overlaps(
     It has ``doc_id``, ``item_id``, and in words its ``start``, ``item_start``, ``length`` and
     ``substitutions``. An item without id is reported as -1. Null and empty texts overlap nothing,
     and long ones are searched to their end. Items that tie are each reported, repeated rows once.
-    If either table is empty, so is the result. Other columns are ignored.
+    An id with different texts, in either table, has the overlaps of them all. If either table is
+    empty, so is the result. Other columns are ignored.
     """
     items = keyed_texts(benchmark.select("item_id", "text").fillna({"item_id": -1}), key="item_id")
     build = partial(_overlaps, keyed_texts(documents), items, spaced)

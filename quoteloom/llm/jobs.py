@@ -17,7 +17,7 @@ from quoteloom.llm.pii.examples import invented_examples
 from quoteloom.llm.repeats import remove_repeats
 from quoteloom.llm.secret_scan import RULES, scan_secrets
 from quoteloom.llm.suffix_tree import fit_suffix_tree
-from quoteloom.llm.tables import read_corpus_table
+from quoteloom.llm.tables import keyed_texts, read_corpus_table
 from quoteloom.llm.toxicity import ToxicityChain, fit_chain
 from quoteloom.llm.warc.captures import archived_pages, assemble_captures
 from quoteloom.llm.warc.reader import read_records
@@ -56,7 +56,7 @@ def _span_summary(kinds: list[str]) -> list[Column]:
 
 def fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's MinHash fingerprint."""
-    documents = read_corpus_table(spark, data_dir, "documents")
+    documents = keyed_texts(read_corpus_table(spark, data_dir, "documents"))
     return documents.select("doc_id", fingerprint("text").alias("fingerprint"))
 
 

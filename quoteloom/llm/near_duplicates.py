@@ -69,6 +69,9 @@ def find_near_duplicates(
 def drop_near_duplicates(
     documents: DataFrame, threshold: float = 0.75, minhash: BitMinHash = BitMinHash()
 ) -> DataFrame:
-    """One row of each component, with all its columns. Of a repeated row, one copy stays."""
+    """One row of each component, with all its columns.
+
+    Of rows with the same id, the one whose text sorts last stays.
+    """
     found = find_near_duplicates(documents, threshold, minhash)
     return once_each(without(documents, found.where("NOT kept")), "doc_id")

@@ -77,12 +77,17 @@ def without(documents: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def once_each(rows: DataFrame, key: str) -> DataFrame:
-    """One row for each value of ``key``. Only the rows whose key is repeated are shuffled whole."""
+    """One row for each value of ``key``. Only the rows whose key is repeated are shuffled whole.
+
+    The one whose ``text`` sorts last stays, so every later step and every retry sees the same text.
+    """
     repeated = store(rows.groupBy(key).count().where("count > 1").select(key), "repeated")
     if repeated.isEmpty():
         return rows
+    last = F.max_by(F.struct("*"), F.struct("text")).alias("row")
+    chosen = attach(rows, repeated, key).groupBy(key).agg(last).select("row.*")
     single = attach(rows, repeated, key, how="left_anti")
-    return single.unionByName(attach(rows, repeated, key).dropDuplicates([key])).to(rows.schema)
+    return single.unionByName(chosen).to(rows.schema.toNullable())
 
 
 def sorted_groups(rows: DataFrame, key: str) -> DataFrame:

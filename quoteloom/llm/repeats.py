@@ -34,7 +34,7 @@ from quoteloom.llm.arrays import (
 )
 from quoteloom.llm.induced_sorting import permuted_common_prefixes, suffix_array
 from quoteloom.llm.relational import attach, sorted_groups, store, store_result
-from quoteloom.llm.tables import keyed_texts
+from quoteloom.llm.tables import keyed_texts, text_version
 
 SHARD_BYTES = 1 << 20
 SLAB_WINDOWS = 1 << 16
@@ -173,8 +173,11 @@ def _load(pieces: DataFrame, stretches: DataFrame) -> DataFrame:
 
 
 def _repeated_spans(texts: DataFrame, window: int) -> DataFrame:
-    """Per ``doc_id``, sorted ``spans`` that together cover its repeated windows."""
-    stretches = texts.selectExpr("doc_id", "0L AS origin", "1L AS copies", "text")
+    """Per ``doc_id`` and ``version``, sorted ``spans`` that together cover its repeated windows.
+
+    On the way, the version is the upper half of every position.
+    """
+    stretches = texts.selectExpr("doc_id", "version << 32 AS origin", "1L AS copies", "text")
     found = []
     for anchor in _anchor_lengths(window):
         recurring = partial(_recurring_pieces, stretches, window, anchor)
@@ -202,8 +205,9 @@ def _repeated_spans(texts: DataFrame, window: int) -> DataFrame:
         if stretches.isEmpty():
             break
     spans = reduce(DataFrame.union, (part.select("doc_id", "start", "end") for part in found))
-    return spans.groupBy("doc_id").agg(
-        F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")
+    span = F.struct(*(F.col(edge).bitwiseAND(2**32 - 1).alias(edge) for edge in ("start", "end")))
+    return spans.groupBy("doc_id", F.shiftright("start", 32).alias("version")).agg(
+        F.sort_array(F.collect_set(span)).alias("spans")
     )
 
 
@@ -234,13 +238,13 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 400) -> DataFrame:
     All occurrences go, within one text too and overlapping or not, and they are judged on the
     input. Returns each row's ``doc_id``, ``n_bytes``, the maximal removed ``spans`` in UTF-8 bytes
     (end exclusive), and the ``kept`` bytes, which may end inside a character. A null text is empty.
-    A long one is searched whole. Repeated rows repeat each other. An empty table gives an empty
-    one. Other columns are ignored.
+    A long one is searched whole. Repeated rows repeat each other, and different texts under one id
+    are each judged as they are. An empty table gives an empty one. Other columns are ignored.
     """
     if min_bytes < 1:
         raise ValueError(f"min_bytes must be positive, not {min_bytes}.")
-    texts = keyed_texts(documents).withColumn("text", F.col("text").cast("binary"))
+    texts = keyed_texts(documents, text_version()).withColumn("text", F.col("text").cast("binary"))
     spans = store_result(texts.sparkSession, partial(_repeated_spans, texts, min_bytes), "repeats")
-    return texts.join(spans, "doc_id", "left").mapInArrow(
+    return texts.join(spans, ["doc_id", "version"], "left").mapInArrow(
         _remove, "doc_id long, n_bytes long, spans array<struct<start long, end long>>, kept binary"
     )

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteloom.llm.relational import attach, store
-from quoteloom.llm.tables import keyed_texts
+from quoteloom.llm.tables import keyed_texts, text_version
 
 
 @dataclass(frozen=True)
@@ -83,7 +83,7 @@ def _hits(rule: Rule) -> Column:
 
 def _candidates(texts: DataFrame, rules: Sequence[Rule], min_entropy: float) -> DataFrame:
     """One row per match. SQL gives no positions, so they are running sums of lengths."""
-    place = ["doc_id", "owner", "repository", "rule"]
+    place = ["doc_id", "version", "owner", "repository", "rule"]
     by_rule = texts.select("*", F.posexplode(F.array(*map(_hits, rules))).alias("rule", "hits"))
     secret = F.col("hit.secret")
     matches = (
@@ -122,11 +122,11 @@ def scan_secrets(
     the ``owners`` and ``repositories`` that hold its secret anywhere in the corpus, and a
     ``verdict``. ``owner`` and ``repository`` name columns. Null is one more value in them, so
     unknown owners alone never make an example. A null or empty text has no findings, and a long one
-    is searched whole. Repeated rows count once and get the same answer, and an empty table gives an
-    empty one. Other columns are ignored.
+    is searched whole. Repeated rows count once and get the same answer, while different texts under
+    one id each get their own. An empty table gives an empty one. Other columns are ignored.
     """
     holders = F.col(owner).alias("owner"), F.col(repository).alias("repository")
-    texts = keyed_texts(documents, *holders)
+    texts = keyed_texts(documents, text_version(), *holders)
     candidates = store(_candidates(texts, rules, ownership.min_entropy), "candidates")
     spread = (
         candidates.select("secret_hash", "owner", "repository")
@@ -149,8 +149,8 @@ def scan_secrets(
     )
     finding = F.struct("kind", "start", "end", "base", "owners", "repositories", "verdict")
     ordered = F.sort_array(F.collect_set(F.struct("start", "rule", finding.alias("finding"))))
-    found = judged.where("base OR verdict = 'live'").groupBy("doc_id")
+    found = judged.where("base OR verdict = 'live'").groupBy("doc_id", "version")
     found = found.agg(ordered["finding"].alias("findings"))
-    return texts.join(found, "doc_id", "left").select(
+    return texts.join(found, ["doc_id", "version"], "left").select(
         "doc_id", F.coalesce("findings", F.array()).alias("findings")
     )

@@ -23,6 +23,11 @@ def identified(rows: DataFrame, key: str = "doc_id") -> DataFrame:
     return rows.where(F.col(key).isNotNull())
 
 
+def text_version() -> Column:
+    """A number that tells apart the different texts of rows with the same id."""
+    return F.hash("text").cast("long").alias("version")
+
+
 def keyed_texts(rows: DataFrame, *more: Column | str, key: str = "doc_id") -> DataFrame:
     """What the operators work on: the id, the text with null as empty, and ``more`` columns."""
     return identified(rows, key).select(

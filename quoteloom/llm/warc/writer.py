@@ -106,8 +106,8 @@ def write_archives(
     Each page becomes a request, a response and a metadata record that holds its id, every record
     a gzip member of its own. Of pages with the same html, the one with the smallest id has the
     response and the others a revisit of it. A null html is empty and a null url is ``about:blank``.
-    A repeated row is archived once, a row without id not at all, and no rows leave an empty folder.
-    A long page is never truncated. Other columns are ignored.
+    A repeated id is archived once, with the html that sorts last, and a row without id not at all.
+    No rows leave an empty folder. A long page is never truncated. Other columns are ignored.
 
     The folder must be on a file system that both Spark and pyarrow know.
     """

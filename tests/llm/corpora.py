@@ -16,7 +16,8 @@ ODD_TEXTS = [None, "", " \t\r\n", "one", "ONE", "a\x00b   Ünï çode 😀 İ
 # Names that the operators use for their own columns.
 CLASHING = (
     "count key row salt start end first last label leader band tile anchor copies spans kept owner "
-    "rule findings position seed labels fold rejected ids length offset digest original n item_id"
+    "rule findings position seed labels fold rejected ids length offset digest original n item_id "
+    "version bucket rank"
 ).split()
 
 _ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
