@@ -1,18 +1,20 @@
 """Scoring texts with a probabilistic suffix tree (Ron, Singer and Tishby, 1996).
 
 Tokens are the words between ASCII white space, with A-Z lower-cased, and one end mark per text.
-The root predicts from the counts of *all* training tokens, which stay in a table. Contexts grow
-from the strings whose share of the corpus is at least ``min_frequency``. These are counted exactly,
-one length per pass. There are at most ``1 / min_frequency`` of each length, whatever the size of
-the corpus, so the tree can be broadcast. Only rare words are joined to the table, which keeps the
-hot ones out of the shuffle.
+The root predicts from the counts of *all* training tokens. Contexts grow from every string that
+occurs ``min_count`` times, whatever the size of the corpus. Strings are known by 64-bit hashes and
+counted one length per pass. They stay in tables, where each context is joined to its parent.
+
+A token's probability is the root's, times one factor for each retained context before it. So a
+text's log probability is a sum of one weight for each string in it. The weights of the commonest
+strings are broadcast, which keeps the hot ones out of the shuffle, and all others are joined.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
@@ -21,14 +23,28 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quoteloom.llm.arrays import Batches, Ragged, text_blocks
-from quoteloom.llm.relational import store
+from quoteloom.llm.arrays import Batches, Ragged, mix, run_bounds, text_blocks, whole_groups
+from quoteloom.llm.bloom import bloom_filter, passing
+from quoteloom.llm.relational import BROADCAST_ROWS, sorted_groups, store, store_result
 from quoteloom.llm.tables import keyed_texts
 from quoteloom.llm.words import word_hashes
+from quoteloom.runtime import task_count
+
+# These shape the plan and never the scores. Strings with this share of the tokens have their
+# weights broadcast, which are at most its inverse of each length.
+HEAD_SHARE = 1e-6
+# A string with this share may have too many extensions for one task of a join.
+CROWDED_SHARE = 2e-5
+# The filter of the joined strings has at most 16 MB. A fuller one only lets more strings through.
+MAX_FILTER_CELLS = 1 << 21
 
 # The token that ends a text, and that is the context of its first word.
 _BOUNDARY = 0
-_TOKENS_PER_TALLY = 4_000_000
+_TOKENS_PER_TALLY = 1_000_000
+_TOKENS_PER_SHARD = 250_000
+_SHARDS_PER_TASK = 8
+# Rare strings are joined one part after another, so that only one part's shuffle is on disk.
+_RARE_PARTS = 4
 
 
 @dataclass(frozen=True)
@@ -36,36 +52,19 @@ class TreeSettings:
     """How the tree grows.
 
     A context has up to ``max_depth`` tokens. It lists the next tokens that follow it at least
-    ``min_count`` times and in ``min_frequency`` of the corpus, each count less ``discount``. It is
-    retained if its divergence from its parent, times its count, exceeds ``penalty`` nats for each
-    token that it lists; in a tie it is pruned.
+    ``min_count`` times, each count less ``discount``. It is retained if its divergence from its
+    parent, times its count, exceeds ``penalty`` nats for each token that it lists; in a tie it is
+    pruned.
     """
 
     max_depth: int = 3
-    min_frequency: float = 1e-6
     min_count: int = 3
     discount: float = 0.75
     penalty: float = 3.0
 
     def __post_init__(self) -> None:
-        if self.min_frequency <= 0 or not 0 < self.discount < 1 <= self.min_count:
-            raise ValueError(f"No bounded, smoothed tree can be grown with {self}.")
-
-
-@dataclass(frozen=True)
-class Level:
-    """The frequent strings of one length.
-
-    A single token's key is its hash, a longer string's is made from the numbers of its prefix and
-    of its last token. ``probability`` is that of the last token after the prefix. As a context, a
-    string scales its parent's probabilities by ``backoff`` for the tokens that it doesn't list.
-    """
-
-    keys: np.ndarray
-    counts: np.ndarray
-    probability: np.ndarray
-    backoff: np.ndarray
-    retained: np.ndarray
+        if not 0 < self.discount < 1 <= self.min_count:
+            raise ValueError(f"No smoothed tree can be grown with {self}.")
 
 
 def _tokens(texts: pa.Array) -> Ragged:
@@ -75,119 +74,224 @@ def _tokens(texts: pa.Array) -> Ragged:
     return Ragged(tokens, words.bounds + np.arange(1, len(words.bounds) + 1))
 
 
-def _extensions(strings: Sequence[np.ndarray], alphabet: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ends and keys of the strings one token longer whose prefix and suffix are both frequent."""
-    symbols, longest = strings[0], strings[-1]
-    possible = (longest[:-1] >= 0) & (longest[1:] >= 0)
-    if len(strings) > 1:
-        possible &= symbols[:-1] != _BOUNDARY
-    before = np.flatnonzero(possible)
-    return before + 1, longest[before] * alphabet + symbols[before + 1]
+def _key(prefix: np.ndarray, suffix: np.ndarray) -> np.ndarray:
+    """A string's hash, from those of the string without its last token and without its first."""
+    return mix(mix(prefix.view(np.uint64) + np.uint64(1)) + suffix.view(np.uint64)).view(np.int64)
 
 
-def _frequent_strings(tokens: np.ndarray, indexes: Sequence[pd.Index]) -> list[np.ndarray]:
-    """By length, the number of the frequent string that ends at each position, or -1."""
-    strings = [indexes[0].get_indexer(tokens)]
-    for index in indexes[1:]:
-        ends, keys = _extensions(strings, len(indexes[0]))
-        strings.append(np.full(len(tokens), -1))
-        strings[-1][ends] = index.get_indexer(keys)
-    return strings
+def _longer_strings(tokens: np.ndarray, length: int) -> np.ndarray:
+    """The prefixes and the suffixes of the strings of two or more tokens that lie in one text."""
+    keys, inside = tokens, np.ones(len(tokens) - 1, bool)
+    for inner in range(1, length - 1):
+        keys, inside = _key(keys[:-1], keys[1:]), inside[:-1] & (tokens[inner:-1] != _BOUNDARY)
+    return np.stack([keys[:-1][inside], keys[1:][inside]])
 
 
-def _tally(batches: Batches, shorter: Broadcast) -> Batches:
-    """Partial counts of the candidates that extend the ``shorter`` strings, or of all tokens."""
-    indexes = [pd.Index(keys) for keys in shorter.value]
+def _occurrences(batches: Batches, length: int) -> Iterator[np.ndarray]:
+    """The strings of one length, many at a time: a row of tokens, or of prefixes and suffixes."""
     pending = []
-
-    def counted() -> pa.RecordBatch:
-        keys, counts = np.unique(np.concatenate(pending), return_counts=True)
-        pending.clear()
-        return pa.record_batch({"key": keys, "count": counts})
-
     for block in text_blocks(batches):
-        keys = _tokens(block["text"]).values
-        if indexes:
-            pending.append(_extensions(_frequent_strings(keys, indexes), len(indexes[0]))[1])
-        else:
-            pending.append(keys[1:])
-        if sum(map(len, pending)) >= _TOKENS_PER_TALLY:
-            yield counted()
+        tokens = _tokens(block["text"]).values
+        pending.append(tokens[None, 1:] if length == 1 else _longer_strings(tokens, length))
+        if sum(part.shape[1] for part in pending) >= _TOKENS_PER_TALLY:
+            gathered, pending = np.hstack(pending), []
+            yield gathered
     if pending:
-        yield counted()
-
-
-def _count_strings(texts: DataFrame, shorter: list[np.ndarray]) -> DataFrame:
-    tally = partial(_tally, shorter=texts.sparkSession.sparkContext.broadcast(shorter))
-    counts = texts.mapInArrow(tally, "key long, count long")
-    return counts.groupBy("key").agg(F.sum("count").alias("count"))
-
-
-def _grow(
-    keys: list[np.ndarray], counts: list[np.ndarray], root_total: int, settings: TreeSettings
-) -> list[Level]:
-    """Test every candidate context against its parent, which lacks its oldest token."""
-    alphabet, probability = len(keys[0]), [(counts[0] + 1) / root_total]
-    contexts, suffixes, backoff, retained = [None], [None], [], []
-    for depth in range(1, len(keys)):
-        context, token = np.divmod(keys[depth], alphabet)
-        if depth > 1:
-            token = np.searchsorted(keys[depth - 1], suffixes[-1][context] * alphabet + token)
-        contexts.append(context)
-        suffixes.append(token)
-
-        seen, listed = counts[depth - 1], counts[depth]
-        by_context = partial(np.bincount, context, minlength=len(seen))
-        own, parents = (listed - settings.discount) / seen[context], probability[-1][suffixes[-1]]
-        probability.append(own)
-        backoff.append((1 - by_context(own)) / (1 - by_context(parents)))
-        divergence = by_context(listed * np.log(own / parents))
-        divergence += (seen - by_context(listed)) * np.log(backoff[-1])
-        retained.append(divergence > settings.penalty * by_context())
-    backoff.append(np.ones(len(keys[-1])))
-    retained.append(np.zeros(len(keys[-1]), bool))
-
-    for depth in range(len(keys) - 1, 0, -1):
-        retained[depth - 1][suffixes[depth][retained[depth]]] = True
-    for depth in range(1, len(keys)):
-        pruned = ~retained[depth - 1][contexts[depth]]
-        probability[depth][pruned] = probability[depth - 1][suffixes[depth][pruned]]
-    backoff = [np.where(kept, factor, 1.0) for kept, factor in zip(retained, backoff, strict=True)]
-    return list(map(Level, keys, counts, probability, backoff, retained))
-
-
-def _score(batches: Batches, tree: Broadcast, root_total: int) -> Batches:
-    """Scores as if all ``rare`` words were unseen. Their counts multiply either probability."""
-    levels = [Level(**arrays) for arrays in tree.value]
-    indexes = [pd.Index(level.keys) for level in levels]
-    logs = [np.log10(np.append(level.probability, 1 / root_total)) for level in levels]
-    backoffs = [np.log10(np.append(level.backoff, 1.0)) for level in levels]
-    known = np.append(levels[0].counts > 0, False)
+        yield np.hstack(pending)
+
+
+def _tally_tokens(batches: Batches) -> Batches:
+    for (tokens,) in _occurrences(batches, 1):
+        keys, counts = np.unique(tokens, return_counts=True)
+        yield pa.record_batch({"key": keys, "count": counts})
+
+
+def _totals(prefix: np.ndarray, suffix: np.ndarray, counts: np.ndarray) -> dict[str, np.ndarray]:
+    """Each string once, in the order of the keys, with the sum of its counts."""
+    keys = _key(prefix, suffix)
+    order = np.argsort(keys)
+    bounds = run_bounds(keys[order])
+    first, totals = order[bounds[:-1]], np.add.reduceat(counts[order], bounds[:-1])
+    return {"key": keys[first], "prefix": prefix[first], "suffix": suffix[first], "count": totals}
+
+
+def _tally_strings(batches: Batches, length: int, shards: int) -> Batches:
+    """Partial counts, in one row for each range of keys, as a row per string is slow to shuffle."""
+    for prefix, suffix in _occurrences(batches, length):
+        totals = _totals(prefix, suffix, np.ones_like(prefix))
+        shard = (totals.pop("key") >> 32) * shards >> 32
+        bounds = run_bounds(shard)
+        lists = {name: Ragged(values, bounds).to_arrow() for name, values in totals.items()}
+        yield pa.record_batch({"shard": shard[bounds[:-1]], **lists})
+
+
+def _add_tallies(batches: Batches, min_count: int) -> Batches:
+    for shards, _ in whole_groups(batches, "shard"):
+        totals = _totals(*(lists.flatten().to_numpy() for lists in shards.columns[1:]))
+        yield pa.record_batch(totals).filter(totals["count"] >= min_count)
+
+
+def _count_strings(texts: DataFrame, tokens: int, settings: TreeSettings) -> DataFrame:
+    """Every string of a context and a next token that occurs at least ``min_count`` times."""
+    spark, schema = texts.sparkSession, "key long, prefix long, suffix long, count long"
+    shards = max(_SHARDS_PER_TASK * task_count(spark), tokens // _TOKENS_PER_SHARD)
+    strings = spark.createDataFrame([], f"{schema}, length int").limit(0)
+    # The longest go first: their shuffle is the largest, and no counts lie beside it yet.
+    for length in range(settings.max_depth + 1, 1, -1):
+        tallies = texts.mapInArrow(
+            partial(_tally_strings, length=length, shards=shards),
+            "shard long, prefix array<long>, suffix array<long>, count array<long>",
+        )
+        add = partial(_add_tallies, min_count=settings.min_count)
+        counted = store(sorted_groups(tallies, "shard").mapInArrow(add, schema), "strings")
+        strings = strings.union(counted.withColumn("length", F.lit(length)))
+    return strings
+
+
+def _look_up(rows: DataFrame, strings: DataFrame, key: str, tokens: int) -> DataFrame:
+    """Join ``strings``, and broadcast the few that were ``seen`` often enough to crowd a task."""
+    crowded = F.col("seen") >= CROWDED_SHARE * tokens
+    few = F.broadcast(strings.where(crowded))
+    others = rows.join(few, key, "left_anti").join(strings.where(~crowded), key)
+    return rows.join(few, key).unionByName(others)
+
+
+def _predictions(
+    words: DataFrame, strings: DataFrame, tokens: int, settings: TreeSettings
+) -> DataFrame:
+    """The ``probability`` of each string's last token after its prefix, and the ``inherited`` one.
+
+    That is its probability after the prefix's ``parent``, which lacks the oldest token.
+    """
+
+    def shorter(longer: DataFrame) -> DataFrame:
+        extended = longer.where(F.col("length") <= settings.max_depth)
+        return words.unionByName(extended, allowMissingColumns=True)
+
+    contexts = shorter(strings).selectExpr("key AS prefix", "count AS seen", "suffix AS parent")
+    probability = (F.col("count") - settings.discount) / F.col("seen")
+    own = _look_up(strings, contexts, "prefix", tokens).withColumn("probability", probability)
+    own = store(own.withColumnRenamed("seen", "prefix_count"), "probabilities")
+    parents = shorter(own).selectExpr("key AS suffix", "count AS seen", "probability AS inherited")
+    return store(_look_up(own, parents, "suffix", tokens).drop("suffix", "seen"), "predictions")
+
+
+def _retained(predictions: DataFrame, settings: TreeSettings) -> DataFrame:
+    """The contexts that diverge from their parent, and all their ancestors.
+
+    Each scales its parent's probabilities by ``backoff`` for the tokens that it doesn't list.
+    """
+    contexts = predictions.groupBy("prefix", "parent", F.col("prefix_count").alias("seen")).agg(
+        F.expr("(1 - sum(probability)) / (1 - sum(inherited)) AS backoff"),
+        F.expr("sum(count * ln(probability / inherited)) AS gain"),
+        F.expr("sum(count) AS followed"),
+        F.expr("count(*) AS listed"),
+    )
+    diverges = F.expr("gain + (seen - followed) * ln(backoff)") > settings.penalty * F.col("listed")
+    contexts = contexts.select("prefix", "parent", "seen", "backoff", diverges.alias("diverges"))
+    contexts = store(contexts, "contexts")
+    retained = passed = contexts.where("diverges")
+    for _ in range(settings.max_depth - 1):
+        parents = retained.selectExpr("parent AS prefix").distinct()
+        retained = passed.unionByName(contexts.where("NOT diverges").join(parents, "prefix"))
+    return store(retained.select("prefix", "seen", "backoff"), "retained")
+
+
+def _weights(
+    texts: DataFrame, vocabulary: DataFrame, tokens: int, root_total: int, settings: TreeSettings
+) -> DataFrame:
+    """A retained context always adds its backoff, which a token that it lists takes back."""
+    words = vocabulary.where(F.col("count") >= settings.min_count)
+    words = words.withColumn("probability", (F.col("count") + 1) / root_total)
+    predictions = _predictions(words, _count_strings(texts, tokens, settings), tokens, settings)
+    retained = _retained(predictions, settings)
+    parts = (
+        vocabulary.selectExpr("key", "count", "log10(count + 1) AS base"),
+        retained.selectExpr(
+            "prefix AS key", "seen AS count", "log10(backoff) AS weight", "true AS retained"
+        ),
+        _look_up(predictions, retained, "prefix", tokens).selectExpr(
+            "key", "count", "log10(probability / inherited / backoff) AS weight"
+        ),
+        # Common strings without a weight could slip through the filter and crowd the join.
+        predictions.where(F.col("count") >= HEAD_SHARE * tokens).select("key", "count"),
+    )
+    terms = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    return terms.groupBy("key", "count").agg(
+        F.expr("coalesce(sum(base), 0) AS base"),
+        F.expr("coalesce(sum(weight), 0) AS weight"),
+        F.expr("count(retained) > 0 AS retained"),
+    )
+
+
+def _score(batches: Batches, head: Broadcast, bloom: Broadcast, max_depth: int) -> Batches:
+    """Sums over the strings of the ``head``, and the ``rare`` strings that may have a weight."""
+    index = pd.Index(head.value["key"])
+    bases, weights = (np.append(head.value[name], 0.0) for name in ("base", "weight"))
     for block in text_blocks(batches):
         tokens = _tokens(block["text"])
-        strings = _frequent_strings(tokens.values, indexes)
-        base = score = logs[0][strings[0]]
-        for depth in range(1, len(levels)):
-            unlisted = score + backoffs[depth - 1][np.roll(strings[depth - 1], 1)]
-            score = np.where(strings[depth] >= 0, logs[depth][strings[depth]], unlisted)
+        keys, size = tokens.values.copy(), len(tokens.values)
+        ends, strings, weight = np.arange(size), tokens.values, np.zeros(size)
+        rare, wanted = (np.zeros((size, max_depth + 1), kind) for kind in (np.int64, bool))
+        for depth in range(max_depth + 1):
+            if depth:
+                ends = ends[ends >= depth]
+                ends = ends[tokens.values[ends - depth + 1] != _BOUNDARY] if depth > 1 else ends
+                keys[1:] = _key(keys[:-1], keys[1:])
+                strings = keys[ends]
+            numbers = index.get_indexer(strings)
+            if not depth:
+                base = bases[numbers]
+            weight[ends] += weights[numbers]
+            found = numbers >= 0
+            others = np.flatnonzero(~found)
+            others = others[passing(strings[others], bloom.value)]
+            rare[ends[others], depth], wanted[ends[others], depth] = strings[others], True
+            # A string has a weight only if its suffix has one.
+            found[others] = True
+            ends = ends[found]
+        rare = Ragged(rare.ravel(), tokens.bounds * (max_depth + 1)).where(wanted.ravel())
+        parts = rare.values % _RARE_PARTS
         yield pa.record_batch(
             {
                 "doc_id": block["doc_id"],
                 "n_tokens": tokens.sizes,
-                "n_known": Ragged(known[strings[0]], tokens.bounds).sums(),
-                "base_score": Ragged(base, tokens.bounds).sums(np.float64),
-                "score": Ragged(score, tokens.bounds).sums(np.float64),
-                "rare": tokens.where(strings[0] < 0).to_arrow(),
+                "n_known": Ragged(base > 0, tokens.bounds).sums(),
+                "base": Ragged(base, tokens.bounds).sums(np.float64),
+                "weight": Ragged(weight, tokens.bounds).sums(np.float64),
+                **{f"rare{n}": rare.where(parts == n).to_arrow() for n in range(_RARE_PARTS)},
             }
         )
 
 
+def _rare_sums(scored: DataFrame, tail: DataFrame) -> DataFrame:
+    """What the strings of the ``tail`` add to each scored ``row``."""
+    # Hashing spares sorting every occurrence, but needs a task's share of the tail in memory.
+    fits = tail.count() <= BROADCAST_ROWS * task_count(tail.sparkSession)
+    tail = tail.selectExpr(
+        "key", "int(base > 0) AS rare_known", "base AS rare_base", "weight AS rare_weight"
+    )
+    sums = [F.sum(name).alias(name) for name in tail.columns[1:]]
+
+    def joined(part: int) -> DataFrame:
+        weights = tail.where(f"pmod(key, {_RARE_PARTS}) = {part}")
+        rare = scored.select("row", F.explode(f"rare{part}").alias("key"))
+        found = rare.join(weights.hint("shuffle_hash") if fits else weights, "key")
+        return store(found.groupBy("row").agg(*sums), "rare-sums")
+
+    return reduce(DataFrame.union, map(joined, range(_RARE_PARTS))).groupBy("row").agg(*sums)
+
+
 @dataclass(frozen=True)
 class SuffixTreeModel:
-    """A tree's ``levels``, and the ``vocabulary`` of all training tokens with their counts."""
+    """A tree, as a table of the ``weights`` of all training tokens and of its longer strings.
+
+    A row has a string's ``key`` and ``count``, and whether it is a ``retained`` context. Each
+    occurrence adds ``base`` to the root's log10 probability, and ``weight`` more to the tree's.
+    """
 
-    levels: list[Level]
-    vocabulary: DataFrame
+    weights: DataFrame
+    max_depth: int
     train_tokens: int
     distinct_tokens: int
 
@@ -199,25 +303,25 @@ class SuffixTreeModel:
         long one is scored whole. Repeated rows are scored alike, and an empty table gives an empty
         one. Other columns are ignored.
         """
-        tree = documents.sparkSession.sparkContext.broadcast([*map(vars, self.levels)])
+        broadcast = documents.sparkSession.sparkContext.broadcast
+        common = F.col("count") >= HEAD_SHARE * self.train_tokens
+        head, tail = self.weights.where(common).toArrow(), self.weights.where(~common)
+        head = broadcast({name: head[name].to_numpy() for name in ("key", "base", "weight")})
+        bloom = broadcast(bloom_filter(tail, "key", MAX_FILTER_CELLS))
         scored = keyed_texts(documents).mapInArrow(
-            partial(_score, tree=tree, root_total=self.train_tokens + self.distinct_tokens + 1),
-            "doc_id long, n_tokens long, n_known long, base_score double, score double, "
-            "rare array<long>",
+            partial(_score, head=head, bloom=bloom, max_depth=self.max_depth),
+            "doc_id long, n_tokens long, n_known long, base double, weight double, "
+            + ", ".join(f"rare{part} array<long>" for part in range(_RARE_PARTS)),
         )
         scored = store(scored.withColumn("row", F.monotonically_increasing_id()), "scores")
-        seen = (
-            scored.select("row", F.explode("rare").alias("key"))
-            .join(self.vocabulary, "key")
-            .groupBy("row")
-            .agg(F.count("*").alias("seen"), F.sum(F.log10(F.col("count") + 1)).alias("gain"))
-        )
-        return scored.join(seen, "row", "left").selectExpr(
+        root_total = self.train_tokens + self.distinct_tokens + 1
+        base_score = f"base + coalesce(rare_base, 0) - n_tokens * log10({root_total})"
+        return scored.join(_rare_sums(scored, tail), "row", "left").selectExpr(
             "doc_id",
             "n_tokens",
-            "n_known + coalesce(seen, 0) AS n_known",
-            "base_score + coalesce(gain, 0) AS base_score",
-            "score + coalesce(gain, 0) AS score",
+            "n_known + coalesce(rare_known, 0) AS n_known",
+            f"{base_score} AS base_score",
+            f"{base_score} + weight + coalesce(rare_weight, 0) AS score",
         )
 
 
@@ -229,23 +333,9 @@ def fit_suffix_tree(
     Without rows the tree is a root that knows no token, and every score is 0.
     """
     texts = keyed_texts(training)
-    vocabulary = store(_count_strings(texts, []), "vocabulary")
-    tokens, distinct, ends = vocabulary.selectExpr(
-        "coalesce(sum(count), 0)", "count(*)", f"coalesce(sum(if(key = {_BOUNDARY}, count, 0)), 0)"
-    ).first()
-    enough = F.col("count") >= max(settings.min_count, settings.min_frequency * tokens)
-
-    def frequent(strings: DataFrame) -> list[np.ndarray]:
-        table = store(strings.where(enough), "frequent").toArrow().sort_by("key")
-        return [column.to_numpy() for column in table.columns]
-
-    words, occurrences = frequent(vocabulary.where(F.col("key") != _BOUNDARY))
-    keys, counts = [np.append(_BOUNDARY, words)], [np.append(ends, occurrences)]
-    for _ in range(settings.max_depth):
-        longer, occurrences = frequent(_count_strings(texts, keys))
-        if not len(longer):
-            break
-        keys.append(longer)
-        counts.append(occurrences)
-    levels = _grow(keys, counts, tokens + distinct + 1, settings)
-    return SuffixTreeModel(levels, vocabulary, tokens, distinct)
+    counts = texts.mapInArrow(_tally_tokens, "key long, count long")
+    vocabulary = store(counts.groupBy("key").agg(F.sum("count").alias("count")), "vocabulary")
+    tokens, distinct = vocabulary.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
+    build = partial(_weights, texts, vocabulary, tokens, tokens + distinct + 1, settings)
+    weights = store_result(training.sparkSession, build, "weights")
+    return SuffixTreeModel(weights, settings.max_depth, tokens, distinct)

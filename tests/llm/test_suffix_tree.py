@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from quoteloom.llm import jobs
+from quoteloom.llm import jobs, suffix_tree
 from quoteloom.llm.suffix_tree import TreeSettings, fit_suffix_tree
 from tests.llm.corpora import awkward_rows, corpus, given_rows, named, prose, tuples, words_of
 
@@ -24,9 +24,8 @@ class PlainTree:
         singles = [count for gram, count in self.counts.items() if len(gram) == 1]
         self.tokens, self.total = sum(singles), sum(singles) + len(singles) + 1
         self.listed = defaultdict(dict)
-        enough = max(settings.min_count, settings.min_frequency * self.tokens)
         for gram, count in self.counts.items():
-            if len(gram) > 1 and count >= enough:
+            if len(gram) > 1 and count >= settings.min_count:
                 self.listed[gram[:-1]][gram[-1]] = count
         self.backoff = {context: self.leftover(context) for context in self.listed}
         passed = filter(self.diverges, self.listed)
@@ -76,18 +75,37 @@ def phrases(seed, count):
     return " ".join(draw.choice(choices) for _ in range(count))
 
 
-def test_scores_follow_the_definition_on_odd_rows(spark, without_broadcasts):
+@pytest.mark.parametrize(
+    "plan",
+    [
+        {},
+        {"HEAD_SHARE": 1e-3, "CROWDED_SHARE": 1e-2},
+        {"HEAD_SHARE": 2, "CROWDED_SHARE": 2, "MAX_FILTER_CELLS": 2},
+    ],
+    ids=["broadcast", "mixed", "joined"],
+)
+def test_scores_follow_the_definition_on_odd_rows(spark, monkeypatch, without_broadcasts, plan):
+    for name, value in plan.items():
+        monkeypatch.setattr(suffix_tree, name, value)
     rows = awkward_rows([*(phrases(seed, seed % 20) for seed in range(1, 200)), phrases(0, 20_000)])
     settings = TreeSettings(min_count=3)
     model = fit_suffix_tree(corpus(spark, rows[50:]), settings)
     plain = PlainTree([text for _, text in named(rows[50:])], settings)
     assert ("rain", "then", "the") in plain.retained
     assert ("flood", "rain") in plain.listed.keys() - plain.retained
-    assert sum(level.retained.sum() for level in model.levels) == len(plain.retained)
+    assert model.weights.where("retained").count() == len(plain.retained)
     expected = [(doc_id, *plain.score(text)) for doc_id, text in sorted(named(rows))]
     assert tuples(model.score(corpus(spark, rows))) == expected
 
 
+def test_a_rare_continuation_is_learnt_among_millions_of_tokens(spark):
+    texts = ["salt pepper"] * 3 + ["a " * 100_000] * 40
+    model = fit_suffix_tree(corpus(spark, enumerate(texts)))
+    assert model.train_tokens > 4_000_000
+    (row,) = model.score(corpus(spark, [(1, "salt pepper")])).collect()
+    assert row.score == pytest.approx(math.log10(2.25 / 43 * 2.25 / 3 * 2.25 / 3))
+
+
 def test_the_definition_is_a_distribution_in_every_state():
     plain = PlainTree([phrases(seed, 12) for seed in range(100)], TreeSettings())
     tokens = [gram[0] for gram in plain.counts if len(gram) == 1] + ["unseen"]
