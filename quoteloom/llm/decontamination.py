@@ -8,6 +8,7 @@ ignored. A Bloom filter of bounded size keeps all but the promising seeds out of
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -20,54 +21,71 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quoteloom.llm.arrays import Batches, text_blocks
+from quoteloom.llm.bloom import bloom_filter, passing
 from quoteloom.llm.relational import attach, salted_join, store, store_result, without
 from quoteloom.llm.tables import keyed_texts
 from quoteloom.llm.words import plain_word_hashes, window_hashes
 from quoteloom.runtime import spread_out
 
+log = logging.getLogger(__name__)
+
 # The filter has at most this many 64-bit cells, 32 MB. A fuller one only lets more seeds through.
 MAX_FILTER_CELLS = 1 << 22
 
-_FILTER_BITS = (40, 46, 52)
 _OVERLAP_COLUMNS = ("doc_id", "item_id", "start", "item_start", "length", "substitutions")
 
 
+def _offsets(mask: str) -> list[int]:
+    return [at for at, sign in enumerate(mask) if sign == "#"]
+
+
+def _require_lossless(masks: tuple[str, ...], words: int, substitutions: int) -> None:
+    placements = [
+        {start + offset for offset in offsets}
+        for offsets in map(_offsets, masks)
+        for start in range(words - offsets[-1])
+    ]
+    for changed in combinations(range(words), substitutions):
+        if not any(placed.isdisjoint(changed) for placed in placements):
+            raise ValueError(f"The masks {masks} miss {words} words substituted at {changed}.")
+
+
 @dataclass(frozen=True)
 class SpacedSeeds:
     """An overlap is made of windows of ``window`` words with at most ``substitutions`` in each.
 
     Wherever these fall, one of the ``masks`` must fit around them, so that no overlap is missed.
-    An item shorter than a window must match exactly and whole. One shorter than every mask, seven
-    words by default, is no evidence and matches nothing.
+    An item shorter than a window must match whole, with at most ``short_substitutions``, and is
+    found by the ``short_masks``. One shorter than all ``masks``, seven words by default, is no
+    evidence: it matches nothing, and a warning says how many of these there are.
     """
 
     window: int = 13
     substitutions: int = 2
     masks: tuple[str, ...] = ("#######", "###-#--###", "##--###--##")
+    short_substitutions: int = 1
+    short_masks: tuple[str, ...] = ("#####", "##-###", "####-##")
 
     def __post_init__(self) -> None:
-        placements = [
-            {start + offset for offset in offsets}
-            for offsets in self.offsets
-            for start in range(self.window - offsets[-1])
-        ]
-        for changed in combinations(range(self.window), self.substitutions):
-            if not any(placed.isdisjoint(changed) for placed in placements):
-                raise ValueError(f"The masks miss a window with substitutions at {changed}.")
-
-    @property
-    def offsets(self) -> list[list[int]]:
-        return [[at for at, sign in enumerate(mask) if sign == "#"] for mask in self.masks]
+        _require_lossless(self.masks, self.window, self.substitutions)
+        if self.shortest < self.window:
+            _require_lossless(self.short_masks, self.shortest, self.tolerated(self.shortest))
 
     @property
     def shortest(self) -> int:
-        """The fewest words that hold a seed."""
+        """The fewest words of an item that is searched for."""
         return min(map(len, self.masks))
 
+    def tolerated(self, item_words: int) -> int:
+        """The substitutions allowed in a window, or in the whole of a shorter item."""
+        if item_words >= self.window:
+            return self.substitutions
+        return min(self.substitutions, self.short_substitutions)
+
     def overlaps(self, equal: np.ndarray, item_words: int) -> Iterator[tuple[int, int]]:
         """The maximal unions of tolerable windows in an alignment, trimmed to equal words."""
         window = min(self.window, item_words)
-        needed = window - self.substitutions * (window == self.window)
+        needed = window - self.tolerated(item_words)
         matched = np.append(0, np.cumsum(equal))
         starts = np.flatnonzero(matched[window:] - matched[:-window] >= needed)
         if len(starts):
@@ -76,31 +94,37 @@ class SpacedSeeds:
                 yield same[0], same[-1] + 1
 
 
-def _bloom_filter(seeds: DataFrame) -> np.ndarray:
-    size = min(MAX_FILTER_CELLS, 1 << (2 * seeds.count()).bit_length())
-    bits = " | ".join(f"shiftleft(1L, int(shiftright(seed, {at}) & 63))" for at in _FILTER_BITS)
-    filled = seeds.groupBy(F.col("seed").bitwiseAND(size - 1)).agg(F.expr(f"bit_or({bits})"))
-    numbers, values = filled.toArrow().columns
-    cells = np.zeros(size, np.int64)
-    cells[numbers.to_numpy()] = values.to_numpy()
-    return cells
+def _count_words(batches: Batches) -> Batches:
+    for block in text_blocks(batches):
+        yield pa.record_batch({"words": plain_word_hashes(block["text"]).sizes})
 
 
-def _passing(seeds: np.ndarray, cells: np.ndarray) -> np.ndarray:
-    found = cells[seeds & (len(cells) - 1)]
-    present = np.ones_like(found)
-    for at in _FILTER_BITS:
-        present &= found >> ((seeds >> at) & 63)
-    return np.flatnonzero(present)
+def _needed_masks(items: DataFrame, spaced: SpacedSeeds) -> tuple[str, ...]:
+    """The masks that these items call for. Those too short to search for are reported."""
+    words = F.col("words")
+    too_short, short = (
+        items.mapInArrow(_count_words, "words long")
+        .agg(F.count_if(words < spaced.shortest), F.count_if(words < spaced.window))
+        .first()
+    )
+    if too_short:
+        log.warning("Benchmark items under %d words, not searched: %d", spaced.shortest, too_short)
+    return spaced.masks + spaced.short_masks if short > too_short else spaced.masks
 
 
-def _hash_seeds(batches: Batches, spaced: SpacedSeeds, bloom: Broadcast | None = None) -> Batches:
+def _hash_seeds(
+    batches: Batches, spaced: SpacedSeeds, masks: tuple[str, ...], bloom: Broadcast | None = None
+) -> Batches:
+    """The seeds of items, or those of documents that pass the items' ``bloom`` filter."""
     for block in text_blocks(batches):
         words = plain_word_hashes(block["text"])
-        for mask, offsets in enumerate(spaced.offsets):
+        short = (words.sizes >= spaced.shortest) & (words.sizes < spaced.window)
+        for mask, offsets in enumerate(map(_offsets, masks)):
             seeds = window_hashes(words.values, offsets).view(np.int64) ^ mask
-            starts = np.arange(len(seeds)) if bloom is None else _passing(seeds, bloom.value)
+            starts = np.arange(len(seeds)) if bloom is None else passing(seeds, bloom.value)
             starts = starts[starts + offsets[-1] < words.bounds[words.row_of(starts) + 1]]
+            if bloom is None and mask >= len(spaced.masks):
+                starts = starts[short[words.row_of(starts)]]
             if len(starts):
                 rows = words.row_of(starts)
                 columns = [block[0].take(rows), starts - words.bounds[rows], seeds[starts]]
@@ -132,12 +156,13 @@ def _verify(batches: Batches, spaced: SpacedSeeds) -> Batches:
 
 def _overlaps(texts: DataFrame, items: DataFrame, spaced: SpacedSeeds) -> DataFrame:
     seed_columns = "position long, seed long"
-    tested = items.mapInArrow(partial(_hash_seeds, spaced=spaced), f"item_id long, {seed_columns}")
+    hash_seeds = partial(_hash_seeds, spaced=spaced, masks=_needed_masks(items, spaced))
+    tested = items.mapInArrow(hash_seeds, f"item_id long, {seed_columns}")
     tested = store(tested.withColumnRenamed("position", "item_position"), "benchmark-seeds")
-    bloom = texts.sparkSession.sparkContext.broadcast(_bloom_filter(tested))
-    promising = texts.mapInArrow(
-        partial(_hash_seeds, spaced=spaced, bloom=bloom), f"doc_id long, {seed_columns}"
+    bloom = texts.sparkSession.sparkContext.broadcast(
+        bloom_filter(tested, "seed", MAX_FILTER_CELLS)
     )
+    promising = texts.mapInArrow(partial(hash_seeds, bloom=bloom), f"doc_id long, {seed_columns}")
     alignments = (
         attach(store(promising, "seeds"), tested, "seed", salt_by="doc_id")
         .selectExpr("doc_id", "item_id", "position - item_position AS shift")

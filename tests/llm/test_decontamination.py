@@ -37,6 +37,20 @@ def test_every_two_substitutions_in_a_window_are_tolerated_and_no_three(spark):
     assert tuples(flags, "doc_id", "contaminated") == expected
 
 
+def test_short_items_tolerate_one_substitution_and_shorter_ones_are_reported(spark, caplog):
+    items = [(words, prose(200 + words, words, 10**6)) for words in range(5, 13)]
+    cases = [
+        (substituted(item, at), words >= 7 and count < 2)
+        for words, item in items
+        for count in range(3)
+        for at in combinations(range(words), count)
+    ]
+    rows = [(n, f"{prose(n, n % 3)} {text}") for n, (text, _) in enumerate(cases)]
+    flags = flag_contamination(corpus(spark, rows), benchmark(spark, *items))
+    assert tuples(flags, "doc_id", "contaminated") == [(n, hit) for n, (_, hit) in enumerate(cases)]
+    assert "Benchmark items under 7 words, not searched: 2" in caplog.messages
+
+
 def test_with_a_full_filter_overlaps_match_brute_force(spark, monkeypatch, without_broadcasts):
     monkeypatch.setattr(decontamination, "MAX_FILTER_CELLS", 2)
     rows = [(n, prose(n, 40, 3)) for n in range(150)]
@@ -64,10 +78,11 @@ def test_overlaps_are_located_in_odd_rows(spark):
         (0, 1, 70_000, 0, 40, 3),
         (1, 1, 0, 20, 20, 0),
         (2, -1, 1, 0, 7, 0),
+        (3, -1, 0, 0, 7, 1),
     ]
     kept = drop_contaminated(documents, items)
     assert kept.dtypes == documents.dtypes
-    assert tuples(kept, "doc_id", "text") == sorted(row for row in named(rows) if row[0] > 2)
+    assert tuples(kept, "doc_id", "text") == sorted(row for row in named(rows) if row[0] > 3)
 
 
 def test_the_job_flags_exactly_the_documents_that_quote_an_item(spark, data_dirs):
@@ -89,3 +104,5 @@ def test_empty_tables_have_no_overlaps(spark):
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="miss"):
         SpacedSeeds(masks=("#######",))
+    with pytest.raises(ValueError, match="miss"):
+        SpacedSeeds(short_masks=("#####",))
