@@ -10,6 +10,8 @@
    members, so no link that could join two components is missed.
 5. That would be quadratic for a crowd of texts that share boilerplate and are not alike. Such a
    group is first regrouped by its members' rare shingles, which loses no link either.
+
+Different texts under one id are each compared, by their ``version``. The id has all their links.
 """
 
 from __future__ import annotations
@@ -28,8 +30,8 @@ from pyspark.sql import functions as F
 from quoteloom.llm.arrays import Batches, Ragged, each_group, matrix_rows, mix, text_blocks, utf8
 from quoteloom.llm.components import connected_components
 from quoteloom.llm.prefix_filter import rare_shingle_buckets
-from quoteloom.llm.relational import attach, once_each, sorted_groups, store, store_result
-from quoteloom.llm.tables import keyed_texts
+from quoteloom.llm.relational import attach, sorted_groups, store, store_result
+from quoteloom.llm.tables import keyed_texts, text_version
 from quoteloom.llm.words import shingle_sets
 
 # A tile is one or two blocks of about this many shingles. Each document counts as some more, which
@@ -40,6 +42,8 @@ _DOCUMENT_SURCHARGE = 500
 # cheaper to count the group's shingles.
 STRAY_BLOCKS = 16
 
+_TEXT_KEY = ["doc_id", "version"]
+
 
 class Sketcher(Protocol):
     """How shingle sets are summarized, and how two summaries are compared."""
@@ -75,6 +79,7 @@ def _sketch(batches: Batches, sketcher: Sketcher) -> Batches:
         yield pa.record_batch(
             {
                 "doc_id": block["doc_id"],
+                "version": block["version"],
                 "n_shingles": sets.sizes,
                 "set_digest": [xxhash.xxh3_128_digest(shingles) for shingles in sets],
                 "bands": matrix_rows(_band_keys(signatures, sketcher.band_rows)).to_arrow(),
@@ -130,15 +135,20 @@ class _Comparison:
             yield pa.record_batch({"a": before[moved], "b": labels[moved]})
 
 
+def _texts_of(rows: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each text that ``rows`` name, once."""
+    return attach(texts, rows.select(_TEXT_KEY).distinct(), *_TEXT_KEY).dropDuplicates(_TEXT_KEY)
+
+
 def _links(
     tiles: DataFrame, sketches: DataFrame, texts: DataFrame, comparison: _Comparison
 ) -> DataFrame:
-    """Confirmed links between the labels of rows ``(tile, doc_id, label)``."""
-    sketched = tiles.join(sketches.select("doc_id", "sketch").dropDuplicates(["doc_id"]), "doc_id")
+    """Confirmed links between the labels of rows ``(tile, doc_id, version, label)``."""
+    sketches = sketches.select(*_TEXT_KEY, "sketch").dropDuplicates(_TEXT_KEY)
+    sketched = tiles.join(sketches, _TEXT_KEY)
     plausible = sorted_groups(sketched, "tile").mapInArrow(comparison.screen, sketched.schema)
     plausible = store(plausible, "plausible")
-    needed = attach(texts, plausible.select("doc_id").distinct(), "doc_id")
-    loaded = plausible.join(needed.dropDuplicates(["doc_id"]), "doc_id")
+    loaded = plausible.join(_texts_of(plausible, texts), _TEXT_KEY)
     return sorted_groups(loaded, "tile").mapInArrow(comparison.confirm, "a long, b long")
 
 
@@ -148,7 +158,7 @@ def _block_count(where: Column) -> Column:
 
 
 def _candidate_groups(members: DataFrame) -> DataFrame:
-    """Rows ``(leader, doc_id, n_shingles, blocks)``, for documents that share a ``bucket``."""
+    """Rows ``(leader, doc_id, version, n_shingles, blocks)``, for texts that share a ``bucket``."""
     buckets = members.groupBy("bucket").agg(
         F.min("doc_id").alias("leader"), F.max("doc_id").alias("last")
     )
@@ -162,8 +172,8 @@ def _candidate_groups(members: DataFrame) -> DataFrame:
 def _random_tiles(groups: DataFrame) -> DataFrame:
     dealt = groups.selectExpr("*", "explode(sequence(1, least(blocks, 2))) AS deal")
     return dealt.selectExpr(
-        "xxhash64(leader, deal, pmod(xxhash64(doc_id, leader, deal), blocks)) AS tile",
-        "doc_id",
+        "xxhash64(leader, deal, pmod(xxhash64(doc_id, version, leader, deal), blocks)) AS tile",
+        *_TEXT_KEY,
         "doc_id AS label",
     )
 
@@ -175,7 +185,7 @@ def _with_strays(groups: DataFrame, components: DataFrame) -> DataFrame:
     strays, and fill ``strays`` blocks.
     """
     labelled = groups.join(components, "doc_id", "left").selectExpr(
-        "leader", "doc_id", "n_shingles", "coalesce(component_id, doc_id) AS label"
+        "leader", *_TEXT_KEY, "n_shingles", "coalesce(component_id, doc_id) AS label"
     )
     labelled = store(labelled, "labelled")
     counts = labelled.groupBy("leader", "label").count()
@@ -193,33 +203,37 @@ def _stray_tiles(members: DataFrame) -> DataFrame:
 
     Blocks of strays are numbered from zero, blocks of the core below zero.
     """
-    placed = members.selectExpr(
+    placed = members.withColumn("draw", F.hash(*_TEXT_KEY)).selectExpr(
         "*",
-        "if(label <> core, pmod(hash(doc_id), strays), -1 - pmod(hash(doc_id), cores)) AS own",
+        "if(label <> core, pmod(draw, strays), -1 - pmod(draw, cores)) AS own",
         "explode(sequence(if(label <> core, -cores, 0), strays - 1)) AS other",
     )
     return placed.where("own <> other").selectExpr(
-        "xxhash64(leader, least(own, other), greatest(own, other)) AS tile", "doc_id", "label"
+        "xxhash64(leader, least(own, other), greatest(own, other)) AS tile", *_TEXT_KEY, "label"
     )
 
 
 def _components(
-    groups: DataFrame, sketches: DataFrame, texts: DataFrame, comparison: _Comparison
+    groups: DataFrame,
+    bridges: DataFrame,
+    sketches: DataFrame,
+    texts: DataFrame,
+    comparison: _Comparison,
 ) -> DataFrame:
-    """The components that all links inside the candidate ``groups`` make."""
+    """The components that the ``bridges`` and all links inside the candidate ``groups`` make."""
 
     def connect(tiles: DataFrame, *known: DataFrame) -> DataFrame:
         links = _links(tiles, sketches, texts, comparison)
         return connected_components(reduce(DataFrame.union, known, links))
 
-    components = connect(_random_tiles(groups))
+    components = connect(_random_tiles(groups), bridges)
     if (split := groups.where("blocks > 1")).isEmpty():
         return components
     unsettled = _with_strays(split, components)
     crowded = F.col("strays") > STRAY_BLOCKS
     tiles = _stray_tiles(unsettled.where(~crowded))
     if not (crowd := unsettled.where(crowded)).isEmpty():
-        theirs = once_each(attach(texts, crowd.select("doc_id").distinct(), "doc_id"), "doc_id")
+        theirs = _texts_of(crowd, texts)
         words = comparison.sketcher.shingle_words
         groups = _candidate_groups(rare_shingle_buckets(theirs, words, comparison.threshold))
         components = connect(_random_tiles(groups), components)
@@ -232,9 +246,11 @@ def _components(
 def _classes(texts: DataFrame, comparison: _Comparison) -> DataFrame:
     sketches = texts.mapInArrow(
         partial(_sketch, sketcher=comparison.sketcher),
-        "doc_id long, n_shingles long, set_digest binary, bands array<long>, sketch binary",
+        "doc_id long, version long, n_shingles long, set_digest binary, bands array<long>, "
+        "sketch binary",
     )
     sketches = store(sketches, "sketches")
+    reused = sketches.groupBy("doc_id").agg(F.expr("min(version) < max(version) AS reused"))
     copies = sketches.where("n_shingles > 0").groupBy("set_digest")
     copies = copies.agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     sketches = attach(
@@ -242,9 +258,12 @@ def _classes(texts: DataFrame, comparison: _Comparison) -> DataFrame:
     ).withColumn("first", F.coalesce("first", "doc_id"))
 
     banded = sketches.where("doc_id = first AND n_shingles > 0").selectExpr(
-        "explode(bands) AS bucket", "doc_id", "n_shingles"
+        "explode(bands) AS bucket", *_TEXT_KEY, "n_shingles"
     )
-    components = _components(_candidate_groups(banded), sketches, texts, comparison)
+    # A copy is compared only through its first, which must also reach the copy's other texts.
+    bridges = sketches.where("doc_id <> first").join(reused.where("reused"), "doc_id")
+    bridges = bridges.select("doc_id", "first")
+    components = _components(_candidate_groups(banded), bridges, sketches, texts, comparison)
     components = components.withColumnRenamed("doc_id", "first")
     return attach(sketches, components, "first", how="left", salt_by="doc_id").selectExpr(
         "doc_id", "n_shingles", "coalesce(component_id, first) AS component_id"
@@ -255,10 +274,11 @@ def similarity_classes(documents: DataFrame, sketcher: Sketcher, threshold: floa
     """Each row's ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id it is linked to.
 
     Documents are linked, directly or through others, where their shingle sets have a Jaccard
-    similarity of at least ``threshold``. A text without words is linked with nothing.
+    similarity of at least ``threshold``. A text without words is linked with nothing. Rows with
+    the same id are one document, which is linked through any of its texts.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"The threshold must be above 0 and at most 1, not {threshold}.")
     comparison = _Comparison(sketcher, Fraction(threshold).limit_denominator(10**6))
-    build = partial(_classes, keyed_texts(documents), comparison)
+    build = partial(_classes, keyed_texts(documents, text_version()), comparison)
     return store_result(documents.sparkSession, build, "classes")

@@ -12,7 +12,6 @@ from fractions import Fraction
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,22 +24,24 @@ def _shingles(batches: Batches, shingle_words: int) -> Batches:
     for block in text_blocks(batches):
         sets = shingle_sets(block["text"], shingle_words)
         shingles = Ragged(sets.values.view(np.int64), sets.bounds).to_arrow()
-        yield pa.record_batch({"doc_id": block["doc_id"], "shingles": shingles})
+        yield block.drop_columns("text").append_column("shingles", shingles)
 
 
 def rare_shingle_buckets(texts: DataFrame, shingle_words: int, threshold: Fraction) -> DataFrame:
-    """Rows ``(bucket, doc_id, n_shingles)``. Texts as similar as ``threshold`` share a bucket.
+    """Rows ``(bucket, *keys, n_shingles)``. Texts as similar as ``threshold`` share a bucket.
 
-    ``texts`` has one row for each ``doc_id``.
+    The keys are the columns beside ``text``. They include ``doc_id``, and together name one row.
     """
+    keys = texts.drop("text")
     sets = texts.mapInArrow(
-        partial(_shingles, shingle_words=shingle_words), "doc_id long, shingles array<long>"
+        partial(_shingles, shingle_words=shingle_words),
+        ", ".join([*map(" ".join, keys.dtypes), "shingles array<long>"]),
     )
     held = sets.selectExpr("*", "bigint(size(shingles)) AS n_shingles").selectExpr(
-        "explode(shingles) AS bucket", "doc_id", "n_shingles"
+        "explode(shingles) AS bucket", *keys.columns, "n_shingles"
     )
     shared = held.groupBy("bucket").count().where("count > 1")
-    common_first = Window.partitionBy("doc_id").orderBy(F.desc("count"), "bucket")
+    common_first = Window.partitionBy(*keys.columns).orderBy(F.desc("count"), "bucket")
     ranked = attach(held, shared, "bucket", salt_by="doc_id")
     ranked = ranked.withColumn("rank", F.row_number().over(common_first).cast("long"))
 

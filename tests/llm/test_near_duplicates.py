@@ -90,6 +90,17 @@ def test_a_crowd_that_shares_only_boilerplate_is_not_compared_pair_by_pair(spark
     assert compared[0] > 390 and max(compared[1:]) < 10
 
 
+@pytest.mark.parametrize("block_shingles", [10**6, 400], ids=["whole", "regrouped"])
+def test_every_text_of_a_reused_id_is_linked(spark, monkeypatch, block_shingles):
+    monkeypatch.setattr(linking, "BLOCK_SHINGLES", block_shingles)
+    monkeypatch.setattr(linking, "STRAY_BLOCKS", 0)
+    texts = [prose(seed, 100) for seed in range(8)]
+    rows = [(1, texts[0]), (5, None), *((5, text) for text in texts), (30, prose(30, 100))]
+    rows += [(n, substituted(text, [50])) for n, text in enumerate(texts[1:], 10)]
+    found = tuples(find_near_duplicates(corpus(spark, rows)), "doc_id", "component_id")
+    assert found == sorted((doc_id, 30 if doc_id == 30 else 1) for doc_id, _ in rows)
+
+
 def test_similar_texts_share_a_rare_shingle(spark):
     draw, words = random.Random(1), prose(4, 90, 10**6).split()
     starts = [draw.randrange(30) for _ in range(120)]
