@@ -54,6 +54,18 @@ def _summed(rows: DataFrame, key: str, term: Callable[..., np.ndarray]) -> DataF
     return ordered.mapInPandas(add_up, f"{key} long, total array<double>")
 
 
+def _total(rows: DataFrame, term: Callable[..., np.ndarray]) -> np.ndarray:
+    """The flat sum of a matrix made from each row. Only one matrix leaves each partition."""
+
+    def add_up(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        terms = (term(row) for frame in frames for row in frame.itertuples())
+        if (first := next(terms, None)) is not None:
+            yield pd.DataFrame({"total": [sum(terms, first).ravel()]})
+
+    partial_sums = rows.mapInPandas(add_up, "total array<double>").toArrow()["total"]
+    return sum(matrix.values.to_numpy() for matrix in partial_sums)
+
+
 def _times_cosines(cells: DataFrame, state: DataFrame, width: int, buckets: int) -> DataFrame:
     """Per group, its rows of ``A @ A.T @ fresh``."""
 
@@ -112,9 +124,9 @@ def _leading_vectors(cells: DataFrame, sizes: DataFrame, count: int) -> tuple[li
     while True:
         images = _times_cosines(cells, state, width, CHUNK_BUCKETS)
         state = materialize(state.join(images, "group"), "vectors")
-        (summed,) = _summed(state.withColumn("all", F.lit(0)), "all", _inner_products).collect()
-        size = math.isqrt(len(summed.total) // 2)
-        gram, quotients = np.reshape(summed.total, (2, size, size))
+        products = _total(state, _inner_products)
+        size = math.isqrt(len(products) // 2)
+        gram, quotients = products.reshape(2, size, size)
         if values is not None:
             residual = math.sqrt(gram.diagonal()[-width:][:count].max()) / values[0]
             if residual <= TOLERANCE or previous <= residual <= _NOISE:

@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import TaskContext
 
 from quoteloom.models import correlations, day_shapes, factors, screen, tiles
 from quoteloom.operators.components import connected_components
@@ -106,6 +107,25 @@ def test_factors_converge_with_far_more_symbols_than_vectors(spark, data_dirs, m
     assert_rows(result, leading_factors(data_dirs["medium"]), atol=1e-8)
 
 
+def test_inner_products_are_formed_in_several_tasks(spark, monkeypatch, tmp_path):
+    inner_products, materialize = factors._inner_products, factors.materialize
+
+    def recording(row):
+        (tmp_path / str(TaskContext.get().partitionId())).touch()
+        return inner_products(row)
+
+    monkeypatch.setattr(factors, "GROUP_SYMBOLS", 2)
+    monkeypatch.setattr(factors, "_inner_products", recording)
+    monkeypatch.setattr(factors, "materialize", lambda *args: materialize(*args).repartition(9))
+    values = np.random.default_rng(0).normal(size=(12, 200))
+    rows = [(str(symbol), at, float(value)) for (symbol, at), value in np.ndenumerate(values)]
+    returns = spark.createDataFrame(rows, "symbol string, bucket long, value double")
+    found = sorted({row.eigenvalue for row in factors.common_factors(returns).collect()})
+    scaled = values / np.linalg.norm(values, axis=1, keepdims=True)
+    assert found == pytest.approx(np.linalg.eigvalsh(scaled @ scaled.T)[-3:])
+    assert len(list(tmp_path.iterdir())) > 1
+
+
 def assert_good_day_clusters(result, data_dir: str, slack: float) -> None:
     ticks = stated("clean_ticks", data_dir).to_pandas()
     times = ticks["datetime_utc"].dt
