@@ -5,6 +5,8 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_, or_
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -14,9 +16,8 @@ from quoteloom import filesystem
 from quoteloom.operators.load import rows_per_task
 from quoteloom.runtime import group_for_writing, materialize
 
-# So many partitions, or whole periods, are looked up by name. For more, listing is quicker.
+# So many partitions are named one by one in a filter. Of more, only the periods are.
 MAX_NAMED_PARTITIONS = 32
-MAX_NAMED_PERIODS = 8
 SMALL_FILE_BYTES = 4 << 20
 MAX_SMALL_FILES = 16
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
@@ -24,6 +25,12 @@ _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content bi
 _UNNAMED_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+def _in_partition(values: dict) -> Column:
+    """Whether a row has these partition values. An empty one is read back as null."""
+    equal = (F.col(key).eqNullSafe(None if value == "" else value) for key, value in values.items())
+    return reduce(and_, equal)
+
+
 @dataclass(frozen=True)
 class PartitionedTable:
     """Plain Hive-style Parquet that any engine can read.
@@ -57,17 +64,17 @@ class PartitionedTable:
         """
         if not filesystem.exists(self.spark, self.path):
             return self._rows_in([])
+        rows = self._rows_in([self.path])
         if periods_of is None:
-            return self._rows_in([self.path])
+            return rows
         period = "date" if "date" in self.partition_by else self.partition_by[-1]
         given = periods_of.select(*(key for key in self.partition_by if key in periods_of.columns))
         wanted = given.distinct().take(MAX_NAMED_PARTITIONS + 1)
         if len(wanted) > MAX_NAMED_PARTITIONS:
-            wanted = given.select(period).distinct().collect()
-            if len(periods := [row[0] for row in wanted]) > MAX_NAMED_PERIODS:
-                return self._rows_in([self.path]).where(F.col(period).isin(periods))
-        patterns = {self._pattern(row.asDict()) for row in wanted}
-        return self._rows_in([each for each in patterns if filesystem.matches(self.spark, each)])
+            periods = [row[0] for row in given.select(period).distinct().collect()]
+            return rows.where(F.col(period).isin(periods))
+        named = (_in_partition(row.asDict()) for row in wanted)
+        return rows.where(reduce(or_, named, F.lit(False)))
 
     def read_named(self, names: Iterable[str]) -> DataFrame:
         """The rows with these values in the first partition column. No other folder is listed."""
@@ -171,17 +178,6 @@ class PartitionedTable:
     def _outer_folders(self) -> str:
         return f"{filesystem.escape_glob(self.path)}/{self.partition_by[0]}=*"
 
-    def _pattern(self, values: dict) -> str:
-        """A pattern for the folders of the partitions that have these values."""
-        names = self.spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
-        folders = (
-            filesystem.escape_glob(names.getPartitionPathString(name, str(values[name])))
-            if name in values
-            else f"{name}=*"
-            for name in self.partition_by
-        )
-        return "/".join([filesystem.escape_glob(self.path), *folders])
-
     def _typed(self, rows: DataFrame) -> DataFrame:
         return rows.to(self._rows_in([]).schema)
 

@@ -250,3 +250,16 @@ def test_a_feed_needs_no_arrival_numbers_and_keeps_columns_that_nobody_declared(
     pq.write_table(pa.table({"symbol": ["A"], "time": [1], "bid": [1.0]}), tmp_path / "poor")
     with pytest.raises(ValueError, match="time_msc, ask"):
         read_feed(spark, tmp_path / "poor")
+
+
+def test_spark_prunes_the_partitions_that_are_not_wanted(spark, tmp_path, capsys):
+    schema = "id long, symbol string, part int"
+    table = PartitionedTable(spark, str(tmp_path), schema, ("symbol", "part"), "id")
+    rows = [(n, symbol, n % 2) for n, symbol in enumerate(["a/b#1", "", "a*", "ab", "0700"] * 2)]
+    rows = spark.createDataFrame(rows, schema)
+    table.append(rows)
+    found = table.read(periods_of=rows.where("id IN (0, 1, 2, 9)"))
+    assert sorted(row.id for row in found.collect()) == [0, 1, 2, 9]
+    assert table.read(periods_of=rows.limit(0)).isEmpty()
+    found.explain("formatted")
+    assert "a/b#1" in capsys.readouterr().out.partition("PartitionFilters")[2].split("\n")[0]
