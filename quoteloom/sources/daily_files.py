@@ -25,8 +25,9 @@ from quoteloom import filesystem
 from quoteloom.functions.names import daily_file_date, daily_file_name
 from quoteloom.functions.time import Day, date_of_millis, date_within, naive_as_utc
 from quoteloom.operators.cleaning import standardize
-from quoteloom.operators.load import rows_per_task
-from quoteloom.runtime import materialize, ship_with_tasks, spread_out, task_count
+from quoteloom.operators.load import TASK_ROWS, rows_per_task
+from quoteloom.operators.lookup import join_lookup
+from quoteloom.runtime import materialize, ship_with_tasks, task_count
 from quoteloom.sources.sinks import write_parquet
 from quoteloom.sources.tables import QUOTE_COLUMNS
 
@@ -37,6 +38,7 @@ _READ_SCHEMA = "time_msc long, bid double, ask double, seq long"
 # A derived ``seq`` holds, from its high bits to its low ones, the date, the part and the row.
 _DATE_SHIFT, _PART_SHIFT = 47, 29
 _FILE = ["symbol", "file_name"]
+_PATH = "_metadata.file_path"
 
 
 def _safe_name(name: str) -> str:
@@ -74,12 +76,17 @@ def _place(spark: SparkSession, root: str) -> tuple[Column, Column, Column]:
     return _symbol_of(folder), F.when(number >= 0, daily_file_date(folder, name)), number
 
 
+def _listing(spark: SparkSession, root: str, folders: list[str]) -> DataFrame:
+    """Each ``file`` in the symbols' folders with its place. None is opened."""
+    patterns = [*map(filesystem.escape_glob, folders)]
+    files = spark.read.load(patterns, "binaryFile", recursiveFileLookup=True)
+    return files.select(_PATH, *_place(spark, root)).toDF("file", "symbol", "date", "part")
+
+
 def archived_days(spark: SparkSession, root: str) -> DataFrame:
     """The ``symbol`` and ``date`` of each daily file, from the listing alone."""
-    symbol, date, _ = _place(spark, root)
-    folders = [*map(filesystem.escape_glob, _symbol_folders(spark, root))]
-    files = spark.read.load(folders, "binaryFile", recursiveFileLookup=True)
-    return files.select(symbol.alias("symbol"), date.alias("date")).dropna().distinct()
+    files = _listing(spark, root, _symbol_folders(spark, root))
+    return files.select("symbol", "date").dropna().distinct()
 
 
 def read_daily_files(
@@ -101,17 +108,24 @@ def read_daily_files(
         if absent := [path for path in folders if not filesystem.exists(spark, path)]:
             raise FileNotFoundError(f"No such folder of daily files: {', '.join(absent)}")
 
-    symbol, date, part = _place(spark, root)
-    day = F.unix_date(date).cast("long")
-    first = F.shiftleft(day, _DATE_SHIFT) + F.shiftleft(part, _PART_SHIFT)
-    seq = F.coalesce("seq", first + F.col("_metadata.row_index"))
+    # Names are parsed in the listing: in the scan, Spark would parse them again for every tick.
+    day = F.unix_date("date").cast("long")
+    first = F.shiftleft(day, _DATE_SHIFT) + F.shiftleft("part", _PART_SHIFT)
+    wanted = F.coalesce(date_within(F.col("date"), start, end), F.lit(False))
+    files = _listing(spark, root, folders).withColumns({"first": first, "wanted": wanted})
+    files = materialize(files.hint("rebalance"), "listing")
+    taken, skipped = files.agg(F.count_if("wanted"), F.count_if(~F.col("wanted"))).first()
+    # The shorter side of the listing, which Spark holds whole to plan the scan, prunes the files.
+    named = files.where(F.col("wanted") == (taken <= skipped)).select("file").collect()
+    is_named = F.col(_PATH).isin([row.file for row in named])
     rows = (
         spark.read.schema(_READ_SCHEMA)
         .parquet(*map(filesystem.escape_glob, folders), recursiveFileLookup=True)
-        .where(date_within(date, start, end))
-        .withColumns({"symbol": symbol, "seq": seq})
+        .where(is_named if taken <= skipped else ~is_named)
+        .withColumns({"file": F.col(_PATH), "row": F.col("_metadata.row_index")})
     )
-    return standardize(rows)
+    placed = join_lookup(rows, files.where("wanted"), ["file"], taken, salt_by="row")
+    return standardize(placed.withColumn("seq", F.expr("coalesce(seq, first + row)")))
 
 
 def _by_file(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[str, str], pa.RecordBatch]]:
@@ -150,6 +164,13 @@ def _write_files(
     yield pa.record_batch({"files": [files]})
 
 
+def _with_file_name(rows: DataFrame) -> DataFrame:
+    if "file_name" in rows.columns:
+        return rows
+    name = daily_file_name(F.col("symbol"), F.col("date"))
+    return rows.withColumn("file_name", name).drop("date")
+
+
 def write_daily_files(rows: DataFrame, root: str, keep_seq: bool = True) -> int:
     """Write a snapshot or rows of the tick store as an archive; return the number of new files.
 
@@ -158,30 +179,30 @@ def write_daily_files(rows: DataFrame, root: str, keep_seq: bool = True) -> int:
     rows out through Arrow, a batch at a time.
     """
     spark = rows.sparkSession
-    if "file_name" not in rows.columns:
-        name = daily_file_name(F.col("symbol"), F.col("date"))
-        rows = rows.withColumn("file_name", name).drop("date")
+    keys = _FILE if "file_name" in rows.columns else ["symbol", "date"]
     uri, omitted = filesystem.qualified(spark, str(root)), [] if keep_seq else ["seq"]
 
     def write(dealt: DataFrame, stage: str | None = None) -> int:
-        ordered = dealt.sortWithinPartitions("file_name", "symbol", "seq")
+        # A hash leads, because a sort looks at the first key's prefix first.
+        ordered = _with_file_name(dealt.sortWithinPartitions(F.xxhash64(*keys), *keys, "seq"))
         written = ordered.mapInArrow(partial(_write_files, uri, omitted, stage), "files long")
         return written.agg(F.sum("files")).first()[0] or 0
 
-    sizes = materialize(rows.groupBy(*_FILE).count(), "file-sizes")
+    sizes = materialize(rows.groupBy(*keys).count(), "file-sizes")
     total, largest = sizes.agg(F.sum("count"), F.max("count")).fillna(0).first()
+    tasks = max(task_count(spark), total // TASK_ROWS)
     if largest <= (limit := rows_per_task(spark, total)):
-        return write(spread_out(rows, *_FILE))
+        return write(rows.repartition(tasks, *keys))
 
     # Each holds more than a task's share, so there are fewer of them than tasks.
-    crowded = sizes.where(F.col("count") > limit).select(*_FILE)
-    files = write(spread_out(rows.join(F.broadcast(crowded), _FILE, "left_anti"), *_FILE))
-    large = materialize(rows.join(F.broadcast(crowded), _FILE, "left_semi"), "crowded-files")
+    crowded = sizes.where(F.col("count") > limit).select(*keys)
+    files = write(rows.join(F.broadcast(crowded), keys, "left_anti").repartition(tasks, *keys))
+    large = materialize(rows.join(F.broadcast(crowded), keys, "left_semi"), "crowded-files")
     # Their place in that table tells copies of one tick apart, so a range can end among them.
     large = large.withColumn("_copy", F.col("_metadata.row_index"))
     stage = f".{uuid.uuid4().hex}-"
-    write(large.repartitionByRange(task_count(spark), *_FILE, "seq", "_copy").drop("_copy"), stage)
-    for symbol, file_name in crowded.collect():
+    write(large.repartitionByRange(task_count(spark), *keys, "seq", "_copy").drop("_copy"), stage)
+    for symbol, file_name in _with_file_name(crowded).collect():
         folder, name = f"{root}/{_safe_name(symbol)}", _safe_name(file_name)
         storage, parts = filesystem.locate(spark, f"{folder}/{stage}{name}")
         if storage.exists(parts):

@@ -1,3 +1,4 @@
+import re
 import shutil
 
 import pandas as pd
@@ -82,3 +83,11 @@ def test_a_crowded_day_is_written_in_ordered_parts(spark, tmp_path, monkeypatch)
     assert [bid for _, bid in read] == sorted(row["bid"] for row in rows)
     days = rows_of(archived_days(spark, tmp_path))
     assert days == [("CALM", "2024-01-02"), ("HOT", "2024-01-02")]
+
+
+@pytest.mark.parametrize("end, count", [("2024-01-02", 6), (None, 12)])
+def test_file_names_are_not_parsed_for_every_tick(spark, archive, capsys, end, count):
+    ticks = read_daily_files(spark, archive, end=end)
+    ticks.explain("formatted")
+    assert not re.search("regexp|RLIKE|split", capsys.readouterr().out, re.IGNORECASE)
+    assert ticks.select("symbol", "seq").distinct().count() == count
