@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from quoteloom.operators import arrival, load
+from quoteloom.operators import anomalies, arrival, cleaning, load
 from tests.comparison import assert_same_rows
 from tests.test_query_plans import final_nodes, shuffles
 
@@ -42,3 +42,8 @@ def tasks(monkeypatch):
 
 def test_duplicates_are_counted_in_tasks_of_a_fixed_size(ticks, tasks):
     assert tasks(lambda: arrival.count_duplicates(ticks), "datetime_utc") == {TICKS // TASK_ROWS}
+
+
+def test_frozen_quotes_are_found_in_tasks_of_a_fixed_size(ticks, tasks):
+    found = tasks(lambda: anomalies.frozen_quotes(cleaning.clean(ticks)), "datetime_utc")
+    assert found == {TICKS // TASK_ROWS}
