@@ -9,20 +9,20 @@ from functools import reduce
 from operator import and_, or_
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteloom import filesystem
-from quoteloom.operators.load import rows_per_task
-from quoteloom.runtime import group_for_writing, materialize
+from quoteloom.operators.load import deal, rows_per_task
+from quoteloom.operators.lookup import join_lookup
+from quoteloom.runtime import group_for_writing, materialize, short_lived_scratch
+from quoteloom.sources import mounted
 
 # So many partitions are named one by one in a filter. Of more, only the periods are.
 MAX_NAMED_PARTITIONS = 32
 SMALL_FILE_BYTES = 4 << 20
 MAX_SMALL_FILES = 16
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
-# The folder in which Spark puts a partition value that is empty or null.
-_UNNAMED_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def _in_partition(values: dict) -> Column:
@@ -45,6 +45,8 @@ class PartitionedTable:
 
     A write can be given ``sizes``, the ``tick_rows`` of each partition that is to be written. It
     then leaves out all other partitions, and keeps a crowded one from falling to a single task.
+
+    On a mounted disk, a table with ``many_partitions`` gets its new files from ``mounted``.
     """
 
     spark: SparkSession
@@ -52,6 +54,7 @@ class PartitionedTable:
     schema: str
     partition_by: tuple[str, ...]
     never_null: str
+    many_partitions: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -78,7 +81,7 @@ class PartitionedTable:
 
     def read_named(self, names: Iterable[str]) -> DataFrame:
         """The rows with these values in the first partition column. No other folder is listed."""
-        wanted = {name or _UNNAMED_PARTITION for name in names}
+        wanted = {name or mounted.UNNAMED_PARTITION for name in names}
         return self._rows_in(
             [
                 filesystem.escape_glob(folder)
@@ -89,12 +92,25 @@ class PartitionedTable:
 
     def append(self, rows: DataFrame, sizes: DataFrame | None = None) -> None:
         self.recover()
-        self._writer(rows, sizes).mode("append").parquet(self.path)
+        grouped = self._grouped(rows, sizes)
+        if self._is_mounted(grouped):
+            with short_lived_scratch(self.spark):
+                mounted.add_files(grouped, self.path, self.partition_by, only_new=False)
+        else:
+            grouped.write.partitionBy(*self.partition_by).mode("append").parquet(self.path)
 
     def overwrite(self, rows: DataFrame, sizes: DataFrame | None = None) -> None:
         """Replace the partitions that ``rows``, which must not come from this table, fall into."""
         self.recover()
-        self._replace(rows, sizes)
+        grouped = self._grouped(rows, sizes)
+        if not self._is_mounted(grouped):
+            self._replace(grouped)
+            return
+        with short_lived_scratch(self.spark):
+            replacing = mounted.add_files(grouped, self.path, self.partition_by, only_new=True)
+            if not replacing.isEmpty():
+                # Each of their files holds what one task had, so they are still grouped.
+                self._replace(replacing)
 
     def upsert(self, rows: DataFrame, scope: DataFrame) -> None:
         """Replace the rows that match a row of ``scope``, on all of its columns, with ``rows``.
@@ -189,8 +205,12 @@ class PartitionedTable:
         )
         self.rewrite(partitions, carried_over.unionByName(self._typed(rows)))
 
-    def _replace(self, rows: DataFrame, sizes: DataFrame | None = None) -> None:
-        writer = self._writer(rows, sizes).option("partitionOverwriteMode", "dynamic")
+    def _is_mounted(self, rows: DataFrame) -> bool:
+        return self.many_partitions and mounted.can_write(rows, self.path, self.partition_by)
+
+    def _replace(self, grouped: DataFrame) -> None:
+        writer = grouped.write.partitionBy(*self.partition_by)
+        writer = writer.option("partitionOverwriteMode", "dynamic")
         # With nothing to replace, appending spares the commit a further rename of every folder.
         has_partitions = filesystem.matches(self.spark, self._outer_folders)
         writer.mode("overwrite" if has_partitions else "append").parquet(self.path)
@@ -200,7 +220,7 @@ class PartitionedTable:
         rows = staged.where(self._is_row)
         filled = rows.select(*self.partition_by).distinct()
         emptied = staged.where(~self._is_row).join(filled, list(self.partition_by), "left_anti")
-        self._replace(rows.unionByName(emptied))
+        self._replace(self._grouped(rows.unionByName(emptied), sizes=None))
 
     def _rows_in(self, folders: list[str]) -> DataFrame:
         reader = self.spark.read.schema(self.schema)
@@ -216,20 +236,20 @@ class PartitionedTable:
         Rebalancing alone would not split these: it goes by bytes, and copies compress to little.
         """
         keys = list(self.partition_by)
-        total, largest = sizes.agg(F.sum("tick_rows"), F.max("tick_rows")).fillna(0).first()
+        totals = sizes.agg(F.count("*"), F.sum("tick_rows"), F.max("tick_rows"))
+        count, total, largest = totals.fillna(0).first()
         limit = rows_per_task(self.spark, total)
-        ordinary = sizes.where(F.col("tick_rows") <= limit)
-        grouped = group_for_writing(rows.join(ordinary, keys, "left_semi"), *keys)
+        ordinary = sizes.where(F.col("tick_rows") <= limit).select(*keys)
+        chosen = join_lookup(rows, ordinary, keys, count, "left_semi", self.never_null)
+        grouped = deal(chosen, total, *keys)
         if largest <= limit:
             return grouped
         # Each holds more than a task's share, so there are fewer of them than tasks.
         crowded = F.broadcast(sizes.where(F.col("tick_rows") > limit))
         return grouped.unionByName(rows.join(crowded, keys, "left_semi"))
 
-    def _writer(self, rows: DataFrame, sizes: DataFrame | None) -> DataFrameWriter:
+    def _grouped(self, rows: DataFrame, sizes: DataFrame | None) -> DataFrame:
         typed = self._typed(rows)
         if sizes is None:
-            grouped = group_for_writing(typed, *self.partition_by)
-        else:
-            grouped = self._group_by_sizes(typed, sizes)
-        return grouped.write.partitionBy(*self.partition_by)
+            return group_for_writing(typed, *self.partition_by)
+        return self._group_by_sizes(typed, sizes)

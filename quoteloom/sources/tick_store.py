@@ -18,6 +18,7 @@ from quoteloom.functions.time import Day, date_of_millis, date_within, millis_wi
 from quoteloom.operators.activity import quoted_days
 from quoteloom.operators.arrival import drop_resent
 from quoteloom.operators.changes import is_change
+from quoteloom.operators.lookup import join_lookup
 from quoteloom.runtime import materialize
 from quoteloom.sources.partitioned import PartitionedTable
 from quoteloom.sources.tables import QUOTE_COLUMNS, QUOTE_FIELDS
@@ -55,7 +56,8 @@ def _in_seq_range(served: DataFrame) -> Column:
 
 def _of_days(files: DataFrame, days: DataFrame) -> DataFrame:
     # A folder name cannot tell the empty symbol from a null one.
-    return files.fillna("", ["symbol"]).join(days, DAY, "left_semi")
+    named = files.fillna("", ["symbol"])
+    return join_lookup(named, days.select(*DAY), DAY, how="left_semi", salt_by="seq")
 
 
 def _quote_hash() -> Column:
@@ -72,7 +74,9 @@ class TickStore:
         self.manifest = PartitionedTable(
             spark, f"{root}/_manifest/days", MANIFEST_SCHEMA, ("year",), "written_by"
         )
-        self._usual_files = PartitionedTable(spark, str(root), STORE_SCHEMA, tuple(DAY), "time_msc")
+        self._usual_files = PartitionedTable(
+            spark, str(root), STORE_SCHEMA, tuple(DAY), "time_msc", many_partitions=True
+        )
         self._further_columns = f"{root}/_manifest/columns"
 
     @property
