@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from quoteloom.functions.time import Day, date_of_millis, millis_within
 from quoteloom.operators import cleaning, requests
 from quoteloom.operators.activity import quoted_days
+from quoteloom.operators.load import deal
 from quoteloom.operators.sequences import number_rows
 from quoteloom.plans.inputs import (
     ADDED,
@@ -76,12 +77,16 @@ def ingest_native_feed(
     feed = whole_feed(spark, data_dir)
     store = TickStore(spark, f"{output_folder(spark, output_dir)}/store")
     store.ingest_days(feed, served_days(feed), ADDED)
-    stored = store.read()
+    # Four passes follow, and each would open every symbol-day's file again.
+    stored = materialize(store.read(), "stored")
     kept = cleaning.clean(cleaning.standardize(stored), columns=TICK)
     rows = stored.select(*DAY, "seq", F.struct("*").dropFields(*DAY, "seq").alias("fields"))
+    numbered = number_rows(rows, DAY, F.floor(F.col("seq") / _ARRIVALS_PER_BLOCK), ["seq"])
+    count = stored.count()
+    flags = deal(kept.withColumn("kept", F.lit(True)), count, *TICK)
     return (
-        number_rows(rows, DAY, F.floor(F.col("seq") / _ARRIVALS_PER_BLOCK), ["seq"])
-        .join(kept.withColumn("kept", F.lit(True)), TICK, "left")
+        deal(numbered, count, *TICK)
+        .join(flags.hint("shuffle_hash"), TICK, "left")
         .selectExpr(*DAY, "row + 1 AS arrival", "fields.*", "kept IS NOT NULL AS clean")
     )
 

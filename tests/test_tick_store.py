@@ -263,3 +263,10 @@ def test_spark_prunes_the_partitions_that_are_not_wanted(spark, tmp_path, capsys
     assert table.read(periods_of=rows.limit(0)).isEmpty()
     found.explain("formatted")
     assert "a/b#1" in capsys.readouterr().out.partition("PartitionFilters")[2].split("\n")[0]
+
+
+def test_flagging_clean_rows_does_not_open_the_stored_days_again(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "in", ticks=day_of_ticks(2, 2))
+    flagged = jobs.ingest_native_feed(spark, data_dir, output_dir=tmp_path)
+    assert rows_of(flagged, "arrival", "clean") == [(1, True)] * 3 + [(2, True)] * 3
+    assert not any("/symbol=" in path for path in flagged.inputFiles())
