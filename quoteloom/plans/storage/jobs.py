@@ -194,7 +194,8 @@ def merge_late_ticks(
     """Upsert the feed into the stored ticks: late and revised ones arrive, and none is lost."""
     store = TickStore(spark, f"{output_folder(spark, output_dir)}/merged_store")
     snapshot = read_table(spark, data_dir, "stored_ticks")
-    store.adopt(daily_files.latest_versions(snapshot).drop("file_date"), ADOPTED)
+    latest = materialize(daily_files.latest_versions(snapshot).drop("file_date"), "latest-versions")
+    store.adopt(latest, ADOPTED)
     actions = ["inserted", "updated", "unchanged"]
     merged = store.merge(whole_feed(spark, data_dir))
     counts = merged.groupBy(*DAY).pivot("action", actions).sum("ticks")

@@ -18,6 +18,7 @@ from quoteloom.functions.time import Day, date_of_millis, date_within, millis_wi
 from quoteloom.operators.activity import quoted_days
 from quoteloom.operators.arrival import drop_resent
 from quoteloom.operators.changes import is_change
+from quoteloom.operators.load import deal, rows_per_task
 from quoteloom.operators.lookup import join_lookup
 from quoteloom.runtime import materialize
 from quoteloom.sources.partitioned import PartitionedTable
@@ -60,6 +61,13 @@ def _of_days(files: DataFrame, days: DataFrame) -> DataFrame:
     return join_lookup(named, days.select(*DAY), DAY, how="left_semi", salt_by="seq")
 
 
+def _each_once(arrived: DataFrame, served: DataFrame) -> DataFrame:
+    """Drop resent ticks in tasks of a fixed size, or before the shuffle if copies may flood one."""
+    total, largest = served.agg(F.sum("tick_rows"), F.max("tick_rows")).fillna(0).first()
+    crowded = largest > rows_per_task(arrived.sparkSession, total)
+    return drop_resent(arrived if crowded else deal(arrived, total, *TICK))
+
+
 def _quote_hash() -> Column:
     """The flags are there because a hash passes over nulls."""
     return F.xxhash64(*QUOTE_COLUMNS, *map(F.isnull, QUOTE_COLUMNS))
@@ -199,9 +207,10 @@ class TickStore:
         the day it joins. Returns how many ``ticks`` of each day of the feed underwent which
         ``action``: inserted, updated or unchanged.
         """
-        arrived = drop_resent(as_stored(feed))
+        served = served_days(feed)
+        arrived = _each_once(as_stored(feed), served)
         self._begin(arrived)
-        known = self.read().where(_in_seq_range(served_days(feed)))
+        known = self.read().where(_in_seq_range(served))
         known = known.select(*TICK, "date", _quote_hash()).toDF(*TICK, "old_date", "old_hash")
         action = (
             F.when(F.col("old_hash").isNull(), "inserted")
@@ -212,18 +221,34 @@ class TickStore:
             arrived.select(*TICK, "date", _quote_hash().alias("hash"), F.struct("*").alias("tick"))
             .join(known, TICK, "left")
             .withColumn("action", action)
-            .groupBy(*DAY, "old_date", "action", F.when(is_change(), F.col("tick")).alias("change"))
-            .agg(F.count("*").alias("ticks")),
+            .select(*DAY, "old_date", "action", F.when(is_change(), F.col("tick")).alias("change")),
             "changes",
         )
         if not (changes := compared.where(is_change())).isEmpty():
-            both_days = F.explode(F.array_compact(F.array("date", "old_date"))).alias("date")
-            days, new = changes.select("symbol", both_days).distinct(), changes.select("change.*")
-            finished = days.join(self.stored_days(), DAY, "left_semi")
-            kept = _of_days(self.files.read(periods_of=days), finished).join(new, TICK, "left_anti")
-            self.files.rewrite(days, kept.unionByName(new, allowMissingColumns=True))
-            self._mark_new(days, run)
-        return compared.groupBy(*DAY, "action").agg(F.sum("ticks").alias("ticks"))
+            self._apply(changes, run)
+        return compared.groupBy(*DAY, "action").agg(F.count("*").alias("ticks"))
+
+    def _apply(self, changes: DataFrame, run: str) -> None:
+        """Rewrite the stored days that change. New days have nothing to lose, so skip the stage."""
+        # A tick that the store holds several times has been compared with each copy.
+        revised = changes.where("action = 'updated'").groupBy(changes.columns).count().drop("count")
+        new = changes.where("action = 'inserted'").union(revised).select("change.*")
+        new = self.files.read_named([]).unionByName(new, allowMissingColumns=True)
+
+        joined = new.select(*DAY, F.lit(1).alias("tick_rows"))
+        touched = joined.union(revised.select("symbol", "old_date", F.lit(0)))
+        days = touched.groupBy(*DAY).agg(F.sum("tick_rows").alias("tick_rows"))
+        days = materialize(days.join(self.stored_days(), DAY, "left"), "changed-days")
+        added = days.where("written_by IS NULL").drop("written_by")
+        finished = days.where("written_by IS NOT NULL").select(*DAY)
+        # Listed before the new days are written, so that their files are not scanned.
+        before = self.files.read(periods_of=finished)
+        if not added.isEmpty():
+            self.files.overwrite(new, sizes=added)
+        if not finished.isEmpty():
+            kept = _of_days(before, finished).join(revised.select("change.*"), TICK, "left_anti")
+            self.files.rewrite(finished, kept.unionByName(_of_days(new, finished)))
+        self._mark_new(added.select(*DAY), run)
 
     def _mark_new(self, days: DataFrame, run: str) -> None:
         if not (new_days := days.join(self.stored_days(), DAY, "left_anti")).isEmpty():

@@ -270,3 +270,19 @@ def test_flagging_clean_rows_does_not_open_the_stored_days_again(spark, tmp_path
     flagged = jobs.ingest_native_feed(spark, data_dir, output_dir=tmp_path)
     assert rows_of(flagged, "arrival", "clean") == [(1, True)] * 3 + [(2, True)] * 3
     assert not any("/symbol=" in path for path in flagged.inputFiles())
+
+
+def test_a_merge_stages_only_the_days_that_were_stored(spark, tmp_path, ingest, monkeypatch):
+    store, staged, publish = TickStore(spark, tmp_path), [], PartitionedTable._publish
+    ingest(store, day_of_ticks(2, 1, ["0700"]) * 2)
+
+    def recording(table, stage):
+        staged.extend(rows_of(spark.read.parquet(stage).select("date").distinct()))
+        publish(table, stage)
+
+    monkeypatch.setattr(PartitionedTable, "_publish", recording)
+    revised = [{**row, "bid": 1.0} for row in day_of_ticks(2, 2, ["0700"])]
+    feed = frame(spark, "ticks", revised + day_of_ticks(3, 2))
+    store.merge(feed)
+    assert staged == [("2024-01-02",)]
+    assert_same_rows(store.read(), as_stored(feed))
