@@ -2,10 +2,11 @@
 
 import pytest
 
+from quoteloom.plans.storage import jobs
 from quoteloom.sources import mounted
 from quoteloom.sources.partitioned import PartitionedTable
 from tests.comparison import file_states, rows_of
-from tests.markets import ODD_SYMBOLS
+from tests.markets import ODD_SYMBOLS, stored, tick, write_tables
 
 SCHEMA = "id long, symbol string, date date"
 DATE = "DATE '2024-01-02' AS date"
@@ -55,3 +56,23 @@ def test_files_of_a_write_that_stopped_are_never_read(spark, tmp_path, monkeypat
     assert file_states(tmp_path) and table.read().isEmpty()
     table.append(rows)
     assert rows_of(table.read(), "id") == [(0,), (1,)]
+
+
+@pytest.fixture
+def market(tmp_path):
+    """One symbol with a stored day and a new one, and a request for both."""
+    ticks = [tick("A", f"2024-01-0{day}", day) for day in (2, 3)]
+    request = {"request_id": 1, "symbol": "A", "start_date": "2024-01-02", "end_date": "2024-01-03"}
+    return write_tables(
+        tmp_path / "in",
+        ticks=ticks,
+        stored_ticks=[stored(ticks[0])],
+        instruments=[{"symbol": "A"}],
+        download_requests=[request],
+    )
+
+
+def test_days_added_to_a_filled_store_are_written_in_place(spark, market, tmp_path):
+    days = jobs.ingest_incremental(spark, market, output_dir=tmp_path)
+    assert rows_of(days, "origin", "tick_rows") == [("added", 1), ("stored", 1)]
+    assert not written_by_hadoop(tmp_path / "store")
