@@ -5,8 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from quoteloom.operators import anomalies, arrival, cleaning, load
+from quoteloom.operators import anomalies, arrival, bars, cleaning, load
+from quoteloom.operators.pairs import pair_legs
+from quoteloom.operators.sync import PairBars
+from quoteloom.runtime import materialize
 from tests.comparison import assert_same_rows
+from tests.markets import frame
 from tests.test_query_plans import final_nodes, shuffles
 
 TICKS, TASK_ROWS = 1200, 100
@@ -47,3 +51,16 @@ def test_duplicates_are_counted_in_tasks_of_a_fixed_size(ticks, tasks):
 def test_frozen_quotes_are_found_in_tasks_of_a_fixed_size(ticks, tasks):
     found = tasks(lambda: anomalies.frozen_quotes(cleaning.clean(ticks)), "datetime_utc")
     assert found == {TICKS // TASK_ROWS}
+
+
+@pytest.fixture
+def watched(spark, ticks):
+    """Two pairs that share both symbols, so that every bar is used twice."""
+    rows = [{"pair_id": n, "symbol_a": a, "symbol_b": b} for n, (a, b) in enumerate(["AB", "BA"])]
+    pairs = frame(spark, "symbol_pairs", rows)
+    minutes = materialize(bars.resample(ticks.withColumn("spread", F.lit(1.0))))
+    return PairBars(pairs, pair_legs(pairs), minutes)
+
+
+def test_session_tasks_grow_with_the_bars_of_all_pairs(watched, tasks):
+    assert tasks(watched.session, "pair_id") == {2 * TICKS // TASK_ROWS}
