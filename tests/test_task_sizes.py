@@ -64,3 +64,7 @@ def watched(spark, ticks):
 
 def test_session_tasks_grow_with_the_bars_of_all_pairs(watched, tasks):
     assert tasks(watched.session, "pair_id") == {2 * TICKS // TASK_ROWS}
+
+
+def test_strict_tasks_grow_with_the_bars_of_first_legs(watched, tasks):
+    assert tasks(watched.strict, "datetime_utc") == {TICKS // TASK_ROWS}
