@@ -68,3 +68,8 @@ def test_session_tasks_grow_with_the_bars_of_all_pairs(watched, tasks):
 
 def test_strict_tasks_grow_with_the_bars_of_first_legs(watched, tasks):
     assert tasks(watched.strict, "datetime_utc") == {TICKS // TASK_ROWS}
+
+
+@pytest.mark.parametrize("frequency", ["3600s", "86400s"])
+def test_bars_are_rolled_up_in_tasks_of_a_fixed_size(watched, tasks, frequency):
+    assert tasks(lambda: bars.roll_up(watched.bars, frequency), "symbol") == {TICKS // TASK_ROWS}
