@@ -172,7 +172,7 @@ class TickStore:
         arrived, days = as_stored(feed), served_days(feed)
         self._begin(arrived)
         known = _of_days(self.files.read(periods_of=days).where(_in_seq_range(days)), days)
-        self.files.append(drop_resent(arrived).join(known, TICK, "left_anti"))
+        self.files.append(_each_once(arrived, days).join(known, TICK, "left_anti"))
         self._mark_new(days, run)
 
     def refresh_partial_days(self, feed: DataFrame) -> DataFrame:

@@ -9,6 +9,8 @@ from quoteloom.operators import anomalies, arrival, bars, cleaning, load
 from quoteloom.operators.pairs import pair_legs
 from quoteloom.operators.sync import PairBars
 from quoteloom.runtime import materialize
+from quoteloom.sources.partitioned import PartitionedTable
+from quoteloom.sources.tick_store import TickStore
 from tests.comparison import assert_same_rows
 from tests.markets import frame
 from tests.test_query_plans import final_nodes, shuffles
@@ -73,3 +75,19 @@ def test_strict_tasks_grow_with_the_bars_of_first_legs(watched, tasks):
 @pytest.mark.parametrize("frequency", ["3600s", "86400s"])
 def test_bars_are_rolled_up_in_tasks_of_a_fixed_size(watched, tasks, frequency):
     assert tasks(lambda: bars.roll_up(watched.bars, frequency), "symbol") == {TICKS // TASK_ROWS}
+
+
+def test_a_batch_drops_its_resent_ticks_in_tasks_of_a_fixed_size(
+    spark, ticks, tasks, tmp_path, monkeypatch
+):
+    times = ("unix_seconds(datetime_utc) AS time", "unix_millis(datetime_utc) AS time_msc")
+    feed, appended = ticks.selectExpr("symbol", "seq", "bid", "ask", *times), []
+    monkeypatch.setattr(PartitionedTable, "append", lambda _, rows: appended.append(rows))
+
+    def new_ticks():
+        appended.clear()
+        TickStore(spark, tmp_path).add_new_ticks(feed.union(feed))
+        return appended[0]
+
+    assert tasks(new_ticks, "seq") == {2 * TICKS // TASK_ROWS}
+    assert appended[0].count() == TICKS
