@@ -1,11 +1,16 @@
 """More rows must give more tasks and the same result, whatever the session's shuffle partitions."""
 
+import math
 import re
+from dataclasses import replace
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 from quoteloom.operators import anomalies, arrival, bars, cleaning, load
+from quoteloom.operators.calendars import Session
+from quoteloom.operators.filling import forward_fill
 from quoteloom.operators.pairs import pair_legs
 from quoteloom.operators.sync import PairBars
 from quoteloom.runtime import materialize
@@ -91,3 +96,13 @@ def test_a_batch_drops_its_resent_ticks_in_tasks_of_a_fixed_size(
 
     assert tasks(new_ticks, "seq") == {2 * TICKS // TASK_ROWS}
     assert appended[0].count() == TICKS
+
+
+def test_strict_basket_tasks_grow_with_the_rows_of_all_legs(watched, tasks):
+    assert tasks(watched.strict_baskets, ", symbol#") == {2 * TICKS // TASK_ROWS}
+
+
+def test_filling_tasks_grow_with_the_slots_that_they_make(watched, tasks):
+    first_day = replace(watched, bars=watched.bars.where("unix_seconds(datetime_utc) < 1704240000"))
+    fill = partial(forward_fill, first_day.bars, first_day.grid(), legs=watched.legs)
+    assert tasks(fill, "pair_id") == {math.ceil(4 * Session().slots_per_day / TASK_ROWS)}
