@@ -5,8 +5,9 @@ import pytest
 from quoteloom.plans.storage import jobs
 from quoteloom.sources import mounted
 from quoteloom.sources.partitioned import PartitionedTable
+from quoteloom.sources.tick_store import TickStore, as_stored
 from tests.comparison import file_states, rows_of
-from tests.markets import ODD_SYMBOLS, stored, tick, write_tables
+from tests.markets import ODD_SYMBOLS, frame, stored, tick, write_tables
 
 SCHEMA = "id long, symbol string, date date"
 DATE = "DATE '2024-01-02' AS date"
@@ -76,3 +77,12 @@ def test_days_added_to_a_filled_store_are_written_in_place(spark, market, tmp_pa
     days = jobs.ingest_incremental(spark, market, output_dir=tmp_path)
     assert rows_of(days, "origin", "tick_rows") == [("added", 1), ("stored", 1)]
     assert not written_by_hadoop(tmp_path / "store")
+
+
+def test_a_restart_replaces_only_the_unfinished_day(spark, tmp_path):
+    store = TickStore(spark, tmp_path)
+    feed = frame(spark, "ticks", [tick("A", f"2024-01-0{seq // 2}", seq) for seq in (4, 5, 6)])
+    store.files.overwrite(as_stored(feed.where("seq = 4")))
+    store.ingest(feed, feed.select("symbol"), "2024-01-02", "2024-01-03")
+    assert rows_of(store.read(), "seq") == [(4,), (5,), (6,)]
+    assert written_by_hadoop(tmp_path) == {"symbol=A/date=2024-01-02"}
