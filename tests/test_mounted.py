@@ -86,3 +86,9 @@ def test_a_restart_replaces_only_the_unfinished_day(spark, tmp_path):
     store.ingest(feed, feed.select("symbol"), "2024-01-02", "2024-01-03")
     assert rows_of(store.read(), "seq") == [(4,), (5,), (6,)]
     assert written_by_hadoop(tmp_path) == {"symbol=A/date=2024-01-02"}
+
+
+def test_requested_days_are_written_in_place(spark, market, tmp_path):
+    report = jobs.ingest_report(spark, market, output_dir=tmp_path)
+    assert rows_of(report, "status", "saved_rows") == [("saved", 1), ("skipped", 0)]
+    assert not written_by_hadoop(tmp_path / "store")
