@@ -106,3 +106,9 @@ def test_filling_tasks_grow_with_the_slots_that_they_make(watched, tasks):
     first_day = replace(watched, bars=watched.bars.where("unix_seconds(datetime_utc) < 1704240000"))
     fill = partial(forward_fill, first_day.bars, first_day.grid(), legs=watched.legs)
     assert tasks(fill, "pair_id") == {math.ceil(4 * Session().slots_per_day / TASK_ROWS)}
+
+
+def test_session_baskets_stay_in_the_tasks_that_filled_them(watched, tasks):
+    first_day = replace(watched, bars=watched.bars.where("unix_seconds(datetime_utc) < 1704240000"))
+    slots = 4 * Session().slots_per_day
+    assert tasks(first_day.baskets, "pair_id") == {math.ceil(slots / TASK_ROWS)}
