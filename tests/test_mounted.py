@@ -92,3 +92,8 @@ def test_requested_days_are_written_in_place(spark, market, tmp_path):
     report = jobs.ingest_report(spark, market, output_dir=tmp_path)
     assert rows_of(report, "status", "saved_rows") == [("saved", 1), ("skipped", 0)]
     assert not written_by_hadoop(tmp_path / "store")
+
+
+def test_an_empty_store_is_filled_in_place(spark, market, tmp_path):
+    assert rows_of(jobs.ingest_daily(spark, market, output_dir=tmp_path), "seq") == [(2,), (3,)]
+    assert not written_by_hadoop(tmp_path / "store")
