@@ -33,7 +33,7 @@ from quoteloom.llm.arrays import (
     whole_groups,
 )
 from quoteloom.llm.induced_sorting import permuted_common_prefixes, suffix_array
-from quoteloom.llm.relational import attach, sorted_groups, store, store_result
+from quoteloom.llm.relational import attach, attach_lists, sorted_groups, store, store_result
 from quoteloom.llm.tables import keyed_texts, text_version
 
 SHARD_BYTES = 1 << 20
@@ -172,8 +172,20 @@ def _load(pieces: DataFrame, stretches: DataFrame) -> DataFrame:
     return needed.join(wanted, ["doc_id", "origin"]).mapInArrow(_excerpts, schema)
 
 
+def _merged(covered: DataFrame) -> DataFrame:
+    """Join those of each row's sorted ``spans`` that overlap or touch.
+
+    With the ends sorted on their own, there is a gap wherever an end lies before the next start.
+    """
+    edges = covered.selectExpr("*", "spans.start AS starts", "sort_array(spans.end) AS ends")
+    starts = "filter(starts, (edge, n) -> coalesce(get(ends, n - 1) < edge, true))"
+    ends = "filter(ends, (edge, n) -> coalesce(edge < get(starts, n + 1), true))"
+    spans = f"zip_with({starts}, {ends}, (a, b) -> named_struct('start', a, 'end', b))"
+    return edges.selectExpr("doc_id", "version", f"{spans} AS spans")
+
+
 def _repeated_spans(texts: DataFrame, window: int) -> DataFrame:
-    """Per ``doc_id`` and ``version``, sorted ``spans`` that together cover its repeated windows.
+    """Per ``doc_id`` and ``version``, the sorted, maximal ``spans`` of its repeated windows.
 
     On the way, the version is the upper half of every position.
     """
@@ -206,27 +218,22 @@ def _repeated_spans(texts: DataFrame, window: int) -> DataFrame:
             break
     spans = reduce(DataFrame.union, (part.select("doc_id", "start", "end") for part in found))
     span = F.struct(*(F.col(edge).bitwiseAND(2**32 - 1).alias(edge) for edge in ("start", "end")))
-    return spans.groupBy("doc_id", F.shiftright("start", 32).alias("version")).agg(
-        F.sort_array(F.collect_set(span)).alias("spans")
-    )
+    per_text = spans.groupBy("doc_id", F.shiftright("start", 32).alias("version"))
+    return _merged(per_text.agg(F.sort_array(F.collect_set(span)).alias("spans")))
 
 
 def _remove(batches: Batches) -> Batches:
     for block in text_blocks(batches):
-        kept, merged = block["text"].to_pylist(), [[] for _ in range(len(block))]
+        kept, spans = block["text"].to_pylist(), [[] for _ in range(len(block))]
         for row in np.flatnonzero(block["spans"].is_valid()):
-            starts, ends = (field.to_numpy() for field in block["spans"][row].values.flatten())
-            ends = np.maximum.accumulate(ends)
-            gaps = starts[1:] > ends[:-1]
-            starts = starts[np.append(True, gaps)].tolist()
-            ends = ends[np.append(gaps, True)].tolist()
-            merged[row] = list(zip(starts, ends))
+            starts, ends = (field.to_pylist() for field in block["spans"][row].values.flatten())
+            spans[row] = list(zip(starts, ends))
             kept[row] = b"".join(kept[row][a:b] for a, b in zip([0, *ends], [*starts, None]))
         yield pa.record_batch(
             {
                 "doc_id": block["doc_id"],
                 "n_bytes": utf8(block["text"]).sizes,
-                "spans": pa.array(merged, block["spans"].type),
+                "spans": pa.array(spans, block["spans"].type),
                 "kept": pa.array(kept, pa.binary()),
             }
         )
@@ -245,6 +252,6 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 400) -> DataFrame:
         raise ValueError(f"min_bytes must be positive, not {min_bytes}.")
     texts = keyed_texts(documents, text_version()).withColumn("text", F.col("text").cast("binary"))
     spans = store_result(texts.sparkSession, partial(_repeated_spans, texts, min_bytes), "repeats")
-    return texts.join(spans, ["doc_id", "version"], "left").mapInArrow(
+    return attach_lists(texts, spans, "doc_id", "version", items="spans").mapInArrow(
         _remove, "doc_id long, n_bytes long, spans array<struct<start long, end long>>, kept binary"
     )

@@ -8,9 +8,10 @@ import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
-from quoteloom.llm import jobs, repeats
+from quoteloom.llm import jobs, relational, repeats
 from quoteloom.llm.induced_sorting import permuted_common_prefixes, suffix_array
 from tests.llm.corpora import awkward_rows, corpus, given_rows, named, prose, tuples
+from tests.test_query_plans import final_nodes, shuffles
 
 
 def brute_force(rows, window):
@@ -89,3 +90,16 @@ def test_an_empty_table_has_no_repeats(spark):
     assert repeats.remove_repeats(corpus(spark, [])).isEmpty()
     with pytest.raises(ValueError, match="positive"):
         repeats.remove_repeats(corpus(spark, []), 0)
+
+
+@pytest.mark.parametrize("broadcast_rows, shuffled", [(3, 0), (2, 2)])
+def test_texts_stream_past_their_merged_spans(
+    spark, monkeypatch, without_broadcasts, broadcast_rows, shuffled
+):
+    monkeypatch.setattr(relational, "BROADCAST_ROWS", broadcast_rows)
+    passage = prose(1, 500)
+    rows = [(1, f"1{passage}2{passage}3"), (2, f"4{passage}5"), (3, prose(2, 100)), (4, None)]
+    removed = repeats.remove_repeats(relational.store(corpus(spark, rows), "texts"))
+    nodes = final_nodes(removed)
+    assert len(shuffles(nodes)) == shuffled and not any("Sort" in node for node in nodes)
+    assert tuples(removed) == brute_force(rows, 400)
