@@ -138,27 +138,34 @@ def find_runs(
     A run has ``state``, ``first_utc``, ``last_utc``, ``next_utc`` (the time of the row that ended
     it, or null) and its ``measures``, each a mergeable aggregate such as ``F.sum`` with its input.
     Only runs that satisfy ``wanted`` are returned. Runs are found per block, and just the two
-    that touch a block's edges are compared with other blocks.
+    that touch a block's edges are compared with other blocks. A row that is a run by itself, as
+    most are, is judged before the grouping, so that it needs no room there unless it is kept.
     """
 
-    def collapse(parts: DataFrame, scope: list[str], starts_run: Column) -> DataFrame:
+    def collapse(parts: DataFrame, scope: list[str], starts_run: Column, kept: Column) -> DataFrame:
         in_order = Window.partitionBy(*scope).orderBy("first_utc")
         changed = ~F.col("state").eqNullSafe(F.lag("state").over(in_order))
+        changes = ~F.col("state").eqNullSafe(F.lead("state").over(in_order))
         return (
             parts.withColumns(
                 {
                     "starts_run": changed | starts_run,
+                    "alone": changed & changes,
+                    "leads": F.lag("first_utc").over(in_order).isNull(),
                     "next_utc": F.coalesce("next_utc", F.lead("first_utc").over(in_order)),
                 }
             )
+            .where(~F.col("alone") | kept)
             .withColumn("run", F.count_if("starts_run").over(in_order))
             .groupBy(*scope, "run", "state")
             .agg(
                 F.min("first_utc").alias("first_utc"),
                 F.max("last_utc").alias("last_utc"),
                 F.max_by("next_utc", "first_utc").alias("next_utc"),
+                F.bool_or("leads").alias("leads"),
                 *(merge(name).alias(name) for name, (merge, _) in measures.items()),
             )
+            .where(kept)
         )
 
     single_rows = rows.select(
@@ -170,12 +177,9 @@ def find_runs(
         F.lit(None).cast("timestamp").alias("next_utc"),
         *(value.alias(name) for name, (_, value) in measures.items()),
     )
-    opens_block = F.col("run") == 1
+    opens_block = F.col("leads")
     on_edge = opens_block | F.col("next_utc").isNull()
-    pieces = (
-        collapse(single_rows, ["block", *keys], F.lit(False))
-        .where(on_edge | wanted)
-        .withColumn("inside_block", F.when(~on_edge, F.col("block")))
-    )
-    runs = collapse(pieces, [*keys, "inside_block"], ~opens_block)
-    return runs.where(wanted).drop("inside_block", "run")
+    pieces = collapse(single_rows, ["block", *keys], F.lit(False), on_edge | wanted)
+    pieces = pieces.withColumn("inside_block", F.when(~on_edge, F.col("block")))
+    runs = collapse(pieces, [*keys, "inside_block"], ~opens_block, wanted)
+    return runs.drop("inside_block", "run", "leads")

@@ -52,3 +52,21 @@ def test_runs(spark, values, size, shortest):
         for group, following in itertools.pairwise([*groups, [None]])
         if len(group) >= shortest
     ]
+
+
+def test_lone_rows_that_are_not_wanted_never_reach_the_grouping(spark):
+    values = {at: at % 2 for at in range(40)} | dict.fromkeys((7, 8, 19, 20, 21), 2)
+    on_edge_or_repeated = F.col("at").isin(0, 39) | (F.col("value") == 2)
+
+    def checked_sum(name):
+        return F.sum(F.when(F.col(name) > 0, F.col(name)).otherwise(F.raise_error("A lone row")))
+
+    runs = find_runs(
+        as_frame(spark, values),
+        ["key"],
+        F.floor(F.col("at") / 20),
+        F.col("value"),
+        {"length": (checked_sum, on_edge_or_repeated.cast("int"))},
+        F.col("length") >= 2,
+    ).select(F.unix_millis("first_utc"), F.unix_millis("next_utc"), "length")
+    assert rows_of(runs) == [(7, 9, 2), (19, 22, 3)]
