@@ -218,7 +218,10 @@ def _with_file_date(snapshot: DataFrame) -> DataFrame:
 
 def daily_file_rows(snapshot: DataFrame) -> DataFrame:
     """The rows of a snapshot's daily files, with the file's ``date``. Stray files are left out."""
-    rows = _with_file_date(snapshot).where(F.col("date").isNotNull())
+    # Parsing a name costs more than reading a tick, so it is done once for each file.
+    file = ["symbol", "file_name"]
+    dates = _with_file_date(materialize(snapshot.select(*file).distinct(), "file-names"))
+    rows = join_lookup(snapshot.drop("date"), dates.dropna(), file, salt_by="seq")
     return rows.select("symbol", "date", "seq", naive_as_utc("time").alias("time"), *QUOTE_COLUMNS)
 
 

@@ -13,10 +13,11 @@ from quoteloom.operators.load import measure_load
 from quoteloom.plans.calendars.jobs import market_holidays
 from quoteloom.plans.catalog import all_jobs
 from quoteloom.plans.inputs import clean_feed, watched_bars
-from quoteloom.sources.tables import QUOTE_COLUMNS
+from quoteloom.sources.daily_files import daily_file_rows
+from quoteloom.sources.tables import QUOTE_COLUMNS, read_table
 from quoteloom.sources.tick_store import TickStore, as_stored
 from tests.comparison import assert_same_rows, file_states, rows_of
-from tests.markets import frame, tick
+from tests.markets import frame, stored, tick, write_tables
 
 
 def executed_plan(rows) -> str:
@@ -121,3 +122,18 @@ def test_date_ranges_reach_the_scan(spark, data_dirs, tmp_path):
             # Made-up content that no Parquet reader accepts.
             path.write_text("not Parquet")
     assert len(store.read(["A"], start="2024-01-03").collect()) == 1
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 10])
+def test_stored_file_names_are_not_parsed_for_every_tick(
+    spark, tmp_path, monkeypatch, broadcast_rows
+):
+    monkeypatch.setattr(lookup, "BROADCAST_ROW_LIMIT", broadcast_rows)
+    daily = [stored(tick("A", "2024-01-02", seq)) for seq in (1, 2, 2)]
+    strays = [{**daily[0], "file_name": name} for name in ("A_2024-02-30.parquet", "A.tmp", None)]
+    data_dir = write_tables(tmp_path, stored_ticks=daily + strays)
+    rows = daily_file_rows(read_table(spark, data_dir, "stored_ticks"))
+    (scan,) = (node for node in final_nodes(rows) if "FileScan" in node and "seq#" in node)
+    tick_file_name = re.search(r"file_name#\d+,", scan)[0]
+    assert not any("RLIKE" in node and tick_file_name in node for node in final_nodes(rows))
+    assert rows_of(rows, "date", "seq") == [("2024-01-02", seq) for seq in (1, 2, 2)]
