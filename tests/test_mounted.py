@@ -97,3 +97,21 @@ def test_requested_days_are_written_in_place(spark, market, tmp_path):
 def test_an_empty_store_is_filled_in_place(spark, market, tmp_path):
     assert rows_of(jobs.ingest_daily(spark, market, output_dir=tmp_path), "seq") == [(2,), (3,)]
     assert not written_by_hadoop(tmp_path / "store")
+
+
+@pytest.mark.parametrize("kind, measured", [("double", False), ("string", True)])
+def test_only_batches_with_free_text_are_measured_row_by_row(
+    spark, tmp_path, monkeypatch, kind, measured
+):
+    setting, materialize = "spark.sql.execution.arrow.maxBytesPerBatch", mounted.materialize
+    before, limits = spark.conf.get(setting), []
+
+    def recording(outcome, label):
+        limits.append(spark.conf.get(setting))
+        return materialize(outcome, label)
+
+    monkeypatch.setattr(mounted, "materialize", recording)
+    rows = spark.range(2).selectExpr(f"{kind}(id) AS note", "'A' AS symbol", DATE)
+    mounted.add_files(rows, str(tmp_path), ["symbol", "date"], only_new=False)
+    assert limits == [before if measured else str(2**31 - 1)]
+    assert spark.conf.get(setting) == before and spark.read.parquet(str(tmp_path)).count() == 2
