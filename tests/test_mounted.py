@@ -1,5 +1,6 @@
 """New symbol-days on a mounted disk: Spark's layout, without Hadoop's cost for each file."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from quoteloom.plans.storage import jobs
@@ -115,3 +116,11 @@ def test_only_batches_with_free_text_are_measured_row_by_row(
     mounted.add_files(rows, str(tmp_path), ["symbol", "date"], only_new=False)
     assert limits == [before if measured else str(2**31 - 1)]
     assert spark.conf.get(setting) == before and spark.read.parquet(str(tmp_path)).count() == 2
+
+
+def test_saved_days_have_statistics_but_no_dictionaries_of_numbers(spark, market, tmp_path):
+    jobs.ingest_report(spark, market, output_dir=tmp_path)
+    (path,) = tmp_path.glob("store/symbol=A/date=2024-01-03/*.parquet")
+    group = pq.read_metadata(path).row_group(0)
+    columns = [group.column(number) for number in range(group.num_columns)]
+    assert all(column.is_stats_set and not column.has_dictionary_page for column in columns)
