@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from quoteloom.operators import anomalies, arrival, bars, cleaning, load
 from quoteloom.operators.calendars import Session
-from quoteloom.operators.filling import forward_fill
+from quoteloom.operators.filling import DEFAULT_FILL, forward_fill, place_on_grid
 from quoteloom.operators.pairs import pair_legs
 from quoteloom.operators.sync import PairBars
 from quoteloom.runtime import materialize
@@ -112,3 +112,13 @@ def test_session_baskets_stay_in_the_tasks_that_filled_them(watched, tasks):
     first_day = replace(watched, bars=watched.bars.where("unix_seconds(datetime_utc) < 1704240000"))
     slots = 4 * Session().slots_per_day
     assert tasks(first_day.baskets, "pair_id") == {math.ceil(slots / TASK_ROWS)}
+
+
+def test_bars_meet_the_days_of_many_baskets_in_tasks_of_a_fixed_size(spark, watched, tasks):
+    rows = [{"pair_id": n, "symbol_a": "A", "symbol_b": "B"} for n in range(10)]
+    pairs = frame(spark, "symbol_pairs", rows)
+    many = PairBars(pairs, pair_legs(pairs), watched.bars)
+    place = partial(place_on_grid, many.bars, many.grid(), DEFAULT_FILL, many.legs)
+    # Each leg's five days serve themselves, and four of them the next day too.
+    routes = 20 * (5 + 4)
+    assert tasks(place, "symbol") == {math.ceil((TICKS + routes) / TASK_ROWS)}
