@@ -7,6 +7,7 @@ overwrites it. The manifest also names the columns that feeds have brought beyon
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import replace
 
@@ -30,6 +31,9 @@ STORE_SCHEMA = f"symbol string, date date, seq long, time timestamp, {QUOTE_FIEL
 MANIFEST_SCHEMA = "symbol string, date date, written_by string, year int"
 # Roughly a terabyte of ticks.
 COMMIT_ROWS = 50_000_000_000
+# A task reads about this many of the files that are under this size.
+TINY_FILES_PER_TASK = 256
+TINY_FILE_BYTES = 128 << 10
 
 
 def as_stored(feed: DataFrame) -> DataFrame:
@@ -55,10 +59,23 @@ def _in_seq_range(served: DataFrame) -> Column:
     return F.col("seq").between(*served.agg(F.min("first"), F.max("last")).fillna(0).first())
 
 
-def _of_days(files: DataFrame, days: DataFrame) -> DataFrame:
+def _of_days(files: DataFrame, days: DataFrame, day_count: int | None = None) -> DataFrame:
     # A folder name cannot tell the empty symbol from a null one.
     named = files.fillna("", ["symbol"])
-    return join_lookup(named, days.select(*DAY), DAY, how="left_semi", salt_by="seq")
+    return join_lookup(named, days.select(*DAY), DAY, day_count, "left_semi", salt_by="seq")
+
+
+def _in_full_tasks(files: DataFrame, day_count: int) -> DataFrame:
+    """Pack a large store's tiny files, each of which Spark would count as megabytes.
+
+    The others keep their splits. Spark orders files by size, so packing would unite the largest.
+    """
+    tasks = math.ceil(day_count / TINY_FILES_PER_TASK)
+    if tasks <= 1:
+        return files
+    tasks = max(tasks, files.sparkSession.sparkContext.defaultParallelism)
+    tiny = files.metadataColumn("_metadata")["file_size"] < TINY_FILE_BYTES
+    return files.where(~tiny).union(files.where(tiny).coalesce(tasks))
 
 
 def _each_once(arrived: DataFrame, served: DataFrame) -> DataFrame:
@@ -104,7 +121,9 @@ class TickStore:
     ) -> DataFrame:
         """The rows of finished days. Symbols and inclusive date bounds prune whole folders."""
         files = self.files.read() if symbols is None else self.files.read_named(symbols)
-        return _of_days(files.where(date_within(F.col("date"), start, end)), self.stored_days())
+        files, days = files.where(date_within(F.col("date"), start, end)), self.stored_days()
+        day_count = days.count()
+        return _of_days(_in_full_tasks(files, day_count), days, day_count)
 
     def inventory(self) -> DataFrame:
         """Per stored day: the run that added it, and the count and time range of its rows."""

@@ -286,3 +286,17 @@ def test_a_merge_stages_only_the_days_that_were_stored(spark, tmp_path, ingest,
     store.merge(feed)
     assert staged == [("2024-01-02",)]
     assert_same_rows(store.read(), as_stored(feed))
+
+
+def test_tiny_files_share_their_tasks_and_a_large_one_keeps_its_own(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4m")
+    seconds = "least(id, 299) * 86400"
+    feed = session.range(50_000).selectExpr(
+        "xxhash64(id) AS seq", "'A' AS symbol", f"{seconds} AS time", f"{seconds} * 1000 AS time_msc"
+    )
+    store = TickStore(session, tmp_path)
+    store.adopt(as_stored(feed))
+    assert_same_rows(store.read(), as_stored(feed))
+    assert store.read().rdd.getNumPartitions() == max(spark.sparkContext.defaultParallelism, 2) + 1
+    assert store.read(["A"], end="1970-01-02").count() == 2 and store.read(["B"]).isEmpty()
