@@ -292,9 +292,8 @@ def test_tiny_files_share_their_tasks_and_a_large_one_keeps_its_own(spark, tmp_p
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "4m")
     seconds = "least(id, 299) * 86400"
-    feed = session.range(50_000).selectExpr(
-        "xxhash64(id) AS seq", "'A' AS symbol", f"{seconds} AS time", f"{seconds} * 1000 AS time_msc"
-    )
+    times = (f"{seconds} AS time", f"{seconds} * 1000 AS time_msc")
+    feed = session.range(50_000).selectExpr("xxhash64(id) AS seq", "'A' AS symbol", *times)
     store = TickStore(session, tmp_path)
     store.adopt(as_stored(feed))
     assert_same_rows(store.read(), as_stored(feed))
