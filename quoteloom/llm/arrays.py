@@ -74,6 +74,14 @@ def run_bounds(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
+def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        values, covered = np.minimum(values[:-step], values[step:]), covered + step
+    return values
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values one to one, with the finalizer of SplitMix64."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)

@@ -77,13 +77,20 @@ def suffix_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in repeated strings of 400 bytes, and a digest of the rest."""
-    return remove_repeats(read_corpus_table(spark, data_dir, "documents")).selectExpr(
+    """How much of each document lies in repeated strings of 400 bytes, and a digest of the rest.
+
+    The last two columns measure its passages of over 50 words that another document has too,
+    whether or not they are long enough to be removed.
+    """
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return remove_repeats(documents, passage_words=51).selectExpr(
         "doc_id",
         "n_bytes",
         "n_bytes - length(kept) AS n_removed",
         "bigint(size(spans)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
+        "aggregate(passages, 0L, (total, span) -> total + span.end - span.start) AS n_shared_bytes",
+        "bigint(size(passages)) AS n_shared_passages",
     )
 
 

@@ -28,11 +28,13 @@ from quoteloom.llm.arrays import (
     bounds_of,
     ranges,
     run_bounds,
+    sliding_minimum,
     text_blocks,
     utf8,
     whole_groups,
 )
 from quoteloom.llm.induced_sorting import permuted_common_prefixes, suffix_array
+from quoteloom.llm.passages import shared_passages
 from quoteloom.llm.relational import attach, attach_lists, sorted_groups, store, store_result
 from quoteloom.llm.tables import keyed_texts, text_version
 
@@ -41,6 +43,7 @@ SLAB_WINDOWS = 1 << 16
 
 _BASE = 0x9E3779B97F4A7C15
 _SPANS = "doc_id long, start long, end long"
+_SPAN_LIST = "array<struct<start long, end long>>"
 
 
 def _anchor_lengths(window: int) -> Iterator[int]:
@@ -51,14 +54,6 @@ def _anchor_lengths(window: int) -> Iterator[int]:
     yield window
 
 
-def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
-    covered = 1
-    while covered < width:
-        step = min(covered, width - covered)
-        values, covered = np.minimum(values[:-step], values[step:]), covered + step
-    return values
-
-
 def _cut(batches: Batches, window: int, anchor: int) -> Batches:
     """Describe the pieces of texts that begin at byte ``origin`` of their documents.
 
@@ -75,7 +70,7 @@ def _cut(batches: Batches, window: int, anchor: int) -> Batches:
             slab = texts.values[slab_start : slab_start + SLAB_WINDOWS + window - 1]
             sums = np.append(np.uint64(0), np.cumsum(slab * powers[: len(slab)]))
             hashes = (sums[anchor:] - sums[:-anchor]) * inverses[: len(sums) - anchor]
-            anchors = _sliding_minimum(hashes, width)
+            anchors = sliding_minimum(hashes, width)
 
             bounds = texts.bounds - slab_start
             borders = np.append(bounds, bounds - window + 1).clip(0, len(anchors))
@@ -222,6 +217,13 @@ def _repeated_spans(texts: DataFrame, window: int) -> DataFrame:
     return _merged(per_text.agg(F.sort_array(F.collect_set(span)).alias("spans")))
 
 
+def _passage_spans(texts: DataFrame, window: int) -> DataFrame:
+    """Per ``doc_id`` and ``version``, the sorted, maximal ``passages`` that it shares."""
+    spans = F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")
+    per_text = shared_passages(texts, window).groupBy("doc_id", "version").agg(spans)
+    return _merged(per_text).withColumnRenamed("spans", "passages")
+
+
 def _remove(batches: Batches) -> Batches:
     for block in text_blocks(batches):
         kept, spans = block["text"].to_pylist(), [[] for _ in range(len(block))]
@@ -236,10 +238,13 @@ def _remove(batches: Batches) -> Batches:
                 "spans": pa.array(spans, block["spans"].type),
                 "kept": pa.array(kept, pa.binary()),
             }
+            | ({"passages": block["passages"]} if "passages" in block.column_names else {})
         )
 
 
-def remove_repeats(documents: DataFrame, min_bytes: int = 400) -> DataFrame:
+def remove_repeats(
+    documents: DataFrame, min_bytes: int = 400, *, passage_words: int | None = None
+) -> DataFrame:
     """Remove each byte covered by a string of ``min_bytes`` that also starts anywhere else.
 
     All occurrences go, within one text too and overlapping or not, and they are judged on the
@@ -247,11 +252,27 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 400) -> DataFrame:
     (end exclusive), and the ``kept`` bytes, which may end inside a character. A null text is empty.
     A long one is searched whole. Repeated rows repeat each other, and different texts under one id
     are each judged as they are. An empty table gives an empty one. Other columns are ignored.
+
+    A copied passage of many short words can stay under ``min_bytes``. With ``passage_words``, the
+    further column ``passages`` has the maximal byte spans covered by runs of so many words that
+    stand under another ``doc_id`` too, whatever their white space or the case of A-Z. They are
+    only reported, and change nothing about what is removed.
     """
     if min_bytes < 1:
         raise ValueError(f"min_bytes must be positive, not {min_bytes}.")
+    if passage_words is not None and passage_words < 2:
+        raise ValueError(f"passage_words must be at least 2, not {passage_words}.")
+    spark, keys = documents.sparkSession, ["doc_id", "version"]
     texts = keyed_texts(documents, text_version()).withColumn("text", F.col("text").cast("binary"))
-    spans = store_result(texts.sparkSession, partial(_repeated_spans, texts, min_bytes), "repeats")
-    return attach_lists(texts, spans, "doc_id", "version", items="spans").mapInArrow(
-        _remove, "doc_id long, n_bytes long, spans array<struct<start long, end long>>, kept binary"
+    spans = store_result(spark, partial(_repeated_spans, texts, min_bytes), "repeats")
+    schema = f"doc_id long, n_bytes long, spans {_SPAN_LIST}, kept binary"
+    if passage_words is None:
+        return attach_lists(texts, spans, *keys, items="spans").mapInArrow(_remove, schema)
+
+    passages = store_result(spark, partial(_passage_spans, texts, passage_words), "passages")
+    both = store(spans.join(passages, keys, "full"), "repeats")
+    items = F.flatten(F.array_compact(F.array("spans", "passages")))
+    removed = attach_lists(texts, both, *keys, items=items).mapInArrow(
+        _remove, f"{schema}, passages {_SPAN_LIST}"
     )
+    return removed.withColumn("passages", F.coalesce("passages", F.array()))

@@ -2,8 +2,10 @@ import hashlib
 import os
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
@@ -29,6 +31,32 @@ def brute_force(rows, window):
     return sorted(results)
 
 
+def brute_force_passages(rows, window):
+    """The maximal spans of ``window`` words that stand under another id too, row by row."""
+    owners, texts = defaultdict(set), []
+    for doc_id, text in named(rows):
+        raw = (text or "").encode().lower()
+        words = list(re.finditer(rb"\S+", raw))
+        spans = [(first.start(), last.end()) for first, last in zip(words, words[window - 1 :])]
+        runs = {(start, end): b" ".join(raw[start:end].split()) for start, end in spans}
+        for run in runs.values():
+            owners[run].add(doc_id)
+        texts.append((doc_id, len(raw), runs))
+    results = []
+    for doc_id, size, runs in texts:
+        shared = bytearray(size)
+        for (start, end), run in runs.items():
+            if len(owners[run]) > 1:
+                shared[start:end] = b"\1" * (end - start)
+        results.append((doc_id, size, [match.span() for match in re.finditer(b"\1+", shared)]))
+    return sorted(results)
+
+
+def passages_of(spark, rows, window):
+    found = repeats.remove_repeats(corpus(spark, rows), passage_words=window)
+    return tuples(found, "doc_id", "n_bytes", "passages")
+
+
 @settings(deadline=None, max_examples=300)
 @given(st.one_of(st.binary(max_size=80), st.text("ab", max_size=200).map(str.encode)))
 @example(b"abaababaabaab" * 40)
@@ -79,13 +107,66 @@ def test_crowded_anchors_are_split_without_loss(spark, monkeypatch, without_broa
 
 
 def test_the_job_matches_brute_force(spark, data_dirs):
-    expected = [
+    rows = given_rows(data_dirs["small"])
+    removals = [
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, size, spans, kept in brute_force(given_rows(data_dirs["small"]), 400)
+        for doc_id, size, spans, kept in brute_force(rows, 400)
+    ]
+    expected = [
+        (*removal, sum(end - start for start, end in spans), len(spans))
+        for removal, (_, _, spans) in zip(removals, brute_force_passages(rows, 51), strict=True)
     ]
     assert tuples(jobs.repeated_substrings(spark, data_dirs["small"])) == expected
 
 
+def test_the_job_reports_shared_passages_too_short_to_remove(spark, tmp_path):
+    shared, almost, own = prose(1, 51), prose(2, 50), prose(3, 51)
+    assert len(shared) < 400
+    texts = [f"a {shared} b", f"c {shared}", f"d {almost} e", f"f {almost}", f"{own} g {own}"]
+    pq.write_table(pa.table({"doc_id": range(5), "text": texts}), tmp_path / "documents.parquet")
+    passages = [(len(shared), 1)] * 2 + [(0, 0)] * 3
+    assert tuples(jobs.repeated_substrings(spark, str(tmp_path))) == [
+        (doc_id, len(text), 0, 0, hashlib.sha256(text.encode()).hexdigest(), *passages[doc_id])
+        for doc_id, text in enumerate(texts)
+    ]
+
+
+def test_passages_are_exact_on_periodic_rewrapped_and_odd_rows(spark):
+    shared, twice, long = prose(1, 60), prose(2, 51), prose(3, 60_000)
+    rows = awkward_rows(
+        [
+            prose(4, 100),
+            f"é😀 {shared}\n",
+            shared.upper().replace(" ", "\r\n"),
+            " ".join(shared.split()[:30]),
+            " ".join(shared.split()[30:]),
+            "y " * 51,
+            "y " * 500,
+            "z " * 500,
+            f"{prose(5, 60)} {twice} {prose(6, 120)} {twice} {prose(7, 60)}",
+            f"{prose(5, 60)} {twice} {prose(6, 60)}",
+            long,
+            long[270_000:270_350],
+        ]
+    )
+    rows.append((0, f"so {shared} {rows[0][1]}"))
+    assert passages_of(spark, rows, 51) == brute_force_passages(rows, 51)
+
+
+@pytest.mark.parametrize("window", [8, 9])
+def test_no_passage_is_lost_beside_a_ubiquitous_phrase(spark, without_broadcasts, window):
+    rows = [(n, f"{prose(n, n % 20, 4)} all of them say so {prose(-n, 9, 3)}") for n in range(300)]
+    expected = brute_force_passages(rows, window)
+    assert len({len(spans) for _, _, spans in expected}) > 1
+    assert passages_of(spark, rows, window) == expected
+
+
+def test_an_empty_table_has_no_passages(spark):
+    assert passages_of(spark, [], 51) == []
+    with pytest.raises(ValueError, match="at least 2"):
+        passages_of(spark, [], 1)
+
+
 def test_an_empty_table_has_no_repeats(spark):
     assert repeats.remove_repeats(corpus(spark, [])).isEmpty()
     with pytest.raises(ValueError, match="positive"):
