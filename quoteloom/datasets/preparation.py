@@ -64,10 +64,10 @@ class Broker:
         feed = self.feed.where(millis_within(start, end))
         served = served_days(feed).join(self._listed(symbols), "symbol", "left_semi")
         present = archived_days(feed.sparkSession, folder)
-        missing = served.select(*DAY).join(present, DAY, "left_anti")
-        missing = materialize(missing, "missing-days")
+        sizes = served.select(*DAY, F.col("tick_rows").alias("count"))
+        missing = materialize(sizes.join(present, DAY, "left_anti"), "missing-days")
         rows = join_lookup(as_stored(feed), missing, DAY, how="left_semi", salt_by="seq")
-        return write_daily_files(rows, folder, keep_seq=False)
+        return write_daily_files(rows, folder, keep_seq=False, sizes=missing)
 
     def _listed(self, symbols: DataFrame) -> DataFrame:
         if self.instruments is None:
@@ -209,7 +209,8 @@ def prepare_folder(
     if broker is not None:
         broker.download_files(folder, legs, start, end)
     # These are names of folders that have just been listed.
-    present = archived_days(spark, folder).select("symbol").intersect(legs.select("symbol"))
+    archived = archived_days(spark, folder).select("symbol").distinct()
+    present = legs.select("symbol").intersect(archived)
     ticks = read_daily_files(spark, folder, [row.symbol for row in present.collect()], start, end)
     return publish_watch_list(ticks, watch_list, output_dir, settings)
 

@@ -80,7 +80,9 @@ def _listing(spark: SparkSession, root: str, folders: list[str]) -> DataFrame:
     """Each ``file`` in the symbols' folders with its place. None is opened."""
     patterns = [*map(filesystem.escape_glob, folders)]
     files = spark.read.load(patterns, "binaryFile", recursiveFileLookup=True)
-    return files.select(_PATH, *_place(spark, root)).toDF("file", "symbol", "date", "part")
+    placed = files.select(_PATH, *_place(spark, root)).toDF("file", "symbol", "date", "part")
+    # Spark sizes tasks as if it had to read the files, which leaves each with just a few names.
+    return placed.coalesce(max(len(folders), 1))
 
 
 def archived_days(spark: SparkSession, root: str) -> DataFrame:
@@ -171,12 +173,16 @@ def _with_file_name(rows: DataFrame) -> DataFrame:
     return rows.withColumn("file_name", name).drop("date")
 
 
-def write_daily_files(rows: DataFrame, root: str, keep_seq: bool = True) -> int:
+def write_daily_files(
+    rows: DataFrame, root: str, keep_seq: bool = True, sizes: DataFrame | None = None
+) -> int:
     """Write a snapshot or rows of the tick store as an archive; return the number of new files.
 
     Rows are in the order of ``seq``, which is left out unless ``keep_seq``. Files that the archive
     has already are left alone. Spark's writer cannot choose file names, so the tasks stream their
     rows out through Arrow, a batch at a time.
+
+    A caller that knows the ``count`` of each file's rows can spare a scan by giving ``sizes``.
     """
     spark = rows.sparkSession
     keys = _FILE if "file_name" in rows.columns else ["symbol", "date"]
@@ -188,7 +194,8 @@ def write_daily_files(rows: DataFrame, root: str, keep_seq: bool = True) -> int:
         written = ordered.mapInArrow(partial(_write_files, uri, omitted, stage), "files long")
         return written.agg(F.sum("files")).first()[0] or 0
 
-    sizes = materialize(rows.groupBy(*keys).count(), "file-sizes")
+    if sizes is None:
+        sizes = materialize(rows.groupBy(*keys).count(), "file-sizes")
     total, largest = sizes.agg(F.sum("count"), F.max("count")).fillna(0).first()
     tasks = max(task_count(spark), total // TASK_ROWS)
     if largest <= (limit := rows_per_task(spark, total)):

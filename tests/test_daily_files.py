@@ -4,8 +4,10 @@ import shutil
 import pandas as pd
 import pytest
 
+from quoteloom.datasets.preparation import Broker
 from quoteloom.operators import load
 from quoteloom.operators.cleaning import standardize, unique_ticks
+from quoteloom.sources import daily_files
 from quoteloom.sources.daily_files import archived_days, read_daily_files, write_daily_files
 from quoteloom.sources.tick_store import as_stored
 from tests.comparison import assert_same_rows, file_states, rows_of
@@ -91,3 +93,36 @@ def test_file_names_are_not_parsed_for_every_tick(spark, archive, capsys, end, c
     ticks.explain("formatted")
     assert not re.search("regexp|RLIKE|split", capsys.readouterr().out, re.IGNORECASE)
     assert ticks.select("symbol", "seq").distinct().count() == count
+
+
+def test_a_listing_takes_a_task_per_folder_however_many_files_it_has(spark, archive):
+    listing = daily_files._listing(spark, archive, [f"{archive}/FUT_X", f"{archive}/0700"])
+    assert (listing.count(), listing.rdd.getNumPartitions()) == (4, 2)
+    assert archived_days(spark, archive / "nothing").isEmpty()
+
+
+def test_completing_a_folder_counts_the_feed_once_and_keeps_odd_rows(spark, archive, monkeypatch):
+    monkeypatch.setattr(load, "HARMLESS_ROWS", 10)
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    unpriced = {**tick("0700", "2024-01-03", 1), "bid": None}
+    rows = [unpriced, unpriced, {**unpriced, "symbol": None}, {**unpriced, "time_msc": None}]
+    rows += [tick("0700", "2024-01-02", 0), tick("UNWANTED", "2024-01-03", 0)]
+    rows += [tick("FUT_X", "2024-01-03", seq) for seq in range(40)]
+    feed = frame(spark, "ticks", rows)
+    broker, before = Broker(feed.mapInArrow(counted, feed.schema)), file_states(archive)
+    symbols = spark.createDataFrame([("0700",), ("0700",), ("FUT_X",), (None,)], "symbol string")
+
+    assert broker.download_files(archive, symbols, "2024-01-02", "2024-01-04") == 2
+    assert before.items() < file_states(archive).items()
+    added = pd.read_parquet(archive / "0700" / "0700_2024-01-03.parquet")
+    assert added["bid"].isna().tolist() == [True, True]
+    parts = list((archive / "FUT_X" / "FUT_X_2024-01-03.parquet").glob("part-*"))
+    assert len(parts) > 1 and sum(len(pd.read_parquet(part)) for part in parts) == 40
+    # One pass counts the days, one writes the ordinary ones, and one the crowded one.
+    assert rows_read.value == 3 * len(rows)
