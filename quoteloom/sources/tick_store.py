Tally a merge's comparison once (merge_late_ticks)

Symptom: A merge went back to its tick-by-tick comparison for every count and for every use of the few revised ticks.
Evidence: the profiler and its event log on 0.12 GB: eight full scans of that table, 48.0 of 75.8 million rows read.
Fix: One pass counts the actions per day and sets the revised ticks aside. Only the two writes of inserted ticks read the comparison again.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1892 -> 2141 s, shuffle 6.37 -> 5.94 GB, spill 0.00 -> 0.00 GB, read 15.35 -> 9.64 GB, longest task 27 -> 36 s, peak JVM execution memory of a task 321 -> 321 MB; at 6 GB of input CPU 7149 -> 6604 s, shuffle 38.83 -> 36.34 GB, spill 0.00 -> 0.00 GB, read 89.28 -> 54.80 GB, longest task 32 -> 14 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 2210 -> 1922 s, shuffle 6.37 -> 5.94 GB, spill 0.00 -> 0.00 GB, read 15.35 -> 9.64 GB, longest task 33 -> 27 s, peak JVM execution memory of a task 321 -> 321 MB.

@@ -243,19 +243,26 @@ class TickStore:
             .select(*DAY, "old_date", "action", F.when(is_change(), F.col("tick")).alias("change")),
             "changes",
         )
-        if not (changes := compared.where(is_change())).isEmpty():
-            self._apply(changes, run)
-        return compared.groupBy(*DAY, "action").agg(F.count("*").alias("ticks"))
-
-    def _apply(self, changes: DataFrame, run: str) -> None:
-        """Rewrite the stored days that change. New days have nothing to lose, so skip the stage."""
+        # One pass counts the actions and sets the revised ticks aside, each in a row of its own.
         # A tick that the store holds several times has been compared with each copy.
-        revised = changes.where("action = 'updated'").groupBy(changes.columns).count().drop("count")
-        new = changes.where("action = 'inserted'").union(revised).select("change.*")
+        revision = F.when(F.col("action") == "updated", F.col("change")).alias("revision")
+        tally = materialize(compared.groupBy(*DAY, "old_date", "action", revision).count(), "tally")
+        if not (changes := tally.where(is_change())).isEmpty():
+            self._apply(changes, compared.where("action = 'inserted'").select("change.*"), run)
+        return tally.groupBy(*DAY, "action").agg(F.sum("count").alias("ticks"))
+
+    def _apply(self, changes: DataFrame, inserted: DataFrame, run: str) -> None:
+        """Rewrite the stored days that change. New days have nothing to lose, so skip the stage.
+
+        ``changes`` has a row for each ``revision``, and each day's ``count`` of ``inserted`` ticks.
+        """
+        updates = changes.where("action = 'updated'")
+        revised = updates.select("revision.*")
+        new = inserted.union(revised)
         new = self.files.read_named([]).unionByName(new, allowMissingColumns=True)
 
-        joined = new.select(*DAY, F.lit(1).alias("tick_rows"))
-        touched = joined.union(revised.select("symbol", "old_date", F.lit(0)))
+        joined = changes.selectExpr(*DAY, "if(action = 'inserted', count, 1) AS tick_rows")
+        touched = joined.union(updates.select("symbol", "old_date", F.lit(0)))
         days = touched.groupBy(*DAY).agg(F.sum("tick_rows").alias("tick_rows"))
         days = materialize(days.join(self.stored_days(), DAY, "left"), "changed-days")
         added = days.where("written_by IS NULL").drop("written_by")
@@ -264,9 +271,9 @@ class TickStore:
         before = self.files.read(periods_of=finished)
         if not added.isEmpty():
             self.files.overwrite(new, sizes=added)
-        if not finished.isEmpty():
-            kept = _of_days(before, finished).join(revised.select("change.*"), TICK, "left_anti")
-            self.files.rewrite(finished, kept.unionByName(_of_days(new, finished)))
+        if day_count := finished.count():
+            kept = _of_days(before, finished, day_count).join(revised, TICK, "left_anti")
+            self.files.rewrite(finished, kept.unionByName(_of_days(new, finished, day_count)))
         self._mark_new(added.select(*DAY), run)
 
     def _mark_new(self, days: DataFrame, run: str) -> None:

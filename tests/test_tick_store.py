@@ -299,3 +299,39 @@ def test_tiny_files_share_their_tasks_and_a_large_one_keeps_its_own(spark, tmp_p
     assert_same_rows(store.read(), as_stored(feed))
     assert store.read().rdd.getNumPartitions() == max(spark.sparkContext.defaultParallelism, 2) + 1
     assert store.read(["A"], end="1970-01-02").count() == 2 and store.read(["B"]).isEmpty()
+
+
+def test_a_merge_of_odd_ticks_reads_their_comparison_three_times(spark, tmp_path, monkeypatch):
+    rows_read, materialize = spark.sparkContext.accumulator(0), tick_store.materialize
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    def counting(rows, label):
+        table = materialize(rows, label)
+        return table.mapInArrow(counted, table.schema) if label == "changes" else table
+
+    retained, twice, moved = (tick("A", "2024-01-02", seq) for seq in (1, 2, 3))
+    unpriced = {**tick("", "2024-01-02", 4), "bid": None, "ask": float("nan")}
+    store = TickStore(spark, tmp_path)
+    store.adopt(as_stored(frame(spark, "ticks", [retained, twice, twice, moved, unpriced])))
+    revised = [{**twice, "bid": None}, tick("A", "2024-01-03", 3)]
+    feed = [*revised, unpriced, tick("A", "2024-01-02", 5), tick("A", "2024-01-03", 6)]
+    nameless = {**tick("A", "2024-01-04", 7), "symbol": None}
+
+    monkeypatch.setattr(tick_store, "materialize", counting)
+    actions = store.merge(frame(spark, "ticks", [*feed, nameless] * 2))
+    assert {(row.symbol, row.date.day, row.action): row.ticks for row in actions.collect()} == {
+        ("", 2, "unchanged"): 1,
+        ("A", 2, "inserted"): 1,
+        ("A", 2, "updated"): 2,
+        ("A", 3, "inserted"): 1,
+        ("A", 3, "updated"): 1,
+        (None, 4, "inserted"): 1,
+    }
+    assert store.merge(frame(spark, "ticks", [])).isEmpty()
+    assert_same_rows(store.read(), as_stored(frame(spark, "ticks", [retained, *feed])))
+    # One pass counts the seven comparisons, one fills the new days, and one the stored days.
+    assert rows_read.value == 3 * 7
