@@ -225,13 +225,15 @@ def publish_watch_list(
     half-written.
     """
     spark, pairs, bars = watch_list.sparkSession, well_formed(watch_list), _bars(ticks, settings)
-    watched = PairBars(pairs, pair_legs(pairs), bars, settings.session.frequency)
+    watched = PairBars(pairs, pair_legs(pairs), bars, settings.session.frequency).summarized()
     grid = session_grid(watched.spans(), ["pair_id"], settings.session, settings.holidays)
     quoted, strict, session = concurrently(
         spark,
         partial(materialize, watched.quoted_pairs(), "pairs"),
         partial(materialize, watched.strict(), "strict"),
-        lambda: materialize(sync_session(bars, pairs, grid, settings.fill), "session"),
+        lambda: materialize(
+            sync_session(bars, pairs, grid, settings.fill, watched.summary), "session"
+        ),
     )
     tables = {"strict": strict, "session": session}
     reports = {f"{name}_quality": quality.pair_quality(tables[name], quoted) for name in tables}
@@ -247,9 +249,10 @@ def publish_watch_list(
         ),
     )
 
+    reports = dict(zip(reports, written_reports, strict=True))
     written = (
-        quoted.select("pair_id")
-        .join(strict.groupBy("pair_id").agg(F.count("*").alias("strict_rows")), "pair_id", "left")
+        reports["strict_quality"]
+        .select("pair_id", F.col("total_rows").alias("strict_rows"))
         .join(quality.coverage(session), "pair_id", "left")
         .withColumnRenamed("total_rows", "session_rows")
         .fillna(0)
@@ -264,6 +267,6 @@ def publish_watch_list(
     )
     return Publication(
         published.select(*PAIR_TABLE_COLUMNS),
-        dict(zip(reports, written_reports, strict=True)),
+        reports,
         write_parquet(manifest, f"{output_dir}/manifest"),
     )

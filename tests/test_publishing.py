@@ -8,13 +8,14 @@ import pytest
 from quoteloom.datasets import preparation
 from quoteloom.operators.bars import BAR_FIELDS
 from quoteloom.operators.calendars import Session
+from quoteloom.operators.cleaning import standardize
 from quoteloom.operators.filling import NO_FILL
 from quoteloom.plans.publishing import jobs
 from quoteloom.sources.daily_files import write_daily_files
 from quoteloom.sources.sinks import write_parquet
 from quoteloom.sources.tables import read_table
 from tests.comparison import assert_same_rows, file_states, rows_of, stated
-from tests.markets import millis, pair, stored, tick, write_tables
+from tests.markets import frame, millis, pair, stored, tick, write_tables
 
 TIMES = ["2023-11-20 16:30", "2023-11-20 16:31", "2023-11-21 22:58", "2023-11-24 17:00"]
 TICKS = [
@@ -119,6 +120,49 @@ def test_the_watch_list_can_be_prepared_with_other_settings(spark, market, tmp_p
     ]
 
 
+def test_publishing_odd_entries_reuses_the_counts_that_it_has(spark, tmp_path, monkeypatch):
+    rows_read = {label: spark.sparkContext.accumulator(0) for label in ("bars", "strict")}
+    materialize = preparation.materialize
+
+    def counting(rows, label):
+        def counted(batches):
+            for batch in batches:
+                rows_read[label].add(len(batch))
+                yield batch
+
+        table = materialize(rows, label)
+        return table.mapInArrow(counted, table.schema) if label in rows_read else table
+
+    monkeypatch.setattr(preparation, "materialize", counting)
+    odd = [{**TICKS[0], "symbol": None}, {**TICKS[0], "symbol": "UNPRICED", "bid": None}]
+    entries = [*OTHER_TABLES["symbol_pairs"], pair(2, "NIGHT", "IDX500")]
+    entries += [pair(4, "UNPRICED", "IDX500"), pair(None, "NIGHT", "ETF.US")]
+    ticks = standardize(frame(spark, "ticks", TICKS * 2 + odd))
+    published = preparation.publish_watch_list(
+        ticks, frame(spark, "symbol_pairs", entries), str(tmp_path)
+    )
+    manifest = published.manifest.select("pair_id", "status", "strict_rows", "session_rows")
+    assert [tuple(row) for row in manifest.orderBy("pair_id").collect()] == [
+        (None, "no_data", None, None),
+        (1, "written", 4, 18),
+        *[(2, "written", 0, 0)] * 4,
+        (3, "invalid", None, None),
+        (4, "no_data", None, None),
+    ]
+    # The bars feed their summary, both strict legs and the session table. The strict table feeds
+    # two reports, and the headers and lines of the CSV files.
+    assert (rows_read["bars"].value, rows_read["strict"].value) == (4 * len(TICKS), 4 * 4)
+
+
+def test_a_watch_list_without_ticks_gets_its_manifest(spark, market, tmp_path):
+    ticks, pairs = standardize(frame(spark, "ticks", [])), read_table(spark, market, "symbol_pairs")
+    published = preparation.publish_watch_list(ticks, pairs, str(tmp_path))
+    assert published.session.isEmpty()
+    assert rows_of(published.manifest, "pair_id", "status", "strict_rows") == [
+        (1, "no_data", None), (2, "no_data", None), (3, "invalid", None)
+    ]
+
+
 def test_a_folder_of_daily_files_is_completed_in_place_and_prepared(spark, market, tmp_path):
     folder = tmp_path / "daily_files"
     write_daily_files(read_table(spark, market, "stored_ticks"), folder, keep_seq=False)
